@@ -1,0 +1,70 @@
+"""Distances between points inside a task, exact for any 64-bit coordinates."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# Stands for every squared distance that does not fit in a signed 64-bit integer.
+TOO_FAR = np.uint64(2**63)
+
+# Floating point only screens candidates. It keeps whatever is within this share of the best, far above its error.
+SCREEN_MARGIN = 1e-9
+
+_CHUNK_POINTS = 512
+
+
+def gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Absolute differences of signed integers, as unsigned ones so that none overflows."""
+    return (np.maximum(a, b) - np.minimum(a, b)).view(np.uint64)
+
+
+def offsets(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """``points - origin`` as doubles, subtracted before the conversion so that far-off points stay apart."""
+    return np.where(points >= origin, 1.0, -1.0) * gaps(points, origin)
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact squared Euclidean distances of integer points, row by row, or ``TOO_FAR``."""
+    apart = gaps(a, b)
+    exact = np.einsum("ij,ij->i", apart, apart)
+    if int(apart.max(initial=0)) ** 2 * apart.shape[1] < TOO_FAR:
+        return exact
+    has_wrapped = np.square(apart, dtype=np.float64).sum(axis=1) > 1.5 * 2.0**63
+    return np.where(has_wrapped, TOO_FAR, np.minimum(exact, TOO_FAR))
+
+
+def to_signed(distances: np.ndarray) -> np.ndarray:
+    """Unsigned distances as ``int64``; fails on one that does not fit."""
+    if np.any(distances >= TOO_FAR):
+        raise OverflowError("distance does not fit in 64 bits")
+    return distances.astype(np.int64)
+
+
+def record_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare two blocks of real points chunk by chunk, and yield the chunks that reach the largest distance so far.
+
+    Each comes as the indices on both sides and the matrix of their squared distances. Points are taken from the
+    outside in, and the search stops where two distances from the middle no longer add up to the record.
+    """
+    middle = (np.minimum(left.min(axis=0), right.min(axis=0)) + np.maximum(left.max(axis=0), right.max(axis=0))) / 2
+    left, right = left - middle, right - middle
+    left_sq, right_sq = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
+    # With these two extra columns, one matrix product gives |a|^2 + |b|^2 - 2 a.b.
+    left = np.column_stack([-2 * left, left_sq, np.ones(len(left))])
+    right = np.column_stack([right, np.ones(len(right)), right_sq])
+    right_chunks = [(columns, right[columns].T) for columns in _outside_in(right_sq)]
+    to_reach = 0.0
+    for rows in _outside_in(left_sq):
+        left_chunk = left[rows]
+        for columns, right_chunk in right_chunks:
+            if (np.sqrt(left_sq[rows[0]]) + np.sqrt(right_sq[columns[0]])) ** 2 < to_reach:
+                break
+            squared = left_chunk @ right_chunk
+            if (largest := squared.max()) >= to_reach:
+                to_reach = max(to_reach, largest * (1 - SCREEN_MARGIN))
+                yield rows, columns, squared
+
+
+def _outside_in(squared_radii: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(-squared_radii)
+    return np.split(order, range(_CHUNK_POINTS, len(order), _CHUNK_POINTS))

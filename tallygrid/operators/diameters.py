@@ -1,0 +1,207 @@
+"""Largest distances between points in space, where the extremes of one axis no longer give the answer.
+
+Inputs are ``usable_points``. Points that provably cannot be an end of the farthest pair are dropped first. The
+rest are dealt into blocks, and each pair of blocks, a tile, is searched by one task that returns a single row.
+"""
+
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tallygrid.functions.draws import slot
+from tallygrid.functions.geometry import SCREEN_MARGIN, gaps, offsets, record_chunks, squared_distances, to_signed
+from tallygrid.operators.outline import outlines
+from tallygrid.plans.arrow import to_matrix
+from tallygrid.plans.joins import lookup_join
+from tallygrid.plans.sizing import ceil_div, task_count
+from tallygrid.plans.workspace import checkpoint_counted, checkpoint_with
+
+BLOCK_POINTS = 32_768
+SMALL_SET_POINTS = 2_048
+
+
+def max_vector_distance(points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """The number ``n`` of real vectors of any dimension, and ``max_dist``, their largest Euclidean distance.
+
+    In many dimensions hardly any point can be ruled out beforehand, so every block meets every other. The
+    arithmetic is quadratic and runs as matrix products; the shuffle copies each vector once per block.
+    """
+    spark, n = points.sparkSession, points.count()
+    blocks = max(ceil_div(n, block_points), math.isqrt(2 * spark.sparkContext.defaultParallelism))
+    blocked = points.select("coords", F.expr("0 AS grp"), slot(F.lit(blocks), "id").alias("block"))
+    tiles = _tiles(blocked.withColumn("partners", F.lit(blocks)), blocks * (blocks + 1) // 2)
+    return tiles.applyInArrow(_real_tile_maximum, "dist double").selectExpr(f"{n}L AS n", "max(dist) AS max_dist")
+
+
+def estimate_diameter(points: DataFrame) -> DataFrame:
+    """From one pass: two far-apart integer points, their distance ``dist``, and an ``upper_bound`` on any distance."""
+    return outlines(points.withColumn("grp", F.lit(0))).select("id_a", "id_b", "dist", "upper_bound")
+
+
+def farthest_pair(points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """The two integer points ``id_a`` < ``id_b`` that are farthest apart, and their exact ``sq_dist``.
+
+    Ties go to the smallest ids. The ids are null with fewer than two points, and the distance is null with none.
+    """
+    points = points.selectExpr("0 AS grp", "id", "coords")
+    summary, figures = _checkpoint_outlines(points)
+    if figures["dist"]:
+        return _farthest_pairs(points, summary, figures["dimensions"], block_points).drop("grp")
+    return points.orderBy("id").limit(2).selectExpr(
+        "IF(count(*) = 2, min(id), NULL) AS id_a", "IF(count(*) = 2, max(id), NULL) AS id_b", "max(0L) AS sq_dist"
+    )
+
+
+def set_diameters(points: DataFrame, group: str, small_set_points: int = SMALL_SET_POINTS) -> DataFrame:
+    """Each non-null group's size ``n`` and its exact ``max_sq_euclid``, ``max_manhattan`` and ``max_chebyshev``.
+
+    A small set is measured in one piece. A larger one is never brought together: its outline gives two of the
+    figures, and the search for the farthest pair gives the third.
+    """
+    points = points.where(F.isnotnull(group)).selectExpr(f"{group} AS grp", "id", "coords")
+    schema = f"grp {points.schema['grp'].dataType.simpleString()}, n bigint, " + ", ".join(
+        f"max_{metric} bigint" for metric in ("sq_euclid", "manhattan", "chebyshev")
+    )
+    sizes = points.groupBy("grp").agg(F.expr("count(*) AS n"))
+    large, n_large = checkpoint_counted(sizes.where(f"n > {small_set_points}"))
+    small_sets = lookup_join(points, large, ["grp"], "left_anti", n_large) if n_large else points
+    measured = small_sets.groupBy("grp").agg(F.collect_list("coords")).mapInArrow(_measure_sets, schema)
+    if n_large:
+        large_sets = lookup_join(points, large, ["grp"], "left_semi", n_large)
+        summary, figures = _checkpoint_outlines(large_sets)
+        from_outline = summary.select("grp", "outline").mapInArrow(_measure_sets, schema).drop("n", "max_sq_euclid")
+        farthest = _farthest_pairs(large_sets, summary, figures["dimensions"], BLOCK_POINTS)
+        euclid = farthest.selectExpr("grp", "sq_dist AS max_sq_euclid")
+        measured = measured.unionByName(large.join(euclid, "grp").join(from_outline, "grp"))
+    return measured.withColumnRenamed("grp", group)
+
+
+def _checkpoint_outlines(points: DataFrame) -> tuple[DataFrame, dict]:
+    summary, figures = checkpoint_with(outlines(points), dist=F.max("dist"), dimensions=F.max(F.size("end_a")))
+    if (figures["dist"] or 0) > 2**32:
+        raise OverflowError("squared distance does not fit in 64 bits")
+    return summary, figures
+
+
+def _farthest_pairs(points: DataFrame, summary: DataFrame, dimensions: int, block_points: int) -> DataFrame:
+    """Each group's exact farthest pair, given one far pair from its outline.
+
+    Take the ball that has the known pair as a diameter. A pair that is as far apart has an outer end, on or
+    beyond that ball, and the radii of its two ends add up to the known distance at least.
+    """
+    doubled = (f"double((coords[{k}] - end_a[{k}]) + (coords[{k}] - end_b[{k}]))" for k in range(dimensions))
+    radius = F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in doubled)}) / 2 * (1 + {SCREEN_MARGIN}D)")
+    balls = summary.select("grp", "end_a", "end_b", "dist")
+    spread = lookup_join(points, balls, ["grp"]).withColumn("radius", radius).groupBy("grp")
+    spread = spread.agg(
+        F.expr("max(radius) AS max_radius"),
+        F.expr(f"ceil(count_if(2 * radius >= dist) / {block_points}) AS outer_blocks"),
+        F.expr(f"ceil(count_if(2 * radius < dist) / {block_points}) AS inner_blocks"),
+    )
+    balls, figures = checkpoint_with(balls.join(spread, "grp"), tiles=F.expr("sum(outer_blocks * outer_blocks)"))
+
+    candidates = (
+        lookup_join(points, balls, ["grp"])
+        .withColumn("radius", radius)
+        .where("radius + max_radius >= dist")
+        .groupBy("grp", "coords", "outer_blocks", "inner_blocks", F.expr("2 * radius >= dist AS is_outer"))
+        .agg(F.expr("min(id) AS id"))
+    )
+    # Outer blocks come first and meet every block; inner blocks meet only the outer ones.
+    blocked = candidates.selectExpr(
+        "grp",
+        "id",
+        "coords",
+        "IF(is_outer, pmod(xxhash64(id), outer_blocks), outer_blocks + pmod(xxhash64(id), inner_blocks)) AS block",
+        "outer_blocks + IF(is_outer, inner_blocks, 0) AS partners",
+    )
+    schema = f"grp {points.schema['grp'].dataType.simpleString()}, id_a bigint, id_b bigint, sq_dist bigint"
+    per_tile = _tiles(blocked, figures["tiles"]).applyInArrow(_exact_tile_maximum, schema)
+    best = per_tile.groupBy("grp").agg(F.expr("min(struct(-sq_dist AS rank, id_a, id_b, sq_dist)) AS pair"))
+    return best.select("grp", "pair.id_a", "pair.id_b", "pair.sq_dist")
+
+
+def _tiles(blocked: DataFrame, n_tiles: int) -> GroupedData:
+    """Copy every point to the tiles that its ``block`` forms with the first ``partners`` blocks of its group."""
+    copies = blocked.withColumn("partner", F.expr("explode(sequence(0L, partners - 1))"))
+    copies = copies.selectExpr("*", "least(block, partner) AS first", "greatest(block, partner) AS second")
+    tile = ["grp", "first", "second"]
+    return copies.drop("partner", "partners").repartition(task_count(blocked.sparkSession, n_tiles, 1), *tile).groupBy(*tile)
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of a tile's two blocks, which are the same on a diagonal tile."""
+    block = tile["block"].to_numpy()
+    return np.flatnonzero(block == tile["first"][0].as_py()), np.flatnonzero(block == tile["second"][0].as_py())
+
+
+def _real_tile_maximum(tile: pa.Table) -> pa.Table:
+    coords = to_matrix(tile["coords"]).astype(np.float64)
+    left, right = (coords[side] for side in _sides(tile))
+    largest = 0.0
+    if len(left) and len(right):
+        for rows, columns, squared in record_chunks(left, right):
+            a, b = np.unravel_index(squared.argmax(), squared.shape)
+            largest = max(largest, float(np.linalg.norm(left[rows[a]] - right[columns[b]])))
+    return pa.table({"dist": [largest]})
+
+
+def _exact_tile_maximum(tile: pa.Table) -> pa.Table:
+    ids, coords = tile["id"].to_numpy(), to_matrix(tile["coords"])
+    relative = offsets(coords, coords[0])
+    left, right = _sides(tile)
+    records = [(0, ids[0], ids[0])]
+    if len(left) and len(right):
+        for rows, columns, squared in record_chunks(relative[left], relative[right]):
+            near_a, near_b = np.nonzero(squared >= squared.max() * (1 - SCREEN_MARGIN))
+            a, b = left[rows[near_a]], right[columns[near_b]]
+            exact = to_signed(squared_distances(coords[a], coords[b]))
+            records.append(min(zip(-exact, np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]))))
+    negated, id_a, id_b = min(records)
+    return pa.table({"grp": tile["grp"].slice(0, 1), "id_a": [id_a], "id_b": [id_b], "sq_dist": [-negated]})
+
+
+def _measure_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The three diameters of each row's list of points, for all rows of a batch at once."""
+    for batch in batches:
+        sizes = batch[1].value_lengths().to_numpy().astype(np.int64)
+        starts, owner = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
+        coords = to_matrix(batch[1].flatten())
+        low = np.minimum.reduceat(coords, starts)
+        extent = gaps(np.maximum.reduceat(coords, starts), low)
+        relative = offsets(coords, low[owner]) - extent[owner] / 2
+        euclid = to_signed(_squared_diameters(coords, np.linalg.norm(relative, axis=1), starts, owner))
+
+        # The squared diameters fit in 64 bits, so these sums are far too small to lose digits as doubles.
+        signs = np.array(list(itertools.product((1.0, -1.0), repeat=coords.shape[1])))
+        heights = relative @ signs[: len(signs) // 2].T
+        manhattan = (np.maximum.reduceat(heights, starts) - np.minimum.reduceat(heights, starts)).max(axis=1)
+        yield pa.record_batch(
+            {
+                "grp": batch[0],
+                "n": sizes,
+                "max_sq_euclid": euclid,
+                "max_manhattan": manhattan.astype(np.int64),
+                "max_chebyshev": to_signed(extent.max(axis=1)),
+            }
+        )
+
+
+def _squared_diameters(coords: np.ndarray, radii: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Take each set's points from the outside in, comparing only those whose radii could still beat the record."""
+    order = np.lexsort((-radii, owner))
+    coords, radii = coords[order], radii[order] * (1 + SCREEN_MARGIN)
+    record = np.zeros(len(starts), dtype=np.uint64)
+    inner = np.arange(len(coords))
+    outer = starts[owner]
+    while len(inner):
+        promising = (outer < inner) & (np.square(radii[outer] + radii[inner]) > record[owner[inner]])
+        inner, outer = inner[promising], outer[promising]
+        np.maximum.at(record, owner[inner], squared_distances(coords[inner], coords[outer]))
+        outer += 1
+    return record

@@ -1,0 +1,144 @@
+"""Exact nearest neighbours of all integer points, with no limit on how far a neighbour may be.
+
+A k-d tree of a bounded sample cuts space into cells of about equal population. Every point first finds its
+nearest neighbour in its own cell, and then visits only the other cells that come at least as close.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygrid.functions.geometry import TOO_FAR, squared_distances
+from tallygrid.functions.kdtree import KdTree
+from tallygrid.plans.arrow import to_lists, to_matrix
+from tallygrid.plans.joins import lookup_join
+from tallygrid.plans.sizing import ceil_div, task_count
+from tallygrid.plans.workspace import checkpoint_with
+
+CELL_POINTS = 200_000
+SAMPLE_POINTS_PER_CELL = 256
+MAX_SAMPLE_POINTS = 1_000_000
+
+_LEAF_POINTS = 32
+_QUERIES_AT_ONCE = 2_048
+_LEAVES_AT_ONCE = 4_096
+
+_VISITS = "cell int, id bigint, coords array<bigint>, is_member boolean, sq_dist bigint, neighbour_id bigint"
+_ANSWERS = "id bigint, sq_dist bigint, neighbour_id bigint"
+
+
+def nearest_neighbours(points: DataFrame, cell_points: int = CELL_POINTS) -> DataFrame:
+    """For each of the ``usable_points``, the closest other one, ``neighbour_id``, and their exact ``sq_dist``.
+
+    Ties go to the smallest id, and both columns are null for a lone point. Points at the same position answer
+    each other, so the search sees each position once however many share it.
+    """
+    positions, figures = checkpoint_with(
+        points.groupBy("coords").agg(F.expr("min(id) AS id"), F.expr("count(*) > 1 AS is_shared")),
+        n=F.expr("count(*)"),
+    )
+    if figures["n"] > 1:
+        searched = _search(positions, figures["n"], cell_points)
+    else:
+        searched = positions.where("NOT is_shared").selectExpr("id", "bigint(NULL) neighbour_id", "bigint(NULL) sq_dist")
+
+    shared = positions.where("is_shared").selectExpr("coords", "id AS first_id")
+    twins = lookup_join(points, shared, ["coords"]).where("id != first_id")
+    twins = twins.selectExpr("stack(2, id, first_id, first_id, id) AS (id, twin)").groupBy("id")
+    return searched.unionByName(twins.agg(F.expr("min(twin) AS neighbour_id"), F.expr("0L AS sq_dist")))
+
+
+def _search(positions: DataFrame, n: int, cell_points: int) -> DataFrame:
+    wanted = task_count(positions.sparkSession, n, cell_points)
+    fraction = min(1.0, min(wanted * SAMPLE_POINTS_PER_CELL, MAX_SAMPLE_POINTS) / n)
+    sample = to_matrix(positions.select("coords").sample(fraction, seed=1).toArrow()["coords"])
+    cells = _Cells(KdTree(sample, ceil_div(len(sample), wanted), sample=True))
+
+    located = positions.mapInArrow(cells.locate, "coords array<bigint>, id bigint, is_shared boolean, cell int")
+    visits = located.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(cells.plan_visits, _VISITS)
+    answers = visits.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(_answer_visits, _ANSWERS)
+    best = answers.groupBy("id").agg(F.expr("min(struct(sq_dist, neighbour_id)) FILTER (WHERE sq_dist > 0) AS best"))
+    overflow = "raise_error(format_string('squared distance from point %s does not fit in 64 bits', id))"
+    return best.selectExpr("id", "best.neighbour_id", f"coalesce(best.sq_dist, {overflow}) AS sq_dist")
+
+
+class _Cells:
+    """The leaves of a sample's tree, numbered from 0."""
+
+    def __init__(self, tree: KdTree):
+        self.tree = tree
+        self.number = (np.cumsum(tree.child == 0) - 1).astype(np.int32)
+        self.count = int(self.number[-1]) + 1
+
+    def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``cell`` of every position."""
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(self.number[self.tree.descend(to_matrix(batch["coords"]))]))
+
+    def plan_visits(self, cell: pa.Table) -> pa.Table:
+        """A cell's members with their best answer so far, and a copy of each for every cell that may hold a better.
+
+        A member that shares its position has the distance 0 and asks nothing. Distances travel as signed integers,
+        which makes ``TOO_FAR`` negative.
+        """
+        ids, coords, own = cell["id"].to_numpy(), to_matrix(cell["coords"]), cell["cell"].to_numpy()
+        search = _Search(coords, np.where(cell["is_shared"].to_numpy(), np.uint64(0), TOO_FAR), ids)
+        search.run(ids, coords)
+        visitors, leaves = self.tree.leaves_within(coords, search.radii())
+        elsewhere = self.number[leaves] != own[0]
+        rows = np.concatenate([np.arange(len(ids)), visitors[elsewhere]])
+        return pa.table(
+            {
+                "cell": np.concatenate([own, self.number[leaves[elsewhere]]]),
+                "id": ids[rows],
+                "coords": to_lists(coords[rows]),
+                "is_member": np.arange(len(rows)) < len(ids),
+                "sq_dist": search.sq_dist[rows].view(np.int64),
+                "neighbour_id": search.neighbour_id[rows],
+            }
+        )
+
+
+def _answer_visits(cell: pa.Table) -> pa.Table:
+    """Pass on the members' answers, and improve each visitor's with the members of this cell."""
+    ids, coords, is_member = cell["id"].to_numpy(), to_matrix(cell["coords"]), cell["is_member"].to_numpy()
+    search = _Search(coords, cell["sq_dist"].to_numpy().view(np.uint64), cell["neighbour_id"].to_numpy())
+    search.run(ids[is_member], coords[is_member], asking=~is_member)
+    answers = pa.table({"id": ids, "sq_dist": search.sq_dist.view(np.int64), "neighbour_id": search.neighbour_id})
+    return answers.filter(search.sq_dist > 0)
+
+
+class _Search:
+    """The best known neighbour of each query position."""
+
+    def __init__(self, queries: np.ndarray, sq_dist: np.ndarray, neighbour_id: np.ndarray):
+        self.queries, self.sq_dist, self.neighbour_id = queries, sq_dist.copy(), neighbour_id.copy()
+
+    def radii(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The squared distance within which a better neighbour must lie."""
+        return np.minimum(self.sq_dist[which], TOO_FAR - np.uint64(1))
+
+    def run(self, ids: np.ndarray, coords: np.ndarray, asking: np.ndarray | bool = True) -> None:
+        """Improve the answers of the ``asking`` queries with the given positions."""
+        tree = KdTree(coords, _LEAF_POINTS)
+        open_queries = np.flatnonzero(asking & (self.sq_dist > 0))
+        for some in np.split(open_queries, range(_QUERIES_AT_ONCE, len(open_queries), _QUERIES_AT_ONCE)):
+            home = tree.descend(self.queries[some], min_points=2)
+            self._offer(*tree.members(some, home), ids, coords)
+            found, leaves = tree.leaves_within(self.queries[some], self.radii(some))
+            found, leaves = some[found[leaves != home[found]]], leaves[leaves != home[found]]
+            for start in range(0, len(leaves), _LEAVES_AT_ONCE):
+                part = slice(start, start + _LEAVES_AT_ONCE)
+                self._offer(*tree.members(found[part], leaves[part]), ids, coords)
+
+    def _offer(self, query: np.ndarray, member: np.ndarray, ids: np.ndarray, coords: np.ndarray) -> None:
+        distance, known = squared_distances(self.queries[query], coords[member]), self.sq_dist[query]
+        better = (distance < known) | ((distance == known) & (ids[member] < self.neighbour_id[query]))
+        better &= distance > 0
+        query, distance, candidate = query[better], distance[better], ids[member[better]]
+        order = np.lexsort((candidate, distance, query))
+        winners = order[np.diff(query[order], prepend=-1) > 0]
+        self.sq_dist[query[winners]], self.neighbour_id[query[winners]] = distance[winners], candidate[winners]

@@ -1,0 +1,102 @@
+"""A one-pass summary of point groups in a few dimensions: the points that stick out farthest.
+
+The outline of a group is its two extreme points along every direction with components -1, 0 or 1. Outlines of
+parts merge into the outline of the whole. They hold the group's exact Manhattan and Chebyshev diameters, and
+because every direction is close to one of these, they bracket the Euclidean diameter: within 21% in six dimensions.
+"""
+
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygrid.functions.geometry import SCREEN_MARGIN, offsets
+from tallygrid.plans.arrow import to_matrix
+
+# There are 3**d / 2 directions in d dimensions.
+MAX_DIMENSIONS = 8
+
+# The outlines of this many bundles of tasks are merged first, so no merge grows with the size of the cluster.
+_MERGE_FAN_IN = 256
+
+
+def outlines(points: DataFrame) -> DataFrame:
+    """Summarise each ``grp`` of integer points ``(grp, id, coords)`` that has two or more.
+
+    Returns the ``outline``'s coordinates and its farthest pair: ``id_a`` < ``id_b`` at ``end_a`` and ``end_b``,
+    their distance ``dist``, and an ``upper_bound`` on the distance of any two points of the group.
+    """
+    points = points.select("grp", "id", "coords")
+    per_task = points.sortWithinPartitions("grp").mapInArrow(_thin_partition, points.schema)
+    bundled = per_task.withColumn("bundle", F.expr(f"spark_partition_id() % {_MERGE_FAN_IN}"))
+    per_bundle = bundled.groupBy("grp", "bundle").applyInArrow(_thin, bundled.schema)
+    return per_bundle.groupBy("grp").applyInArrow(
+        _describe,
+        f"grp {points.schema['grp'].dataType.simpleString()}, outline array<array<bigint>>, id_a bigint, id_b bigint, "
+        "end_a array<bigint>, end_b array<bigint>, dist double, upper_bound double",
+    ).where("id_a < id_b")
+
+
+def _directions(dimensions: int) -> np.ndarray:
+    """One of each two opposite directions."""
+    if dimensions > MAX_DIMENSIONS:
+        raise ValueError(f"outlines are for at most {MAX_DIMENSIONS} dimensions, not {dimensions}")
+    return np.array(list(itertools.product((1.0, 0.0, -1.0), repeat=dimensions))[: 3**dimensions // 2])
+
+
+def _thin(points: pa.Table) -> pa.Table:
+    """The outline of one group's points. Two are always kept, so that equal points still make a pair."""
+    if points.num_rows <= 2:
+        return points
+    coords = to_matrix(points["coords"])
+    relative, directions = offsets(coords, coords[0]).T, _directions(coords.shape[1])
+    kept = [np.arange(2)]
+    for some in np.array_split(directions, 32):
+        heights = some @ relative
+        kept += [heights.argmin(axis=1), heights.argmax(axis=1)]
+    return points.take(np.unique(np.concatenate(kept)))
+
+
+def _thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The outline of each group in a partition that is sorted by group."""
+    current = None
+    for batch in batches:
+        ends = pc.run_end_encode(batch["grp"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            run = pa.table(batch.slice(start, end - start))
+            if current is not None and current["grp"][0] == run["grp"][0]:
+                run = pa.concat_tables([current, run])
+            elif current is not None:
+                yield from current.to_batches()
+            current = _thin(run)
+    if current is not None:
+        yield from current.to_batches()
+
+
+def _describe(points: pa.Table) -> pa.Table:
+    points = _thin(points).sort_by("id")
+    coords = to_matrix(points["coords"])
+    relative, directions = offsets(coords, coords[0]), _directions(coords.shape[1])
+    squared = sum(np.square(along[:, None] - along) for along in relative.T)
+    np.fill_diagonal(squared, -1.0)
+    a, b = np.unravel_index(squared.argmax(), squared.shape)
+
+    widest = (np.ptp(directions @ relative.T, axis=1) / np.linalg.norm(directions, axis=1)).max()
+    # The direction farthest from all of ours has the components sqrt(k) - sqrt(k - 1); its length is the worst ratio.
+    slack = np.linalg.norm(np.diff(np.sqrt(np.arange(coords.shape[1] + 1))))
+    return pa.table(
+        {
+            "grp": points["grp"].slice(0, 1),
+            "outline": [coords.tolist()],
+            "id_a": points["id"].slice(a, 1),
+            "id_b": points["id"].slice(b, 1),
+            "end_a": [coords[a]],
+            "end_b": [coords[b]],
+            "dist": [np.sqrt(max(squared[a, b], 0.0))],
+            "upper_bound": [widest * slack * (1 + SCREEN_MARGIN)],
+        }
+    )

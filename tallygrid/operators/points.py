@@ -1,0 +1,18 @@
+"""Brings tables of points into the form that the spatial operators take: a unique ``id`` and a list ``coords``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+
+def usable_points(df: DataFrame, identity: str, coords: str, dimensions: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows whose list has exactly ``dimensions`` elements, none of them null, infinite or not a number."""
+    is_integral = isinstance(df.schema[coords].dataType.elementType, T.IntegralType)
+    if is_integral:
+        complete = " AND ".join(f"get({coords}, {axis}) IS NOT NULL" for axis in range(dimensions))
+    else:
+        complete = f"forall({coords}, x -> abs(x) < double('inf'))"
+    typed = f"CAST({coords} AS array<bigint>)" if is_integral else coords
+    usable = df.where(f"array_size({coords}) = {dimensions} AND {complete}")
+    return usable.selectExpr(f"bigint({identity}) AS id", f"{typed} AS coords", *keep)

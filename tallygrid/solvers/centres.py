@@ -1,0 +1,219 @@
+"""A few centres that stand for a large table of ``usable_points``.
+
+Every pass maps over the cached points and brings back a summary of fixed size; the points are never shuffled.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygrid.functions.draws import uniform
+from tallygrid.functions.geometry import squared_distances, to_signed
+from tallygrid.plans.arrow import to_matrix
+from tallygrid.plans.sizing import use_all_cores
+from tallygrid.solvers.sparse import ConvergenceError
+
+SHORTLIST_POINTS = 4_096
+SEEDINGS = 6
+MAX_ITERATIONS = 300
+
+_MERGE_TASKS = 64
+
+
+@contextmanager
+def _cached(points: DataFrame) -> Iterator[DataFrame]:
+    cached = use_all_cores(points.select("id", "coords")).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _shortlist(points: DataFrame, score: Callable[[pa.RecordBatch], np.ndarray], score_type: str, size: int) -> pa.Table:
+    """The ``size`` points with the highest ``score``, best first; ties go to the smallest id."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: list[pa.RecordBatch] = []
+        for batch in batches:
+            scored = pa.Table.from_batches([*best, batch.append_column("score", pa.array(score(batch)))])
+            leaders = pc.sort_indices(scored, [("score", "descending"), ("id", "ascending")])[:size]
+            best = scored.take(leaders).combine_chunks().to_batches()
+        yield from best
+
+    leaders = points.mapInArrow(per_task, f"{points.schema.toDDL()}, score {score_type}")
+    if points.rdd.getNumPartitions() > _MERGE_TASKS:
+        leaders = leaders.repartition(_MERGE_TASKS, "id")
+    return leaders.orderBy(F.desc("score"), "id").limit(size).toArrow()
+
+
+def farthest_first_centres(points: DataFrame, count: int = 16, shortlist_points: int = SHORTLIST_POINTS) -> DataFrame:
+    """Start at the smallest id and keep adding the integer point farthest from the centres chosen so far.
+
+    Ties go to the smallest id, and it stops early when every point lies on a centre. Returns each centre's
+    ``step``, ``id`` and exact ``sq_dist`` when chosen, and ``n_assigned``, the points finally nearest to it.
+    """
+    with _cached(points) as cached:
+        chosen = [(row.id, row.coords, None) for row in cached.orderBy("id").take(1)]
+        while 0 < len(chosen) < count:
+            centres = np.array([coords for _, coords, _ in chosen])
+            leaders = _shortlist(cached, partial(_distance_to_nearest, centres), "bigint", shortlist_points)
+            picks = _certain_picks(leaders, count - len(chosen))
+            if not picks:
+                break
+            chosen += picks
+        centres = np.array([coords for _, coords, _ in chosen])
+        tallies = cached.mapInArrow(partial(_count_nearest, centres), "step bigint, n bigint")
+        assigned = dict(tallies.groupBy("step").sum("n").collect())
+    rows = [
+        {"step": step, "id": point, "sq_dist": sq_dist, "n_assigned": assigned[step]}
+        for step, (point, _, sq_dist) in enumerate(chosen)
+    ]
+    schema = pa.schema({"step": pa.int32(), "id": pa.int64(), "sq_dist": pa.int64(), "n_assigned": pa.int64()})
+    return points.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _exact_distances(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    coords = to_matrix(batch["coords"])
+    return np.array([squared_distances(coords, centre) for centre in centres])
+
+
+def _distance_to_nearest(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return to_signed(_exact_distances(centres, batch).min(axis=0))
+
+
+def _count_nearest(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        steps, counts = np.unique(_exact_distances(centres, batch).argmin(axis=0), return_counts=True)
+        yield pa.record_batch({"step": steps, "n": counts})
+
+
+def _certain_picks(leaders: pa.Table, wanted: int) -> list[tuple[int, list[int], int]]:
+    """The next centres, for as long as the shortlist is sure to hold them.
+
+    Distances only shrink as centres are added. A listed point that still ranks at least as high as the list's
+    last entry once did therefore beats every unlisted point, and is chosen without another pass.
+    """
+    ids, coords, distances = leaders["id"].to_numpy(), to_matrix(leaders["coords"]), leaders["score"].to_numpy()
+    last_rank = (-int(distances[-1]), int(ids[-1]))
+    distances, picks = distances.astype(np.uint64), []
+    while len(picks) < wanted:
+        farthest = np.flatnonzero(distances == distances.max())
+        best = farthest[ids[farthest].argmin()]
+        if distances[best] == 0 or (-int(distances[best]), int(ids[best])) > last_rank:
+            break
+        picks.append((int(ids[best]), coords[best].tolist(), int(distances[best])))
+        distances = np.minimum(distances, squared_distances(coords, coords[best]))
+    return picks
+
+
+def kmeans(points: DataFrame, count: int = 16, tolerance: float = 0.002, seed: int = 42) -> DataFrame:
+    """``count`` centres of least squared distance, or one per position if those are fewer.
+
+    The centres are seeded on a weighted sample and then refined on all points until moving each to the mean of
+    its points would lower the cost by at most the share ``tolerance``. Returns each ``cluster_no`` with its
+    ``centre``, its ``n`` points and their ``cost``.
+    """
+    schema = pa.schema({"cluster_no": pa.int32(), "centre": pa.list_(pa.float64()), "n": pa.int64(), "cost": pa.float64()})
+    with _cached(points) as cached:
+        n = cached.count()
+        clusters = _refine(cached, _seed_centres(cached, n, count, seed), count, tolerance) if n else None
+    return points.sparkSession.createDataFrame(pa.table(clusters, schema) if clusters else schema.empty_table())
+
+
+def _refine(points: DataFrame, centres: np.ndarray, count: int, tolerance: float) -> dict:
+    for _ in range(MAX_ITERATIONS):
+        sizes, costs, pulls = _cluster_sums(points, centres)
+        live = sizes > 0
+        centres, sizes, costs, moves = centres[live], sizes[live], costs[live], pulls[live] / sizes[live, None]
+        if len(centres) < count and costs.sum() > 0:
+            farthest = _shortlist(points, partial(_cost, centres), "double", SHORTLIST_POINTS)
+            centres = _top_up(centres, to_matrix(farthest["coords"]).astype(np.float64), count)
+        elif sizes @ np.square((centres + moves) - centres).sum(axis=1) > tolerance * costs.sum():
+            centres = centres + moves
+        else:
+            return {"cluster_no": range(len(centres)), "centre": centres.tolist(), "n": sizes, "cost": costs}
+    raise ConvergenceError(f"the centres still move after {MAX_ITERATIONS} iterations")
+
+
+def _top_up(centres: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+    """Add the candidates farthest from any centre, until there are ``count`` centres or all lie on one."""
+    while len(centres) < count and (costs := _distances(candidates, centres).min(axis=0)).any():
+        centres = np.vstack([centres, candidates[costs.argmax()]])
+    return centres
+
+
+def _distances(coords: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, one row per centre."""
+    return sum(np.square(centre[:, None] - along) for centre, along in zip(centres.T, np.ascontiguousarray(coords.T)))
+
+
+def _cost(centres: np.ndarray, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return _distances(to_matrix(batch["coords"]), centres).min(axis=0)
+
+
+def _weighted_sums(coords: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre: the weight of its points, their cost, and their summed offsets from it."""
+    distances = _distances(coords, centres)
+    nearest = distances.argmin(axis=0)
+    terms = [1.0, distances.min(axis=0), *(coords - centres[nearest]).T]
+    return np.column_stack([np.bincount(nearest, weights * term, len(centres)) for term in terms])
+
+
+def _cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = _weighted_sums(to_matrix(batch["coords"]), np.ones(batch.num_rows), centres)
+            yield pa.record_batch({"place": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = points.select("coords").mapInArrow(per_batch, "place bigint, part double")
+    totals = parts.groupBy("place").agg(F.expr("sum(part) AS total")).toArrow().sort_by("place")
+    sums = totals["total"].to_numpy().reshape(len(centres), -1)
+    return sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2:]
+
+
+def _seed_centres(points: DataFrame, n: int, count: int, seed: int) -> np.ndarray:
+    """The best of several k-means runs on a sample in which small, remote clusters are not missed.
+
+    A uniform sample gives rough centres. A second, priority sample favours the points far from those, and every
+    sampled point is weighted by the inverse of its chance to be in either.
+    """
+    rng, rate = np.random.default_rng(seed), min(1.0, SHORTLIST_POINTS / n)
+    drawn = points.withColumn("draw", uniform(seed, "id"))
+    sample = drawn.where(F.col("draw") <= rate).toArrow().sort_by("id")
+    coords = to_matrix(sample["coords"]).astype(np.float64)
+    rough = _plus_plus(coords, np.ones(len(coords)), count, rng)
+
+    remote = _shortlist(drawn, lambda batch: _cost(rough, batch) / batch["draw"].to_numpy(), "double", SHORTLIST_POINTS)
+    threshold = max(remote["score"][-1].as_py(), 1e-30)
+    coords = np.vstack([coords, to_matrix(remote["coords"])[remote["draw"].to_numpy() > rate]])
+    weights = 1 / (_distances(coords, rough).min(axis=0) / threshold).clip(rate, 1.0)
+    runs = [_lloyd(coords, weights, _plus_plus(coords, weights, count, rng)) for _ in range(SEEDINGS)]
+    return min(runs, key=lambda run: run[0])[1]
+
+
+def _plus_plus(coords: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: draw a few points in proportion to their cost and keep the one that lowers it most."""
+    chosen = [rng.choice(len(coords), p=weights / weights.sum())]
+    costs = weights * _distances(coords, coords[chosen])[0]
+    while len(chosen) < count and costs.any():
+        trials = rng.choice(len(coords), size=4, p=costs / costs.sum())
+        outcomes = np.minimum(costs, weights * _distances(coords, coords[trials]))
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(trials[best])
+        costs = outcomes[best]
+    return coords[chosen]
+
+
+def _lloyd(coords: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    cost = np.inf
+    while True:
+        sums = _weighted_sums(coords, weights, centres)
+        if sums[:, 1].sum() >= 0.998 * cost:
+            return cost, centres
+        cost, centres = sums[:, 1].sum(), centres + sums[:, 2:] / np.maximum(sums[:, :1], 1.0)

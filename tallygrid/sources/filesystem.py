@@ -1,0 +1,28 @@
+"""The few calls into the JVM that PySpark has no public wrapper for. They work on any Hadoop file system."""
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def escape_glob(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, in name order."""
+    fs, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in fs.globStatus(path) or [])
+
+
+def checkpoint_folder(checkpointed: DataFrame) -> str:
+    """The folder that ``DataFrame.checkpoint`` wrote for the DataFrame it returned."""
+    return checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

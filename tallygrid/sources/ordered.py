@@ -1,0 +1,20 @@
+"""Parquet folders whose rows are in order within each file and from one file name to the next."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygrid.operators.ordering import prefix_offsets
+from tallygrid.plans.joins import lookup_join
+
+
+def with_file_position(files: DataFrame, output: str = "pos") -> DataFrame:
+    """Add each row's 0-based place when the files of a Parquet scan are read one after another in name order.
+
+    Only the row count of each file is shuffled; the rows themselves stay where they are read.
+    """
+    rows = files.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    sizes = rows.groupBy("_file").agg(F.expr("count(*) AS n"))
+    n_files = len(files.inputFiles())
+    starts = prefix_offsets(sizes, "_file", max_rows=n_files).selectExpr("_file", "start_pos AS _start")
+    placed = lookup_join(rows, starts, ["_file"], "left")
+    return placed.withColumn(output, F.expr("_start + _row")).drop("_file", "_row", "_start")
