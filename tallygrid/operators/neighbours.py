@@ -58,7 +58,7 @@ def _search(positions: DataFrame, n: int, cell_points: int) -> DataFrame:
     cells = _Cells(KdTree(sample, ceil_div(len(sample), wanted), sample=True))
 
     located = positions.mapInArrow(cells.locate, "coords array<bigint>, id bigint, is_shared boolean, cell int")
-    visits = located.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(cells.plan_visits, _VISITS)
+    visits = located.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(lambda cell: cells.plan_visits(cell), _VISITS)
     answers = visits.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(_answer_visits, _ANSWERS)
     best = answers.groupBy("id").agg(F.expr("min(struct(sq_dist, neighbour_id)) FILTER (WHERE sq_dist > 0) AS best"))
     overflow = "raise_error(format_string('squared distance from point %s does not fit in 64 bits', id))"

@@ -63,7 +63,7 @@ def whole_group(aggregate: Callable[[str], Column], value: str) -> ScanFunction:
     def over_all(column: str, rows: WindowSpec) -> Column:
         return aggregate(column).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-    return ScanFunction(lambda rows: over_all(value, rows), aggregate(value), over_all, F.coalesce)
+    return ScanFunction(lambda rows: over_all(value, rows), aggregate(value), over_all, lambda w, c: F.coalesce(c, w))
 
 
 def previous(value: str, order: str) -> ScanFunction:
