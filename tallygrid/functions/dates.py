@@ -3,19 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS
+HOUR_SECONDS = 3_600
+DAY_SECONDS = 24 * HOUR_SECONDS
 
 
-def _floor_micros(timestamp: str, unit: int) -> str:
-    return f"(unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {unit}))"
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY_SECONDS).cast("int"))
 
 
-def utc_date(timestamp: str) -> Column:
-    """The UTC date of a timestamp column."""
-    return F.expr(f"date_from_unix_date(int({_floor_micros(timestamp, DAY_MICROS)} div {DAY_MICROS}))")
-
-
-def utc_hour(timestamp: str) -> Column:
+def utc_hour(timestamp: Column | str) -> Column:
     """The start of the UTC hour that contains a timestamp."""
-    return F.expr(f"timestamp_micros({_floor_micros(timestamp, HOUR_MICROS)})")
+    seconds = F.unix_seconds(timestamp)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, HOUR_SECONDS))

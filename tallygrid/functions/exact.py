@@ -1,6 +1,6 @@
 """Integer arithmetic that neither wraps nor loses digits.
 
-Intermediate results are carried as 38-digit decimals, which hold the product of any two 64-bit integers.
+Intermediate results are wide integers: 38-digit decimals, which hold the product of any two 64-bit integers.
 Only a finished result is narrowed to ``bigint``, and the job fails if it does not fit.
 """
 
@@ -10,52 +10,58 @@ from pyspark.sql import functions as F
 WIDE = "decimal(38,0)"
 BIGINT_MAX = 2**63 - 1
 
+_LIMB_BITS = 16
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
 
 def wide(value: Column | str) -> Column:
-    """An integer column, or SQL expression, as a 38-digit decimal."""
-    return F.expr(f"CAST({value} AS {WIDE})") if isinstance(value, str) else value.cast(WIDE)
+    """An integer column as a wide integer."""
+    return _column(value).cast(WIDE)
 
 
 def to_bigint(value: Column | str, what: str) -> Column:
     """Narrow a wide integer to ``bigint``; one that does not fit fails the job with a message naming ``what``."""
-    value = F.expr(value) if isinstance(value, str) else value
     overflow = F.raise_error(F.format_string(f"{what} %s does not fit in 64 bits", value))
-    return F.coalesce(value.try_cast("bigint"), F.when(F.isnotnull(value), overflow))
+    return F.coalesce(_column(value).try_cast("bigint"), F.when(F.isnotnull(value), overflow))
 
 
-def exact_sum(value: str) -> Column:
+def exact_sum(value: Column | str) -> Column:
     """Aggregate: the exact sum of a ``bigint`` column as a wide integer, null if there is no value.
 
-    The four 16-bit limbs are summed on their own and put together once per group. That keeps the per-row work
-    in machine words, about four times faster than a decimal sum, and has room for 2**47 rows in a group.
+    The four 16-bit limbs are summed on their own and put together once per group. That keeps the work per row in
+    machine words, and has room for 2**47 rows in a group.
     """
-    value = f"CAST({value} AS bigint)"
-    total = f"CAST(sum(shiftright({value}, 48)) AS {WIDE})"
-    for shift in (32, 16, 0):
-        total = f"({total} * 65536 + sum(shiftright({value}, {shift}) & 65535))"
-    return F.expr(total)
+    value = _column(value).cast("bigint")
+    total = wide(F.sum(F.shiftright(value, 3 * _LIMB_BITS)))
+    for limb in (2, 1, 0):
+        digit = F.shiftright(value, limb * _LIMB_BITS).bitwiseAND(2**_LIMB_BITS - 1)
+        total = total * 2**_LIMB_BITS + F.sum(digit)
+    return total
 
 
 def quotient(total: Column | str, count: Column | str) -> Column:
     """An exact total divided by a count, as a double; null if the count is 0."""
-    return F.try_divide(F.call_function("double", total), F.call_function("double", count))
+    return F.try_divide(_column(total).cast("double"), _column(count).cast("double"))
 
 
-def exact_mean(value: str) -> Column:
+def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean of a ``bigint`` column. Unlike ``avg``, it does not add up in floating point."""
     return quotient(exact_sum(value), F.count(value))
 
 
-def distance(a: str, b: str) -> Column:
-    """The absolute difference of two integers, in machine words; one beyond 64 bits fails the job."""
-    high, low = f"bigint(greatest({a}, {b}))", f"bigint(least({a}, {b}))"
-    overflow = f"raise_error(format_string('distance from %s to %s does not fit in 64 bits', {low}, {high}))"
-    return F.expr(f"IF({high} > {BIGINT_MAX} + least({low}, 0), {overflow}, abs(bigint({a}) - {b}))")
+def distance(a: Column | str, b: Column | str) -> Column:
+    """The absolute difference of two integers, null if either is; one beyond 64 bits fails the job."""
+    high, low = F.greatest(a, b).cast("bigint"), F.least(a, b).cast("bigint")
+    overflow = F.raise_error(F.format_string("distance from %s to %s does not fit in 64 bits", low, high))
+    return F.when(F.isnotnull(a) & F.isnotnull(b), F.coalesce(F.try_subtract(high, low), overflow))
 
 
-def diameter(value: str) -> Column:
+def diameter(value: Column | str) -> Column:
     """Aggregate: the largest distance between two values, which on a line is that of the two extremes."""
-    return distance(f"max({value})", f"min({value})")
+    return distance(F.max(value), F.min(value))
 
 
 def floor_sqrt(count: Column | str) -> Column:

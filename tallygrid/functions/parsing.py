@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and ASCII digits. A cast alone would also let surrounding white space through.
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
+_INTEGER = "[+-]?[0-9]++"
+INTEGER_LINE = rf"\A{_INTEGER}\z"
+TRIPLE_LINE = rf"\A{_INTEGER} {_INTEGER} {_INTEGER}(?: |\z)"
 
 # The row index that marks a triple as an entry of the vector.
 VECTOR_ROW = -1
@@ -18,7 +20,7 @@ BAD_INDEX = "bad_index"
 
 def parse_integer(text: Column) -> Column:
     """The signed 64-bit integer that ``text`` spells, or null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_LINE), text.try_cast("bigint"))
 
 
 def integer_status(text: Column, parsed: Column) -> Column:
@@ -26,18 +28,23 @@ def integer_status(text: Column, parsed: Column) -> Column:
     return (
         F.when(parsed.isNotNull(), OK)
         .when(text == "", BLANK)
-        .when(text.rlike(INTEGER_PATTERN), OUT_OF_RANGE)
+        .when(text.rlike(INTEGER_LINE), OUT_OF_RANGE)
         .otherwise(MALFORMED)
     )
 
 
-def triple_tokens(text: Column | str) -> Column:
-    """The first three space-separated tokens of a line, followed by its unsplit rest."""
-    return F.split(text, " ", 4)
+def parse_triple(text: Column) -> Column:
+    """The struct ``(i, j, v)`` of a line's first three tokens, or null. A field is null if it exceeds 64 bits."""
 
+    def token(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, " ", number), " ", -1).try_cast("bigint")
 
-def triple_status(i: Column, j: Column, v: Column) -> Column:
-    """Whether three parsed tokens make a matrix cell or vector entry and, if not, why."""
+    return F.when(text.rlike(TRIPLE_LINE), F.struct(token(1).alias("i"), token(2).alias("j"), token(3).alias("v")))
+
+
+def triple_status(triple: Column) -> Column:
+    """Whether a parsed line is a matrix cell or vector entry and, if not, why."""
+    i, j, v = triple["i"], triple["j"], triple["v"]
     return (
         F.when(i.isNull() | j.isNull() | v.isNull(), MALFORMED)
         .when((i < VECTOR_ROW) | (j < 0), BAD_INDEX)

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallygrid.operators.ordering import merge_sorted, with_position
+from tallygrid.operators.ordering import merge_sorted, prefix_offsets, with_position
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.ranges import sort_evenly
-from tallygrid.plans.workspace import checkpoint_counted
-from tallygrid.sources.ordered import with_file_position
+from tallygrid.plans.workspace import checkpoint, checkpoint_counted, temporary_checkpoints
 from tallygrid.sources.versioned import SnapshotTable
 
 
+@temporary_checkpoints()
 def write_ordered(df: DataFrame, order: Sequence[str], path: str) -> None:
     """Deliver ``df`` as ordered Parquet files of even size.
 
@@ -22,8 +23,16 @@ def write_ordered(df: DataFrame, order: Sequence[str], path: str) -> None:
 
 
 def read_ordered(spark: SparkSession, path: str) -> DataFrame:
-    """What ``write_ordered`` last delivered, with each row's place ``pos`` in the files."""
-    return with_file_position(SnapshotTable(spark, path).read())
+    """What ``write_ordered`` last delivered, with each row's 0-based place ``pos`` when the files are read in turn.
+
+    Only the row count of each file is shuffled; the rows themselves stay where they are read.
+    """
+    files = SnapshotTable(spark, path).read()
+    rows = files.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("n"))
+    starts = prefix_offsets(sizes, "_file", max_rows=len(files.inputFiles())).selectExpr("_file", "start_pos AS _start")
+    placed = lookup_join(rows, checkpoint(starts), ["_file"], "left")
+    return placed.withColumn("pos", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
 
 class PositionedTable:
@@ -37,14 +46,18 @@ class PositionedTable:
         self.order = list(order)
         self.identity = identity
 
+    @temporary_checkpoints()
     def create(self, rows: DataFrame) -> None:
         """Sort and store the first rows, unless the table exists already."""
-        self._table.replace(with_position(rows, self.order).selectExpr("*", "pos AS old_pos"), version=0)
+        if self._table.latest_version() is None:
+            self._table.replace(with_position(rows, self.order).selectExpr("*", "bigint(NULL) AS old_pos"))
 
+    @temporary_checkpoints()
     def merge(self, rows: DataFrame) -> int:
         """Add the records that are not stored yet, renumber, and return how many rows that added.
 
-        ``old_pos`` then holds each row's position before this merge. Repeating a merge leaves the table as it is.
+        ``old_pos`` then holds each row's position before this merge, and null on the added rows. Repeating a merge
+        leaves the table as it is.
         """
         stored, key, n_offered = self.read(), [self.identity], rows.count()
         known = lookup_join(stored.select(*key), rows.select(*key).distinct(), key, "left_semi", n_offered).distinct()

@@ -9,6 +9,7 @@ from tallygrid.operators.edits import (
     invalid_changes,
     unedited_cells,
 )
+from tallygrid.plans.workspace import temporary_checkpoints
 from tallygrid.sources.tables import SCHEMAS
 from tallygrid.sources.versioned import UpsertTable
 
@@ -26,6 +27,7 @@ class StoredMatrix:
         """Store a matrix with one cell per coordinate, unless one is stored already."""
         self.cells.initialize(unedited_cells(matrix))
 
+    @temporary_checkpoints()
     def apply(self, changes: DataFrame) -> None:
         """Merge a log of inserts, updates and deletes; the latest edit of each cell wins.
 

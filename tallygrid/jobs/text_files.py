@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallygrid.functions.exact import diameter, exact_mean
 from tallygrid.operators.matrices import split_triples
 from tallygrid.operators.products import matvec
-from tallygrid.plans.ranges import Ranges, position, scan_in_order
-from tallygrid.plans.workspace import checkpoint_with
+from tallygrid.plans.ranges import Ranges
+from tallygrid.plans.scans import position, scan_in_order
+from tallygrid.plans.workspace import checkpoint_with, temporary_checkpoints
 from tallygrid.sources.parquet import write_parquet
 from tallygrid.sources.text import IS_VALID, parse_integer_lines, parse_triple_lines, read_lines
 
@@ -29,14 +30,22 @@ class JobOutput:
     n_valid: int
     n_invalid: int
 
+    def line_counts(self) -> dict[str, int]:
+        """The numbers of valid and invalid lines."""
+        return {"n": self.n_valid, "n_invalid": self.n_invalid}
+
 
 @dataclass(frozen=True)
 class LoadedLines:
-    """The typed table of ``valid`` lines, and the ``quarantine`` of the others. Both keep each line's text and status."""
+    """The typed table of ``valid`` lines and the ``quarantine`` of the others, each with its text and status."""
 
     valid: DataFrame
     quarantine: DataFrame
 
+    def line_counts(self) -> dict[str, int]:
+        """The numbers of valid and invalid lines."""
+        return {"n": self.valid.count(), "n_invalid": self.quarantine.count()}
+
 
 def mean(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Write and return ``(n, n_invalid, mean)`` for files with one integer per line."""
@@ -53,16 +62,18 @@ def max_distance(spark: SparkSession, input_path: str, output_path: str, strict:
     return _summarise(spark, input_path, output_path, strict, diameter("val").alias("max_dist"))
 
 
+@temporary_checkpoints()
 def sort(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> JobOutput:
     """Write every integer with its position, ``(pos, val)``, to files in ascending order."""
     parsed = parse_integer_lines(read_lines(spark, input_path), strict)
     # The line number lets the copies of a frequent integer spread over several ranges.
     values, counts = _valid_lines(parsed.selectExpr("status", "val", "monotonically_increasing_id() AS line_no"))
     order = ["val", "line_no"]
-    ranked = scan_in_order(values, order, ranges=Ranges.sample(values, order, rows=counts["n_valid"]), pos=position())
+    ranked = scan_in_order(values, order, ranges=Ranges.of_rows(values, order, counts["n_valid"]), pos=position())
     return JobOutput(write_parquet(ranked.select("pos", "val"), output_path), **counts)
 
 
+@temporary_checkpoints()
 def matrix_vector(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> JobOutput:
     """Multiply the matrix and the vector in files of triples, and write the product ``(i, y)`` in order of ``i``."""
     triples, counts = _valid_lines(parse_triple_lines(read_lines(spark, input_path), strict).drop("line"))
@@ -79,6 +90,7 @@ def load_triples(spark: SparkSession, input_path: str, output_path: str, strict:
     return _load(parse_triple_lines(read_lines(spark, input_path), strict), output_path)
 
 
+@temporary_checkpoints()
 def split_matrix_vector(lines: DataFrame, output_path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the valid triples among ``lines`` as the tables ``output_path``/matrix and /vector, and return both."""
     matrix, vector = split_triples(_valid_lines(parse_triple_lines(lines, strict).select("status", "i", "j", "v"))[0])

@@ -14,12 +14,12 @@ from tallygrid.functions.exact import diameter, exact_mean, exact_sum, floor_sqr
 
 def row_count(df: DataFrame) -> DataFrame:
     """The number of rows ``n`` and its integer square root ``s``, the default number of blocks."""
-    return df.selectExpr("count(*) AS n").withColumn("s", floor_sqrt("n"))
+    return df.agg(F.count("*").alias("n")).withColumn("s", floor_sqrt("n"))
 
 
 def keyed_count(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n``, the number of rows with each key."""
-    return df.groupBy(*by).agg(F.expr("count(*) AS n"))
+    return df.groupBy(*by).agg(F.count("*").alias("n"))
 
 
 def keyed_sum(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +45,7 @@ def partial_sums(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def merge_partial_sums(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roll ``partial_sums`` up to coarser keys: ``n_partials``, ``n``, ``total`` and ``mean``."""
     merged = partials.groupBy(*by).agg(
-        F.expr("count(*) AS n_partials"), F.expr("coalesce(sum(n), 0) AS n"), F.expr("sum(total) AS total")
+        F.count("*").alias("n_partials"), F.zeroifnull(F.sum("n")).alias("n"), F.sum("total").alias("total")
     )
     return merged.withColumn("mean", quotient("total", "n"))
 
@@ -55,12 +55,13 @@ def profile(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
     Equal values are counted first, so the shuffle that the distinct count needs carries one number per value.
     """
-    counts = df.groupBy(*by, value).agg(F.expr("count(*) AS _copies"))
-    n = F.expr(f"coalesce(sum(_copies) FILTER (WHERE {value} IS NOT NULL), 0)")
+    copies = F.col("_copies")
+    counts = df.groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    n = F.zeroifnull(F.sum(F.when(F.isnotnull(value), copies)))
     return counts.groupBy(*by).agg(
         n.alias("n"),
-        F.expr(f"coalesce(sum(_copies) FILTER (WHERE {value} IS NULL), 0) AS n_null"),
-        quotient(F.sum(wide(value) * F.expr("_copies")), n).alias("mean"),
+        F.zeroifnull(F.sum(F.when(F.isnull(value), copies))).alias("n_null"),
+        quotient(F.sum(wide(value) * copies), n).alias("mean"),
         F.count(value).alias("n_distinct"),
         diameter(value).alias("max_dist"),
     )

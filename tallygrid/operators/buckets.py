@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallygrid.plans.ranges import scan_in_order, sum_through
+from tallygrid.plans.scans import scan_in_order, sum_through
 from tallygrid.plans.search import SortedList
 
 MAX_EMBEDDED_CUTS = 100_000
@@ -15,11 +15,11 @@ class RangeBuckets:
 
     A value's bucket is the number of cuts at or below it, so a value equal to a cut goes to the upper bucket.
     Repeated cuts each count and null cuts do not. Up to ``max_embedded`` cuts are put into the plan and searched
-    row by row with no shuffle; a longer list is merged with the rows in one range scan.
+    row by row with no shuffle; a longer list is merged with the rows in one scan.
     """
 
     def __init__(self, splitters: DataFrame, cut: str = "cut", max_embedded: int = MAX_EMBEDDED_CUTS):
-        self._cuts = splitters.where(F.isnotnull(cut)).selectExpr(f"bigint({cut}) AS _key")
+        self._cuts = splitters.where(F.isnotnull(cut)).select(F.col(cut).cast("bigint").alias("_key"))
         head = self._cuts.take(max_embedded + 1)
         self._embedded = SortedList([row[0] for row in head], T.LongType()) if len(head) <= max_embedded else None
 
@@ -33,11 +33,12 @@ class RangeBuckets:
         if self._embedded is None:
             counted = self._count_by_merging(df, value)
         else:
-            counted = self._embedded.count_at_most(df, F.expr(value), "_cuts_below")
-        return counted.withColumn(output, F.expr(f"IF({value} IS NULL, NULL, bigint(_cuts_below))")).drop("_cuts_below")
+            counted = self._embedded.count_at_most(df, F.col(value), "_cuts_below")
+        bucket = F.when(F.isnotnull(value), F.col("_cuts_below").cast("bigint"))
+        return counted.withColumn(output, bucket).drop("_cuts_below")
 
     def _count_by_merging(self, df: DataFrame, value: str) -> DataFrame:
-        rows = df.selectExpr("*", f"{value} AS _key", "1 AS _is_row")
+        rows = df.withColumns({"_key": F.col(value), "_is_row": F.lit(1)})
         merged = rows.unionByName(self._cuts.withColumn("_is_row", F.lit(0)), allowMissingColumns=True)
-        counted = scan_in_order(merged, ["_key", "_is_row"], _cuts_below=sum_through(F.expr("1 - _is_row")))
+        counted = scan_in_order(merged, ["_key", "_is_row"], _cuts_below=sum_through(1 - F.col("_is_row")))
         return counted.where("_is_row = 1").drop("_key", "_is_row")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.exact import BIGINT_MAX, WIDE
 from tallygrid.operators.buckets import RangeBuckets
 from tallygrid.operators.order_statistics import value_ranks
-from tallygrid.plans.arrow import to_vector
+from tallygrid.plans.arrow import to_numpy
 from tallygrid.plans.sizing import task_count
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
@@ -29,7 +29,7 @@ _BLOCKS_PER_TASK = 16
 
 def count_pairs_by_magnitude(df: DataFrame, value: str, block_values: int = BLOCK_VALUES) -> DataFrame:
     """The exact ``n_pairs`` of rows for each number of decimal ``digits`` in their distance; 0 digits means equal."""
-    ranks = value_ranks(df.selectExpr(f"bigint({value}) AS val"), "val")
+    ranks = value_ranks(df.select(F.col(value).cast("bigint").alias("val")), "val")
     blocks = ranks.groupBy(F.expr(f"code div {block_values} AS block")).agg(
         F.expr("min(val) AS lo"),
         F.expr("max(val) AS hi"),
@@ -56,7 +56,8 @@ def _meetings(blocks: DataFrame) -> DataFrame:
     reaches = ", ".join(f"CAST({10**digits - 1} AS {WIDE})" for digits in range(MAX_DIGITS + 1))
     moved = extents.selectExpr("block", "lo", "hi", f"posexplode(array({reaches})) AS (digits, reach)")
     for end, found in (("lo", "first"), ("hi", "last")):
-        moved = block_of.assign(moved, f"bigint(least({end} + reach, {BIGINT_MAX}))", found)
+        limits = moved.withColumn("limit", F.expr(f"bigint(least({end} + reach, {BIGINT_MAX}))"))
+        moved = block_of.assign(limits, "limit", found)
     return (
         moved.selectExpr("block", "digits", "first", "explode(sequence(first, last)) AS other")
         .groupBy("block", "other")
@@ -70,7 +71,7 @@ def _count_close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for row in range(batch.num_rows):
             values, counts, others, other_counts = (
-                to_vector(batch[name][row]) for name in ("val", "n", "other_val", "other_n")
+                to_numpy(batch[name][row]) for name in ("val", "n", "other_val", "other_n")
             )
             rows_up_to = np.concatenate([[0], other_counts.cumsum()])
             size = int(counts.sum())

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.dates import utc_date
-from tallygrid.functions.draws import slot
-from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.sizing import ceil_div
-from tallygrid.plans.workspace import checkpoint_counted
-
-GROUPS_PER_CHUNK = 256
+from tallygrid.functions.predicates import none_null
+from tallygrid.plans.workspace import checkpoint_with
 
 
 def distinct_count(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -31,53 +27,22 @@ def value_owners(df: DataFrame, value: str, group: str) -> DataFrame:
 
 def distinct_count_by_owner(df: DataFrame, value: str, group: str) -> DataFrame:
     """Split the distinct count ``n_distinct`` into shares ``n_owned`` that add up to it, one per owning group."""
-    shares = value_owners(df, value, group).groupBy(group).agg(F.expr("count(*) AS n_owned"))
-    return shares.withColumn("n_distinct", shares.select(F.sum("n_owned")).scalar())
+    shares = value_owners(df, value, group).groupBy(group).agg(F.count("*").alias("n_owned"))
+    shares, figures = checkpoint_with(shares, total=F.sum("n_owned"))
+    return shares.withColumn("n_distinct", F.lit(figures["total"]).cast("bigint"))
 
 
 def cumulative_distinct(df: DataFrame, value: str, timestamp: str) -> DataFrame:
-    """Per UTC date: its ``n_distinct`` values, the ``n_new`` never seen before, and ``n_so_far`` in all."""
+    """Per UTC date ``<timestamp>_date``: its ``n_distinct`` values, the ``n_new`` among them, and ``n_so_far``."""
     date = f"{timestamp}_date"
-    seen = df.where(f"{value} IS NOT NULL AND {timestamp} IS NOT NULL")
-    seen = seen.select(value, utc_date(timestamp).alias(date)).distinct()
+    seen = df.where(none_null(value, timestamp)).select(value, utc_date(timestamp).alias(date)).distinct()
     first_seen = seen.groupBy(value).agg(F.min(date).alias(date))
+    is_first = F.col("_is_first")
     daily = (
-        seen.selectExpr(date, "false AS _first")
-        .unionByName(first_seen.selectExpr(date, "true AS _first"))
+        seen.withColumn("_is_first", F.lit(False))
+        .unionByName(first_seen.withColumn("_is_first", F.lit(True)))
         .groupBy(date)
-        .agg(F.expr("count_if(NOT _first) AS n_distinct"), F.expr("count_if(_first) AS n_new"))
+        .agg(F.count_if(~is_first).alias("n_distinct"), F.count_if(is_first).alias("n_new"))
     )
     # One row per calendar day, so a single window partition is enough.
     return daily.withColumn("n_so_far", F.sum("n_new").over(Window.orderBy(date)))
-
-
-def group_overlap(df: DataFrame, value: str, group: str, groups_per_chunk: int = GROUPS_PER_CHUNK) -> DataFrame:
-    """For every two non-null groups with a common value: the ``n_shared`` values and the ``n_union`` in either.
-
-    Values are not paired one by one. They are first counted by the set of groups that hold them, and each such
-    set adds its count to its pairs of groups. The groups are dealt into chunks and the sets are kept per chunk,
-    so a set stays small even if one value occurs in every group.
-    """
-    held = df.where(f"{value} IS NOT NULL AND {group} IS NOT NULL").select(group, value).distinct()
-    sizes, n_groups = checkpoint_counted(held.groupBy(group).agg(F.expr("count(*) AS _size")))
-    chunks = max(1, ceil_div(n_groups, groups_per_chunk))
-    holders = held.groupBy(value, slot(F.lit(chunks), group).alias("_chunk"))
-    holders = holders.agg(F.sort_array(F.collect_list(group)).alias("_groups"))
-
-    meetings = holders.where("size(_groups) > 1").selectExpr("_groups AS _left", "_groups AS _right", "true AS _same")
-    if chunks > 1:
-        left = holders.selectExpr(value, "_chunk AS _left_chunk", "_groups AS _left")
-        across = left.join(holders, value).where("_left_chunk < _chunk")
-        meetings = meetings.unionByName(across.selectExpr("_left", "_groups AS _right", "false AS _same"))
-
-    a, b = f"{group}_a", f"{group}_b"
-    shared = (
-        meetings.groupBy("_left", "_right", "_same")
-        .count()
-        .selectExpr("posexplode(_left) AS (_place, _one)", "_right", "_same", "count")
-        .selectExpr("_one", "explode(slice(_right, IF(_same, _place + 2, 1), size(_right))) AS _other", "count")
-        .groupBy(F.least("_one", "_other").alias(a), F.greatest("_one", "_other").alias(b))
-        .agg(F.sum("count").alias("n_shared"))
-    )
-    sized = lookup_join(lookup_join(shared, sizes.toDF(a, "_size_a"), [a]), sizes.toDF(b, "_size_b"), [b])
-    return sized.selectExpr(a, b, "n_shared", "_size_a + _size_b - n_shared AS n_union")

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.exact import WIDE, diameter, distance, quotient, to_bigint, wide
+from tallygrid.functions.exact import diameter, distance, quotient, wide
+from tallygrid.functions.predicates import none_null
 from tallygrid.operators.order_statistics import positioned_runs, scan_runs
-from tallygrid.plans.ranges import following, previous, whole_group
+from tallygrid.plans.scans import following, previous, whole_group
 from tallygrid.plans.tiles import unordered_pairs
 from tallygrid.plans.workspace import checkpoint
 
@@ -22,18 +23,17 @@ def max_distance(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def cross_group_max_distance(df: DataFrame, value: str, group: str) -> DataFrame:
-    """For every two non-null groups, ``max_dist`` from a member of one to a member of the other."""
-    members = df.where(f"{value} IS NOT NULL AND {group} IS NOT NULL")
+    """For non-null groups ``<group>_a`` < ``<group>_b``, ``max_dist`` from a member of one to one of the other."""
+    members = df.where(none_null(value, group))
     extremes = checkpoint(members.groupBy(group).agg(F.min(value).alias("lo"), F.max(value).alias("hi")))
-    farthest = to_bigint(F.greatest(wide("hi_a") - wide("lo_b"), wide("hi_b") - wide("lo_a")), "distance")
+    farthest = F.greatest(distance("hi_a", "lo_b"), distance("hi_b", "lo_a"))
     return unordered_pairs(extremes, group).select(f"{group}_a", f"{group}_b", farthest.alias("max_dist"))
 
 
 def pairwise_distances(df: DataFrame, identity: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The distance ``dist`` of every two points ``id_a`` < ``id_b`` of a group: m * (m - 1) / 2 rows for m points."""
-    points = df.where(" AND ".join(f"{column} IS NOT NULL" for column in (*by, value)))
-    pairs = unordered_pairs(points.selectExpr(*by, f"{identity} AS id", f"{value} AS at"), "id", by)
-    return pairs.select("id_a", "id_b", *by, distance("at_a", "at_b").alias("dist"))
+    points = df.where(none_null(*by, value)).select(*by, F.col(identity).alias("id"), F.col(value).alias("at"))
+    return unordered_pairs(points, "id", by).select("id_a", "id_b", *by, distance("at_a", "at_b").alias("dist"))
 
 
 def nearest_and_farthest(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +51,7 @@ def nearest_and_farthest(df: DataFrame, value: str, by: Sequence[str] = ()) -> D
     return runs.select(
         *by,
         value,
-        F.when(F.expr("n > 1"), 0).otherwise(to_neighbour).alias("nearest"),
+        F.when(F.col("n") > 1, 0).otherwise(to_neighbour).alias("nearest"),
         F.greatest(distance(value, "_lowest"), distance(value, "_highest")).alias("farthest"),
     )
 
@@ -62,9 +62,10 @@ def mean_pairwise_distance(df: DataFrame, value: str, by: Sequence[str]) -> Data
     The gap between two neighbouring values is part of the distance of every pair with one row on either side.
     """
     runs = positioned_runs(df, value, by, _below=previous(value, value))
-    gap = wide(value) - wide(f"coalesce(_below, {value})")
+    gap = wide(value) - wide(F.coalesce("_below", value))
+    n, n_below = F.sum("n"), F.col("start_pos")
     totals = runs.groupBy(*by).agg(
-        F.expr(f"CAST(CAST(sum(n) AS {WIDE}) * (sum(n) - 1) / 2 AS {WIDE}) AS n_pairs"),
-        F.sum(gap * wide("start_pos") * wide("n_total - start_pos")).alias("total_dist"),
+        wide(wide(n) * (n - 1) / 2).alias("n_pairs"),
+        F.sum(gap * n_below * (F.col("n_total") - n_below)).alias("total_dist"),
     )
     return totals.withColumn("mean_dist", quotient("total_dist", "n_pairs"))

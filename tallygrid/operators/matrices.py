@@ -9,17 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.exact import WIDE, exact_sum, to_bigint, wide
+from tallygrid.functions.exact import to_bigint, wide
 from tallygrid.functions.parsing import VECTOR_ROW
+from tallygrid.functions.predicates import none_null
 from tallygrid.operators.order_statistics import value_ranks
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.ranges import Ranges, position, scan_in_order
+from tallygrid.plans.ranges import Ranges
+from tallygrid.plans.scans import position, scan_in_order
 from tallygrid.plans.workspace import checkpoint_counted
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of the rows that have no null in them."""
-    return df.select(*columns).where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return df.select(*columns).where(none_null(*columns))
 
 
 def complete_cells(matrix: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def nonzero_cells(matrix: DataFrame) -> DataFrame:
 
 def merged_entries(vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One entry per index, with the exact sum of its amounts as a wide integer; ``by`` tells vectors apart."""
-    return complete_rows(vector, [*by, "j", "v"]).groupBy(*by, "j").agg(exact_sum("v").alias("v"))
+    return complete_rows(vector, [*by, "j", "v"]).groupBy(*by, "j").agg(F.sum(wide("v")).alias("v"))
 
 
 def transpose(matrix: DataFrame) -> DataFrame:
@@ -55,10 +57,10 @@ def split_triples(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def shape(triples: DataFrame) -> DataFrame:
     """``n_rows`` and ``n_cols`` as the largest indices plus 1, and how many triples are cells and vector entries."""
     return triples.agg(
-        to_bigint(f"CAST(max(i) AS {WIDE}) + 1", "row count").alias("n_rows"),
-        to_bigint(f"CAST(max(j) AS {WIDE}) + 1", "column count").alias("n_cols"),
-        F.expr("count_if(i >= 0) AS n_cells"),
-        F.expr(f"count_if(i = {VECTOR_ROW}) AS n_entries"),
+        to_bigint(wide(F.max("i")) + 1, "row count").alias("n_rows"),
+        to_bigint(wide(F.max("j")) + 1, "column count").alias("n_cols"),
+        F.count_if(F.col("i") >= 0).alias("n_cells"),
+        F.count_if(F.col("i") == VECTOR_ROW).alias("n_entries"),
     )
 
 
@@ -69,7 +71,7 @@ def audit_inputs(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     ``unused_entry`` (the reverse). ``n`` is the number of input rows concerned; only repeated cells have an ``i``.
     """
     cells, entries = complete_cells(matrix), complete_rows(vector, ["j", "v"])
-    repeated = cells.groupBy("i", "j").agg(F.expr("count(*) AS n")).where("n > 1")
+    repeated = cells.groupBy("i", "j").agg(F.count("*").alias("n")).where("n > 1")
     columns = (
         cells.selectExpr("j", "true AS is_cell")
         .unionByName(entries.selectExpr("j", "false AS is_cell"))
@@ -96,5 +98,5 @@ def compress_rows(matrix: DataFrame) -> DataFrame:
     rows = numbering.where("axis = 0").selectExpr("index AS i", "code AS row_no", "start_pos AS row_start")
     columns = numbering.where("axis = 1").selectExpr("index AS j", "code AS col_no")
     numbered = lookup_join(lookup_join(cells, columns, ["j"], "left", n_indices), rows, ["i"], "left", n_indices)
-    placed = scan_in_order(numbered, ["i", "j"], ranges=Ranges.sample(cells, ["i", "j"], rows=n_cells), pos=position())
+    placed = scan_in_order(numbered, ["i", "j"], ranges=Ranges.of_rows(cells, ["i", "j"], n_cells), pos=position())
     return placed.select("pos", "i", "j", "a", "row_no", "col_no", "row_start")

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.exact import WIDE, floor_sqrt, quotient, wide
-from tallygrid.plans.ranges import Ranges, ScanFunction, position, scan_in_order, sum_before, whole_group
+from tallygrid.plans.ranges import Ranges
+from tallygrid.plans.scans import ScanFunction, position, scan_in_order, sum_before, whole_group
 
 
 def scan_runs(df: DataFrame, value: str, by: Sequence[str] = (), **outputs: ScanFunction) -> DataFrame:
     """One row per group and different non-null value, with its count ``n`` and the named scan functions."""
     keys = [*by, value]
     values = df.where(F.isnotnull(value)).select(*keys)
-    runs = values.groupBy(*keys).agg(F.expr("count(*) AS n"))
-    return scan_in_order(runs, [value], by, Ranges.sample(values, keys, distinct=True), **outputs)
+    runs = values.groupBy(*keys).agg(F.count("*").alias("n"))
+    return scan_in_order(runs, [value], by, Ranges.of_distinct(values, keys, df.count()), **outputs)
 
 
 def positioned_runs(df: DataFrame, value: str, by: Sequence[str] = (), **outputs: ScanFunction) -> DataFrame:
@@ -33,13 +34,14 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 def percentiles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """For every ``pct`` from 0 to 100, the value at ``pos`` = pct * (n - 1) / 100, rounded down."""
-    first = "CASE WHEN start_pos = 0 THEN 0 ELSE (100 * start_pos - 1) div (n_total - 1) + 1 END"
-    last = "CASE WHEN start_pos + n = n_total THEN 100 ELSE (100 * (start_pos + n) - 1) div (n_total - 1) END"
+    # The first and the last percentile whose position lies inside a run.
+    first = "IF(start_pos = 0, 0, (100 * start_pos - 1) div (n_total - 1) + 1)"
+    last = "IF(start_pos + n = n_total, 100, (100 * (start_pos + n) - 1) div (n_total - 1))"
     return (
         positioned_runs(df, value, by)
         .where(f"{first} <= {last}")
         .withColumn("pct", F.expr(f"explode(sequence(int({first}), int({last})))"))
-        .selectExpr(*by, "pct", "pct * (n_total - 1) div 100 AS pos", value)
+        .select(*by, "pct", F.expr("pct * (n_total - 1) div 100 AS pos"), value)
     )
 
 
@@ -47,7 +49,7 @@ def quartiles(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's count ``n`` and its values ``q1`` to ``q3`` at the positions k * (n - 1) / 4, rounded down."""
 
     def quartile(k: int) -> Column:
-        return F.expr(f"max({value}) FILTER (WHERE start_pos <= {k} * (n_total - 1) div 4) AS q{k}")
+        return F.max(F.when(F.expr(f"start_pos <= {k} * (n_total - 1) div 4"), F.col(value))).alias(f"q{k}")
 
     return positioned_runs(df, value, by).groupBy(*by).agg(F.sum("n").alias("n"), *map(quartile, (1, 2, 3)))
 
@@ -70,7 +72,7 @@ def trimmed_mean(df: DataFrame, value: str, by: Sequence[str], one_in: int = 20)
             F.sum("_kept").alias("n_kept"),
             F.min(value).alias("lo"),
             F.max(value).alias("hi"),
-            quotient(F.sum(wide(value) * F.expr("_kept")), F.sum("_kept")).alias("trimmed_mean"),
+            quotient(F.sum(wide(value) * F.col("_kept")), F.sum("_kept")).alias("trimmed_mean"),
         )
     )
 
@@ -93,6 +95,6 @@ def equal_depth_buckets(df: DataFrame, value: str, buckets: int | None = None) -
         .withColumn("_s", floor_sqrt("n_total") if buckets is None else F.least(F.lit(buckets), "n_total"))
         .withColumn("bucket", F.expr(f"explode(sequence({bucket_at('start_pos')}, {bucket_at('start_pos + n - 1')}))"))
         .groupBy("bucket", "n_total", "_s")
-        .agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.expr("count(*) AS n_distinct"))
+        .agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count("*").alias("n_distinct"))
         .selectExpr("bucket", f"{start_of('bucket + 1')} - {start_of('bucket')} AS n_values", "lo", "hi", "n_distinct")
     )

@@ -1,30 +1,25 @@
-"""Positions and running totals in a stated order. Orders are ascending, with nulls first and strings by their bytes."""
+"""Positions and running totals in a stated order: ascending, with nulls first and strings by their bytes."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.exact import wide
-from tallygrid.plans.ranges import (
-    SINGLE_RANGE_ROWS,
-    Ranges,
-    position,
-    previous,
-    scan_in_order,
-    sum_before,
-    sum_through,
-)
+from tallygrid.plans.ranges import Ranges
+from tallygrid.plans.scans import position, previous, scan_in_order, sum_before, sum_through
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
+MAX_WINDOW_BUCKETS = 200_000
+
 
 def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), output: str = "pos") -> DataFrame:
     """Sort the table, or each group on its own, and number the rows from 0 without gaps.
 
     The partitions of the result follow one another in that order, so writing it gives ordered files.
     """
-    return scan_in_order(df, order, by, **{output: position()})
+    return scan_in_order(df, order, by, _position=position()).withColumnRenamed("_position", output)
 
 
 def assign_blocks(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
@@ -34,16 +29,16 @@ def assign_blocks(df: DataFrame, order: Sequence[str], blocks: int | None = None
     if blocks < 1:
         raise ValueError("blocks must be at least 1")
     dealt = with_position(df, order, output="block")
-    return dealt.withColumns({"block": F.expr(f"block % {blocks}"), "n_blocks": F.expr(f"{blocks}L")})
+    return dealt.withColumns({"block": F.col("block") % blocks, "n_blocks": F.lit(blocks).cast("bigint")})
 
 
 def prefix_offsets(sizes: DataFrame, order: str, size: str = "n", max_rows: int | None = None) -> DataFrame:
-    """Add ``start_pos`` to a table of bucket sizes: the total size of all earlier buckets.
+    """Add ``start_pos`` to a table with one row per bucket: the total size of all earlier buckets.
 
-    A known small bound on the number of buckets, ``max_rows``, saves sampling them.
+    If ``max_rows`` proves the buckets to be few, a plain window does it; otherwise a distributed scan.
     """
-    if max_rows is not None and max_rows <= SINGLE_RANGE_ROWS:
-        return scan_in_order(sizes, [order], ranges=Ranges.single(sizes, [order]), start_pos=sum_before(size))
+    if max_rows is not None and max_rows <= MAX_WINDOW_BUCKETS:
+        return sizes.withColumn("start_pos", F.sum(size).over(Window.orderBy(order)) - F.col(size))
     return scan_in_order(checkpoint(sizes), [order], start_pos=sum_before(size))
 
 
@@ -68,19 +63,14 @@ def order_audit(df: DataFrame, value: str, sequence: str, by: Sequence[str]) ->
     a stable sort would move any. Both are 0 exactly for a sorted group. Null values are left out.
     """
     rows, n = checkpoint_counted(df.where(F.isnotnull(value)).select(*by, sequence, value))
-    as_given = scan_in_order(
-        rows,
-        [sequence],
-        by,
-        Ranges.sample(rows, [*by, sequence], rows=n),
-        _given=position(),
-        _before=previous(value, sequence),
-    )
-    as_given = checkpoint(as_given.selectExpr(*by, value, sequence, "_given", f"{value} < _before AS _descends"))
-    ranges = Ranges.sample(rows, [*by, value, sequence], rows=n)
-    as_sorted = scan_in_order(as_given, [value, sequence], by, ranges, _sorted=position())
+    given_ranges = Ranges.of_rows(rows, [*by, sequence], n)
+    sorted_ranges = Ranges.of_rows(rows, [*by, value, sequence], n)
+
+    as_given = scan_in_order(rows, [sequence], by, given_ranges, _given=position(), _before=previous(value, sequence))
+    as_given = checkpoint(as_given.withColumn("_descends", F.col(value) < F.col("_before")).drop("_before"))
+    as_sorted = scan_in_order(as_given, [value, sequence], by, sorted_ranges, _sorted=position())
     return as_sorted.groupBy(*by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(_descends) AS n_descents"),
-        F.expr("max(abs(_sorted - _given)) AS max_shift"),
+        F.count("*").alias("n"),
+        F.count_if("_descends").alias("n_descents"),
+        F.max(F.abs(F.col("_sorted") - F.col("_given"))).alias("max_shift"),
     )

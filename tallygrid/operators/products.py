@@ -1,7 +1,8 @@
 """Exact products of sparse integer matrices and vectors. Terms may exceed 64 bits; a result that does fails the job.
 
 Products are linear, so repeated cells are multiplied as they come and the matrix is not shuffled to merge them.
-The vector is merged first, then broadcast if it is proven small and met in a salted shuffle otherwise.
+The vector is merged first, then broadcast if it is proven small and met in a salted shuffle otherwise. Terms are
+formed in machine words if the measured magnitudes prove that they fit, and as wide integers if not.
 """
 
 import math
@@ -9,37 +10,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallygrid.functions.exact import WIDE, exact_mean, to_bigint
+from tallygrid.functions.exact import BIGINT_MAX, WIDE, exact_mean, exact_sum, to_bigint, wide
 from tallygrid.operators.matrices import complete_cells, complete_rows, merged_entries, nonzero_cells, transpose
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.ranges import scan_in_order, whole_group
+from tallygrid.plans.scans import scan_in_order, whole_group
 from tallygrid.plans.tiles import tiled_join
-from tallygrid.plans.workspace import checkpoint
+from tallygrid.plans.workspace import checkpoint, checkpoint_with
 
-MAX_WINDOW_BLOCKS = 65_536
+MAX_WINDOW_BLOCKS = 1_000_000
 
 
-def _terms(cells: DataFrame, vector: DataFrame, how: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every cell with ``term``, its amount times its column's entry."""
-    entries = merged_entries(vector, by)
-    joined = lookup_join(cells, entries, ["j"], how, max_rows=None if by else vector.count())
-    return joined.withColumn("term", F.expr("a * coalesce(v, 0)"))
+def product_terms(matrix: DataFrame, vector: DataFrame, how: str = "left", by: Sequence[str] = ()) -> DataFrame:
+    """The terms ``(i, j, term)`` that add up to a product; ``how="inner"`` leaves out the columns with no entry.
+
+    The columns ``by`` tell several vectors apart, and are passed on.
+    """
+    cells = complete_cells(matrix)
+    entries, figures = checkpoint_with(merged_entries(vector, by), rows=F.count("*"), largest=F.max(F.abs("v")))
+    largest_amount = max(abs(int(end or 0)) for end in matrix.agg(F.min("a"), F.max("a")).first())
+    if max(largest_amount, 1) * max(int(figures["largest"] or 0), 1) <= BIGINT_MAX:
+        cells = cells.withColumn("a", F.col("a").cast("bigint"))
+        entries = entries.withColumn("v", F.col("v").cast("bigint"))
+    met = lookup_join(cells, entries, ["j"], how, figures["rows"])
+    return met.select(*by, "i", "j", (F.col("a") * F.zeroifnull("v")).alias("term"))
 
 
-def product_terms(matrix: DataFrame, vector: DataFrame, how: str = "left") -> DataFrame:
-    """The wide terms ``(i, j, term)`` that add up to a product; ``how="inner"`` leaves out columns with no entry."""
-    return _terms(complete_cells(matrix), vector, how).select("i", "j", "term")
+def row_sums(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``product_terms`` up to the wide entries ``(i, y)`` of the product."""
+    is_wide = isinstance(terms.schema["term"].dataType, T.DecimalType)
+    return terms.groupBy(*by, "i").agg((F.sum("term") if is_wide else exact_sum("term")).alias("y"))
 
 
 def scale_columns(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """``term`` = A[i, j] * x[j] for every coordinate whose column has a vector entry."""
-    return product_terms(matrix, vector, "inner").groupBy("i", "j").agg(to_bigint("sum(term)", "term").alias("term"))
+    coordinates = product_terms(matrix, vector, "inner").groupBy("i", "j")
+    return coordinates.agg(to_bigint(F.sum(wide("term")), "term").alias("term"))
 
 
 def matvec(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """The product ``(i, y)``, with one row for every matrix row that has a cell."""
-    return product_terms(matrix, vector).groupBy("i").agg(to_bigint("sum(term)", "product entry").alias("y"))
+    return row_sums(product_terms(matrix, vector)).withColumn("y", to_bigint("y", "product entry"))
 
 
 def transposed_matvec(matrix: DataFrame, vector: DataFrame) -> DataFrame:
@@ -48,10 +60,9 @@ def transposed_matvec(matrix: DataFrame, vector: DataFrame) -> DataFrame:
 
 
 def batch_matvec(matrix: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
-    """The non-zero entries ``(name, i, y)`` of the products with several named vectors, from one pass over the matrix."""
-    terms = _terms(complete_cells(matrix), vectors, "inner", [name])
-    products = terms.groupBy(name, "i").agg(F.sum("term").alias("y")).where("y != 0")
-    return products.withColumn("y", to_bigint("y", "product entry"))
+    """The non-zero entries ``(name, i, y)`` of the products with several named vectors, from a single join."""
+    products = row_sums(product_terms(matrix, vectors, "inner", [name]), [name])
+    return products.where("y != 0").withColumn("y", to_bigint("y", "product entry"))
 
 
 def blocked_matvec(matrix: DataFrame, vector: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -62,14 +73,15 @@ def blocked_matvec(matrix: DataFrame, vector: DataFrame, blocks: int | None = No
     if blocks is None:
         columns = complete_cells(matrix).select("j").unionByName(complete_rows(vector, ["j", "v"]).select("j"))
         blocks = math.isqrt(columns.selectExpr("greatest(max(j), 0)").first()[0] + 1)
-    terms = product_terms(matrix, vector).groupBy("i", F.expr(f"pmod(j, {blocks}L) AS block"))
-    partials = terms.agg(F.sum("term").alias("partial_sum"))
+    terms = product_terms(matrix, vector).groupBy("i", F.pmod("j", blocks).alias("block"))
+    partials = terms.agg(to_bigint(F.sum(wide("term")), "partial sum").alias("partial_sum"))
     # A row has at most one partial sum per block, so a plain window is safe unless the blocks are very many.
     if blocks <= MAX_WINDOW_BLOCKS:
-        totals = partials.withColumn("y", F.sum("partial_sum").over(Window.partitionBy("i")))
+        totals = partials.withColumn("y", F.sum(wide("partial_sum")).over(Window.partitionBy("i")))
     else:
-        totals = scan_in_order(checkpoint(partials), ["block"], ["i"], y=whole_group(F.sum, "partial_sum"))
-    return totals.withColumns({"partial_sum": to_bigint("partial_sum", "partial sum"), "y": to_bigint("y", "product entry")})
+        widened = checkpoint(partials.withColumn("y", wide("partial_sum")))
+        totals = scan_in_order(widened, ["block"], ["i"], y=whole_group(F.sum, "y"))
+    return totals.withColumn("y", to_bigint("y", "product entry"))
 
 
 def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -77,27 +89,38 @@ def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
 
     A long column of ``left`` that meets a long row of ``right`` is cut into tiles and spread over many tasks.
     """
-    left_cells = checkpoint(nonzero_cells(left))
-    right_cells = left_cells if right is left else checkpoint(nonzero_cells(right))
-    terms = tiled_join(left_cells.toDF("i", "k", "a"), right_cells.toDF("k", "j", "b"), ["k"])
+    left_cells, left_norm = _cells_and_norm(left)
+    right_cells, right_norm = (left_cells, left_norm) if right is left else _cells_and_norm(right)
+    # By the Cauchy-Schwarz inequality, no sum of terms exceeds the product of the two norms.
+    kind = "bigint" if left_norm * right_norm < BIGINT_MAX / 2 else WIDE
+    terms = tiled_join(
+        left_cells.selectExpr("i", "j AS k", f"CAST(a AS {kind}) AS a"),
+        right_cells.selectExpr("i AS k", "j", f"CAST(a AS {kind}) AS b"),
+        ["k"],
+    )
     cells = terms.groupBy("i", "j").agg(F.expr("sum(a * b) AS amount")).where("amount != 0")
     return cells.withColumn("amount", to_bigint("amount", "product cell"))
 
 
+def _cells_and_norm(matrix: DataFrame) -> tuple[DataFrame, float]:
+    """The non-zero cells, and their Frobenius norm or 1 if there are none."""
+    cells, figures = checkpoint_with(nonzero_cells(matrix), squares=F.sum(F.pow("a", 2)))
+    return cells, math.sqrt(figures["squares"] or 1)
+
+
 def residual_summary(matrix: DataFrame, vector: DataFrame, targets: DataFrame) -> DataFrame:
     """Judge a vector as a solution of A x = b, given ``targets`` with one row ``(i, b)`` per equation.
 
     Returns the number ``n`` of residuals b - A x, their mean, root mean square and largest absolute value, and
     ``worst_i``, the first row at which that is reached.
     """
-    terms = product_terms(matrix, vector, "inner").selectExpr("i", "-term AS term", "false AS observed")
-    observed = complete_rows(targets, ["i", "b"]).selectExpr("i", f"CAST(b AS {WIDE}) AS term", "true AS observed")
-    rows = terms.unionByName(observed).groupBy("i").agg(F.sum("term").alias("exact"), F.max("observed").alias("observed"))
-    residuals = rows.where("observed").select("i", "exact", to_bigint("exact", "residual").alias("residual"))
+    equations = complete_rows(targets, ["i", "b"]).join(row_sums(product_terms(matrix, vector, "inner")), "i", "left")
+    residuals = equations.select("i", to_bigint(wide("b") - F.zeroifnull("y"), "residual").alias("residual"))
+    size = F.abs(wide("residual"))
     return residuals.agg(
-        F.expr("count(*) AS n"),
+        F.count("*").alias("n"),
         exact_mean("residual").alias("mean_residual"),
-        F.expr("sqrt(avg(double(residual) * residual)) AS rms_residual"),
-        to_bigint("max(abs(exact))", "residual").alias("max_abs_residual"),
-        F.expr("min(struct(-abs(exact), i)).i AS worst_i"),
+        F.sqrt(F.avg(F.pow("residual", 2))).alias("rms_residual"),
+        to_bigint(F.max(size), "residual").alias("max_abs_residual"),
+        F.min(F.struct(-size, "i"))["i"].alias("worst_i"),
     )

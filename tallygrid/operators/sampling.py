@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallygrid.functions.draws import uniform
 from tallygrid.functions.exact import exact_mean
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.ranges import Ranges, position, scan_in_order
+from tallygrid.plans.ranges import Ranges
+from tallygrid.plans.scans import position, scan_in_order
 from tallygrid.plans.sizing import ceil_div
 from tallygrid.plans.workspace import checkpoint_counted
 
@@ -40,7 +41,7 @@ def _frequent_candidates(df: DataFrame, value: str, total: int, one_in: int) ->
 
 def _count_frequent(df: DataFrame, candidates: DataFrame, n_candidates: int, at_least: int) -> DataFrame:
     matched = lookup_join(df, candidates, candidates.columns, "left_semi", n_candidates)
-    return matched.groupBy(*df.columns).agg(F.expr("count(*) AS n")).where(f"n >= {at_least}")
+    return matched.groupBy(*df.columns).agg(F.count("*").alias("n")).where(f"n >= {at_least}")
 
 
 def bernoulli_sample(df: DataFrame, identity: str, fraction: float | None = None, seed: int = 42) -> DataFrame:
@@ -69,12 +70,12 @@ def sampled_mean(
     df: DataFrame, value: str, by: Sequence[str], identity: Sequence[str], fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """Each group's count ``n``, and ``est_mean`` from the ``n_sampled`` values drawn by a hash of ``identity``."""
-    drawn = F.when(uniform(seed, *identity) <= fraction, F.expr(value))
+    drawn = F.when(uniform(seed, *identity) <= fraction, F.col(value))
     return (
         df.where(F.isnotnull(value))
         .withColumn("_drawn", drawn)
         .groupBy(*by)
-        .agg(F.expr("count(*) AS n"), F.count("_drawn").alias("n_sampled"), exact_mean("_drawn").alias("est_mean"))
+        .agg(F.count("*").alias("n"), F.count("_drawn").alias("n_sampled"), exact_mean("_drawn").alias("est_mean"))
     )
 
 
@@ -84,14 +85,14 @@ def balanced_splitters(df: DataFrame, value: str, buckets: int | None = None, se
     There are ``buckets`` ranges, by default the square root of the number of values. Only a sample is sorted,
     and its evenly spaced members are the cuts, so a frequent value may be chosen several times.
     """
-    values = df.where(F.isnotnull(value)).selectExpr(f"{value} AS cut")
+    values = df.where(F.isnotnull(value)).select(F.col(value).alias("cut"))
     total = values.count()
     if buckets is None:
         buckets = max(1, math.isqrt(total))
     sample = values.sample(min(1.0, DRAWS_PER_SPLITTER * buckets / max(total, 1)), seed)
     sample, size = checkpoint_counted(sample.withColumn("_draw", F.monotonically_increasing_id()))
     order = ["cut", "_draw"]
-    ranked = scan_in_order(sample, order, ranges=Ranges.sample(sample, order, rows=size), pos=position())
+    ranked = scan_in_order(sample, order, ranges=Ranges.of_rows(sample, order, size), pos=position())
     # Cut k is the sample's member number k * size / buckets, rounded up and counted from 1.
     first = f"pos * {buckets} div {max(size, 1)} + 1"
     last = f"least((pos + 1) * {buckets} div {max(size, 1)}, {buckets - 1})"

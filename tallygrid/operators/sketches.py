@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.dates import utc_date
+from tallygrid.functions.predicates import none_null
 
 # 2**15 registers: a standard error of 0.6%, in at most 32 KiB.
 HLL_LOG_REGISTERS = 15
@@ -22,7 +23,7 @@ def estimate_distinct(df: DataFrame, value: str, by: Sequence[str] = ()) -> Data
 
 def daily_sketches(df: DataFrame, value: str, timestamp: str, by: Sequence[str] = ()) -> DataFrame:
     """A distinct-count ``sketch`` for each group and UTC date ``<timestamp>_date`` that has a value."""
-    dated = df.where(f"{value} IS NOT NULL AND {timestamp} IS NOT NULL")
+    dated = df.where(none_null(value, timestamp))
     days = dated.groupBy(*by, utc_date(timestamp).alias(f"{timestamp}_date"))
     return days.agg(F.hll_sketch_agg(value, HLL_LOG_REGISTERS).alias("sketch"))
 
@@ -46,11 +47,7 @@ def estimate_quantiles(
     The sketch holds 64-bit integers as they are; ``percentile_approx`` would turn them into doubles.
     """
     groups = df.where(F.isnotnull(value)).groupBy(*by)
-    sketches = groups.agg(F.expr("count(*) AS n"), F.kll_sketch_agg_bigint(value, KLL_SIZE).alias("_sketch"))
-    ranks = ", ".join(f"{pct / 100}D" for pct in percents)
-    estimates = f"posexplode(kll_sketch_get_quantile_bigint(_sketch, array({ranks}))) AS (_k, est_{value})"
-    return (
-        sketches.where("n > 0")
-        .selectExpr(*by, "n", estimates)
-        .selectExpr(*by, f"array({', '.join(map(str, percents))})[_k] AS pct", "n", f"est_{value}")
-    )
+    sketches = groups.agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint(value, KLL_SIZE).alias("_sketch"))
+    estimates = F.kll_sketch_get_quantile_bigint("_sketch", F.lit([pct / 100 for pct in percents]))
+    per_percent = F.inline(F.arrays_zip(F.lit(list(percents)), estimates)).alias("pct", f"est_{value}")
+    return sketches.where("n > 0").select(*by, "n", per_percent).select(*by, "pct", "n", f"est_{value}")

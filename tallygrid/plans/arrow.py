@@ -1,8 +1,12 @@
 """Moves columns between Arrow batches and NumPy arrays inside tasks."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import tallygrid
 
@@ -23,6 +27,22 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_vector(one_list: pa.ListScalar) -> np.ndarray:
-    """One list without nulls as an array."""
-    return one_list.values.to_numpy()
+def to_numpy(field: pa.Scalar) -> np.ndarray | float:
+    """One field of a row: a list as a vector, a list of lists as a matrix, and a number as it is."""
+    if not pa.types.is_list(field.type):
+        return field.as_py()
+    return to_matrix(field.values) if pa.types.is_list(field.type.value_type) else field.values.to_numpy()
+
+
+def sum_over_batches(df: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the small array of a fixed ``shape`` that ``part`` makes of each batch of ``df``."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(part, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.arange(len(total)), "part": total})
+
+    parts = df.mapInArrow(per_task, "place bigint, part double")
+    sums = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums["place"].to_numpy()] = sums["total"].to_numpy()
+    return total

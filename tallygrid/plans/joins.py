@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import slot
+from tallygrid.functions.predicates import all_of
 from tallygrid.plans.sizing import can_broadcast, ceil_div, task_count
 
 SAMPLE_ROWS_PER_TASK = 256
@@ -71,7 +72,11 @@ def lookup_join(
     return salting.scatter(facts).join(salting.replicate(table).hint("merge"), salting.keys, how).drop("_salt")
 
 
-def null_safe_filter(df: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A left_semi or left_anti join on keys in which null matches null."""
-    keys = other.selectExpr(*(f"{column} AS _other{k}" for k, column in enumerate(on)))
-    return df.join(keys, F.expr(" AND ".join(f"{column} <=> _other{k}" for k, column in enumerate(on))), how)
+def filter_by_keys(df: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A left_semi or left_anti join of two tables with few rows per key, in which null matches null.
+
+    ``df`` is not shuffled if the keys of ``other`` are proven small enough to broadcast.
+    """
+    keys = other.select(*(F.col(column).alias(f"_other_{column}") for column in on))
+    same_key = all_of(F.equal_null(column, f"_other_{column}") for column in on)
+    return df.join(keys.hint("broadcast" if can_broadcast(keys) else "merge"), same_key, how)

@@ -1,195 +1,102 @@
-"""Window functions over a whole table, or over groups of any size, without one large task.
+"""Sample sort: splitters from a bounded sample cut a sort order into even ranges, one per task.
 
-A plain window sends each group to a single task. Here sampled splitters cut the sort order into even ranges,
-straight through large groups. Every range runs the window on its own piece of a group, and a small summary of
-the other pieces supplies what lies beyond the range's edges. The rows are shuffled once.
-
-The splitters are constants in the plan, so a row's range depends on the row alone: the summary and the shuffle
-always agree, also when tasks are retried, and the sample affects only the balance, never the result.
+The splitters are constants in the plan, so a row's range depends on the row alone. Separate passes over a table
+therefore agree on the ranges, also when tasks are retried, which ``repartitionByRange`` does not promise. The
+sample affects only the balance, never a result.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.plans.search import SortedList
+from tallygrid.functions.draws import uniform
+from tallygrid.functions.predicates import all_of
+from tallygrid.plans.search import JSON_OPTIONS, SortedList
 from tallygrid.plans.sizing import task_count
-from tallygrid.plans.workspace import checkpoint
+from tallygrid.plans.workspace import checkpoint_counted
 
 SAMPLE_ROWS_PER_RANGE = 256
 MAX_SAMPLE_ROWS = 1_000_000
-SINGLE_RANGE_ROWS = 100_000
-
-
-@dataclass(frozen=True)
-class ScanFunction:
-    """A window function that can be computed piece by piece.
-
-    ``within`` evaluates it inside one piece. ``summary`` aggregates a piece to one value, ``across`` turns the
-    ordered summaries of a group's pieces into the value carried into each, and ``combine`` joins the two results.
-    """
-
-    within: Callable[[WindowSpec], Column]
-    summary: Column
-    across: Callable[[str, WindowSpec], Column]
-    combine: Callable[[str, str], Column]
-
-
-def position() -> ScanFunction:
-    """The row's 0-based position in its group; ties get consecutive positions."""
-    return ScanFunction(lambda rows: F.row_number().over(rows) - 1, F.expr("count(*)"), _sum_of_earlier, _add)
-
-
-def sum_before(value: Column | str) -> ScanFunction:
-    """The sum of ``value`` over the group's earlier rows, 0 on its first."""
-    return ScanFunction(lambda rows: _sum_of_earlier(value, rows), F.sum(value), _sum_of_earlier, _add)
-
-
-def sum_through(value: Column | str) -> ScanFunction:
-    """The sum of ``value`` over the group's rows up to and including this one; nulls add 0."""
-
-    def within(rows: WindowSpec) -> Column:
-        return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    return ScanFunction(within, F.sum(value), _sum_of_earlier, _add)
-
-
-def whole_group(aggregate: Callable[[str], Column], value: str) -> ScanFunction:
-    """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over all rows of the group."""
 
-    def over_all(column: str, rows: WindowSpec) -> Column:
-        return aggregate(column).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-    return ScanFunction(lambda rows: over_all(value, rows), aggregate(value), over_all, lambda w, c: F.coalesce(c, w))
-
-
-def previous(value: str, order: str) -> ScanFunction:
-    """``value`` on the group's previous row. The scan's ``order`` column must be unique; neither may be null."""
-    return ScanFunction(F.lag(value).over, F.max_by(value, order), lambda s, w: F.lag(s).over(w), F.coalesce)
-
-
-def following(value: str, order: str) -> ScanFunction:
-    """``value`` on the group's next row. The scan's ``order`` column must be unique; neither may be null."""
-    return ScanFunction(F.lead(value).over, F.min_by(value, order), lambda s, w: F.lead(s).over(w), F.coalesce)
-
-
-def _sum_of_earlier(value: Column | str, rows: WindowSpec) -> Column:
-    return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _add(within: str, carried: str) -> Column:
-    return F.expr(f"coalesce({within}, 0) + coalesce({carried}, 0)")
+# However small the sample is, a key must be drawn more often than this to count as crowding its range.
+_MIN_CROWD = 8
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Splitters that cut a sort order into even ranges. ``crowded`` tells that one key fills half a range or more."""
+    """Even ranges of the ascending order of ``keys``. ``crowded`` tells that one key fills half a range or more."""
 
+    keys: Sequence[str]
     splitters: SortedList
-    crowded: bool = False
+    crowded: bool
 
     @classmethod
-    def sample(cls, df: DataFrame, keys: Sequence[str], distinct: bool = False, rows: int | None = None) -> "Ranges":
-        """Choose splitters from a bounded sample of ``df``, which has about ``rows`` rows if that is known.
-
-        With ``distinct``, repeats in the sample count once, which suits a later scan of the different keys.
-        """
-        rows = df.count() if rows is None else rows
-        ranges = task_count(df.sparkSession, rows)
-        fraction = min(1.0, min(ranges * SAMPLE_ROWS_PER_RANGE, MAX_SAMPLE_ROWS) / max(rows, 1))
-        gather = F.collect_set if distinct else F.collect_list
-        sample = df.select(*keys).sample(fraction, seed=1).agg(F.sort_array(gather(_sort_key(keys))).alias("keys"))
-        starts_range = f"k > 0 AND k * {ranges}L div size(keys) > (k - 1) * {ranges}L div size(keys)"
-        half_range = f"greatest(int(size(keys) div {2 * ranges}), 8)"
-        chosen, crowded = sample.selectExpr(
-            f"to_json(filter(keys, (key, k) -> {starts_range}), map('timestampFormat', \"{_MICROSECOND_FORMAT}\"))",
-            f"array_contains(transform(keys, (key, k) -> key <=> get(keys, k + {half_range})), true)",
-        ).first()
-        return cls(SortedList(json.loads(chosen), sample.schema["keys"].dataType.elementType), crowded)
+    def of_rows(cls, df: DataFrame, keys: Sequence[str], rows: int | None = None) -> "Ranges":
+        """Ranges with about as many rows of ``df`` each. Knowing the number of ``rows`` saves counting them."""
+        ranges, fraction = _sample_plan(df, rows)
+        return cls._cut(df.select(*keys).sample(fraction, seed=1).agg(F.collect_list(_sort_key(keys))), keys, ranges)
+
+    @classmethod
+    def of_distinct(cls, df: DataFrame, keys: Sequence[str], rows: int | None = None) -> "Ranges":
+        """Ranges with about as many different keys each, however often these repeat among the ``rows`` rows."""
+        ranges, fraction = _sample_plan(df, rows)
+        return cls._cut(df.where(uniform(1, *keys) <= fraction).agg(F.collect_set(_sort_key(keys))), keys, ranges)
 
     @classmethod
-    def single(cls, df: DataFrame, keys: Sequence[str]) -> "Ranges":
-        """One range, for a summary that is known to have at most ``SINGLE_RANGE_ROWS`` rows."""
-        return cls(SortedList([], df.select(_sort_key(keys)).schema[0].dataType))
+    def _cut(cls, gathered: DataFrame, keys: Sequence[str], ranges: int) -> "Ranges":
+        """Take evenly spaced members of a sample that has been gathered into one array."""
+        sample = gathered.toDF("drawn").select(F.sort_array("drawn").alias("drawn"), F.size("drawn").alias("n"))
+        starts_range = f"k > 0 AND k * {ranges}L div n > (k - 1) * {ranges}L div n"
+        half_range = f"greatest(int(n div {2 * ranges}), {_MIN_CROWD})"
+        splitters, crowded = sample.select(
+            F.to_json(F.expr(f"filter(drawn, (key, k) -> {starts_range})"), JSON_OPTIONS),
+            F.expr(f"array_contains(transform(drawn, (key, k) -> key <=> get(drawn, k + {half_range})), true)"),
+        ).first()
+        return cls(keys, SortedList(json.loads(splitters), sample.schema["drawn"].dataType.elementType), crowded)
 
-    def assign(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def assign(self, df: DataFrame) -> DataFrame:
         """Add ``_range``, the number of the range that holds the row."""
-        return self.splitters.count_at_most(df, _sort_key(keys), "_range")
+        return self.splitters.count_at_most(df, _sort_key(self.keys), "_range")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
         """Make range k partition k."""
         return assigned.repartitionById(len(self.splitters.items) + 1, "_range")
 
+    def on_edges(self, assigned: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The rows whose group may reach beyond their range: its leading keys ``by`` are a bordering splitter's."""
+
+        def shares_group(offset: int) -> Column:
+            splitter = F.get(self.splitters.literal(), F.col("_range") + offset)
+            return all_of(F.equal_null(splitter[f"k{k}"], column) for k, column in enumerate(by))
+
+        return assigned.where(shares_group(-1) | shares_group(0)) if by else assigned
+
 
-_MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+def _sample_plan(df: DataFrame, rows: int | None) -> tuple[int, float]:
+    """How many ranges a table gets, and which fraction of it is sampled to find them."""
+    rows = df.count() if rows is None else rows
+    ranges = task_count(df.sparkSession, rows)
+    return ranges, min(1.0, min(ranges * SAMPLE_ROWS_PER_RANGE, MAX_SAMPLE_ROWS) / max(rows, 1))
 
 
 def _sort_key(keys: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'{key} AS k{k}' for k, key in enumerate(keys))})")
+    return F.struct(*(F.col(key).alias(f"k{k}") for k, key in enumerate(keys)))
 
 
-def _even_ranges(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str], Ranges]:
-    """Ranges for ``df``, with a tie-breaker added to its rows and keys if copies of one key would overfill a range."""
-    ranges = Ranges.sample(df, keys)
+def even_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Ranges]:
+    """``df`` and ranges for it. If copies of one key would overfill a range, both get the tie-breaker ``_copy``."""
+    ranges = Ranges.of_rows(df, keys)
     if not ranges.crowded:
-        return df, keys, ranges
+        return df, ranges
     # Copies differ only in where they are stored; the checkpoint pins that down for every later pass.
-    df, keys = checkpoint(df.withColumn("_copy", F.monotonically_increasing_id())), [*keys, "_copy"]
-    return df, keys, Ranges.sample(df, keys)
+    numbered, rows = checkpoint_counted(df.withColumn("_copy", F.monotonically_increasing_id()))
+    return numbered, Ranges.of_rows(numbered, [*keys, "_copy"], rows)
 
 
 def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending, nulls first, into partitions of even size however often one key repeats."""
-    rows, keys, ranges = _even_ranges(df, list(order))
-    return ranges.shuffle(ranges.assign(rows, keys)).sortWithinPartitions(*order).drop("_range", "_copy")
-
-
-def scan_in_order(
-    df: DataFrame, order: Sequence[str], by: Sequence[str] = (), ranges: Ranges | None = None, **outputs: ScanFunction
-) -> DataFrame:
-    """Add one column per named scan function, evaluated within the groups ``by`` in ascending ``order``.
-
-    Nulls sort first, and null is a group like any other. The result is sorted by ``by`` and ``order``, within
-    and across partitions. ``df`` is read more than once, so checkpoint it if it is costly or not deterministic,
-    or pass ``ranges`` sampled on the same keys from a cheaper table.
-    """
-    keys = [*by, *order]
-    if ranges is None:
-        df, keys, ranges = _even_ranges(df, keys)
-    assigned = ranges.assign(df, keys)
-    within = {name: f"_within{k}" for k, name in enumerate(outputs)}
-    carried = {name: f"_carried{k}" for k, name in enumerate(outputs)}
-    piece = {column: f"_piece{k}" for k, column in enumerate(["_range", *by])}
-
-    rows = Window.partitionBy(*piece).orderBy(*keys[len(by) :])
-    scanned = ranges.shuffle(assigned).withColumns({within[name]: f.within(rows) for name, f in outputs.items()})
-
-    # Only the first and the last group of a range can reach beyond it: two summaries per range at most.
-    summaries = _on_range_edges(assigned, by, ranges).groupBy(*piece)
-    summaries = summaries.agg(*(f.summary.alias(carried[name]) for name, f in outputs.items())).coalesce(1)
-    pieces = Window.partitionBy(*by or [F.lit(0)]).orderBy("_range")
-    carries = summaries.select(
-        *(F.expr(f"{column} AS {alias}") for column, alias in piece.items()),
-        *(f.across(carried[name], pieces).alias(carried[name]) for name, f in outputs.items()),
-    )
-
-    same_piece = F.expr(" AND ".join(f"{column} <=> {alias}" for column, alias in piece.items()))
-    return (
-        scanned.join(F.broadcast(carries), same_piece, "left")
-        .withColumns({name: f.combine(within[name], carried[name]) for name, f in outputs.items()})
-        .drop("_range", "_copy", *piece.values(), *within.values(), *carried.values())
-    )
-
-
-def _on_range_edges(assigned: DataFrame, by: Sequence[str], ranges: Ranges) -> DataFrame:
-    """The rows whose group is also that of the splitter below or above their range."""
-    if not by:
-        return assigned
-    shares_group = (
-        " AND ".join(f"get(_splitters, {splitter}).k{k} <=> {column}" for k, column in enumerate(by))
-        for splitter in ("_range - 1", "_range")
-    )
-    return assigned.withColumn("_splitters", ranges.splitters.literal()).where(" OR ".join(shares_group))
+    df, ranges = even_ranges(df, order)
+    return ranges.shuffle(ranges.assign(df)).sortWithinPartitions(*order).drop("_range", "_copy")

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 
 from tallygrid.functions.barrier import evaluated_once
 
+# By default, timestamps lose their microseconds on the way to JSON.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class SortedList:
@@ -19,7 +22,7 @@ class SortedList:
 
     def literal(self) -> Column:
         """The sorted array, which the optimizer folds into a constant."""
-        return F.sort_array(F.from_json(F.lit(json.dumps(self.items)), T.ArrayType(self.item_type)))
+        return F.sort_array(F.from_json(F.lit(json.dumps(self.items)), T.ArrayType(self.item_type), JSON_OPTIONS))
 
     def count_at_most(self, df: DataFrame, key: Column, output: str) -> DataFrame:
         """Add ``output``: how many items are at most the row's ``key``.

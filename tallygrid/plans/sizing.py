@@ -21,12 +21,6 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
     return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, ceil_div(rows, rows_per_task)))
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores, ahead of heavy per-row work."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def can_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` is proven to fit in ``BROADCAST_BYTES``; never if the session has broadcasts turned off.
 

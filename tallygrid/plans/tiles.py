@@ -5,6 +5,7 @@ No task then meets more than a block of rows from either side at once, however l
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,62 +27,69 @@ def unordered_pairs(df: DataFrame, identity: str, by: Sequence[str] = (), block_
     """
     if not by:
         return unordered_pairs(df.withColumn("_all", F.lit(0)), identity, ["_all"], block_rows).drop("_all")
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows_a"), F.count("*").alias("_rows_b"))
+    tiling = _Tiling.measure(sizes, by, block_rows)
     others = [column for column in df.columns if column not in by]
-    sizes = df.groupBy(*by).agg(F.expr("count(*) AS _rows_a"), F.expr("count(*) AS _rows_b"))
-    large, n_large, tasks = _large_keys(sizes, by, block_rows)
-    blocked = _with_blocks(df, large, by, n_large).withColumn("_block", slot("_blocks_a", identity))
-    side_a = blocked.selectExpr(
-        *by, "_block AS _tile_a", "explode(sequence(_block, _blocks_a - 1)) AS _tile_b", f"struct({', '.join(others)}) AS a"
+    blocked = tiling.with_blocks(df).withColumns({"_block": slot("_blocks_a", identity), "_row": F.struct(*others)})
+    # Only the tiles on and above the diagonal are formed, so two rows of different blocks meet once.
+    side_a = blocked.select(
+        *by, *map(F.expr, ["_block AS _tile_a", "explode(sequence(_block, _blocks_a - 1)) AS _tile_b", "_row AS _a"])
     )
-    side_b = blocked.selectExpr(
-        *by, "explode(sequence(0L, _block)) AS _tile_a", "_block AS _tile_b", f"struct({', '.join(others)}) AS b"
+    side_b = blocked.select(
+        *by, *map(F.expr, ["explode(sequence(0L, _block)) AS _tile_a", "_block AS _tile_b", "_row AS _b"])
     )
-    in_order = f"a.{identity} < b.{identity}"
-    return (
-        _join_tiles(side_a, side_b, by, tasks)
-        .where(f"_tile_a < _tile_b OR {in_order}")
-        .selectExpr(
-            *by,
-            *(f"IF({in_order}, a.{column}, b.{column}) AS {column}_a" for column in others),
-            *(f"IF({in_order}, b.{column}, a.{column}) AS {column}_b" for column in others),
-        )
+    a, b = F.col("_a"), F.col("_b")
+    in_order = a[identity] < b[identity]
+    pairs = tiling.join(side_a, side_b).where(F.expr("_tile_a < _tile_b") | in_order)
+    return pairs.select(
+        *by,
+        *(F.when(in_order, a[column]).otherwise(b[column]).alias(f"{column}_a") for column in others),
+        *(F.when(in_order, b[column]).otherwise(a[column]).alias(f"{column}_b") for column in others),
     )
 
 
 def tiled_join(a: DataFrame, b: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The inner join of two tables without repeated rows, in which a key may be large on either side or on both."""
-    sides = a.selectExpr(*on, "true AS _in_a").unionByName(b.selectExpr(*on, "false AS _in_a"))
+    sides = a.select(*on, F.lit(True).alias("_in_a")).unionByName(b.select(*on, F.lit(False).alias("_in_a")))
     sizes = sides.groupBy(*on).agg(F.expr("count_if(_in_a) AS _rows_a"), F.expr("count_if(NOT _in_a) AS _rows_b"))
-    large, n_large, tasks = _large_keys(sizes, on, block_rows)
+    tiling = _Tiling.measure(sizes, on, block_rows)
 
     def tiles(df: DataFrame, own: str, other: str) -> DataFrame:
-        return _with_blocks(df, large, on, n_large).select(
+        return tiling.with_blocks(df).select(
             *df.columns,
             slot(f"_blocks_{own}", *df.columns).alias(f"_tile_{own}"),
             F.expr(f"explode(sequence(0L, _blocks_{other} - 1)) AS _tile_{other}"),
         )
 
-    return _join_tiles(tiles(a, "a", "b"), tiles(b, "b", "a"), on, tasks).drop(*_TILE)
-
-
-def _large_keys(sizes: DataFrame, on: Sequence[str], block_rows: int) -> tuple[DataFrame, int, int]:
-    """The keys that need more than one block on a side, how many those are, and a task count for the join."""
-    is_large = f"greatest(_rows_a, _rows_b) > {block_rows}"
-    sizes, figures = checkpoint_with(
-        sizes, large=F.expr(f"count_if({is_large})"), work=F.expr("sum((_rows_a + 1D) * (_rows_b + 1D))")
-    )
-    blocks = (f"greatest(ceil(_rows_{side} / {block_rows}), 1) AS _blocks_{side}" for side in "ab")
-    tasks = task_count(sizes.sparkSession, int(figures["work"] or 0))
-    return sizes.where(is_large).selectExpr(*on, *blocks), figures["large"], tasks
-
-
-def _with_blocks(df: DataFrame, large: DataFrame, on: Sequence[str], n_large: int) -> DataFrame:
-    if n_large == 0:
-        return df.selectExpr("*", "1L AS _blocks_a", "1L AS _blocks_b")
-    return lookup_join(df, large, on, "left", n_large).fillna(1, ["_blocks_a", "_blocks_b"])
-
-
-def _join_tiles(a: DataFrame, b: DataFrame, on: Sequence[str], tasks: int) -> DataFrame:
-    # The task count is explicit because adaptive execution sizes a join by its input, not by its far larger output.
-    keys = [*on, *_TILE]
-    return a.repartition(tasks, *keys).join(b.repartition(tasks, *keys).hint("merge"), keys)
+    return tiling.join(tiles(a, "a", "b"), tiles(b, "b", "a")).drop(*_TILE)
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """The ``large`` keys, which need more than one block on a side, and the number of ``tasks`` for their join."""
+
+    on: Sequence[str]
+    large: DataFrame
+    n_large: int
+    tasks: int
+
+    @classmethod
+    def measure(cls, sizes: DataFrame, on: Sequence[str], block_rows: int) -> "_Tiling":
+        """Plan the join from each key's numbers of rows, ``_rows_a`` and ``_rows_b``."""
+        is_large = F.greatest("_rows_a", "_rows_b") > block_rows
+        work = F.expr("sum((_rows_a + 1D) * (_rows_b + 1D))")
+        sizes, figures = checkpoint_with(sizes, n_large=F.count_if(is_large), work=work)
+        blocks = (F.expr(f"greatest(ceil(_rows_{side} / {block_rows}), 1) AS _blocks_{side}") for side in "ab")
+        tasks = task_count(sizes.sparkSession, int(figures["work"] or 0))
+        return cls(on, sizes.where(is_large).select(*on, *blocks), figures["n_large"], tasks)
+
+    def with_blocks(self, df: DataFrame) -> DataFrame:
+        """Add the numbers of blocks, ``_blocks_a`` and ``_blocks_b``, of every row's key."""
+        if self.n_large == 0:
+            return df.selectExpr("*", "1L AS _blocks_a", "1L AS _blocks_b")
+        return lookup_join(df, self.large, self.on, "left", self.n_large).fillna(1, ["_blocks_a", "_blocks_b"])
+
+    def join(self, a: DataFrame, b: DataFrame) -> DataFrame:
+        """Join on key and tile. The task count is explicit, as Spark would size it by the far smaller input."""
+        keys = [*self.on, *_TILE]
+        return a.repartition(self.tasks, *keys).join(b.repartition(self.tasks, *keys).hint("merge"), keys)

@@ -1,12 +1,20 @@
-"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``, safe from the loss of executors."""
+"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``, safe from the loss of executors.
+
+Only folders that this module made earlier in the same application are ever removed.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.sources import filesystem
+from tallygrid import filesystem
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +38,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and continue from a reliable copy of its rows."""
+    """Compute ``df`` now and continue from a reliable copy of its rows.
+
+    The copy lasts until the application ends, or the enclosing ``temporary_checkpoints`` block.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    fs, path = filesystem.resolve(df.sparkSession, filesystem.checkpoint_folder(saved))
+    fs.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(_discard, saved)
+    return saved
 
 
 def checkpoint_with(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and take the named aggregates of it in the same pass.
 
-    The figures are gathered in the job's last stage, where Spark counts each partition once even if tasks are retried.
+    They are gathered in the job's last stage, where Spark counts each partition once even if tasks are retried.
     """
     if not figures:
         return checkpoint(df), {}
@@ -49,22 +65,35 @@ def checkpoint_with(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` and count its rows in the same pass."""
-    saved, figures = checkpoint_with(df, rows=F.expr("count(*)"))
+    saved, figures = checkpoint_with(df, rows=F.count("*"))
     return saved, figures["rows"]
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made in a block or function when it ends. For work that writes its results to tables."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 class LoopState:
-    """The table that a loop rewrites on every iteration; only its latest checkpoint is kept on disk."""
-
-    def __init__(self, initial: DataFrame):
-        self.df = initial
-        self._folder: str | None = None
-
-    def advance(self, df: DataFrame, **figures: Column) -> dict:
-        """Make ``df`` the state and return the named aggregates of it. The previous state can no longer be read."""
-        self.df, taken = checkpoint_with(df, **figures)
-        if self._folder is not None:
-            fs, path = filesystem.resolve(df.sparkSession, self._folder)
-            fs.delete(path, True)
-        self._folder = filesystem.checkpoint_folder(self.df)
-        return taken
+    """The table ``df`` that a loop rewrites on every iteration, and the ``figures`` taken of it as it was saved.
+
+    Each new state is checkpointed, which keeps the lineage short, and only the latest is kept on disk.
+    """
+
+    def __init__(self, initial: DataFrame, **figures: Column):
+        self.df, self.figures = checkpoint_with(initial, **figures)
+
+    def advance(self, df: DataFrame, **figures: Column) -> None:
+        """Make ``df`` the state. The previous one can no longer be read."""
+        outdated = self.df
+        self.df, self.figures = checkpoint_with(df, **figures)
+        _discard(outdated)
+
+
+def _discard(checkpointed: DataFrame) -> None:
+    fs, path = filesystem.resolve(checkpointed.sparkSession, filesystem.checkpoint_folder(checkpointed))
+    fs.delete(path, True)
+    fs.cancelDeleteOnExit(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.dates import utc_date
-from tallygrid.operators import aggregates, distinct
+from tallygrid.operators import aggregates, distinct, overlap
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.sources.parquet import write_parquet
 from tallygrid.sources.tables import read_table
@@ -120,7 +120,7 @@ FROM (SELECT DISTINCT day AS ts_date FROM seen) JOIN seen ON day <= ts_date GROU
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two groups, how many different integers they share and how many they hold together."""
-    return distinct.group_overlap(read_table(spark, data_dir, "numbers"), "val", "grp")
+    return overlap.group_overlap(read_table(spark, data_dir, "numbers"), "val", "grp")
 
 
 GROUP_OVERLAP_SQL = """

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.operators import diameters, line_distances, neighbours
+from tallygrid.operators import line_distances
 from tallygrid.operators.distance_histogram import count_pairs_by_magnitude
-from tallygrid.operators.points import usable_points
 from tallygrid.sources.tables import EMBEDDING_DIMENSIONS, POINT_DIMENSIONS, read_table
+from tallygrid.spatial import diameters, neighbours, sets
+from tallygrid.spatial.points import usable_points
 
 
 def points_in_space(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -133,7 +134,7 @@ SELECT min(id_a) AS id_a, min(id_b) AS id_b, coalesce(min(sq_dist), (SELECT min(
 
 def set_diameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diameter of each point set under the Euclidean, Manhattan and Chebyshev distances."""
-    return diameters.set_diameters(points_in_space(spark, data_dir, "set_id"), "set_id")
+    return sets.set_diameters(points_in_space(spark, data_dir, "set_id"), "set_id")
 
 
 SET_DIAMETERS_SQL = f"""WITH {_USABLE_POINTS}

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.distances import points_in_space
-from tallygrid.solvers import centres, completion, components, regression, singular_values, stationary
+from tallygrid.solvers import completion, components, regression, singular_values, stationary
 from tallygrid.sources.parquet import write_parquet
 from tallygrid.sources.tables import read_table
+from tallygrid.spatial import farthest_first, kmeans
 
 
 def _matrix_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -67,9 +68,10 @@ def low_rank_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farthest_first_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen well spread points, each the farthest from those picked before it."""
-    return centres.farthest_first_centres(points_in_space(spark, data_dir)).withColumnRenamed("id", "point_id")
+    centres = farthest_first.farthest_first_centres(points_in_space(spark, data_dir))
+    return centres.withColumnRenamed("id", "point_id")
 
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen saved centres that summarise the points by least squared distance."""
-    return _saved(centres.kmeans(points_in_space(spark, data_dir)), "centres")
+    return _saved(kmeans.kmeans(points_in_space(spark, data_dir)), "centres")

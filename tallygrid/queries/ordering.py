@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.dates import DAY_MICROS
+from tallygrid.functions.dates import DAY_SECONDS
 from tallygrid.jobs import sorted_table
 from tallygrid.operators import aggregates, order_statistics, ordering
 from tallygrid.operators.buckets import RangeBuckets
@@ -82,11 +82,11 @@ ORDERED_RECORDS_SQL = "SELECT row_number() OVER (ORDER BY val NULLS FIRST, num_i
 def sorted_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's load merged into a stored sorted table of the earlier ones, with old and new positions."""
     numbers = read_table(spark, data_dir, "numbers")
-    latest = numbers.selectExpr("coalesce(max(unix_micros(loaded_at)), 0)").first()[0]
-    is_new = F.expr(f"loaded_at >= timestamp_micros({latest - latest % DAY_MICROS})")
+    latest = numbers.agg(F.unix_seconds(F.max("loaded_at"))).first()[0] or 0
+    is_new = F.col("loaded_at") >= F.timestamp_seconds(F.lit(latest - latest % DAY_SECONDS))
     table = sorted_table.PositionedTable(spark, scratch_folder(spark, "sorted"), ["val", "num_id"], "num_id")
-    table.create(numbers.where(~is_new))
-    table.merge(numbers.where(is_new))
+    table.create(numbers.where(~is_new).select("num_id", "val"))
+    table.merge(numbers.where(is_new).select("num_id", "val"))
     return table.read().select("pos", "old_pos", "num_id", "val")
 
 

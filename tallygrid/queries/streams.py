@@ -2,31 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.plans.sizing import task_count
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.common_sql import BUCKETED_NUMBERS, EDITED_CELLS, MERGED_ENTRIES, PARSED_INTEGERS
+from tallygrid.queries.text_files import restore_text_files
 from tallygrid.sources.tables import read_table
-from tallygrid.sources.text import write_lines
 from tallygrid.streaming.inputs import stream_lines, stream_table
 from tallygrid.streaming.products import EditedProduct, GrowingProduct
 from tallygrid.streaming.routing import NewValues, RangePartitioner
 from tallygrid.streaming.statistics import HourlyProfile, NumberFileStatistics, SeriesStatistics
 
-TEXT_BATCHES = 2
-
-
-def _arriving_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table's lines, unchanged, as a stream of text files."""
-    lines, folder = read_table(spark, data_dir, table), f"{scratch_folder(spark, table)}/text"
-    files = task_count(spark, lines.count())
-    write_lines(lines.repartition(files, "file_name", "line_no"), folder)
-    return stream_lines(spark, folder, max_files=max(1, files // TEXT_BATCHES))
-
 
 def stream_number_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, distinct count and largest distance, kept current while the number files arrive."""
     job = NumberFileStatistics(spark, scratch_folder(spark, "number-files"))
-    return job.catch_up(_arriving_lines(spark, data_dir, "number_lines"))
+    return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "number_lines")))
 
 
 NUMBER_FILE_STATISTICS_SQL = f"""WITH {PARSED_INTEGERS}
@@ -79,7 +68,7 @@ SELECT bucket, count(*) AS n, min(val) AS lo, max(val) AS hi FROM bucketed GROUP
 def stream_matvec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix-vector product, kept current while the triple files arrive."""
     job = GrowingProduct(spark, scratch_folder(spark, "product"))
-    return job.catch_up(_arriving_lines(spark, data_dir, "triple_lines"))
+    return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "triple_lines")))
 
 
 def stream_matvec_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

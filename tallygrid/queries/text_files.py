@@ -1,6 +1,6 @@
 """Queries over the raw text in ``number_lines`` and ``triple_lines``.
 
-The file jobs take paths, so their queries first put a table's lines back into text files, unchanged.
+These tables are archives of text files. The file jobs take paths, so their queries restore the lines to files first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,15 @@ from tallygrid.sources.tables import read_table
 from tallygrid.sources.text import IS_VALID, parse_integer_lines, parse_triple_lines, write_lines
 
 
+def restore_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A new folder of text files that hold all lines of an archive table, unchanged."""
+    folder = f"{scratch_folder(spark, table)}/text"
+    write_lines(read_table(spark, data_dir, table), folder)
+    return folder
+
+
 def _job_paths(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
-    """A folder of text files with a table's lines, and a place for a job's output."""
-    folder = scratch_folder(spark, table)
-    write_lines(read_table(spark, data_dir, table), f"{folder}/text")
-    return f"{folder}/text", f"{folder}/output"
+    return restore_text_files(spark, data_dir, table), f"{scratch_folder(spark, 'job')}/output"
 
 
 def mean_job(spark: SparkSession, data_dir: str) -> DataFrame:

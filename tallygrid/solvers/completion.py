@@ -20,7 +20,7 @@ from tallygrid.functions.draws import uniform
 from tallygrid.operators.matrices import merged_cells
 from tallygrid.plans.arrow import to_lists, to_matrix
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.workspace import checkpoint_counted, checkpoint_with
+from tallygrid.plans.workspace import checkpoint, checkpoint_with
 from tallygrid.solvers.sparse import LinearMap, laid_out, sql_double
 
 # A bias is shrunk as if this many further cells had shown no deviation.
@@ -76,8 +76,8 @@ def fit_low_rank(matrix: DataFrame, rank: int = 3, penalty: float = 3.0, sweeps:
         draws = ", ".join(f"xxhash64({seed}, {k}, j) * {scale}" for k in range(rank))
         columns = a.cells.select("j").distinct().selectExpr("j AS index", "0D AS bias", f"array({draws}) AS factors")
         for _ in range(sweeps):
-            rows, _ = checkpoint_counted(_best_factors(a.forward, columns, mean, penalties))
-            columns, _ = checkpoint_counted(_best_factors(a.backward, rows, mean, penalties))
+            rows = checkpoint(_best_factors(a.forward, columns, mean, penalties))
+            columns = checkpoint(_best_factors(a.backward, rows, mean, penalties))
     return LowRankModel(mean, rank, rows, columns)
 
 

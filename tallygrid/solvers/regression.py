@@ -1,18 +1,20 @@
 """Linear models with one weight per matrix column, for any number of columns: the weights stay in a DataFrame.
 
-The method is conjugate gradients with a diagonal preconditioner. The penalty makes the loss strongly convex, so
-the gradient bounds how far the loss is above its minimum, and the fit stops when that is proven small.
+The method is conjugate gradients with a diagonal preconditioner, at two products with the matrix per iteration.
+The penalty makes the loss strongly convex, so the gradient bounds how far the loss is above its minimum, and the
+fit stops when that is proven small.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.errors import ConvergenceError
 from tallygrid.operators.matrices import complete_rows
 from tallygrid.plans.workspace import LoopState
-from tallygrid.solvers.sparse import ConvergenceError, SparseMatrix, align, laid_out, sql_double
+from tallygrid.solvers.sparse import SparseMatrix, align, laid_out, sql_double
 
 MAX_ITERATIONS = 1000
 
@@ -22,10 +24,10 @@ _NEGLIGIBLE_GAIN = 1e-15
 
 @dataclass(frozen=True)
 class Loss:
-    """One row's convex loss, as SQL in its target ``y`` and a placeholder for its prediction.
+    """One row's convex loss and its ``slope``, as SQL in the target ``y`` and a placeholder for the prediction.
 
     ``curvature`` bounds the second derivative. The slope along a search direction is measured at ``trial_steps``
-    in a single pass and interpolated between them.
+    in a single pass and interpolated between them, which is exact for a quadratic loss.
     """
 
     value: str
@@ -34,12 +36,12 @@ class Loss:
     trial_steps: tuple[float, ...]
 
 
-SQUARED_ERROR = Loss("({p} - y) * ({p} - y)", "2 * ({p} - y)", 2.0, (0, 1, 1e12))
+SQUARED_ERROR = Loss(value="({p} - y) * ({p} - y)", slope="2 * ({p} - y)", curvature=2.0, trial_steps=(0, 1, 1e12))
 LOG_LOSS = Loss(
-    "greatest({p}, 0) + log1p(exp(-abs({p}))) - y * {p}",
-    "1 / (1 + exp(-{p})) - y",
-    0.25,
-    (0, 2**-12, 2**-8, 2**-4, 0.25, 0.5, 1, 2, 4, 2**4, 2**8, 2**12, 2**20),
+    value="greatest({p}, 0) + log1p(exp(-abs({p}))) - y * {p}",
+    slope="1 / (1 + exp(-{p})) - y",
+    curvature=0.25,
+    trial_steps=(0, 2**-16, 2**-12, 2**-8, 2**-4, 0.25, 0.5, 1, 2, 4, 2**4, 2**8, 2**12, 2**20),
 )
 
 
@@ -70,68 +72,74 @@ def fit(matrix: DataFrame, targets: DataFrame, loss: Loss, penalty: float, toler
     raise ConvergenceError(f"the loss is not within {tolerance:.2%} of its minimum after {MAX_ITERATIONS} iterations")
 
 
+def _dot_products() -> dict[str, Column]:
+    """The inner products of the column vectors that steer a fit. They are taken while the columns are saved."""
+    products = ("w * w", "w * d", "w * u", "d * d", "d * u", "u * u", "g * g", "g * u", "last_g * u")
+    return {product: F.expr(f"coalesce(sum({product}), 0)") for product in products}
+
+
 class _Descent:
     """The state of a fit.
 
-    Each column holds its weight ``w``, gradient ``g``, curvature ``h``, scaled gradient ``u`` = g / h and last
-    search direction ``d``. Each row holds its prediction ``p`` before the last step and the product ``q`` with
-    that step's direction.
+    Each of the ``columns`` holds its weight ``w``, gradient ``g``, curvature ``h``, scaled gradient ``u`` = g / h
+    and last search direction ``d``. Each of the ``rows`` holds its target ``y``, its prediction ``p`` before the
+    last step, and its product ``q`` with that step's direction.
     """
 
-    _DOT_PRODUCTS = ("w * w", "w * d", "w * u", "d * d", "d * u", "u * u", "g * g", "g * u", "last_g * u")
-
     def __init__(self, a: SparseMatrix, targets: DataFrame, loss: Loss, penalty: float):
         self.a, self.loss, self.penalty = a, loss, penalty
         self.step = self.momentum = self.loss_at_least = 0.0
-        occupied = a.cells.selectExpr("i AS index").distinct()
-        self.rows = LoopState(a.cache(align(occupied, targets).selectExpr("index", "double(y) AS y", "0D AS p", "0D AS q")))
-        start = a.backward.gather(
-            self.rows.df, g=f"a * ({loss.slope.format(p='p')})", h=f"a * a * {sql_double(loss.curvature)}"
-        )
-        start = start.selectExpr("index", f"h + {sql_double(2 * penalty)} AS h", "0D AS w", "0D AS d", "g", "0D AS last_g")
-        self.columns = LoopState(start)
-        self.dots = self._save_columns(start)
+        trained = align(a.cells.selectExpr("i AS index").distinct(), targets)
+        self.rows = LoopState(trained.selectExpr("index", "double(y) AS y", "0D AS p", "0D AS q"))
+        start = a.backward.gather(self.rows.df, g=f"a * {self._slope_after(0)}", squares="a * a")
+        curvature = f"{sql_double(loss.curvature)} * squares + {sql_double(2 * penalty)} AS h"
+        start = start.selectExpr("index", curvature, "0D AS w", "0D AS d", "g", "0D AS last_g")
+        self.columns = LoopState(start.selectExpr("*", "g / h AS u"), **_dot_products())
 
     def is_within(self, tolerance: float) -> bool:
         """Whether the loss is proven to be within this share of its minimum, or cannot be lowered any more."""
-        excess = self.dots["g * g"] / (4 * self.penalty)
-        stalled = self.dots["g * u"] <= _NEGLIGIBLE_GAIN * self.loss_at_least
+        excess = self.columns.figures["g * g"] / (4 * self.penalty)
+        stalled = self.columns.figures["g * u"] <= _NEGLIGIBLE_GAIN * self.loss_at_least
         return excess <= tolerance * (self.loss_at_least - excess) or stalled
 
     def iterate(self) -> None:
         """Choose a direction, move to the lowest loss along it, and take the gradient there."""
-        direction = self.columns.df.withColumn("d", F.expr(f"{sql_double(self.momentum)} * d - u"))
-        self._search_line(direction)
-        step = sql_double(self.step)
-        slopes = self.rows.df.selectExpr("index", f"{self.loss.slope.format(p=f'(p + {step} * q)')} AS slope")
-        moved = align(direction, self.a.backward.apply(slopes)).selectExpr(
-            "index",
-            "h",
-            f"w + {step} * d AS w",
-            "d",
-            f"slope + {sql_double(2 * self.penalty)} * (w + {step} * d) AS g",
-            "g AS last_g",
-        )
-        before, self.dots = self.dots, self._save_columns(moved)
-        self.momentum = max(0.0, (self.dots["g * u"] - self.dots["last_g * u"]) / before["g * u"])
-
-    def _search_line(self, direction: DataFrame) -> None:
+        before = self.columns.figures
+        directed = self.columns.df.withColumn("d", F.expr(f"{sql_double(self.momentum)} * d - u"))
+        self._search_line(directed)
+        self._move(directed)
+        after = self.columns.figures
+        # The Polak-Ribiere rule.
+        self.momentum = max(0.0, (after["g * u"] - after["last_g * u"]) / before["g * u"])
+
+    def _slope_after(self, step: float) -> str:
+        return f"({self.loss.slope.format(p=f'(p + {sql_double(step)} * q)')})"
+
+    def _search_line(self, directed: DataFrame) -> None:
+        """Find the ``step`` at which the loss stops falling along the direction."""
         steps = np.array(self.loss.trial_steps)
-        trials = (f"sum(q * ({self.loss.slope.format(p=f'(p + {sql_double(step)} * q)')}))" for step in steps)
-        predictions = self.rows.df.selectExpr("index", "y", f"p + {sql_double(self.step)} * q AS p")
-        measured = self.rows.advance(
-            align(predictions, self.a.forward.gather(direction, q="a * d")),
+        predicted = self.rows.df.selectExpr("index", "y", f"p + {sql_double(self.step)} * q AS p")
+        self.rows.advance(
+            align(predicted, self.a.forward.gather(directed, q="a * d")),
             loss=F.expr(f"sum({self.loss.value.format(p='p')})"),
-            **{f"slope{k}": F.expr(trial) for k, trial in enumerate(trials)},
+            slopes=F.array(*(F.expr(f"sum(q * {self._slope_after(step)})") for step in steps)),
         )
-        dots, momentum = self.dots, self.momentum
-        along = momentum * dots["w * d"] - dots["w * u"]
+        # The new direction is momentum * d - u, so its inner products follow from those already taken.
+        dots, momentum = self.columns.figures, self.momentum
+        along_weights = momentum * dots["w * d"] - dots["w * u"]
         squared_length = momentum**2 * dots["d * d"] - 2 * momentum * dots["d * u"] + dots["u * u"]
-        slopes = [measured[f"slope{k}"] for k in range(len(steps))] + 2 * self.penalty * (along + steps * squared_length)
+        slopes = np.array(self.rows.figures["slopes"]) + 2 * self.penalty * (along_weights + steps * squared_length)
         self.step = float(np.interp(0.0, slopes, steps))
         # A convex function lies above its tangent.
-        self.loss_at_least = max(0.0, measured["loss"] + self.penalty * dots["w * w"] + self.step * slopes[0])
-
-    def _save_columns(self, columns: DataFrame) -> dict[str, float]:
-        sums = {product: F.expr(f"coalesce(sum({product}), 0)") for product in self._DOT_PRODUCTS}
-        return self.columns.advance(columns.selectExpr("*", "g / h AS u"), **sums)
+        loss_before = self.rows.figures["loss"] + self.penalty * dots["w * w"]
+        self.loss_at_least = max(0.0, loss_before + self.step * slopes[0])
+
+    def _move(self, directed: DataFrame) -> None:
+        """Take the step, and the gradient at its end."""
+        slopes = self.rows.df.selectExpr("index", f"{self._slope_after(self.step)} AS slope")
+        weight = f"(w + {sql_double(self.step)} * d)"
+        gradient = f"slope + {sql_double(2 * self.penalty)} * {weight}"
+        moved = align(directed, self.a.backward.apply(slopes)).selectExpr(
+            "index", "h", f"{weight} AS w", "d", f"{gradient} AS g", "g AS last_g", f"({gradient}) / h AS u"
+        )
+        self.columns.advance(moved, **_dot_products())

@@ -1,19 +1,20 @@
 """The largest singular values of a sparse matrix, by a block Krylov method on its Gram matrix A'A.
 
-The basis vectors are the columns of a distributed table with one row per matrix column. Only their small matrix
-of inner products is ever collected.
+The basis vectors are the columns of a distributed table with one row per matrix column. Each iteration multiplies
+the newest block of them by A'A, and what those images add becomes the next block. Only the small matrix of the
+vectors' inner products is ever collected.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.plans.arrow import to_lists, to_matrix
-from tallygrid.plans.workspace import LoopState
-from tallygrid.solvers.sparse import ConvergenceError, SparseMatrix, align, laid_out
+from tallygrid.errors import ConvergenceError
+from tallygrid.functions.draws import uniform
+from tallygrid.plans.arrow import sum_over_batches, to_lists, to_matrix
+from tallygrid.plans.workspace import LoopState, temporary_checkpoints
+from tallygrid.solvers.sparse import SparseMatrix, align, laid_out
 
 MAX_ITERATIONS = 200
 EXTRA_VECTORS = 3
@@ -22,6 +23,9 @@ EXTRA_VECTORS = 3
 MAX_BLOCKS = 7
 BLOCKS_AFTER_RESTART = 3
 
+# Rounding in A'A hides singular values below this share of the largest.
+_RESOLUTION = 1e-7
+
 
 def top_singular_values(matrix: DataFrame, count: int = 5, tolerance: float = 2e-4, seed: int = 42) -> DataFrame:
     """The ``count`` largest singular values ``(k, sigma)`` with their multiplicities, and 0 beyond the rank.
@@ -29,43 +33,56 @@ def top_singular_values(matrix: DataFrame, count: int = 5, tolerance: float = 2e
     The estimates rise towards the true values. They are returned when an iteration has raised none of them by
     more than the share ``tolerance``.
     """
-    with laid_out(matrix) as a:
+    with laid_out(matrix) as a, temporary_checkpoints():
         sigmas = _iterate(a, count, tolerance, seed)
-    return matrix.sparkSession.createDataFrame(pa.table({"k": np.arange(1, count + 1, dtype=np.int32), "sigma": sigmas}))
+    ranks = np.arange(1, count + 1, dtype=np.int32)
+    return matrix.sparkSession.createDataFrame(pa.table({"k": ranks, "sigma": sigmas}))
 
 
 def _iterate(a: SparseMatrix, count: int, tolerance: float, seed: int) -> np.ndarray:
     block = count + EXTRA_VECTORS
-    # A singular vector's entry is at most its column's length over sigma, so the random start is weighted likewise.
-    draws = ", ".join(f"sqrt(sum(a * a)) * xxhash64({seed}, {k}, j) / {2**63}D" for k in range(block))
-    basis = a.cells.groupBy(F.expr("j AS index")).agg(F.expr(f"array({draws}) AS vectors"))
-    state = LoopState(basis)
+    state = LoopState(_with_images(a, _first_block(a, block, seed), block))
+    # A'A as seen from the basis: the inner products of its vectors with their images.
     projected, sigmas = np.zeros((0, 0)), np.zeros(count)
     for _ in range(MAX_ITERATIONS):
         size = len(projected) + block
-        newest = basis.selectExpr("index", *(f"vectors[{k}] AS x{k}" for k in range(size - block, size)))
-        images = a.backward.apply(a.forward.apply(newest))
-        extended = f"concat(vectors, array({', '.join(newest.columns[1:])})) AS vectors"
-        state.advance(align(basis, images).selectExpr("index", extended))
-
-        products = _inner_products(state.df, size + block)
+        products = sum_over_batches(state.df.select("vectors"), _inner_products, (size + block, size + block))
         projected = np.pad(projected, (0, block))
         projected[:, -block:] = products[:size, size:]
         projected[-block:, :] = products[size:, :size]
+
         orthonormal = _orthonormalising(products[:size, :size])
         squares, directions = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
         before, sigmas = sigmas, np.sqrt(np.pad(squares[::-1].clip(0), (0, count))[:count])
-        if np.all(sigmas - before <= np.maximum(tolerance * sigmas, 1e-7 * sigmas[0])):
+        if np.all(sigmas - before <= np.maximum(tolerance * sigmas, _RESOLUTION * sigmas[0])):
             return sigmas
 
         best_first = orthonormal @ directions[:, ::-1]
         kept = best_first if size < MAX_BLOCKS * block else best_first[:, : BLOCKS_AFTER_RESTART * block]
         projected = kept.T @ projected @ kept
-        fresh = _new_directions(products, orthonormal)
-        basis = _recombine(state.df, np.hstack([np.pad(kept, ((0, block), (0, 0))), fresh]))
+        coefficients = np.hstack([np.pad(kept, ((0, block), (0, 0))), _new_directions(products, orthonormal)])
+        state.advance(_with_images(a, _recombine(state.df, coefficients), block))
     raise ConvergenceError(f"the singular values still move after {MAX_ITERATIONS} iterations")
 
 
+def _first_block(a: SparseMatrix, block: int, seed: int) -> DataFrame:
+    """Random vectors over the occupied columns."""
+    draws = F.array(*(uniform(seed + k, "index") - 0.5 for k in range(block)))
+    return a.cells.selectExpr("j AS index").distinct().withColumn("vectors", draws)
+
+
+def _with_images(a: SparseMatrix, basis: DataFrame, block: int) -> DataFrame:
+    """Append the products of A'A with the last ``block`` vectors."""
+    newest = basis.select("index", *(F.element_at("vectors", k - block).alias(f"x{k}") for k in range(block)))
+    images = a.backward.apply(a.forward.apply(newest))
+    return align(basis, images).select("index", F.concat("vectors", F.array(*newest.columns[1:])).alias("vectors"))
+
+
+def _inner_products(batch: pa.RecordBatch) -> np.ndarray:
+    vectors = to_matrix(batch["vectors"])
+    return vectors.T @ vectors
+
+
 def _orthonormalising(products: np.ndarray) -> np.ndarray:
     """Coefficients that turn vectors with these inner products into an orthonormal basis of their span."""
     lengths = np.sqrt(products.diagonal()).clip(1e-150)
@@ -87,19 +104,6 @@ def _new_directions(products: np.ndarray, orthonormal: np.ndarray) -> np.ndarray
     return np.vstack([-orthonormal @ overlap @ scaled, scaled])
 
 
-def _inner_products(table: DataFrame, width: int) -> np.ndarray:
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            vectors = to_matrix(batch["vectors"])
-            total += vectors.T @ vectors
-        yield pa.record_batch({"place": np.arange(total.size), "part": total.ravel()})
-
-    parts = table.select("vectors").mapInArrow(per_task, "place bigint, part double")
-    sums = parts.groupBy("place").agg(F.expr("sum(part) AS total")).toArrow().sort_by("place")
-    return sums["total"].to_numpy().reshape(width, width) if len(sums) else np.zeros((width, width))
-
-
 def _recombine(table: DataFrame, coefficients: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def combine(vectors: pa.Array) -> pa.Array:

@@ -18,10 +18,6 @@ from tallygrid.plans.sizing import task_count
 from tallygrid.session import session_settings
 
 
-class ConvergenceError(RuntimeError):
-    """An iterative method used up its iterations before it reached the requested accuracy."""
-
-
 class LinearMap:
     """Cells ``(source, target, a)`` that carry a vector over the source indices to one over the target indices."""
 
@@ -81,7 +77,11 @@ def laid_out(matrix: DataFrame, merged: bool = False) -> Iterator[SparseMatrix]:
     which is what keeps cached and checkpointed tables co-partitioned. Checkpoint whatever must outlive the block.
     """
     spark, size = matrix.sparkSession, matrix.count()
-    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": task_count(spark, size)}
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": task_count(spark, size),
+        "spark.sql.inMemoryColumnarStorage.compressed": False,
+    }
     with session_settings(spark, settings), ExitStack() as cleanup:
         yield SparseMatrix(matrix if merged else nonzero_cells(matrix), size, cleanup)
 

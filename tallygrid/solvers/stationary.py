@@ -49,20 +49,20 @@ def pagerank(matrix: DataFrame, iterations: int = 15, damping: float = 0.85) ->
     """
     with laid_out(matrix) as a:
         ends = a.cells.selectExpr("stack(2, i, abs(a), j, 0D) AS (index, weight)")
-        state = LoopState(ends.groupBy("index").agg(F.expr("sum(weight) AS outgoing")))
-        counts = state.advance(state.df, n=F.expr("count(*)"), dead_ends=F.expr("count_if(outgoing = 0)"))
-        n = max(counts["n"], 1)
-        score, stranded = sql_double(1 / n), counts["dead_ends"] / n
+        # Scores are carried at n times their size, so that they can start at 1 before n is known.
+        start = ends.groupBy("index").agg(F.sum("weight").alias("outgoing"), F.lit(1.0).alias("score"))
+        stranded = F.expr("coalesce(sum(IF(outgoing = 0, score, 0)), 0)")
+        state = LoopState(start, n=F.count("*"), stranded=stranded)
+        n = max(state.figures["n"], 1)
         for _ in range(iterations):
-            shares = state.df.where("outgoing > 0").selectExpr("index", f"{score} / outgoing AS share")
+            shares = state.df.where("outgoing > 0").selectExpr("index", "score / outgoing AS share")
             received = a.backward.gather(shares, received="abs(a) * share")
-            base = sql_double((1 - damping + damping * stranded) / n)
+            base = sql_double(1 - damping + damping * state.figures["stranded"] / n)
             scored = align(state.df.select("index", "outgoing"), received, "left").selectExpr(
                 "index", "outgoing", f"{base} + {sql_double(damping)} * coalesce(received, 0) AS score"
             )
-            stranded = state.advance(scored, stranded=F.expr("sum(IF(outgoing = 0, score, 0))"))["stranded"] or 0.0
-            score = "score"
-    return state.df.selectExpr("index AS i", f"{score} AS score")
+            state.advance(scored, stranded=stranded)
+    return state.df.selectExpr("index AS i", f"score / {n} AS score")
 
 
 def simultaneous_solve(matrix: DataFrame, targets: DataFrame, iterations: int = 10) -> DataFrame:

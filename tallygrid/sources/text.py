@@ -1,6 +1,6 @@
 """Text files of integers and of matrix triples. The parsers work on batch and streaming DataFrames alike."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import parsing
@@ -19,9 +19,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column to a new folder of text files from which ``read_lines`` gets it back unchanged."""
     # A reader drops one byte order mark at the start of a file, so a first line that begins with one gets a second.
-    opens_file = f"pmod(monotonically_increasing_id(), {2**33}) = 0"
-    text = f"IF({opens_file} AND startswith(line, '{_BYTE_ORDER_MARK}'), concat('{_BYTE_ORDER_MARK}', line), line)"
-    lines.selectExpr(text).write.option("maxRecordsPerFile", 0).text(path)
+    line, opens_file = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
+    guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    lines.select(guarded.otherwise(line)).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def parse_integer_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -32,7 +32,7 @@ def parse_integer_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     line, val = F.col("line"), F.col("val")
     parsed = lines.withColumn("val", evaluated_once(parsing.parse_integer(line)))
     parsed = parsed.select(*lines.columns, parsing.integer_status(line, val).alias("status"), val)
-    return parsed.where(_valid_or_fail()) if strict else parsed
+    return _fail_unless_valid(parsed) if strict else parsed
 
 
 def parse_triple_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -41,16 +41,15 @@ def parse_triple_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     Single spaces separate the tokens, and those after the third are ignored. With ``strict``, the first line that
     is not ok fails the job.
     """
-    tokens = lines.withColumn("_tokens", parsing.triple_tokens("line"))
-    numbers = (parsing.parse_integer(F.expr(f"get(_tokens, {k})")).alias(name) for k, name in enumerate("ijv"))
+    triple, is_readable = F.col("_triple"), F.col("status") != parsing.MALFORMED
     parsed = (
-        tokens.withColumn("_triple", evaluated_once(F.struct(*numbers)))
-        .withColumn("status", parsing.triple_status(*(F.expr(f"_triple.{name}") for name in "ijv")))
-        .withColumns({name: F.expr(f"IF(status = '{parsing.MALFORMED}', NULL, _triple.{name})") for name in "ijv"})
-        .drop("_tokens", "_triple")
+        lines.withColumn("_triple", evaluated_once(parsing.parse_triple(F.col("line"))))
+        .withColumn("status", parsing.triple_status(triple))
+        .select(*lines.columns, "status", *(F.when(is_readable, triple[name]).alias(name) for name in "ijv"))
     )
-    return parsed.where(_valid_or_fail()) if strict else parsed
+    return _fail_unless_valid(parsed) if strict else parsed
 
 
-def _valid_or_fail() -> Column:
-    return F.expr(f"IF({IS_VALID}, true, raise_error(format_string('invalid line (%s): \"%s\"', status, line)))")
+def _fail_unless_valid(parsed: DataFrame) -> DataFrame:
+    failure = F.raise_error(F.format_string('invalid line (%s): "%s"', "status", "line"))
+    return parsed.where(F.when(F.expr(IS_VALID), True).otherwise(failure))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallygrid.plans.joins import null_safe_filter
-from tallygrid.sources import filesystem
+from tallygrid import filesystem
+from tallygrid.plans.joins import filter_by_keys
 
 _FULL = "full"
 _PART = "part"
@@ -107,12 +107,15 @@ class UpsertTable(_VersionedFolders):
         if len(self._live_folders(version + 1)[1]) >= self.compact_after:
             self._write(self.read(before=version + 1), version, _FULL)
 
-    def accumulate(self, deltas: DataFrame, version: int, **merge: Column) -> None:
-        """Upsert every key of ``deltas``, combining its stored row and its new rows with the named aggregates."""
+    def accumulate(self, deltas: DataFrame, version: int, merge: Sequence[Column]) -> None:
+        """Upsert every key of ``deltas``, combining its stored row and its new row with the aggregates ``merge``.
+
+        ``deltas`` is read several times, so it should be a checkpoint.
+        """
         deltas = deltas.to(self.schema)
         if self._folders("*", before=version):
-            deltas = null_safe_filter(self.read(before=version), deltas, self.keys, "left_semi").unionByName(deltas)
-        self.upsert(deltas.groupBy(*self.keys).agg(*(how.alias(name) for name, how in merge.items())), version)
+            deltas = filter_by_keys(self.read(before=version), deltas, self.keys, "left_semi").unionByName(deltas)
+        self.upsert(deltas.groupBy(*self.keys).agg(*merge), version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was just before the version ``before``."""
@@ -127,7 +130,7 @@ class UpsertTable(_VersionedFolders):
             changed = changed.agg(F.max_by(values, "_path").alias("_row")).select(*self.keys, "_row.*")
         if not full:
             return changed.to(self.schema)
-        return null_safe_filter(self._read(full), changed, self.keys, "left_anti").unionByName(changed)
+        return filter_by_keys(self._read(full), self._read(parts), self.keys, "left_anti").unionByName(changed)
 
     def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest full copy, if there is one, and the changes made since."""

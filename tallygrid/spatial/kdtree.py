@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallygrid.functions.geometry import gaps, squared_distances
+from tallygrid.spatial.metric import gaps, squared_distances
 
 _INT64 = np.iinfo(np.int64)
 

@@ -8,15 +8,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallygrid.functions.geometry import TOO_FAR, squared_distances
-from tallygrid.functions.kdtree import KdTree
 from tallygrid.plans.arrow import to_lists, to_matrix
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.sizing import ceil_div, task_count
-from tallygrid.plans.workspace import checkpoint_with
+from tallygrid.plans.workspace import checkpoint_counted
+from tallygrid.spatial.kdtree import KdTree
+from tallygrid.spatial.metric import TOO_FAR, squared_distances
 
 CELL_POINTS = 200_000
 SAMPLE_POINTS_PER_CELL = 256
@@ -36,19 +36,20 @@ def nearest_neighbours(points: DataFrame, cell_points: int = CELL_POINTS) -> Dat
     Ties go to the smallest id, and both columns are null for a lone point. Points at the same position answer
     each other, so the search sees each position once however many share it.
     """
-    positions, figures = checkpoint_with(
-        points.groupBy("coords").agg(F.expr("min(id) AS id"), F.expr("count(*) > 1 AS is_shared")),
-        n=F.expr("count(*)"),
-    )
-    if figures["n"] > 1:
-        searched = _search(positions, figures["n"], cell_points)
+    positions = points.groupBy("coords").agg(F.min("id").alias("id"), (F.count("*") > 1).alias("is_shared"))
+    positions, n = checkpoint_counted(positions)
+    if n > 1:
+        found = _search(positions, n, cell_points)
     else:
-        searched = positions.where("NOT is_shared").selectExpr("id", "bigint(NULL) neighbour_id", "bigint(NULL) sq_dist")
+        found = positions.where("NOT is_shared").selectExpr("id", "bigint(NULL) neighbour_id", "bigint(NULL) sq_dist")
+    return found.unionByName(_twins(points, positions.where("is_shared")))
 
-    shared = positions.where("is_shared").selectExpr("coords", "id AS first_id")
-    twins = lookup_join(points, shared, ["coords"]).where("id != first_id")
-    twins = twins.selectExpr("stack(2, id, first_id, first_id, id) AS (id, twin)").groupBy("id")
-    return searched.unionByName(twins.agg(F.expr("min(twin) AS neighbour_id"), F.expr("0L AS sq_dist")))
+
+def _twins(points: DataFrame, shared: DataFrame) -> DataFrame:
+    """The answers at ``shared`` positions: the first point there gets the second, and all others get the first."""
+    others = lookup_join(points, shared.selectExpr("coords", "id AS first_id"), ["coords"]).where("id != first_id")
+    offers = others.selectExpr("stack(2, id, first_id, first_id, id) AS (id, twin)")
+    return offers.groupBy("id").agg(F.min("twin").alias("neighbour_id"), F.lit(0).cast("bigint").alias("sq_dist"))
 
 
 def _search(positions: DataFrame, n: int, cell_points: int) -> DataFrame:
@@ -58,8 +59,8 @@ def _search(positions: DataFrame, n: int, cell_points: int) -> DataFrame:
     cells = _Cells(KdTree(sample, ceil_div(len(sample), wanted), sample=True))
 
     located = positions.mapInArrow(cells.locate, "coords array<bigint>, id bigint, is_shared boolean, cell int")
-    visits = located.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(lambda cell: cells.plan_visits(cell), _VISITS)
-    answers = visits.repartitionById(cells.count, "cell").groupBy("cell").applyInArrow(_answer_visits, _ANSWERS)
+    visits = cells.gather(located).applyInArrow(lambda cell: cells.plan_visits(cell), _VISITS)
+    answers = cells.gather(visits).applyInArrow(_answer_visits, _ANSWERS)
     best = answers.groupBy("id").agg(F.expr("min(struct(sq_dist, neighbour_id)) FILTER (WHERE sq_dist > 0) AS best"))
     overflow = "raise_error(format_string('squared distance from point %s does not fit in 64 bits', id))"
     return best.selectExpr("id", "best.neighbour_id", f"coalesce(best.sq_dist, {overflow}) AS sq_dist")
@@ -78,6 +79,10 @@ class _Cells:
         for batch in batches:
             yield batch.append_column("cell", pa.array(self.number[self.tree.descend(to_matrix(batch["coords"]))]))
 
+    def gather(self, df: DataFrame) -> GroupedData:
+        """Bring the rows of each ``cell`` together, one cell to a task."""
+        return df.repartitionById(self.count, "cell").groupBy("cell")
+
     def plan_visits(self, cell: pa.Table) -> pa.Table:
         """A cell's members with their best answer so far, and a copy of each for every cell that may hold a better.
 

@@ -1,20 +1,24 @@
 """Streaming deduplication that is safe on hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, in the batch that first brings it and never again. Needs the update output mode.
+    """One row per key, in the batch that first brings it. There is no watermark, so no key is ever forgotten.
 
-    ``dropDuplicates`` would shuffle every copy of a key to one task. An aggregation combines the copies on the
-    map side; it keeps the first and last batch time of each key, and a key is new while the two are the same.
-    Of several rows with a new key, the smallest is passed on. There is no watermark, so no key is forgotten.
+    On a stream, ``dropDuplicates`` does not combine on the map side, and would shuffle every copy of a key to one
+    task. So the copies within each Arrow batch are dropped first, where they are read.
     """
-    others = [column for column in stream.columns if column not in keys]
-    kept = [F.min(F.struct(*others)).alias("_row")] if others else []
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    new = seen.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *kept).where("_is_new")
-    return new.select(*(column if column in keys else f"_row.{column}" for column in stream.columns))
+    keys = list(keys)
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            first_rows = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch.take(first_rows.combine_chunks())
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallygrid.sources.filesystem import escape_glob
+from tallygrid.filesystem import escape_glob
 from tallygrid.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 256 << 30

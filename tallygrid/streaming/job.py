@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrid.plans.workspace import temporary_checkpoints
 from tallygrid.session import session_settings
 
 # Exact answers need state that grows with the input, so it lives on disk unless the session has chosen otherwise.
@@ -35,7 +36,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, version: int) -> None:
-        """Write one prepared batch to the job's tables. Versions count from 1; 0 is for initial content."""
+        """Write one prepared batch to the job's tables. Versions count from 1; 0 is for initial content.
+
+        State is committed by computing the batch. A job with state therefore begins with a ``checkpoint``, which
+        computes it exactly once, even if the tables have this version already.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new input at the given ``interval``, or stops when it has caught up."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_batch)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._store_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         unset = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
         with session_settings(self.spark, unset):
@@ -55,10 +60,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # The state is committed by running the batch, which must happen even if every table has it already.
-            batch.count()
+        with temporary_checkpoints():
             self.store(batch, batch_id + 1)
-        finally:
-            batch.unpersist()

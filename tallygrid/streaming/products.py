@@ -7,7 +7,8 @@ from tallygrid.functions.exact import WIDE, to_bigint
 from tallygrid.jobs.stored_matrix import StoredMatrix
 from tallygrid.operators.edits import effective_edits
 from tallygrid.operators.matrices import split_triples
-from tallygrid.operators.products import product_terms
+from tallygrid.operators.products import product_terms, row_sums
+from tallygrid.plans.workspace import checkpoint
 from tallygrid.sources.text import IS_VALID, parse_triple_lines
 from tallygrid.sources.versioned import AppendTable, UpsertTable
 from tallygrid.streaming.job import StreamJob
@@ -24,11 +25,7 @@ class _ProductJob(StreamJob):
         return self.product.read().withColumn("y", to_bigint("y", "product entry"))
 
     def _add_terms(self, terms: DataFrame, version: int) -> None:
-        self.product.accumulate(_row_sums(terms), version, y=F.sum("y"))
-
-
-def _row_sums(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("i").agg(F.expr("sum(term) AS y"))
+        self.product.accumulate(checkpoint(row_sums(terms)), version, [F.sum("y").alias("y")])
 
 
 class GrowingProduct(_ProductJob):
@@ -46,7 +43,7 @@ class GrowingProduct(_ProductJob):
         return parse_triple_lines(stream).where(IS_VALID).select("i", "j", "v")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        cells, entries = split_triples(batch)
+        cells, entries = split_triples(checkpoint(batch))
         self.cells.append(cells, version)
         self.entries.append(entries, version)
         terms = product_terms(cells, self.entries.read(before=version + 1))
@@ -56,7 +53,10 @@ class GrowingProduct(_ProductJob):
 
 
 class EditedProduct(_ProductJob):
-    """The product of a stored matrix and a fixed vector, under a stream of ``cell_changes`` that may be late or repeated."""
+    """The product of a stored matrix and a fixed vector, under a stream of late or repeated ``cell_changes``.
+
+    A batch adds the difference between each edited cell's new and old amount, times the vector.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, vector: DataFrame):
         super().__init__(spark, folder)
@@ -66,13 +66,10 @@ class EditedProduct(_ProductJob):
     def initialize(self, matrix: DataFrame) -> None:
         """Store the matrix and its product, before the first start. Calling this again changes nothing."""
         self.matrix.initialize(matrix)
-        self.product.initialize(_row_sums(product_terms(self.matrix.cells.read(before=1), self.vector)))
+        self.product.initialize(row_sums(product_terms(self.matrix.cells.read(before=1), self.vector)))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        edits = effective_edits(self.matrix.cells.read(before=version), batch).persist()
-        try:
-            self.matrix.commit(batch, edits, version)
-            differences = edits.selectExpr("i", "j", "coalesce(a, 0) - coalesce(old_a, 0) AS a")
-            self._add_terms(product_terms(differences, self.vector), version)
-        finally:
-            edits.unpersist()
+        edits = checkpoint(effective_edits(self.matrix.cells.read(before=version), batch))
+        self.matrix.commit(batch, edits, version)
+        differences = edits.selectExpr("i", "j", "coalesce(a, 0) - coalesce(old_a, 0) AS a")
+        self._add_terms(product_terms(differences, self.vector), version)

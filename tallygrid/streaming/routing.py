@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.buckets import RangeBuckets
-from tallygrid.plans.ranges import sort_evenly
+from tallygrid.plans.workspace import checkpoint
 from tallygrid.sources.tables import SCHEMAS
 from tallygrid.sources.versioned import AppendTable
 from tallygrid.streaming.first_arrivals import first_arrivals
@@ -22,7 +22,7 @@ class NewValues(StreamJob):
         return first_arrivals(stream.where("val IS NOT NULL").select("val", "num_id", "grp"), ["val"])
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.values.append(batch, version)
+        self.values.append(checkpoint(batch), version)
 
     def result(self) -> DataFrame:
         return self.values.read()
@@ -31,8 +31,8 @@ class NewValues(StreamJob):
 class RangePartitioner(StreamJob):
     """Appends every record with its range ``bucket``, ready to be sorted one range at a time.
 
-    Each batch is written in bucket order, so a reader of one bucket skips the rest by the Parquet statistics.
-    A folder per bucket would instead add a small file for every bucket with every batch.
+    Nothing is shuffled. Each file is written in bucket order, so a reader of one bucket skips the rest by the Parquet
+    statistics. A folder per bucket would instead add a small file for every bucket with every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, splitters: DataFrame):
@@ -41,7 +41,7 @@ class RangePartitioner(StreamJob):
         self.records = AppendTable(spark, f"{folder}/records", f"{SCHEMAS['numbers']}, bucket bigint")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.records.append(sort_evenly(self.buckets.assign(batch, "val"), ["bucket", "num_id"]), version)
+        self.records.append(self.buckets.assign(batch, "val").sortWithinPartitions("bucket"), version)
 
     def result(self) -> DataFrame:
         """Each bucket's number of records ``n`` and its smallest and largest value."""

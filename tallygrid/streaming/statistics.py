@@ -1,10 +1,14 @@
 """Exact running statistics. Each batch is reduced to mergeable figures, which are added to the stored ones."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.dates import HOUR_MICROS, utc_hour
+from tallygrid.functions.dates import utc_hour
 from tallygrid.functions.exact import WIDE, distance, exact_sum, quotient
+from tallygrid.plans.workspace import checkpoint
+from tallygrid.sources.tables import SCHEMAS
 from tallygrid.sources.text import parse_integer_lines
 from tallygrid.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from tallygrid.streaming.first_arrivals import first_arrivals
@@ -13,18 +17,32 @@ from tallygrid.streaming.job import StreamJob
 _FIGURES = f"n bigint, total {WIDE}, lo bigint, hi bigint"
 
 
-def _figures(value: str) -> list[Column]:
-    return [F.count(value).alias("n"), exact_sum(value).alias("total"), F.min(value).alias("lo"), F.max(value).alias("hi")]
+def _figures(value: Column | str) -> list[Column]:
+    """Aggregates that summarise some values as ``_FIGURES``."""
+    return [
+        F.count(value).alias("n"),
+        exact_sum(value).alias("total"),
+        F.min(value).alias("lo"),
+        F.max(value).alias("hi"),
+    ]
 
 
-def _merged_figures(*counters: str) -> dict[str, Column]:
-    return {"lo": F.min("lo"), "hi": F.max("hi"), **{name: F.sum(name) for name in ("n", "total", *counters)}}
+def _merged_figures(*counters: str) -> list[Column]:
+    """Aggregates that merge several rows of ``_FIGURES`` and of further ``counters`` into one."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n", "total", *counters))
+    return [*sums, F.min("lo").alias("lo"), F.max("hi").alias("hi")]
 
 
 def _with_mean_and_diameter(figures: DataFrame) -> DataFrame:
     return figures.withColumns({"mean": quotient("total", "n"), "max_dist": distance("hi", "lo")})
 
 
+def _tagged_union(records: DataFrame, new_values: DataFrame) -> DataFrame:
+    """Both streams as one, told apart by ``is_new_value``, so that a batch updates all figures together."""
+    records = records.withColumn("is_new_value", F.lit(False))
+    return records.unionByName(new_values.withColumn("is_new_value", F.lit(True)), allowMissingColumns=True)
+
+
 class NumberFileStatistics(StreamJob):
     """The mean, distinct count and largest distance of all integers in a stream of text lines."""
 
@@ -34,24 +52,20 @@ class NumberFileStatistics(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         values = parse_integer_lines(stream).select("val")
-        new_values = first_arrivals(values.where("val IS NOT NULL"), ["val"]).selectExpr("true AS is_new_value")
-        return values.selectExpr("val", "false AS is_new_value").unionByName(new_values, allowMissingColumns=True)
+        return _tagged_union(values, first_arrivals(values.where("val IS NOT NULL"), ["val"]))
 
     def store(self, batch: DataFrame, version: int) -> None:
         added = batch.agg(
-            *_figures("val"),
-            F.expr("count_if(val IS NULL AND NOT is_new_value) AS n_invalid"),
-            F.expr("count_if(is_new_value) AS n_distinct"),
+            *_figures(F.when(~F.col("is_new_value"), F.col("val"))),
+            F.count_if(F.isnull("val")).alias("n_invalid"),
+            F.count_if("is_new_value").alias("n_distinct"),
         )
-        merge = (how.alias(name) for name, how in _merged_figures("n_invalid", "n_distinct").items())
-        self.figures.replace(added.unionByName(self.figures.read()).agg(*merge), version)
+        both = checkpoint(added).unionByName(self.figures.read())
+        self.figures.replace(both.agg(*_merged_figures("n_invalid", "n_distinct")), version)
 
     def result(self) -> DataFrame:
-        return _with_mean_and_diameter(
-            self.figures.read()
-            .agg(*(how.alias(name) for name, how in _merged_figures("n_invalid", "n_distinct").items()))
-            .fillna(0, ["n", "n_invalid", "n_distinct"])
-        ).select("n", "n_invalid", "mean", "n_distinct", "max_dist")
+        figures = self.figures.read().agg(*_merged_figures("n_invalid", "n_distinct"))
+        return _with_mean_and_diameter(figures).select("n", "n_invalid", "mean", "n_distinct", "max_dist")
 
 
 class SeriesStatistics(StreamJob):
@@ -62,12 +76,11 @@ class SeriesStatistics(StreamJob):
         self.figures = UpsertTable(spark, f"{folder}/figures", f"series_id bigint, {_FIGURES}", ["series_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Rows with the same num_id are copies, so the other columns can be part of the key.
-        records = stream.where("val IS NOT NULL").select("num_id", "series_id", "val")
-        return first_arrivals(records, records.columns).drop("num_id")
+        return first_arrivals(stream.where("val IS NOT NULL").select("num_id", "series_id", "val"), ["num_id"])
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.figures.accumulate(batch.groupBy("series_id").agg(*_figures("val")), version, **_merged_figures())
+        added = checkpoint(batch.groupBy("series_id").agg(*_figures("val")))
+        self.figures.accumulate(added, version, _merged_figures())
 
     def result(self) -> DataFrame:
         return _with_mean_and_diameter(self.figures.read()).select("series_id", "n", "mean", "max_dist")
@@ -76,49 +89,43 @@ class SeriesStatistics(StreamJob):
 class HourlyProfile(StreamJob):
     """Each group's mean, distinct count and diameter per UTC hour of ``ts``, over a stream of ``numbers``.
 
-    A record is late if it was loaded more than ``grace_hours`` after its hour began. Late records are counted and
-    set aside in ``late_records``. Lateness is read from the record, not from a watermark, so the result is the
-    same however the input is cut into batches. Redelivered records count once.
+    A record is late if it was loaded more than ``grace`` after its hour began. Late records are counted and set
+    aside in ``late_records``. Lateness is read from the record, not from a watermark, so the result is the same
+    however the input is cut into batches. Redelivered records count once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 2):
+    _HOUR = ("hour_start", "grp")
+
+    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=2)):
         super().__init__(spark, folder)
-        self.grace_hours = grace_hours
-        hour = "hour_start timestamp, grp string"
-        self.figures = UpsertTable(
-            spark, f"{folder}/figures", f"{hour}, {_FIGURES}, n_late bigint, n_distinct bigint", ["hour_start", "grp"]
-        )
-        record = "num_id bigint, series_id bigint, val bigint, ts timestamp, loaded_at timestamp"
-        self.late_records = AppendTable(spark, f"{folder}/late_records", f"{hour}, {record}")
+        self.grace = grace
+        schema = f"hour_start timestamp, grp string, {_FIGURES}, n_late bigint, n_distinct bigint"
+        self.figures = UpsertTable(spark, f"{folder}/figures", schema, self._HOUR)
+        self.late_records = AppendTable(spark, f"{folder}/late_records", SCHEMAS["numbers"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = f"unix_micros(loaded_at) - unix_micros(hour_start) > {self.grace_hours * HOUR_MICROS}"
-        # One state store answers two questions: is this record new, and is its value new to its hour and group?
-        facts = (
+        dated = (
             stream.where("ts IS NOT NULL AND val IS NOT NULL")
             .withColumn("hour_start", utc_hour("ts"))
-            .withColumn("kind", F.expr(f"explode(IF({is_late}, array('late'), array('record', 'value')))"))
-            .selectExpr(
-                "kind",
-                "hour_start",
-                "grp",
-                "val",
-                "IF(kind = 'value', NULL, num_id) AS num_id",
-                "IF(kind = 'late', struct(series_id, ts, loaded_at), NULL) AS details",
-            )
+            .withColumn("is_late", self._loaded_after_grace())
         )
-        return first_arrivals(facts, facts.columns)
+        on_time = dated.where("NOT is_late").select(*self._HOUR, "val")
+        return _tagged_union(first_arrivals(dated, ["num_id"]), first_arrivals(on_time, on_time.columns))
+
+    def _loaded_after_grace(self) -> Column:
+        # Subtracting the timestamps themselves would count in the session's local time, daylight saving included.
+        return F.unix_micros("loaded_at") - F.unix_micros("hour_start") > self.grace // timedelta(microseconds=1)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.late_records.append(batch.where("kind = 'late'").select("*", "details.*"), version)
-        hours = batch.withColumn("on_time", F.expr("IF(kind = 'record', val, NULL)")).groupBy("hour_start", "grp")
-        added = hours.agg(
-            *_figures("on_time"),
-            F.expr("count_if(kind = 'late') AS n_late"),
-            F.expr("count_if(kind = 'value') AS n_distinct"),
+        batch = checkpoint(batch)
+        self.late_records.append(batch.where("is_late"), version)
+        added = batch.groupBy(*self._HOUR).agg(
+            *_figures(F.when(~F.col("is_new_value") & ~F.col("is_late"), F.col("val"))),
+            F.count_if("is_late").alias("n_late"),
+            F.count_if("is_new_value").alias("n_distinct"),
         )
-        self.figures.accumulate(added, version, **_merged_figures("n_late", "n_distinct"))
+        self.figures.accumulate(checkpoint(added), version, _merged_figures("n_late", "n_distinct"))
 
     def result(self) -> DataFrame:
         figures = _with_mean_and_diameter(self.figures.read())
-        return figures.select("hour_start", "grp", "n", "n_late", "mean", "n_distinct", "max_dist")
+        return figures.select(*self._HOUR, "n", "n_late", "mean", "n_distinct", "max_dist")
