@@ -1,14 +1,15 @@
 """Comparison of query results with DuckDB, and small conveniences that the tests share."""
 
-import datetime
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallygrid.sources.tables import SCHEMAS
 
@@ -16,25 +17,28 @@ MAX = 2**63 - 1
 MIN = -(2**63)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB session with the tables of a data folder as views."""
-    database = duckdb.connect()
-    database.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return database
+def table(spark: SparkSession, schema: str, records: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows. It goes through Arrow, so that reading it starts no Python workers."""
+    struct = T.StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def in_any_order(table: Sequence[Sequence]) -> list[tuple]:
+def values(spark: SparkSession, integers: Iterable[int | None]) -> DataFrame:
+    """A DataFrame with the one column ``val``."""
+    return table(spark, "val bigint", ((integer,) for integer in integers))
+
+
+def in_any_order(records: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a canonical order, nulls first."""
-    return sorted(map(tuple, table), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(tuple, records), key=lambda row: [(value is not None, value) for value in row])
 
 
-def rows(df: DataFrame) -> list[tuple]:
-    """A DataFrame's rows in the order of ``in_any_order``."""
-    return in_any_order(df.collect())
+def rows(result: DataFrame | pa.Table) -> list[tuple]:
+    """A result's rows in the order of ``in_any_order``, with timestamps as microseconds."""
+    result = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in result.columns)
+    return in_any_order(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def partition_sizes(df: DataFrame) -> list[int]:
@@ -48,25 +52,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """Check column names, types and rows against the SQL's result. Only doubles may differ, in their last digits."""
-    actual, expected = _comparable(df.toArrow()), _comparable(connect(data_dir).sql(sql).to_arrow_table())
-    assert actual[0] == expected[0]
-    assert len(actual[1]) == len(expected[1])
-    for got, wanted in zip(actual[1], expected[1]):
-        assert got == wanted or all(map(_agrees, got, wanted)), f"{got} != {wanted}"
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement in an in-process DuckDB session that has a folder's tables as views."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
+        return database.sql(sql).to_arrow_table()
 
 
-def _comparable(table: pa.Table) -> tuple[list[tuple[str, str]], list[tuple]]:
-    types = [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
-    columns = ([_naive(value) for value in column.to_pylist()] for column in table.columns)
-    return types, in_any_order(list(zip(*columns)))
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Check column names, types and rows. Only doubles may differ, in their last digits."""
+    assert _columns(actual) == _columns(expected)
+    assert actual.num_rows == expected.num_rows
+    for got, wanted in zip(rows(actual), rows(expected), strict=True):
+        assert got == wanted or all(map(_agrees, got, wanted)), f"{got} != {wanted}"
 
 
-def _naive(value):
-    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
-        return value.astimezone(datetime.UTC).replace(tzinfo=None)
-    return value
+def _columns(result: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 
 
 def _agrees(got, wanted) -> bool:
