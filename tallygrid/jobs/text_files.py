@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.exact import diameter, exact_mean
 from tallygrid.operators.matrices import split_triples
 from tallygrid.operators.products import matvec
-from tallygrid.plans.ranges import Ranges
-from tallygrid.plans.scans import position, scan_in_order
+from tallygrid.plans.ranges import Ranges, sort_and_number
 from tallygrid.plans.workspace import checkpoint_with, temporary_checkpoints
 from tallygrid.sources.parquet import write_parquet
 from tallygrid.sources.text import IS_VALID, parse_integer_lines, parse_triple_lines, read_lines
@@ -68,8 +67,7 @@ def sort(spark: SparkSession, input_path: str, output_path: str, strict: bool =
     parsed = parse_integer_lines(read_lines(spark, input_path), strict)
     # The line number lets the copies of a frequent integer spread over several ranges.
     values, counts = _valid_lines(parsed.selectExpr("status", "val", "monotonically_increasing_id() AS line_no"))
-    order = ["val", "line_no"]
-    ranked = scan_in_order(values, order, ranges=Ranges.of_rows(values, order, counts["n_valid"]), pos=position())
+    ranked = sort_and_number(values, ["val"], "pos", Ranges.of_rows(values, ["val", "line_no"], counts["n_valid"]))
     return JobOutput(write_parquet(ranked.select("pos", "val"), output_path), **counts)
 
 
@@ -107,6 +105,7 @@ def _valid_lines(parsed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Parse the input once, for a job that goes on to read it several times."""
     parsed, counts = checkpoint_with(
         parsed.withColumn("is_valid", F.expr(IS_VALID)).drop("status"),
+        columnar=True,
         n_valid=F.expr("count_if(is_valid)"),
         n_invalid=F.expr("count_if(NOT is_valid)"),
     )

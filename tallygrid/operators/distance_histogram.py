@@ -2,10 +2,11 @@
 
 For each power of ten T it counts the pairs that are less than T apart. The sorted values are cut into blocks.
 Moved up by T, a block overlaps a few others, which it meets in a binary search; all blocks below those lie
-wholly within reach and are counted by their size. That is about two block meetings per block and power.
+wholly within reach and are counted by their size. That is about two meetings per block and power.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tallygrid.functions.exact import BIGINT_MAX, WIDE
 from tallygrid.operators.buckets import RangeBuckets
 from tallygrid.operators.order_statistics import value_ranks
 from tallygrid.plans.arrow import to_numpy
+from tallygrid.plans.joins import Salting
 from tallygrid.plans.sizing import task_count
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
@@ -24,70 +26,89 @@ BLOCK_VALUES = 32_768
 # Two 64-bit integers are less than 10**20 apart.
 MAX_DIGITS = 20
 
-_BLOCKS_PER_TASK = 16
+_MEETINGS_PER_TASK = 128
 
 
 def count_pairs_by_magnitude(df: DataFrame, value: str, block_values: int = BLOCK_VALUES) -> DataFrame:
     """The exact ``n_pairs`` of rows for each number of decimal ``digits`` in their distance; 0 digits means equal."""
-    ranks = value_ranks(df.select(F.col(value).cast("bigint").alias("val")), "val")
-    blocks = ranks.groupBy(F.expr(f"code div {block_values} AS block")).agg(
-        F.expr("min(val) AS lo"),
-        F.expr("max(val) AS hi"),
-        F.expr("min(start_pos) AS start_pos"),
-        F.expr("sort_array(collect_list(struct(val, n))) AS runs"),
-    )
-    blocks, n_blocks = checkpoint_counted(blocks.selectExpr("block", "lo", "hi", "start_pos", "runs.val", "runs.n"))
-
-    tasks = task_count(df.sparkSession, n_blocks, _BLOCKS_PER_TASK)
-    lower = blocks.selectExpr("block", "start_pos", "val", "n")
-    upper = blocks.selectExpr("block AS other", "start_pos AS other_start", "val AS other_val", "n AS other_n")
-    met = _meetings(blocks).join(lower.hint("merge"), "block").repartition(tasks, "other")
-    close = met.join(upper.hint("merge"), "other").mapInArrow(_count_close_pairs, f"digits int, n_close {WIDE}")
-
+    blocks = checkpoint(_blocks(df.select(F.col(value).cast("bigint").alias("val")), block_values), columnar=True)
+    close = _with_contents(_meetings(blocks), blocks).mapInArrow(_count_close_pairs, f"digits int, n_close {WIDE}")
     # The pairs with d digits are those closer than 10**d but not closer than 10**(d - 1).
     shares = close.selectExpr("stack(2, digits, n_close, digits + 1, -n_close) AS (digits, n_pairs)")
     return shares.groupBy("digits").agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
 
 
+def _blocks(values: DataFrame, block_values: int) -> DataFrame:
+    """The numbered blocks, with their extremes ``lo`` and ``hi`` and their ``content`` in the form of ``_Block``."""
+    runs = F.sort_array(F.collect_list(F.struct("val", "n")))
+    content = F.struct(F.min("start_pos").alias("start_pos"), runs["val"].alias("values"), runs["n"].alias("counts"))
+    blocks = value_ranks(values, "val").groupBy(F.expr(f"code div {block_values} AS block"))
+    return blocks.agg(F.min("val").alias("lo"), F.max("val").alias("hi"), content.alias("content"))
+
+
 def _meetings(blocks: DataFrame) -> DataFrame:
-    """Each ``block`` with every ``other`` in which its values' reach can end, and the powers for which it can."""
-    extents = checkpoint(blocks.select("block", "lo", "hi"))
-    block_of = RangeBuckets(extents.where("block > 0"), "lo")
+    """Each ``lower`` block with every ``upper`` one in which its reach can end, and the ``powers`` for which it can."""
+    block_of = RangeBuckets(blocks.where("block > 0"), "lo")
     reaches = ", ".join(f"CAST({10**digits - 1} AS {WIDE})" for digits in range(MAX_DIGITS + 1))
-    moved = extents.selectExpr("block", "lo", "hi", f"posexplode(array({reaches})) AS (digits, reach)")
+    moved = blocks.selectExpr("block AS lower", "lo", "hi", f"posexplode(array({reaches})) AS (digits, reach)")
     for end, found in (("lo", "first"), ("hi", "last")):
         limits = moved.withColumn("limit", F.expr(f"bigint(least({end} + reach, {BIGINT_MAX}))"))
         moved = block_of.assign(limits, "limit", found)
     return (
-        moved.selectExpr("block", "digits", "first", "explode(sequence(first, last)) AS other")
-        .groupBy("block", "other")
-        .agg(F.expr("collect_list(struct(digits, other = first AS is_first)) AS powers"))
+        moved.withColumn("upper", F.explode(F.sequence("first", "last")))
+        .groupBy("lower", "upper")
+        .agg(F.expr("collect_list(struct(digits, upper = first AS is_first)) AS powers"))
     )
 
 
+def _with_contents(meetings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Bring both blocks to every meeting. The joins are salted: at the high powers, all blocks meet the last one."""
+    meetings, n_meetings = checkpoint_counted(meetings)
+    tasks = task_count(meetings.sparkSession, n_meetings, _MEETINGS_PER_TASK)
+    met = meetings
+    for side in ("lower", "upper"):
+        salting = Salting.sample(meetings, [side], n_meetings, tasks)
+        contents = salting.replicate(blocks.selectExpr(f"block AS {side}", f"content AS {side}_content"))
+        spread = salting.scatter(met).repartition(tasks, *salting.keys)
+        met = spread.join(contents.hint("merge"), salting.keys).drop("_salt")
+    return met.select("powers", "lower_content", "upper_content")
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Different ``values`` in ascending order, whose ``counts`` of rows fill the positions from ``start_pos``."""
+
+    start_pos: int
+    values: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, content: pa.StructScalar) -> "_Block":
+        return cls(*map(to_numpy, content.values()))
+
+    def rows_reached(self, upper: "_Block", reach: int) -> int:
+        """How many rows of ``upper`` lie at most ``reach`` above a row of this block, summed over those rows."""
+        headroom = (BIGINT_MAX - self.values).view(np.uint64)
+        limits = self.values + np.minimum(headroom, np.uint64(min(reach, 2**64 - 1))).view(np.int64)
+        rows_up_to = np.concatenate([[0], upper.counts.cumsum()])
+        reached = rows_up_to[np.searchsorted(upper.values, limits, side="right")]
+        exact = np.int64 if int(self.counts.sum()) * int(rows_up_to[-1]) <= BIGINT_MAX else object
+        return int(self.counts.astype(exact) @ reached.astype(exact))
+
+    def rows_passed(self, upper: "_Block") -> int:
+        """How far each row's successor is from the start of ``upper``, summed; negative within the same block."""
+        size = int(self.counts.sum())
+        return size * (upper.start_pos - self.start_pos) - size * (size + 1) // 2
+
+
 def _count_close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each power, add up how many later rows of the sorted table lie within each row's reach."""
     close = [0] * (MAX_DIGITS + 1)
     for batch in batches:
-        for row in range(batch.num_rows):
-            values, counts, others, other_counts = (
-                to_numpy(batch[name][row]) for name in ("val", "n", "other_val", "other_n")
-            )
-            rows_up_to = np.concatenate([[0], other_counts.cumsum()])
-            size = int(counts.sum())
-            # Once per power: the rows below the first block met, less each row itself and those before it.
-            outside = size * (batch["other_start"][row].as_py() - batch["start_pos"][row].as_py())
-            outside -= size * (size + 1) // 2
-            for power in batch["powers"][row].as_py():
-                limits = _add_saturating(values, 10 ** power["digits"] - 1)
-                reached = rows_up_to[np.searchsorted(others, limits, side="right")]
-                exact = np.int64 if size * int(rows_up_to[-1]) <= BIGINT_MAX else object
-                close[power["digits"]] += int(counts.astype(exact) @ reached.astype(exact))
-                close[power["digits"]] += outside if power["is_first"] else 0
+        for powers, *contents in zip(*batch.columns, strict=True):
+            lower, upper = map(_Block.of, contents)
+            for power in powers.as_py():
+                passed = lower.rows_passed(upper) if power["is_first"] else 0
+                close[power["digits"]] += passed + lower.rows_reached(upper, 10 ** power["digits"] - 1)
     digits = pa.array(range(len(close)), pa.int32())
     yield pa.record_batch({"digits": digits, "n_close": pa.array(close, pa.decimal128(38, 0))})
-
-
-def _add_saturating(values: np.ndarray, amount: int) -> np.ndarray:
-    headroom = (BIGINT_MAX - values).view(np.uint64)
-    return values + np.minimum(headroom, np.uint64(min(amount, 2**64 - 1))).view(np.int64)

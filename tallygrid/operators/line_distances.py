@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.exact import diameter, distance, quotient, wide
 from tallygrid.functions.predicates import none_null
 from tallygrid.operators.order_statistics import positioned_runs, scan_runs
-from tallygrid.plans.scans import following, previous, whole_group
+from tallygrid.plans.scans import following, previous, scan_in_order, sum_through, whole_group
 from tallygrid.plans.tiles import unordered_pairs
 from tallygrid.plans.workspace import checkpoint
 
@@ -56,6 +56,33 @@ def nearest_and_farthest(df: DataFrame, value: str, by: Sequence[str] = ()) -> D
     )
 
 
+def count_within(df: DataFrame, value: str, radius: int) -> DataFrame:
+    """For each different value, ``n_near``: how many other rows are at most ``radius`` away from a row that has it.
+
+    Each value sends a probe to either end of its interval, and one scan tells every probe how many rows lie below.
+    """
+    if radius < 0:
+        raise ValueError("radius must not be negative")
+    runs = checkpoint(df.where(F.isnotnull(value)).groupBy(value).agg(F.count("*").alias("_rows")), columnar=True)
+    # Side 0 stands for the rows themselves. At the same place, they come after side -1 and before side 1.
+    side = F.col("_side")
+    probes = runs.withColumn("_side", F.explode(F.lit([-1, 0, 1]))).withColumn("_at", wide(value) + wide(side) * radius)
+    counted = scan_in_order(probes, ["_at", "_side"], _below=sum_through(F.when(side == 0, F.col("_rows"))))
+    return counted.where(side != 0).groupBy(value).agg((F.sum(side * F.col("_below")) - 1).alias("n_near"))
+
+
+def missing_ranges(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every stretch of absent integers between two present ones: ``first_missing``, ``last_missing``, ``n_missing``."""
+    runs = scan_runs(df, value, by, _below=previous(value, value))
+    n_missing = wide(value) - F.col("_below") - 1
+    return runs.where(n_missing > 0).select(
+        *by,
+        (F.col("_below") + 1).alias("first_missing"),
+        (F.col(value) - 1).alias("last_missing"),
+        n_missing.alias("n_missing"),
+    )
+
+
 def mean_pairwise_distance(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's ``n_pairs`` of rows, their exact ``total_dist`` and its ``mean_dist``, null without a pair.
 

@@ -15,8 +15,8 @@ from tallygrid.functions.predicates import none_null
 from tallygrid.operators.order_statistics import value_ranks
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.ranges import Ranges
-from tallygrid.plans.scans import position, scan_in_order
-from tallygrid.plans.workspace import checkpoint_counted
+from tallygrid.plans.scans import scan_in_order, sum_before
+from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,6 +64,23 @@ def shape(triples: DataFrame) -> DataFrame:
     )
 
 
+def norms(matrix: DataFrame) -> DataFrame:
+    """``n_nonzero`` cells, the exact largest absolute ``max_row_sum`` and ``max_column_sum``, and ``frobenius``.
+
+    No entry of a product exceeds ``max_row_sum`` times the vector's largest, which tells beforehand if it fits.
+    """
+    sizes = nonzero_cells(matrix).selectExpr("abs(a) AS size", "stack(2, true, i, false, j) AS (is_row, index)")
+    lines = sizes.groupBy("is_row", "index").agg(
+        F.count("*").alias("n"), F.sum("size").alias("total"), F.sum(F.pow("size", 2)).alias("squares")
+    )
+    return lines.selectExpr(
+        "coalesce(sum(n) FILTER (WHERE is_row), 0) AS n_nonzero",
+        "coalesce(max(total) FILTER (WHERE is_row), 0) AS max_row_sum",
+        "coalesce(max(total) FILTER (WHERE NOT is_row), 0) AS max_column_sum",
+        "coalesce(sqrt(sum(squares) FILTER (WHERE is_row)), 0) AS frobenius",
+    )
+
+
 def audit_inputs(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """One row ``(fault, i, j, n)`` for everything that a product would silently add up or treat as 0.
 
@@ -92,11 +109,21 @@ def compress_rows(matrix: DataFrame) -> DataFrame:
     ``row_no`` and ``col_no`` renumber the occupied rows and columns without gaps, and ``row_start`` is the
     ``pos`` at which the cell's row begins.
     """
-    cells, n_cells = checkpoint_counted(nonzero_cells(matrix).withColumn("a", to_bigint("a", "cell amount")))
-    indices = cells.selectExpr("posexplode(array(i, j)) AS (axis, index)")
-    numbering, n_indices = checkpoint_counted(value_ranks(indices, "index", ["axis"]).drop("n"))
-    rows = numbering.where("axis = 0").selectExpr("index AS i", "code AS row_no", "start_pos AS row_start")
-    columns = numbering.where("axis = 1").selectExpr("index AS j", "code AS col_no")
-    numbered = lookup_join(lookup_join(cells, columns, ["j"], "left", n_indices), rows, ["i"], "left", n_indices)
-    placed = scan_in_order(numbered, ["i", "j"], ranges=Ranges.of_rows(cells, ["i", "j"], n_cells), pos=position())
-    return placed.select("pos", "i", "j", "a", "row_no", "col_no", "row_start")
+    cells = checkpoint(nonzero_cells(matrix).withColumn("a", to_bigint("a", "cell amount")), columnar=True)
+    column_numbers, n_columns = checkpoint_counted(value_ranks(cells, "j").selectExpr("j", "code AS col_no"))
+    numbered = lookup_join(cells, column_numbers, ["j"], "left", n_columns)
+
+    # A marker after each row holds the row's length. The markers before a cell tell its row's number and start.
+    markers = cells.groupBy("i").agg(F.count("*").alias("length")).withColumn("is_marker", F.lit(1))
+    marked = numbered.withColumn("is_marker", F.lit(0)).unionByName(markers, allowMissingColumns=True)
+    marked, n_marked = checkpoint_counted(marked, columnar=True)
+    order = ["i", "is_marker", "j"]
+    placed = scan_in_order(
+        marked,
+        order,
+        ranges=Ranges.of_rows(marked, order, n_marked),
+        pos=sum_before(1 - F.col("is_marker")),
+        row_no=sum_before("is_marker"),
+        row_start=sum_before("length"),
+    )
+    return placed.where("is_marker = 0").select("pos", "i", "j", "a", "row_no", "col_no", "row_start")

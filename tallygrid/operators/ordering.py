@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.exact import wide
-from tallygrid.plans.ranges import Ranges
+from tallygrid.functions.exact import quotient, wide
+from tallygrid.plans.ranges import Ranges, sort_and_number
 from tallygrid.plans.scans import position, previous, scan_in_order, sum_before, sum_through
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
@@ -19,6 +19,8 @@ def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), o
 
     The partitions of the result follow one another in that order, so writing it gives ordered files.
     """
+    if not by:
+        return sort_and_number(df, order, output)
     return scan_in_order(df, order, by, _position=position()).withColumnRenamed("_position", output)
 
 
@@ -47,6 +49,22 @@ def running_total(df: DataFrame, value: str, order: Sequence[str], by: Sequence[
     return scan_in_order(df, order, by, pos=position(), running_total=sum_through(wide(value)))
 
 
+def moving_mean(df: DataFrame, value: str, order: Sequence[str], length: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's position ``pos`` and the ``moving_mean`` of the up to ``length`` values that end with its own.
+
+    Rows with a null value are left out. A window's sum is the difference of two exact running totals, so its cost
+    does not depend on ``length``, and a huge value leaves no rounding error behind once it has passed.
+    """
+    if length < 1:
+        raise ValueError("length must be at least 1")
+    pos = F.col("pos")
+    totals = checkpoint(running_total(df.where(F.isnotnull(value)), value, order, by), columnar=True)
+    earlier = totals.select(F.struct(*by, (pos + length).alias("pos")), "running_total").toDF("_place", "_left_behind")
+    windows = totals.withColumn("_place", F.struct(*by, pos)).join(earlier.hint("merge"), "_place", "left")
+    mean = quotient(F.col("running_total") - F.zeroifnull("_left_behind"), F.least(pos + 1, F.lit(length)))
+    return windows.select(*df.columns, pos, mean.alias("moving_mean"))
+
+
 def merge_sorted(stored: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
     """Merge ``new`` rows into a table with positions ``pos``, and renumber.
 
@@ -62,12 +80,13 @@ def order_audit(df: DataFrame, value: str, sequence: str, by: Sequence[str]) ->
     ``n_descents`` counts the values that are smaller than the one before, and ``max_shift`` is the farthest that
     a stable sort would move any. Both are 0 exactly for a sorted group. Null values are left out.
     """
-    rows, n = checkpoint_counted(df.where(F.isnotnull(value)).select(*by, sequence, value))
+    rows, n = checkpoint_counted(df.where(F.isnotnull(value)).select(*by, sequence, value), columnar=True)
     given_ranges = Ranges.of_rows(rows, [*by, sequence], n)
     sorted_ranges = Ranges.of_rows(rows, [*by, value, sequence], n)
 
     as_given = scan_in_order(rows, [sequence], by, given_ranges, _given=position(), _before=previous(value, sequence))
-    as_given = checkpoint(as_given.withColumn("_descends", F.col(value) < F.col("_before")).drop("_before"))
+    as_given = as_given.withColumn("_descends", F.col(value) < F.col("_before")).drop("_before")
+    as_given = checkpoint(as_given, columnar=True)
     as_sorted = scan_in_order(as_given, [value, sequence], by, sorted_ranges, _sorted=position())
     return as_sorted.groupBy(*by).agg(
         F.count("*").alias("n"),

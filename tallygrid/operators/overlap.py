@@ -5,7 +5,7 @@ that hold it, values with the same mask are counted together, and each mask adds
 A mask covers a chunk of 256 groups, so it stays small even if one value occurs in every group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.predicates import none_null
@@ -44,20 +44,18 @@ def _count_shared(coded: DataFrame, n_groups: int) -> DataFrame:
     meetings = masks.selectExpr("mask AS low", "mask AS high")
     if n_groups > GROUPS_PER_CHUNK:
         meetings = masks.toDF("val", "low").join(masks.toDF("val", "high"), "val").where("low.chunk <= high.chunk")
-    return (
-        meetings.groupBy("low", "high")
-        .agg(F.count("*").alias("n_values"))
-        .select(_members("low").alias("low"), _members("high").alias("high"), "n_values")
-        .select(F.explode_outer("low").alias("a"), "high", "n_values")
-        .select("a", F.explode_outer("high").alias("b"), "n_values")
-        .where("a <= b")
-        .groupBy("a", "b")
-        .agg(F.sum("n_values").alias("n_shared"))
-    )
+    counted = meetings.groupBy("low", "high").agg(F.count("*").alias("n_values"))
+
+    # Masks are small but stand for many pairs, so Spark would give them too few tasks if left to itself.
+    spread = counted.repartition(coded.sparkSession.sparkContext.defaultParallelism, F.xxhash64("low", "high"))
+    pairs = _each_member(_each_member(spread, "low", "a"), "high", "b").where("a <= b")
+    return pairs.groupBy("a", "b").agg(F.sum("n_values").alias("n_shared"))
 
 
-def _members(mask: str) -> Column:
-    """The codes of the groups in a mask."""
-    is_set = f"bit_get({mask}.words[int(k div {_WORD_BITS})], k % {_WORD_BITS}) = 1"
-    places = f"filter(sequence(0, {GROUPS_PER_CHUNK - 1}), k -> {is_set})"
-    return F.expr(f"transform({places}, k -> {mask}.chunk * {GROUPS_PER_CHUNK} + k)")
+def _each_member(df: DataFrame, mask: str, code: str) -> DataFrame:
+    """Repeat every row for each group in its ``mask``, and add that group's ``code``."""
+    return (
+        df.withColumn("bit", F.expr(f"explode(sequence(0, {GROUPS_PER_CHUNK - 1}))"))
+        .where(f"bit_get({mask}.words[int(bit div {_WORD_BITS})], bit % {_WORD_BITS}) = 1")
+        .withColumn(code, F.expr(f"{mask}.chunk * {GROUPS_PER_CHUNK} + bit"))
+    )

@@ -79,7 +79,7 @@ def blocked_matvec(matrix: DataFrame, vector: DataFrame, blocks: int | None = No
     if blocks <= MAX_WINDOW_BLOCKS:
         totals = partials.withColumn("y", F.sum(wide("partial_sum")).over(Window.partitionBy("i")))
     else:
-        widened = checkpoint(partials.withColumn("y", wide("partial_sum")))
+        widened = checkpoint(partials.withColumn("y", wide("partial_sum")), columnar=True)
         totals = scan_in_order(widened, ["block"], ["i"], y=whole_group(F.sum, "y"))
     return totals.withColumn("y", to_bigint("y", "product entry"))
 
@@ -104,12 +104,12 @@ def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _cells_and_norm(matrix: DataFrame) -> tuple[DataFrame, float]:
     """The non-zero cells, and their Frobenius norm or 1 if there are none."""
-    cells, figures = checkpoint_with(nonzero_cells(matrix), squares=F.sum(F.pow("a", 2)))
+    cells, figures = checkpoint_with(nonzero_cells(matrix), columnar=True, squares=F.sum(F.pow("a", 2)))
     return cells, math.sqrt(figures["squares"] or 1)
 
 
 def residual_summary(matrix: DataFrame, vector: DataFrame, targets: DataFrame) -> DataFrame:
-    """Judge a vector as a solution of A x = b, given ``targets`` with one row ``(i, b)`` per equation.
+    """Rate a vector as a solution of A x = b, given ``targets`` with one row ``(i, b)`` per equation.
 
     Returns the number ``n`` of residuals b - A x, their mean, root mean square and largest absolute value, and
     ``worst_i``, the first row at which that is reached.

@@ -3,14 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import uniform
 from tallygrid.functions.exact import exact_mean
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.ranges import Ranges
-from tallygrid.plans.scans import position, scan_in_order
+from tallygrid.plans.ranges import Ranges, sort_and_number
 from tallygrid.plans.sizing import ceil_div
 from tallygrid.plans.workspace import checkpoint_counted
 
@@ -21,6 +20,8 @@ DRAWS_PER_FREQUENT_VALUE = 160
 # With this many draws per range, the chance that a range gets three times its share is below 1e-13.
 DRAWS_PER_SPLITTER = 32
 
+_LOT_ROWS = 100_000
+
 
 def frequent_values(df: DataFrame, value: str, one_in: int = 1000) -> DataFrame:
     """The values that make up at least 1 / ``one_in`` of the non-null ones, each with its exact count ``n``.
@@ -61,11 +62,17 @@ def bernoulli_sample(df: DataFrame, identity: str, fraction: float | None = None
         return drawn
     packed = df.select(identity, F.struct(*df.columns).alias("_row"))
     heavy, n_heavy = checkpoint_counted(_count_frequent(packed, candidates, n_candidates, ceil_div(total, 100)))
-    copies = F.floor(F.col("n") * fraction + 1 - draw).cast("int")
-    shares = heavy.select(F.inline(F.array_repeat("_row", copies)))
+    shares = _repeat_rows(heavy, F.floor(F.col("n") * fraction + 1 - draw)).select("_row.*")
     return shares.unionByName(lookup_join(drawn, heavy.select(identity), [identity], "left_anti", n_heavy))
 
 
+def _repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
+    """Repeat every row, in lots that are spread over the tasks."""
+    lots = df.where(copies > 0).withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-_LOT_ROWS))))
+    spread = lots.repartition(df.sparkSession.sparkContext.defaultParallelism, "_left")
+    return spread.select(*df.columns, F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_LOT_ROWS)))))
+
+
 def sampled_mean(
     df: DataFrame, value: str, by: Sequence[str], identity: Sequence[str], fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
@@ -91,8 +98,7 @@ def balanced_splitters(df: DataFrame, value: str, buckets: int | None = None, se
         buckets = max(1, math.isqrt(total))
     sample = values.sample(min(1.0, DRAWS_PER_SPLITTER * buckets / max(total, 1)), seed)
     sample, size = checkpoint_counted(sample.withColumn("_draw", F.monotonically_increasing_id()))
-    order = ["cut", "_draw"]
-    ranked = scan_in_order(sample, order, ranges=Ranges.of_rows(sample, order, size), pos=position())
+    ranked = sort_and_number(sample, ["cut"], "pos", Ranges.of_rows(sample, ["cut", "_draw"], size))
     # Cut k is the sample's member number k * size / buckets, rounded up and counted from 1.
     first = f"pos * {buckets} div {max(size, 1)} + 1"
     last = f"least((pos + 1) * {buckets} div {max(size, 1)}, {buckets - 1})"

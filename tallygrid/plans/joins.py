@@ -3,19 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import slot
 from tallygrid.functions.predicates import all_of
-from tallygrid.plans.sizing import can_broadcast, ceil_div, task_count
+from tallygrid.plans.sizing import can_broadcast, task_count
 
 SAMPLE_ROWS_PER_TASK = 256
 
 # A key is hot from half a task's rows up, and is then cut into pieces of an eighth of a task.
-_HOT_SAMPLE_ROWS = SAMPLE_ROWS_PER_TASK // 2
-_SALT_SAMPLE_ROWS = SAMPLE_ROWS_PER_TASK // 8
+_HOT_SHARE = 1 / 2
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -26,14 +25,18 @@ class Salting:
     hot: DataFrame | None
 
     @classmethod
-    def sample(cls, facts: DataFrame, on: Sequence[str], rows: int) -> "Salting":
-        """Find the hot keys among the ``rows`` rows of ``facts``. There are at most about two per task."""
+    def sample(cls, facts: DataFrame, on: Sequence[str], rows: int, tasks: int | None = None) -> "Salting":
+        """Find the hot keys among the ``rows`` rows of ``facts``. There are at most about two for each task."""
         spark = facts.sparkSession
-        fraction = min(1.0, task_count(spark, rows) * SAMPLE_ROWS_PER_TASK / max(rows, 1))
+        tasks = tasks or task_count(spark, rows)
+        fraction = min(1.0, tasks * SAMPLE_ROWS_PER_TASK / max(rows, 1))
+        drawn_per_task = max(rows * fraction / tasks, _SALTS_PER_TASK)
         counts = facts.select(F.xxhash64(*on).alias("_key")).sample(fraction, seed=1).groupBy("_key").count()
-        hot = counts.where(f"count >= {_HOT_SAMPLE_ROWS}").collect()
-        salts = {"_key": [key for key, _ in hot], "_salts": [ceil_div(n, _SALT_SAMPLE_ROWS) for _, n in hot]}
-        return cls(on, spark.createDataFrame(pa.table(salts)) if hot else None)
+        share = F.col("count") / drawn_per_task
+        hot = counts.where(share >= _HOT_SHARE).select("_key", F.ceil(share * _SALTS_PER_TASK).alias("_salts"))
+        # Collecting pins the sample down, so that both sides of a join are salted alike.
+        hot = hot.toArrow()
+        return cls(on, spark.createDataFrame(hot) if hot.num_rows else None)
 
     @property
     def keys(self) -> list[str]:

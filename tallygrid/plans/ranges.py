@@ -5,6 +5,7 @@ therefore agree on the ranges, also when tasks are retried, which ``repartitionB
 sample affects only the balance, never a result.
 """
 
+import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import uniform
+from tallygrid.functions.partitions import place_in_partition
 from tallygrid.functions.predicates import all_of
 from tallygrid.plans.search import JSON_OPTIONS, SortedList
 from tallygrid.plans.sizing import task_count
@@ -57,13 +59,18 @@ class Ranges:
         ).first()
         return cls(keys, SortedList(json.loads(splitters), sample.schema["drawn"].dataType.elementType), crowded)
 
+    @property
+    def count(self) -> int:
+        """The number of ranges."""
+        return len(self.splitters.items) + 1
+
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``_range``, the number of the range that holds the row."""
         return self.splitters.count_at_most(df, _sort_key(self.keys), "_range")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
         """Make range k partition k."""
-        return assigned.repartitionById(len(self.splitters.items) + 1, "_range")
+        return assigned.repartitionById(self.count, "_range")
 
     def on_edges(self, assigned: DataFrame, by: Sequence[str]) -> DataFrame:
         """The rows whose group may reach beyond their range: its leading keys ``by`` are a bordering splitter's."""
@@ -92,7 +99,7 @@ def even_ranges(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Ranges]:
     if not ranges.crowded:
         return df, ranges
     # Copies differ only in where they are stored; the checkpoint pins that down for every later pass.
-    numbered, rows = checkpoint_counted(df.withColumn("_copy", F.monotonically_increasing_id()))
+    numbered, rows = checkpoint_counted(df.withColumn("_copy", F.monotonically_increasing_id()), columnar=True)
     return numbered, Ranges.of_rows(numbered, [*keys, "_copy"], rows)
 
 
@@ -100,3 +107,19 @@ def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending, nulls first, into partitions of even size however often one key repeats."""
     df, ranges = even_ranges(df, order)
     return ranges.shuffle(ranges.assign(df)).sortWithinPartitions(*order).drop("_range", "_copy")
+
+
+def sort_and_number(df: DataFrame, order: Sequence[str], output: str, ranges: Ranges | None = None) -> DataFrame:
+    """Sort evenly and add each row's global position: the start of its range plus its place in the range.
+
+    One pass counts the rows of each range, and one shuffle sorts them. ``df`` must give the same rows both times.
+    The keys of given ``ranges`` begin with ``order``, and may go on with columns that only spread the ties.
+    """
+    if ranges is None:
+        df, ranges = even_ranges(df, order)
+    assigned = ranges.assign(df)
+    sizes = dict(assigned.groupBy("_range").count().collect())
+    starts = itertools.accumulate((sizes.get(k, 0) for k in range(ranges.count)), initial=0)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_range")]
+    in_order = ranges.shuffle(assigned).sortWithinPartitions(*order)
+    return in_order.withColumn(output, start + place_in_partition()).drop("_range", "_copy")

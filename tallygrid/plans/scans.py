@@ -93,10 +93,15 @@ def scan_in_order(
     elif list(ranges.keys) != [*by, *order]:
         raise ValueError(f"the ranges are for {list(ranges.keys)}, not for {[*by, *order]}")
     assigned = ranges.assign(df)
-    piece = ["_range", *by]
+    piece = [*by, "_range"]
 
+    shuffled = ranges.shuffle(assigned)
+    if not by:
+        # Spark sorts fastest by the first key, and the window's is the same throughout a task. Sorting by the next
+        # one beforehand leaves the window's sort little to do.
+        shuffled = shuffled.sortWithinPartitions(order[0])
     rows = Window.partitionBy(*piece).orderBy(*ranges.keys[len(by) :])
-    scanned = ranges.shuffle(assigned).withColumns({f"_within_{name}": f.within(rows) for name, f in outputs.items()})
+    scanned = shuffled.withColumns({f"_within_{name}": f.within(rows) for name, f in outputs.items()})
 
     carries = _carries(ranges.on_edges(assigned, by), by, outputs)
     same_piece = all_of(F.equal_null(column, f"_piece_{column}") for column in piece)

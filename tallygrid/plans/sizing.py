@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-ROWS_PER_TASK = 4_000_000
+# Session settings, and their defaults.
+ROWS_PER_TASK = "spark.tallygrid.rowsPerTask"
+BROADCAST_BYTES = "spark.tallygrid.broadcastBytes"
+_DEFAULTS = {ROWS_PER_TASK: 4_000_000, BROADCAST_BYTES: 64 << 20}
+
 MAX_TASKS = 65_536
-BROADCAST_BYTES = 64 << 20
 
 # No fixed-width field, wide decimals included, takes more room in a row; nor does the header of a string or array.
 _FIELD_BYTES = 24
@@ -16,9 +19,14 @@ def ceil_div(a: int, b: int) -> int:
     return -(-a // b)
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """Enough tasks to use every core and to keep each one near ``rows_per_task`` rows."""
-    return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, ceil_div(rows, rows_per_task)))
+def _setting(spark: SparkSession, key: str) -> int:
+    return int(spark.conf.get(key, str(_DEFAULTS[key])))
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
+    """Enough tasks to use every core and to keep each one near ``rows_per_task`` rows, or the session's setting."""
+    by_size = ceil_div(rows, rows_per_task or _setting(spark, ROWS_PER_TASK))
+    return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, by_size))
 
 
 def can_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -28,12 +36,12 @@ def can_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """
     if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    fixed = _FIELD_BYTES * len(df.schema)
+    limit, fixed = _setting(df.sparkSession, BROADCAST_BYTES), _FIELD_BYTES * len(df.schema)
     varying = [size for field in df.schema if (size := _payload_bytes(field))]
     if max_rows is not None and not varying:
-        return max_rows * fixed <= BROADCAST_BYTES
+        return max_rows * fixed <= limit
     row_bytes = " + ".join([f"{fixed}L", *(f"coalesce({size}, 0)" for size in varying)])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def _payload_bytes(field: T.StructField) -> str | None:

@@ -1,6 +1,7 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``, safe from the loss of executors.
 
-Only folders that this module made earlier in the same application are ever removed.
+They are removed when the application ends, or with the enclosing ``temporary_checkpoints`` block. Only folders that
+this module made earlier in the same application are ever removed.
 """
 
 import tempfile
@@ -29,43 +30,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder inside the shared folder. It is removed when the application ends."""
+    """Make a new, empty folder inside the shared folder."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     fs, path = filesystem.resolve(spark, folder)
     fs.mkdirs(path)
-    fs.deleteOnExit(path)
+    _remove_later(spark, folder)
     return folder
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame, columnar: bool = False) -> DataFrame:
     """Compute ``df`` now and continue from a reliable copy of its rows.
 
-    The copy lasts until the application ends, or the enclosing ``temporary_checkpoints`` block.
+    A ``columnar`` copy is a Parquet table. It takes longer to set up but is far smaller and quicker to read, which
+    suits a large table that is read several times.
     """
-    shared_folder(df.sparkSession)
+    spark = df.sparkSession
+    if columnar:
+        table = f"{scratch_folder(spark, 'checkpoint')}/rows"
+        df.write.parquet(table)
+        return spark.read.schema(df.schema).parquet(filesystem.escape_glob(table))
+    shared_folder(spark)
     saved = df.checkpoint()
-    fs, path = filesystem.resolve(df.sparkSession, filesystem.checkpoint_folder(saved))
-    fs.deleteOnExit(path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(_discard, saved)
+    _remove_later(spark, filesystem.checkpoint_folder(saved))
     return saved
 
 
-def checkpoint_with(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+def checkpoint_with(df: DataFrame, columnar: bool = False, **figures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and take the named aggregates of it in the same pass.
 
     They are gathered in the job's last stage, where Spark counts each partition once even if tasks are retried.
     """
     if not figures:
-        return checkpoint(df), {}
+        return checkpoint(df, columnar), {}
     observation = Observation()
-    saved = checkpoint(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    saved = checkpoint(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())), columnar)
     return saved, observation.get
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+def checkpoint_counted(df: DataFrame, columnar: bool = False) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` and count its rows in the same pass."""
-    saved, figures = checkpoint_with(df, rows=F.count("*"))
+    saved, figures = checkpoint_with(df, columnar, rows=F.count("*"))
     return saved, figures["rows"]
 
 
@@ -80,7 +84,7 @@ def temporary_checkpoints() -> Iterator[None]:
 class LoopState:
     """The table ``df`` that a loop rewrites on every iteration, and the ``figures`` taken of it as it was saved.
 
-    Each new state is checkpointed, which keeps the lineage short, and only the latest is kept on disk.
+    Each new state is checkpointed, which cuts its lineage and keeps its partitioning. Only the latest stays on disk.
     """
 
     def __init__(self, initial: DataFrame, **figures: Column):
@@ -88,12 +92,19 @@ class LoopState:
 
     def advance(self, df: DataFrame, **figures: Column) -> None:
         """Make ``df`` the state. The previous one can no longer be read."""
-        outdated = self.df
+        outdated = filesystem.checkpoint_folder(self.df)
         self.df, self.figures = checkpoint_with(df, **figures)
-        _discard(outdated)
+        _remove(df.sparkSession, outdated)
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    fs, path = filesystem.resolve(spark, own_folder)
+    fs.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(_remove, spark, own_folder)
 
 
-def _discard(checkpointed: DataFrame) -> None:
-    fs, path = filesystem.resolve(checkpointed.sparkSession, filesystem.checkpoint_folder(checkpointed))
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    fs, path = filesystem.resolve(spark, own_folder)
     fs.delete(path, True)
     fs.cancelDeleteOnExit(path)

@@ -112,7 +112,8 @@ def cumulative_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUMULATIVE_DISTINCT_SQL = """
 WITH seen AS (
-    SELECT DISTINCT make_timestamp(epoch_us(ts))::DATE AS day, val FROM numbers WHERE ts IS NOT NULL AND val IS NOT NULL)
+    SELECT DISTINCT make_timestamp(epoch_us(ts))::DATE AS day, val FROM numbers
+    WHERE ts IS NOT NULL AND val IS NOT NULL)
 SELECT ts_date, count(DISTINCT val) FILTER (day = ts_date) AS n_distinct,
        count(DISTINCT val) - count(DISTINCT val) FILTER (day < ts_date) AS n_new, count(DISTINCT val) AS n_so_far
 FROM (SELECT DISTINCT day AS ts_date FROM seen) JOIN seen ON day <= ts_date GROUP BY ts_date"""

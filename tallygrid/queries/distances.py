@@ -64,6 +64,27 @@ WITH gaps AS (
 SELECT val, min(nearest) AS nearest, max(farthest) AS farthest FROM gaps GROUP BY val"""
 
 
+def neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every integer, how many other records lie within a distance of 1000, as a measure of local density."""
+    return line_distances.count_within(read_table(spark, data_dir, "numbers"), "val", radius=1000)
+
+
+NEIGHBOUR_COUNTS_SQL = """
+SELECT DISTINCT val, count(*) OVER (ORDER BY val::HUGEINT RANGE BETWEEN 1000 PRECEDING AND 1000 FOLLOWING) - 1 AS n_near
+FROM numbers WHERE val IS NOT NULL"""
+
+
+def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of record ids that never arrived, which point to lost loads."""
+    return line_distances.missing_ranges(read_table(spark, data_dir, "numbers"), "num_id")
+
+
+ID_GAPS_SQL = """
+WITH steps AS (SELECT lag(num_id) OVER (ORDER BY num_id) AS below, num_id AS above FROM numbers)
+SELECT below + 1 AS first_missing, above - 1 AS last_missing, (above::HUGEINT - below - 1)::DECIMAL(38, 0) AS n_missing
+FROM steps WHERE above::HUGEINT - below > 1"""
+
+
 def mean_pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance over all pairs of integers in each group, as a measure of its spread."""
     return line_distances.mean_pairwise_distance(read_table(spark, data_dir, "numbers"), "val", ["grp"])

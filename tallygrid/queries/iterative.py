@@ -1,7 +1,6 @@
 """Iterative methods and learned models on ``matrix_cells`` and ``points``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.distances import points_in_space
@@ -55,15 +54,14 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_rank_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved row and column factors from which any missing cell can be estimated.
+    """The saved row and column factors, learned from all stored cells, from which any missing cell is estimated."""
+    return _saved(completion.fit_low_rank(read_table(spark, data_dir, "matrix_cells")).to_table(), "factors")
 
-    They are learned from nine tenths of the cells. Every row also carries the model's ``holdout_rmse`` on the
-    other tenth, and the ``baseline_rmse`` that the plain mean has there.
-    """
+
+def low_rank_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well factors learned from nine tenths of the cells estimate the other tenth, and how well the mean does."""
     training, held_out = completion.hold_out(read_table(spark, data_dir, "matrix_cells"))
-    model = completion.fit_low_rank(training)
-    rmse, baseline = (F.lit(error).cast("double") for error in model.errors(held_out).first())
-    return _saved(model.to_table().withColumns({"holdout_rmse": rmse, "baseline_rmse": baseline}), "factors")
+    return completion.fit_low_rank(training).errors(held_out)
 
 
 def farthest_first_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def matvec_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BLOCKED_MATVEC_SQL = f"""WITH {MERGED_CELLS}, {MERGED_ENTRIES},
-size AS (SELECT floor(sqrt(greatest(max(j), 0) + 1))::BIGINT AS s FROM (FROM cells SELECT j UNION FROM entries SELECT j)),
+size AS (
+    SELECT floor(sqrt(greatest(max(j), 0)::HUGEINT + 1))::BIGINT AS s
+    FROM (SELECT j FROM cells UNION SELECT j FROM entries)),
 partials AS (
     SELECT i, (j % s + s) % s AS block, sum(a * coalesce(v, 0)) AS partial_sum
     FROM (SELECT *, (FROM size) AS s FROM cells) LEFT JOIN entries USING (j) GROUP BY i, block)
@@ -84,12 +86,27 @@ def matvec_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESIDUAL_SUMMARY_SQL = f"""WITH {MERGED_CELLS}, {MERGED_ENTRIES},
 product AS (SELECT i, sum(a * v) AS y FROM cells JOIN entries USING (j) GROUP BY i),
-residuals AS (SELECT i, (b - coalesce(y, 0))::BIGINT AS r FROM row_targets LEFT JOIN product USING (i) WHERE b IS NOT NULL)
+residuals AS (
+    SELECT i, (b - coalesce(y, 0))::BIGINT AS r FROM row_targets LEFT JOIN product USING (i) WHERE b IS NOT NULL)
 SELECT count(*) AS n, sum(r)::DOUBLE / count(*) AS mean_residual, sqrt(avg(r::DOUBLE * r)) AS rms_residual,
        max(abs(r)) AS max_abs_residual, first(i ORDER BY abs(r) DESC, i) AS worst_i
 FROM residuals"""
 
 
+def matrix_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row, column and Frobenius norms of the matrix, which bound the size of its products."""
+    return matrices.norms(read_table(spark, data_dir, "matrix_cells"))
+
+
+MATRIX_NORMS_SQL = f"""WITH {MERGED_CELLS},
+sums AS (
+    SELECT a, sum(abs(a)) OVER (PARTITION BY i) AS of_row, sum(abs(a)) OVER (PARTITION BY j) AS of_column
+    FROM cells WHERE a <> 0)
+SELECT count(*) AS n_nonzero, coalesce(max(of_row), 0)::DECIMAL(38, 0) AS max_row_sum,
+       coalesce(max(of_column), 0)::DECIMAL(38, 0) AS max_column_sum, sqrt(coalesce(sum(a::DOUBLE * a), 0)) AS frobenius
+FROM sums"""
+
+
 def matrix_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated coordinates, and the columns where matrix and vector do not match."""
     return matrices.audit_inputs(*_matrix_and_vector(spark, data_dir))

@@ -69,6 +69,21 @@ WITH placed AS (SELECT row_number() OVER (ORDER BY ts NULLS FIRST, num_id) - 1 A
 SELECT pos, num_id, (sum(coalesce(val, 0)) OVER (ORDER BY pos))::DECIMAL(38, 0) AS running_total FROM placed"""
 
 
+def moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every record with a value, the mean of the last hundred values of its series in time order."""
+    numbers = _numbers(spark, data_dir, "series_id", "ts", "num_id", "val")
+    means = ordering.moving_mean(numbers, "val", ["ts", "num_id"], length=100, by=["series_id"])
+    return means.select("series_id", "pos", "num_id", "moving_mean")
+
+
+MOVING_MEAN_SQL = """
+WITH placed AS (
+    SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY ts NULLS FIRST, num_id) - 1 AS pos, num_id, val
+    FROM numbers WHERE val IS NOT NULL)
+SELECT series_id, pos, num_id, (sum(val) OVER latest)::DOUBLE / count(*) OVER latest AS moving_mean
+FROM placed WINDOW latest AS (PARTITION BY series_id ORDER BY pos ROWS 99 PRECEDING)"""
+
+
 def write_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table delivered as files in order of value and id, and read back with each row's place in them."""
     folder = scratch_folder(spark, "ordered")
@@ -141,7 +156,8 @@ SELECT val, count(*) AS n, row_number() OVER (ORDER BY val) - 1 AS code,
 FROM numbers WHERE val IS NOT NULL GROUP BY val"""
 
 _PLACED_VALUES = """placed AS (
-    SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY val) - 1 AS pos, count(*) OVER (PARTITION BY {group}) AS n
+    SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY val) - 1 AS pos,
+           count(*) OVER (PARTITION BY {group}) AS n
     FROM numbers WHERE val IS NOT NULL)"""
 
 

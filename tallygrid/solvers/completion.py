@@ -20,7 +20,7 @@ from tallygrid.functions.draws import uniform
 from tallygrid.operators.matrices import merged_cells
 from tallygrid.plans.arrow import to_lists, to_matrix
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.workspace import checkpoint, checkpoint_with
+from tallygrid.plans.workspace import LoopState, checkpoint_with
 from tallygrid.solvers.sparse import LinearMap, laid_out, sql_double
 
 # A bias is shrunk as if this many further cells had shown no deviation.
@@ -45,9 +45,11 @@ class LowRankModel:
         return known.selectExpr(*coordinates.columns, f"{sql_double(self.mean)} + {' + '.join(terms)} AS estimate")
 
     def errors(self, cells: DataFrame) -> DataFrame:
-        """The model's ``rmse`` on merged cells, and the ``baseline_rmse`` of estimating each by the mean."""
+        """The model's ``rmse`` on ``n`` merged cells, and the ``baseline_rmse`` of estimating each by the mean."""
         return self.estimate(cells).selectExpr(
-            "sqrt(avg(pow(a - estimate, 2))) AS rmse", f"sqrt(avg(pow(a - {sql_double(self.mean)}, 2))) AS baseline_rmse"
+            "count(*) AS n",
+            "sqrt(avg(pow(a - estimate, 2))) AS rmse",
+            f"sqrt(avg(pow(a - {sql_double(self.mean)}, 2))) AS baseline_rmse",
         )
 
     def to_table(self) -> DataFrame:
@@ -55,6 +57,13 @@ class LowRankModel:
         sides = self.rows.selectExpr("'row' AS side", "*").unionByName(self.columns.selectExpr("'column' AS side", "*"))
         return sides.selectExpr("*", f"{sql_double(self.mean)} AS mean")
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LowRankModel":
+        """The model that ``to_table`` gave."""
+        mean, rank = table.select("mean", F.size("factors")).first() or (0.0, 1)
+        sides = (table.where(F.col("side") == side).select("index", "bias", "factors") for side in ("row", "column"))
+        return cls(mean, rank, *sides)
+
 
 def hold_out(matrix: DataFrame, share: float = 0.1, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Split a matrix by a hash of the coordinate into cells to learn from and merged cells to test on."""
@@ -62,7 +71,9 @@ def hold_out(matrix: DataFrame, share: float = 0.1, seed: int = 42) -> tuple[Dat
     return matrix.where(~is_held), merged_cells(matrix.where(is_held))
 
 
-def fit_low_rank(matrix: DataFrame, rank: int = 3, penalty: float = 3.0, sweeps: int = 4, seed: int = 42) -> LowRankModel:
+def fit_low_rank(
+    matrix: DataFrame, rank: int = 3, penalty: float = 3.0, sweeps: int = 4, seed: int = 42
+) -> LowRankModel:
     """Fit the model. The factors' ``penalty`` is in standard deviations of the amounts, so it suits any unit."""
     if rank < 1 or sweeps < 1 or penalty <= 0:
         raise ValueError("rank, sweeps and penalty must be positive")
@@ -74,11 +85,13 @@ def fit_low_rank(matrix: DataFrame, rank: int = 3, penalty: float = 3.0, sweeps:
     with laid_out(cells, merged=True) as a:
         scale = sql_double(math.sqrt(deviation) / 2**63)
         draws = ", ".join(f"xxhash64({seed}, {k}, j) * {scale}" for k in range(rank))
-        columns = a.cells.select("j").distinct().selectExpr("j AS index", "0D AS bias", f"array({draws}) AS factors")
-        for _ in range(sweeps):
-            rows = checkpoint(_best_factors(a.forward, columns, mean, penalties))
-            columns = checkpoint(_best_factors(a.backward, rows, mean, penalties))
-    return LowRankModel(mean, rank, rows, columns)
+        start = a.cells.select("j").distinct().selectExpr("j AS index", "0D AS bias", f"array({draws}) AS factors")
+        rows = LoopState(_best_factors(a.forward, start, mean, penalties))
+        columns = LoopState(_best_factors(a.backward, rows.df, mean, penalties))
+        for _ in range(sweeps - 1):
+            rows.advance(_best_factors(a.forward, columns.df, mean, penalties))
+            columns.advance(_best_factors(a.backward, rows.df, mean, penalties))
+    return LowRankModel(mean, rank, rows.df, columns.df)
 
 
 def _best_factors(cells: LinearMap, other_side: DataFrame, mean: float, penalties: np.ndarray) -> DataFrame:

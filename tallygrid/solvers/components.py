@@ -21,13 +21,13 @@ MAX_REMAINING_EDGES = 1_000_000
 
 def connected_components(matrix: DataFrame) -> DataFrame:
     """Every index ``i`` of a non-zero cell with its ``component``, the smallest index it reaches, and ``n_members``."""
-    edges, n_edges = checkpoint_counted(nonzero_cells(matrix).select("i", "j"))
+    edges, n_edges = checkpoint_counted(nonzero_cells(matrix).select("i", "j"), columnar=True)
     # The last step runs in one task, once the graph has shrunk to a single task's share of what it was.
     small_enough = min(MAX_REMAINING_EDGES, n_edges // max(2, task_count(matrix.sparkSession, n_edges)))
     levels: list[tuple[DataFrame, int]] = []
     while not levels or n_edges > small_enough:
         levels.append(checkpoint_counted(_choose_labels(edges, seed=len(levels))))
-        edges, n_edges = checkpoint_counted(_contract(edges, *levels[-1]))
+        edges, n_edges = checkpoint_counted(_contract(edges, *levels[-1]), columnar=True)
 
     labels, n_labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, label bigint"), 2 * n_edges
     for level, n_level in reversed(levels):
@@ -35,21 +35,25 @@ def connected_components(matrix: DataFrame) -> DataFrame:
         labels, n_labels = relabelled.selectExpr("node", "coalesce(merged, label) AS label"), n_level
     labels, n_labels = checkpoint_counted(labels)
 
-    components = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS n_members"))
-    return lookup_join(labels, components, ["label"], max_rows=n_labels).selectExpr("node AS i", "component", "n_members")
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_members"))
+    members = lookup_join(labels, components, ["label"], max_rows=n_labels)
+    return members.selectExpr("node AS i", "component", "n_members")
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = edges.selectExpr("inline(array(struct(i AS node, j AS other), struct(j AS node, i AS other)))")
+    """Give every ``node`` the ``label`` of whichever of itself and its neighbours has the smallest hash."""
+    neighbours = edges.selectExpr("stack(2, i, j, j, i) AS (node, other)")
     best = f"min_by(other, xxhash64({seed}, other))"
     label = f"IF(xxhash64({seed}, {best}) < xxhash64({seed}, node), {best}, node) AS label"
     return neighbours.groupBy("node").agg(F.expr(label))
 
 
 def _contract(edges: DataFrame, labels: DataFrame, n_labels: int) -> DataFrame:
+    """The edges between different labels, each once."""
     for end in ("i", "j"):
         edges = lookup_join(edges, labels.toDF(end, f"new_{end}"), [end], max_rows=n_labels)
-    return edges.where("new_i != new_j").selectExpr("least(new_i, new_j) AS i", "greatest(new_i, new_j) AS j").distinct()
+    between = edges.where("new_i != new_j")
+    return between.selectExpr("least(new_i, new_j) AS i", "greatest(new_i, new_j) AS j").distinct()
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

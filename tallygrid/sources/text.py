@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import parsing
 from tallygrid.functions.barrier import evaluated_once
+from tallygrid.functions.partitions import place_in_partition
 
 IS_VALID = f"status = '{parsing.OK}'"
 
@@ -19,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column to a new folder of text files from which ``read_lines`` gets it back unchanged."""
     # A reader drops one byte order mark at the start of a file, so a first line that begins with one gets a second.
-    line, opens_file = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
+    line, opens_file = F.col("line"), place_in_partition() == 0
     guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
     lines.select(guarded.otherwise(line)).write.option("maxRecordsPerFile", 0).text(path)
 

@@ -11,8 +11,8 @@ class KdTree:
     """Median splits along the widest axis, down to ``leaf_size`` points or to equal ones.
 
     Node k holds the points ``order[start[k]:end[k]]`` and has the children ``child[k]`` and ``child[k] + 1``;
-    ``child[k]`` is 0 on a leaf. A node's box is that of its own points or, if the points are only a ``sample``,
-    the whole region of space that leads to it.
+    ``child[k]`` is 0 on a leaf, whose points keep their given order. A node's box, from ``low[k]`` to ``high[k]``,
+    is that of its own points or, if the points are only a ``sample``, the whole region of space that leads to it.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int, sample: bool = False):
@@ -22,32 +22,33 @@ class KdTree:
         while len(nodes) < len(pending):
             start, end, region_low, region_high = pending[len(nodes)]
             members = self.order[start:end]
-            own = points[members]
-            low, high = own.min(axis=0), own.max(axis=0)
+            own = np.ascontiguousarray(points.take(members, axis=0).T)
+            low, high = own.min(axis=1), own.max(axis=1)
             axis, threshold, child = gaps(high, low).argmax(), 0, 0
-            if len(own) > leaf_size and low[axis] < high[axis]:
-                along = own[:, axis]
-                threshold = max(np.partition(along, len(own) // 2)[len(own) // 2], low[axis] + 1)
-                below = along < threshold
+            if len(members) > leaf_size and low[axis] < high[axis]:
+                median = np.partition(own[axis], len(members) // 2)[len(members) // 2]
+                threshold = max(median, low[axis] + 1)
+                below = own[axis] < threshold
                 self.order[start:end] = np.concatenate([members[below], members[~below]])
-                split, child = start + int(below.sum()), len(pending)
+                split, child = start + np.count_nonzero(below), len(pending)
                 lower_high, upper_low = region_high.copy(), region_low.copy()
                 lower_high[axis], upper_low[axis] = threshold - 1, threshold
                 pending += [(start, split, region_low, lower_high), (split, end, upper_low, region_high)]
-            nodes.append((start, end, axis, threshold, child, *((region_low, region_high) if sample else (low, high))))
-        self.start, self.end, self.axis, self.threshold, self.child, self.low, self.high = map(np.array, zip(*nodes))
+            box = (region_low, region_high) if sample else (low, high)
+            nodes.append((start, end, axis, threshold, child, *box))
+        fields = map(np.array, zip(*nodes, strict=True))
+        self.start, self.end, self.axis, self.threshold, self.child, self.low, self.high = fields
 
     def descend(self, queries: np.ndarray, min_points: int = 1) -> np.ndarray:
         """For each query, the deepest node on its way down that still holds ``min_points`` points."""
         node = np.zeros(len(queries), dtype=np.int64)
         moving = np.arange(len(queries))
-        while len(moving):
+        while len(moving := moving[self.child[node[moving]] > 0]):
             at = node[moving]
-            below = self.child[at] + (queries[moving, self.axis[at]] >= self.threshold[at])
-            moving, below = moving[self.child[at] > 0], below[self.child[at] > 0]
-            enough = self.end[below] - self.start[below] >= min_points
-            moving = moving[enough]
-            node[moving] = below[enough]
+            child = self.child[at] + (queries[moving, self.axis[at]] >= self.threshold[at])
+            goes_on = self.end[child] - self.start[child] >= min_points
+            moving = moving[goes_on]
+            node[moving] = child[goes_on]
         return node
 
     def leaves_within(self, queries: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +56,9 @@ class KdTree:
         query, node = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
         found_queries, found_leaves = [query[:0]], [node[:0]]
         while len(query):
-            at = queries[query]
-            near = squared_distances(at, at.clip(self.low[node], self.high[node])) <= squared_radii[query]
+            at = queries.take(query, axis=0)
+            nearest_in_box = at.clip(self.low.take(node, axis=0), self.high.take(node, axis=0))
+            near = squared_distances(at, nearest_in_box) <= squared_radii[query]
             query, node = query[near], node[near]
             is_leaf = self.child[node] == 0
             found_queries.append(query[is_leaf])
@@ -64,8 +66,7 @@ class KdTree:
             query, node = query[~is_leaf].repeat(2), (self.child[node[~is_leaf], None] + [0, 1]).ravel()
         return np.concatenate(found_queries), np.concatenate(found_leaves)
 
-    def members(self, query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expand pairs of a query and a node into pairs of that query and each point of the node."""
-        sizes = self.end[node] - self.start[node]
-        places = np.arange(sizes.sum()) + (self.end[node] - sizes.cumsum()).repeat(sizes)
-        return query.repeat(sizes), self.order[places]
+    def member_table(self) -> np.ndarray:
+        """One row per node with its first points: all of a leaf's, the last one repeated to fill the row."""
+        width = (self.end - self.start)[self.child == 0].max()
+        return self.order[np.minimum(self.start[:, None] + np.arange(width), self.end[:, None] - 1)]

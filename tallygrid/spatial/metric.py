@@ -24,9 +24,9 @@ def offsets(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact squared distances of integer points, row by row, or ``TOO_FAR``."""
+    """Exact squared distances of integer points whose coordinates run along axis 1, or ``TOO_FAR``."""
     apart = gaps(a, b)
-    exact = np.einsum("ij,ij->i", apart, apart)
+    exact = np.einsum("ij...,ij...->i...", apart, apart)
     if int(apart.max(initial=0)) ** 2 * apart.shape[1] < int(TOO_FAR):
         return exact
     has_wrapped = np.square(apart, dtype=np.float64).sum(axis=1) > 1.5 * 2.0**63

@@ -24,7 +24,7 @@ MAX_SAMPLE_POINTS = 1_000_000
 
 _LEAF_POINTS = 32
 _QUERIES_AT_ONCE = 2_048
-_LEAVES_AT_ONCE = 4_096
+_LEAVES_AT_ONCE = 512
 
 _VISITS = "cell int, id bigint, coords array<bigint>, is_member boolean, sq_dist bigint, neighbour_id bigint"
 _ANSWERS = "id bigint, sq_dist bigint, neighbour_id bigint"
@@ -127,23 +127,36 @@ class _Search:
         return np.minimum(self.sq_dist[which], TOO_FAR - np.uint64(1))
 
     def run(self, ids: np.ndarray, coords: np.ndarray, asking: np.ndarray | bool = True) -> None:
-        """Improve the answers of the ``asking`` queries with the given positions."""
-        tree = KdTree(coords, _LEAF_POINTS)
+        """Improve the answers of the ``asking`` queries with the given positions.
+
+        The leaf that a query falls in gives a first answer, and only the leaves within that distance are searched.
+        """
+        by_id = np.argsort(ids)
+        tree = KdTree(coords[by_id], _LEAF_POINTS)
+        members = by_id[tree.member_table()]
+        leaf_ids, leaf_coords = ids[members], np.ascontiguousarray(coords[members].transpose(0, 2, 1))
+
         open_queries = np.flatnonzero(asking & (self.sq_dist > 0))
-        for some in np.split(open_queries, range(_QUERIES_AT_ONCE, len(open_queries), _QUERIES_AT_ONCE)):
-            home = tree.descend(self.queries[some], min_points=2)
-            self._offer(*tree.members(some, home), ids, coords)
-            found, leaves = tree.leaves_within(self.queries[some], self.radii(some))
-            found, leaves = some[found[leaves != home[found]]], leaves[leaves != home[found]]
-            for start in range(0, len(leaves), _LEAVES_AT_ONCE):
-                part = slice(start, start + _LEAVES_AT_ONCE)
-                self._offer(*tree.members(found[part], leaves[part]), ids, coords)
-
-    def _offer(self, query: np.ndarray, member: np.ndarray, ids: np.ndarray, coords: np.ndarray) -> None:
-        distance, known = squared_distances(self.queries[query], coords[member]), self.sq_dist[query]
-        better = (distance < known) | ((distance == known) & (ids[member] < self.neighbour_id[query]))
-        better &= distance > 0
-        query, distance, candidate = query[better], distance[better], ids[member[better]]
+        homes = tree.descend(self.queries[open_queries], min_points=2)
+        for part in np.array_split(np.argsort(tree.start[homes]), len(homes) // _QUERIES_AT_ONCE + 1):
+            queries, home = open_queries[part], homes[part]
+            self._search_leaves(queries, home, leaf_ids, leaf_coords)
+            found, leaves = tree.leaves_within(self.queries[queries], self.radii(queries))
+            elsewhere = leaves != home[found]
+            self._search_leaves(queries[found[elsewhere]], leaves[elsewhere], leaf_ids, leaf_coords)
+
+    def _search_leaves(self, queries: np.ndarray, leaves: np.ndarray, ids: np.ndarray, coords: np.ndarray) -> None:
+        """Offer each query the nearest point of its leaf. A leaf is in order of id, so ties go to the smallest."""
+        for start in range(0, len(leaves), _LEAVES_AT_ONCE):
+            query, leaf = queries[start : start + _LEAVES_AT_ONCE], leaves[start : start + _LEAVES_AT_ONCE]
+            distances = squared_distances(coords.take(leaf, axis=0), self.queries[query, :, None])
+            distances[distances == 0] = TOO_FAR
+            self._offer(query, distances.min(axis=1), ids[leaf, distances.argmin(axis=1)])
+
+    def _offer(self, query: np.ndarray, distance: np.ndarray, candidate: np.ndarray) -> None:
+        known = self.sq_dist[query]
+        better = (distance < known) | ((distance == known) & (candidate < self.neighbour_id[query]))
+        query, distance, candidate = query[better], distance[better], candidate[better]
         order = np.lexsort((candidate, distance, query))
         winners = order[np.diff(query[order], prepend=-1) > 0]
         self.sq_dist[query[winners]], self.neighbour_id[query[winners]] = distance[winners], candidate[winners]

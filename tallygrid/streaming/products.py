@@ -1,6 +1,6 @@
 """Matrix-vector products that are kept current by adding what each batch changes, not by multiplying again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.exact import WIDE, to_bigint
@@ -8,7 +8,7 @@ from tallygrid.jobs.stored_matrix import StoredMatrix
 from tallygrid.operators.edits import effective_edits
 from tallygrid.operators.matrices import split_triples
 from tallygrid.operators.products import product_terms, row_sums
-from tallygrid.plans.workspace import checkpoint
+from tallygrid.plans.workspace import checkpoint, checkpoint_with
 from tallygrid.sources.text import IS_VALID, parse_triple_lines
 from tallygrid.sources.versioned import AppendTable, UpsertTable
 from tallygrid.streaming.job import StreamJob
@@ -31,7 +31,8 @@ class _ProductJob(StreamJob):
 class GrowingProduct(_ProductJob):
     """The product of a matrix and a vector whose triples arrive as text lines, in any order.
 
-    A batch adds its cells times the whole vector, plus the earlier cells times its vector entries.
+    A batch adds its cells times the whole vector, plus the earlier cells times its vector entries. Both are stored
+    in column order, so only the part of the history that spans the batch's columns is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,15 +44,25 @@ class GrowingProduct(_ProductJob):
         return parse_triple_lines(stream).where(IS_VALID).select("i", "j", "v")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        cells, entries = split_triples(checkpoint(batch))
-        self.cells.append(cells, version)
-        self.entries.append(entries, version)
-        terms = product_terms(cells, self.entries.read(before=version + 1))
-        if version > 1 and not entries.isEmpty():
-            terms = terms.unionByName(product_terms(self.cells.read(before=version), entries, "inner"))
+        batch, spans = checkpoint_with(batch, columnar=True, cells=_span("i >= 0"), entries=_span("i < 0"))
+        cells, entries = split_triples(batch)
+        self.cells.append(cells.sortWithinPartitions("j"), version)
+        self.entries.append(entries.sortWithinPartitions("j"), version)
+
+        vector = self.entries.read(before=version + 1).where(F.col("j").between(*spans["cells"]))
+        terms = product_terms(cells, vector)
+        if version > 1:
+            earlier_cells = self.cells.read(before=version).where(F.col("j").between(*spans["entries"]))
+            terms = terms.unionByName(product_terms(earlier_cells, entries, "inner"))
         self._add_terms(terms, version)
 
 
+def _span(condition: str) -> Column:
+    """Aggregate: the lowest and the highest column of the triples that meet a condition; nulls if none does."""
+    column = F.when(F.expr(condition), F.col("j"))
+    return F.array(F.min(column), F.max(column))
+
+
 class EditedProduct(_ProductJob):
     """The product of a stored matrix and a fixed vector, under a stream of late or repeated ``cell_changes``.
 

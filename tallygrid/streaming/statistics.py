@@ -117,7 +117,7 @@ class HourlyProfile(StreamJob):
         return F.unix_micros("loaded_at") - F.unix_micros("hour_start") > self.grace // timedelta(microseconds=1)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        batch = checkpoint(batch)
+        batch = checkpoint(batch, columnar=True)
         self.late_records.append(batch.where("is_late"), version)
         added = batch.groupBy(*self._HOUR).agg(
             *_figures(F.when(~F.col("is_new_value") & ~F.col("is_late"), F.col("val"))),

@@ -26,7 +26,8 @@ def _system(data_dir: str, target: str, condition: str) -> tuple[list[int], np.n
 
 
 def _points(data_dir: str) -> dict[int, list[int]]:
-    return dict(_select("SELECT point_id, coords FROM points WHERE len(coords) = 6 AND list_count(coords) = 6", data_dir))
+    usable = "SELECT point_id, coords FROM points WHERE len(coords) = 6 AND list_count(coords) = 6"
+    return dict(_select(usable, data_dir))
 
 
 def _sorted_groups(data_dir: str) -> dict[str | None, list[int]]:
@@ -171,9 +172,16 @@ def logistic_fit(result: pa.Table, data_dir: str) -> None:
 
 
 def low_rank_completion(result: pa.Table, data_dir: str) -> None:
-    cells = _cells(data_dir)
+    cells = [cell for cell in _cells(data_dir) if None not in cell]
     occupied = {("row", i) for i, _, _ in cells} | {("column", j) for _, j, _ in cells}
-    assert Counter(row[:2] for row in rows(result)) <= Counter(occupied)
+    assert [row[:2] for row in rows(result)] == sorted(occupied)
     assert np.isfinite(result["bias"].to_pylist()).all() and np.isfinite(result["factors"].to_pylist()).all()
-    if len(cells) > 1000:
-        assert result["holdout_rmse"][0].as_py() < 0.9 * result["baseline_rmse"][0].as_py()
+
+
+def low_rank_validation(result: pa.Table, data_dir: str) -> None:
+    [(n, rmse, baseline_rmse)] = rows(result)
+    stored = len({cell[:2] for cell in _cells(data_dir) if None not in cell})
+    assert abs(n - stored / 10) <= 3 + 2 * math.sqrt(stored)
+    # Only the typical tables hold a matrix with a structure to learn.
+    if stored > 1000:
+        assert rmse < 0.9 * baseline_rmse

@@ -71,7 +71,8 @@ def _files(**files: list[str]) -> list[tuple]:
 def _number_lines(rng: random.Random) -> list[tuple]:
     return _files(
         spellings=["7", "+7", "007", "-0", "0", "+000", "0" * 5000 + "42", "-5"],
-        junk=["", " ", " 5", "5 ", "\t5", "1.5", "1.", "1e3", "5L", "+", "-", "--1", "1_0", "\x00", "5\u2028", "\ufeff5"],
+        junk=["", " ", " 5", "5 ", "\t5", "1.5", "1.", "1e3", "5L", "+", "-", "--1", "1_0"],
+        invisible=["\x00", "5\u2028", "\ufeff5"],
         foreign=["\u0661\u0662", "\uff19", str(2**63), str(-(2**63) - 1), "9" * 400, "3"],
         wide=[str(WIDE)] * 5 + [str(-WIDE)] * 5 + ["1"],
         Wide=[str(WIDE)] * 3,

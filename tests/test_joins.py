@@ -10,6 +10,7 @@ from tallygrid.operators import overlap
 from tallygrid.plans import sizing
 from tallygrid.plans.joins import Salting, filter_by_keys, lookup_join
 from tallygrid.plans.tiles import tiled_join, unordered_pairs
+from tallygrid.session import session_settings
 from tests.helpers import partition_sizes, physical_plan, rows, table, values
 
 
@@ -25,11 +26,11 @@ def test_lookup_join_agrees_with_a_plain_join(spark, facts, either_join, how):
     assert rows(lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
-def test_a_table_above_the_limit_is_met_in_a_salted_shuffle(spark, facts, monkeypatch):
+def test_a_table_above_the_limit_is_met_in_a_salted_shuffle(spark, facts):
     lookup = spark.range(16_000).toDF("key")
     assert "BroadcastHashJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1000)
-    assert "SortMergeJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))
+    with session_settings(spark, {sizing.BROADCAST_BYTES: 1000}):
+        assert "SortMergeJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))
 
 
 def test_salting_spreads_a_hot_key(spark, facts):

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallygrid.operators import order_statistics, ordering
+from tallygrid.operators import distance_histogram, line_distances, order_statistics, ordering
 from tallygrid.operators.buckets import RangeBuckets
-from tallygrid.operators.distance_histogram import count_pairs_by_magnitude
 from tallygrid.plans import scans
 from tallygrid.plans.ranges import Ranges, sort_evenly
+from tallygrid.plans.workspace import checkpoint
 from tests.helpers import MAX, MIN, partition_sizes, physical_plan, rows, table, values
 
 ROWS = 24_000
@@ -83,9 +83,19 @@ def test_result_does_not_depend_on_the_splitters(spark):
 
 
 def test_rows_are_shuffled_once_and_never_into_one_task(spark):
-    plan = physical_plan(ordering.with_position(spark.range(ROWS), ["id"]))
-    assert plan.count("Exchange shufflepartitionidpassthrough") == 1
-    assert "SinglePartition" not in plan
+    df = spark.range(ROWS)
+    for plan in map(physical_plan, (ordering.with_position(df, ["id"]), ordering.running_total(df, "id", ["id"]))):
+        assert plan.count("Exchange shufflepartitionidpassthrough") == 1
+        assert "SinglePartition" not in plan
+
+
+def test_positions_hold_under_later_filters_joins_and_sorts(spark):
+    ranked = ordering.with_position(spark.range(999, -1, -1), ["id"])
+    some = spark.range(0, 1000, 7)
+    wanted = [(k, k) for k in range(0, 1000, 7)]
+    assert rows(ranked.where("id % 7 = 0").coalesce(1).orderBy(F.desc("id"))) == wanted
+    assert rows(ranked.join(some, "id", "left_semi")) == rows(ranked.join(some.hint("merge"), "id")) == wanted
+    assert rows(ranked.agg(F.max(F.abs(F.col("pos") - F.col("id"))))) == [(0,)]
 
 
 def test_blocks_are_dealt_in_turn(spark):
@@ -122,6 +132,21 @@ def test_a_frequent_value_spans_equal_depth_buckets(spark):
 @pytest.mark.parametrize("block_values", [3, 1000])
 def test_distance_histogram_agrees_with_all_pairs(spark, block_values):
     rng = random.Random(2)
-    members = [MIN, MIN, MAX, 0, 9, 10, 10, 109, 110, *(rng.randint(-(9**k), 9**k) for k in range(19) for _ in range(3))]
+    members = [MIN, MIN, MAX, 0, 9, 10, 10, 109, 110]
+    members += [rng.randint(-(9**k), 9**k) for k in range(19) for _ in range(3)]
     digits = Counter(len(str(abs(a - b))) if a != b else 0 for a, b in itertools.combinations(members, 2))
-    assert rows(count_pairs_by_magnitude(values(spark, [None, *members]), "val", block_values)) == sorted(digits.items())
+    histogram = distance_histogram.count_pairs_by_magnitude(values(spark, [None, *members]), "val", block_values)
+    assert rows(histogram) == sorted(digits.items())
+
+
+def test_the_block_that_all_others_meet_is_spread_over_the_tasks(spark):
+    blocks = checkpoint(distance_histogram._blocks(spark.range(4000).selectExpr("id * 3 AS val"), 10))
+    to_last_block = distance_histogram._meetings(blocks).where("upper = 399")
+    assert max(partition_sizes(distance_histogram._with_contents(to_last_block, blocks))) < 400 / 3
+
+
+@pytest.mark.parametrize("radius", [0, 3, MAX])
+def test_count_within_includes_both_ends_of_the_interval(spark, radius):
+    members = [MIN, -1, 0, 0, 3, 6, 7, MAX]
+    wanted = sorted({(a, sum(abs(a - b) <= radius for b in members) - 1) for a in members})
+    assert rows(line_distances.count_within(values(spark, [None, *members]), "val", radius)) == wanted

@@ -43,6 +43,7 @@ SQL = {
     ordering.assign_blocks: ordering.ASSIGN_BLOCKS_SQL,
     ordering.rank_within_group: ordering.RANK_WITHIN_GROUP_SQL,
     ordering.running_total: ordering.RUNNING_TOTAL_SQL,
+    ordering.moving_mean: ordering.MOVING_MEAN_SQL,
     ordering.write_ordered: ordering.ORDERED_RECORDS_SQL,
     ordering.sorted_merge: ordering.SORTED_MERGE_SQL,
     ordering.range_bucketize: ordering.RANGE_BUCKETS_SQL,
@@ -58,6 +59,8 @@ SQL = {
     distances.cross_group_max_distance: distances.CROSS_GROUP_MAX_DISTANCE_SQL,
     distances.pairwise_distances: distances.PAIRWISE_DISTANCES_SQL,
     distances.nearest_farthest_distance: distances.NEAREST_FARTHEST_DISTANCE_SQL,
+    distances.neighbour_counts: distances.NEIGHBOUR_COUNTS_SQL,
+    distances.id_gaps: distances.ID_GAPS_SQL,
     distances.mean_pairwise_distance: distances.MEAN_PAIRWISE_DISTANCE_SQL,
     distances.distance_histogram: distances.DISTANCE_HISTOGRAM_SQL,
     distances.max_pairwise_distance_blocked: distances.MAX_VECTOR_DISTANCE_SQL,
@@ -71,6 +74,7 @@ SQL = {
     matrices.batch_matvec: matrices.BATCH_MATVEC_SQL,
     matrices.matrix_product: matrices.MATRIX_SQUARE_SQL,
     matrices.matvec_residuals: matrices.RESIDUAL_SUMMARY_SQL,
+    matrices.matrix_norms: matrices.MATRIX_NORMS_SQL,
     matrices.matrix_input_audit: matrices.MATRIX_INPUT_AUDIT_SQL,
     matrices.matrix_compress: matrices.COMPRESSED_ROWS_SQL,
     matrices.matrix_upsert: matrices.EDITED_MATRIX_SQL,

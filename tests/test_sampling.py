@@ -15,6 +15,7 @@ def test_sample_does_not_depend_on_stored_order_and_keeps_a_heavy_record_in_prop
     assert drawn == rows(sampling.bernoulli_sample(df.repartition(5), "id"))
     assert len(drawn) == pytest.approx(1000, abs=150)
     assert drawn.count((-1,)) in (333, 334)
+    assert sampling.bernoulli_sample(df, "id", fraction=0.5).where("id = -1").count() == 166_667
 
 
 def test_frequent_values_are_found_right_at_the_threshold(spark):

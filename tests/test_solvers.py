@@ -115,7 +115,7 @@ def test_completion_recovers_held_out_cells_of_a_low_rank_matrix(spark):
     rng = np.random.default_rng(5)
     dense = np.rint(rng.normal(0, 10, (70, 2)) @ rng.normal(0, 10, (2, 60))) + 1000
     training, held_out = completion.hold_out(cells(spark, dense), share=0.3)
-    model = completion.fit_low_rank(training, rank=2, penalty=0.5)
+    model = completion.LowRankModel.from_table(completion.fit_low_rank(training, rank=2, penalty=0.5).to_table())
     rmse, baseline_rmse = model.errors(held_out).first()
     assert rmse < 0.1 * baseline_rmse
     assert rows(model.estimate(table(spark, "i bigint, j bigint", [(999, 999)]))) == [(999, 999, model.mean)]

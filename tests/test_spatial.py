@@ -4,11 +4,14 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tallygrid.plans.workspace import checkpoint
-from tallygrid.spatial import diameters, metric, sets
+from tallygrid.spatial import diameters, metric, neighbours, sets
 from tallygrid.spatial.farthest_first import farthest_first_centres
 from tallygrid.spatial.kmeans import kmeans
 from tallygrid.spatial.neighbours import nearest_neighbours
@@ -42,6 +45,30 @@ def strays(n: int) -> np.ndarray:
 shapes = pytest.mark.parametrize("shape", [sphere, triangle, grid, strays])
 
 
+@st.composite
+def positions(draw) -> np.ndarray:
+    """Different positions, from a handful on a line to hundreds in six dimensions, anywhere in the 64-bit range."""
+    rng = np.random.default_rng(draw(st.integers(0, 2**32)))
+    spreads = draw(st.lists(st.sampled_from([1, 2, 5, 1000, 10**9]), min_size=1, max_size=6))
+    origin = draw(st.sampled_from([0, MIN, MAX - 10**9]))
+    drawn = np.vstack([rng.integers(spreads, size=(draw(st.integers(1, 300)), len(spreads))), spreads])
+    return rng.permutation(np.unique(origin + drawn, axis=0))
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(positions())
+def test_searches_inside_a_task_agree_with_all_pairs(coords):
+    ids, squared = np.arange(len(coords)), np.square(coords[:, None] - coords).sum(axis=2)
+    tile = pa.table({"grp": ids * 0, "block": ids * 0, "id": ids, "coords": coords.tolist()})
+    assert rows(diameters._farthest_pair_in_tile(tile)) == [(0, *divmod(squared.argmax(), len(ids)), squared.max())]
+
+    np.fill_diagonal(squared, MAX)
+    search = neighbours._Search(coords, np.full(len(ids), metric.TOO_FAR), ids)
+    search.run(ids, coords)
+    assert search.neighbour_id.tolist() == squared.argmin(axis=1).tolist()
+    assert search.sq_dist.tolist() == squared.min(axis=1).tolist()
+
+
 def points(spark, coords, element: str = "bigint"):
     return table(spark, f"id bigint, coords array<{element}>", enumerate(np.asarray(coords).tolist()))
 
@@ -84,7 +111,7 @@ def test_only_a_result_beyond_64_bits_fails(spark):
 
 @pytest.mark.parametrize("small_set_points", [1000, 20])
 def test_set_diameters_of_small_and_large_sets(spark, small_set_points):
-    members = {"sphere": sphere(90), "grid": grid(90), "strays": strays(9), "one": grid(1), "same": grid(1).repeat(30, 0)}
+    members = {"sphere": sphere(90), "grid": grid(90), "strays": strays(9), "one": grid(1), "same": grid(1)[[0] * 30]}
     records = [(name, coords) for name, block in members.items() for coords in block.tolist()]
     df = table(spark, "id bigint, name string, coords array<bigint>", ((k, *row) for k, row in enumerate(records)))
 
