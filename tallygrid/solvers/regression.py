@@ -21,27 +21,28 @@ MAX_ITERATIONS = 1000
 # Below this share of the loss, what a step could still gain is lost in floating-point error.
 _NEGLIGIBLE_GAIN = 1e-15
 
+# The slope along a search direction is measured at all these steps in one pass.
+_TRIAL_STEPS = (0, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1, 2, 4, 8, 2**6, 2**12, 2**24)
+_MAX_REFINEMENTS = 12
+
+# A row with more than this many times the average number of cells counts less in the preconditioner.
+_LONG_ROW = 10
+
 
 @dataclass(frozen=True)
 class Loss:
-    """One row's convex loss and its ``slope``, as SQL in the target ``y`` and a placeholder for the prediction.
-
-    ``curvature`` bounds the second derivative. The slope along a search direction is measured at ``trial_steps``
-    in a single pass and interpolated between them, which is exact for a quadratic loss.
-    """
+    """One row's convex loss and its first two derivatives, as SQL in the target ``y`` and the prediction ``{p}``."""
 
     value: str
     slope: str
-    curvature: float
-    trial_steps: tuple[float, ...]
+    curvature: str
 
 
-SQUARED_ERROR = Loss(value="({p} - y) * ({p} - y)", slope="2 * ({p} - y)", curvature=2.0, trial_steps=(0, 1, 1e12))
+SQUARED_ERROR = Loss(value="({p} - y) * ({p} - y)", slope="2 * ({p} - y)", curvature="2")
 LOG_LOSS = Loss(
-    value="greatest({p}, 0) + log1p(exp(-abs({p}))) - y * {p}",
+    value="greatest({p}, 0) - y * {p} + log1p(exp(-abs({p})))",
     slope="1 / (1 + exp(-{p})) - y",
-    curvature=0.25,
-    trial_steps=(0, 2**-16, 2**-12, 2**-8, 2**-4, 0.25, 0.5, 1, 2, 4, 2**4, 2**8, 2**12, 2**20),
+    curvature="1 / (2 + exp({p}) + exp(-{p}))",
 )
 
 
@@ -78,23 +79,28 @@ def _dot_products() -> dict[str, Column]:
     return {product: F.expr(f"coalesce(sum({product}), 0)") for product in products}
 
 
+def _after_step(term: str, step: float) -> str:
+    """A term of the loss at the prediction that a step along the search direction leads to."""
+    return f"({term.format(p=f'(p + {sql_double(step)} * q)')})"
+
+
 class _Descent:
     """The state of a fit.
 
-    Each of the ``columns`` holds its weight ``w``, gradient ``g``, curvature ``h``, scaled gradient ``u`` = g / h
-    and last search direction ``d``. Each of the ``rows`` holds its target ``y``, its prediction ``p`` before the
-    last step, and its product ``q`` with that step's direction.
+    Each of the ``columns`` holds its weight ``w``, its gradient ``g``, the gradient divided by the curvature ``u``,
+    and the last search direction ``d``. Each of the ``rows`` holds its target ``y``, its ``length`` in cells, its
+    prediction ``p`` before the last step, and its product ``q`` with that step's direction.
     """
 
     def __init__(self, a: SparseMatrix, targets: DataFrame, loss: Loss, penalty: float):
         self.a, self.loss, self.penalty = a, loss, penalty
         self.step = self.momentum = self.loss_at_least = 0.0
-        trained = align(a.cells.selectExpr("i AS index").distinct(), targets)
-        self.rows = LoopState(trained.selectExpr("index", "double(y) AS y", "0D AS p", "0D AS q"))
-        start = a.backward.gather(self.rows.df, g=f"a * {self._slope_after(0)}", squares="a * a")
-        curvature = f"{sql_double(loss.curvature)} * squares + {sql_double(2 * penalty)} AS h"
-        start = start.selectExpr("index", curvature, "0D AS w", "0D AS d", "g", "0D AS last_g")
-        self.columns = LoopState(start.selectExpr("*", "g / h AS u"), **_dot_products())
+        lengths = a.cells.groupBy(F.col("i").alias("index")).agg(F.count("*").alias("length"))
+        trained = align(lengths, targets).selectExpr("index", "double(y) AS y", "length", "0D AS p", "0D AS q")
+        self.rows = LoopState(trained, length=F.avg("length"))
+        self.long_row = _LONG_ROW * (self.rows.figures["length"] or 1)
+        start = self._derivatives().selectExpr("*", "0D AS w", "0D AS d", "0D AS g")
+        self.columns = LoopState(self._moved(start), **_dot_products())
 
     def is_within(self, tolerance: float) -> bool:
         """Whether the loss is proven to be within this share of its minimum, or cannot be lowered any more."""
@@ -107,39 +113,64 @@ class _Descent:
         before = self.columns.figures
         directed = self.columns.df.withColumn("d", F.expr(f"{sql_double(self.momentum)} * d - u"))
         self._search_line(directed)
-        self._move(directed)
+        self.columns.advance(self._moved(align(directed, self._derivatives())), **_dot_products())
         after = self.columns.figures
         # The Polak-Ribiere rule.
         self.momentum = max(0.0, (after["g * u"] - after["last_g * u"]) / before["g * u"])
 
-    def _slope_after(self, step: float) -> str:
-        return f"({self.loss.slope.format(p=f'(p + {sql_double(step)} * q)')})"
-
     def _search_line(self, directed: DataFrame) -> None:
         """Find the ``step`` at which the loss stops falling along the direction."""
-        steps = np.array(self.loss.trial_steps)
-        predicted = self.rows.df.selectExpr("index", "y", f"p + {sql_double(self.step)} * q AS p")
+        steps = np.array(_TRIAL_STEPS)
+        predicted = self.rows.df.selectExpr("index", "y", "length", f"{_after_step('{p}', self.step)} AS p")
         self.rows.advance(
             align(predicted, self.a.forward.gather(directed, q="a * d")),
             loss=F.expr(f"sum({self.loss.value.format(p='p')})"),
-            slopes=F.array(*(F.expr(f"sum(q * {self._slope_after(step)})") for step in steps)),
+            slopes=self._row_slopes(steps),
         )
-        # The new direction is momentum * d - u, so its inner products follow from those already taken.
+        slopes = self._penalty_slopes(steps) + self.rows.figures["slopes"]
+        initial_slope = slopes[0]
+        # Interpolating is good enough unless the slope jumps between the two steps around its zero.
+        for _ in range(_MAX_REFINEMENTS):
+            k = np.searchsorted(slopes, 0).clip(1, len(steps) - 1)
+            if slopes[k] - slopes[k - 1] <= 1.5 * abs(initial_slope):
+                break
+            steps = np.linspace(steps[k - 1], steps[k], len(steps))
+            slopes = self._penalty_slopes(steps) + self.rows.df.agg(self._row_slopes(steps)).first()[0]
+        self.step = float(np.interp(0.0, slopes, steps))
+        # A convex function lies above its tangent.
+        loss_before = self.rows.figures["loss"] + self.penalty * self.columns.figures["w * w"]
+        self.loss_at_least = max(0.0, loss_before + self.step * initial_slope)
+
+    def _row_slopes(self, steps: np.ndarray) -> Column:
+        """Aggregate: the slope of the rows' loss along the direction, after each of the steps."""
+        return F.array(*(F.expr(f"sum(q * {_after_step(self.loss.slope, step)})") for step in steps))
+
+    def _penalty_slopes(self, steps: np.ndarray) -> np.ndarray:
+        """The same for the penalty. The direction is momentum * d - u, so the inner products at hand are enough."""
         dots, momentum = self.columns.figures, self.momentum
         along_weights = momentum * dots["w * d"] - dots["w * u"]
         squared_length = momentum**2 * dots["d * d"] - 2 * momentum * dots["d * u"] + dots["u * u"]
-        slopes = np.array(self.rows.figures["slopes"]) + 2 * self.penalty * (along_weights + steps * squared_length)
-        self.step = float(np.interp(0.0, slopes, steps))
-        # A convex function lies above its tangent.
-        loss_before = self.rows.figures["loss"] + self.penalty * dots["w * w"]
-        self.loss_at_least = max(0.0, loss_before + self.step * slopes[0])
-
-    def _move(self, directed: DataFrame) -> None:
-        """Take the step, and the gradient at its end."""
-        slopes = self.rows.df.selectExpr("index", f"{self._slope_after(self.step)} AS slope")
-        weight = f"(w + {sql_double(self.step)} * d)"
-        gradient = f"slope + {sql_double(2 * self.penalty)} * {weight}"
-        moved = align(directed, self.a.backward.apply(slopes)).selectExpr(
-            "index", "h", f"{weight} AS w", "d", f"{gradient} AS g", "g AS last_g", f"({gradient}) / h AS u"
+        return 2 * self.penalty * (along_weights + steps * squared_length)
+
+    def _derivatives(self) -> DataFrame:
+        """Each column's ``slope`` and ``curvature`` of the rows' loss after the step.
+
+        A very long row makes the loss stiff in one direction only. Counted in full, it would make all its columns
+        look stiff and hold them back, so its curvature is discounted.
+        """
+        discount = f"pow(least({sql_double(self.long_row)} / length, 1), 2)"
+        of_rows = self.rows.df.selectExpr(
+            "index",
+            f"{_after_step(self.loss.slope, self.step)} AS slope",
+            f"{_after_step(self.loss.curvature, self.step)} * {discount} AS curvature",
+        )
+        return self.a.backward.gather(of_rows, slope="a * slope", curvature="a * a * curvature")
+
+    def _moved(self, columns: DataFrame) -> DataFrame:
+        """The columns after the step, given their derivatives there."""
+        stiffness, weight = sql_double(2 * self.penalty), f"(w + {sql_double(self.step)} * d)"
+        moved = columns.selectExpr("index", f"{weight} AS w", "d", "g AS last_g", "slope", "curvature")
+        gradient = f"(slope + {stiffness} * w)"
+        return moved.selectExpr(
+            "index", "w", "d", "last_g", f"{gradient} AS g", f"{gradient} / (curvature + {stiffness}) AS u"
         )
-        self.columns.advance(moved, **_dot_products())

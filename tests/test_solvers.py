@@ -1,6 +1,9 @@
 """The iterative methods on the matrices that are hardest for them."""
 
+import shutil
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallygrid.errors import ConvergenceError
@@ -9,8 +12,9 @@ from tallygrid.solvers import completion, regression, stationary
 from tallygrid.solvers.components import connected_components
 from tallygrid.solvers.singular_values import top_singular_values
 from tallygrid.solvers.sparse import LinearMap, laid_out
+from tallygrid.sources.tables import read_table
 from tallygrid.sources.versioned import SnapshotTable
-from tests import brute_force
+from tests import brute_force, expectations
 from tests.helpers import physical_plan, rows, table
 
 CELLS = "i bigint, j bigint, a bigint"
@@ -105,6 +109,26 @@ def test_logistic_fit_of_separable_classes(spark):
     assert brute_force.logistic_loss(dense, y, 10, w) <= 1.01 * brute_force.logistic_loss(dense, y, 10)
 
 
+@pytest.mark.parametrize(
+    ("fit", "check", "hot_cell"),
+    [
+        (regression.fit_ridge, expectations.ridge_fit, "struct(1L AS i, j, a)"),
+        (regression.fit_logistic, expectations.logistic_fit, "struct(1L AS i, 77L AS j, 300L AS a)"),
+    ],
+    ids=["hot row", "hot cell"],
+)
+def test_fit_stays_quick_with_a_third_of_the_cells_on_one_key(
+    spark, data_root, tmp_path, monkeypatch, fit, check, hot_cell
+):
+    tables = shutil.copytree(data_root / "sf0.001", tmp_path / "tables", copy_function=shutil.copyfile)
+    skewed = f"inline(array(IF(pmod(hash(i, j), 3) = 0, {hot_cell}, struct(i, j, a))))"
+    matrix = read_table(spark, str(tables), "matrix_cells").selectExpr(skewed)
+    pq.write_table(matrix.toArrow(), tables / "matrix_cells.parquet")
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 20)
+    weights = fit(*(read_table(spark, str(tables), name) for name in ("matrix_cells", "row_targets")))
+    check(weights.toArrow(), str(tables))
+
+
 def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
     monkeypatch.setattr(regression, "MAX_ITERATIONS", 1)
     with pytest.raises(ConvergenceError):
@@ -116,6 +140,6 @@ def test_completion_recovers_held_out_cells_of_a_low_rank_matrix(spark):
     dense = np.rint(rng.normal(0, 10, (70, 2)) @ rng.normal(0, 10, (2, 60))) + 1000
     training, held_out = completion.hold_out(cells(spark, dense), share=0.3)
     model = completion.LowRankModel.from_table(completion.fit_low_rank(training, rank=2, penalty=0.5).to_table())
-    rmse, baseline_rmse = model.errors(held_out).first()
+    _, rmse, baseline_rmse = model.errors(held_out).first()
     assert rmse < 0.1 * baseline_rmse
     assert rows(model.estimate(table(spark, "i bigint, j bigint", [(999, 999)]))) == [(999, 999, model.mean)]
