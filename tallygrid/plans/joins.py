@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallygrid.functions.draws import slot
 from tallygrid.functions.predicates import all_of
@@ -21,7 +22,7 @@ _SALTS_PER_TASK = 8
 class Salting:
     """Spreads the rows of hot keys over several tasks, and copies the matching lookup rows to each of them."""
 
-    on: Sequence[str]
+    on: T.StructType
     hot: DataFrame | None
 
     @classmethod
@@ -36,12 +37,12 @@ class Salting:
         hot = counts.where(share >= _HOT_SHARE).select("_key", F.ceil(share * _SALTS_PER_TASK).alias("_salts"))
         # Collecting pins the sample down, so that both sides of a join are salted alike.
         hot = hot.toArrow()
-        return cls(on, spark.createDataFrame(hot) if hot.num_rows else None)
+        return cls(facts.select(*on).schema, spark.createDataFrame(hot) if hot.num_rows else None)
 
     @property
     def keys(self) -> list[str]:
         """The columns on which the two prepared sides join."""
-        return list(self.on) if self.hot is None else [*self.on, "_salt"]
+        return [*self.on.names] if self.hot is None else [*self.on.names, "_salt"]
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give every row one of its key's salts. Row order plays no part, so a retried task picks the same."""
@@ -58,7 +59,9 @@ class Salting:
         return self._with_salts(table).withColumn("_salt", salts).drop("_salts")
 
     def _with_salts(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", F.xxhash64(*self.on)).join(F.broadcast(self.hot), "_key", "left").drop("_key")
+        # Equal numbers of different types have different hashes, so both sides are hashed in the sampled type.
+        key = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.on))
+        return df.withColumn("_key", key).join(F.broadcast(self.hot), "_key", "left").drop("_key")
 
 
 def lookup_join(

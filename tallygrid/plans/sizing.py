@@ -30,12 +30,10 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int | None = None)
 
 
 def can_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` is proven to fit in ``BROADCAST_BYTES``; never if the session has broadcasts turned off.
+    """Whether ``df`` is proven to fit in the session's ``BROADCAST_BYTES``.
 
     The table is measured with one aggregate, unless its rows have a fixed width and ``max_rows`` bounds them.
     """
-    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
     limit, fixed = _setting(df.sparkSession, BROADCAST_BYTES), _FIELD_BYTES * len(df.schema)
     varying = [size for field in df.schema if (size := _payload_bytes(field))]
     if max_rows is not None and not varying:

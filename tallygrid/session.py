@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job with many stages would otherwise evict generated code that its next iteration or batch needs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,7 +32,8 @@ class GrowingProduct(_ProductJob):
     """The product of a matrix and a vector whose triples arrive as text lines, in any order.
 
     A batch adds its cells times the whole vector, plus the earlier cells times its vector entries. Both are stored
-    in column order, so only the part of the history that spans the batch's columns is read.
+    in column order, so only the part of the history that spans the batch's columns is read. Invalid lines are left
+    out, and counted in the query's progress reports.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,7 +42,8 @@ class GrowingProduct(_ProductJob):
         self.entries = AppendTable(spark, f"{folder}/entries", "j bigint, v bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_triple_lines(stream).where(IS_VALID).select("i", "j", "v")
+        parsed = parse_triple_lines(stream).observe("lines", F.count_if(~F.expr(IS_VALID)).alias("n_invalid"))
+        return parsed.where(IS_VALID).select("i", "j", "v")
 
     def store(self, batch: DataFrame, version: int) -> None:
         batch, spans = checkpoint_with(batch, columnar=True, cells=_span("i >= 0"), entries=_span("i < 0"))

@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 
 from tallygrid.session import create_session, session_settings
 from tests import odd_tables
-
-pytest.register_assert_rewrite("tests.helpers", "tests.expectations")
+from tests.helpers import NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, spark):
     """Runs a test twice: as it is, and as if every table were too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1} if request.param == "shuffle" else {}):
+    with session_settings(spark, NO_BROADCASTS if request.param == "shuffle" else {}):
         yield
 
 

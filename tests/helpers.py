@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallygrid.plans.sizing import BROADCAST_BYTES
 from tallygrid.sources.tables import SCHEMAS
 
 MAX = 2**63 - 1
 MIN = -(2**63)
 
+NO_BROADCASTS = {BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def table(spark: SparkSession, schema: str, records: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given rows. It goes through Arrow, so that reading it starts no Python workers."""

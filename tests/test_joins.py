@@ -26,6 +26,10 @@ def test_lookup_join_agrees_with_a_plain_join(spark, facts, either_join, how):
     assert rows(lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
+def test_lookup_join_of_keys_with_different_types(spark, facts, either_join):
+    assert lookup_join(facts, table(spark, "key int", [(0,)]), ["key"]).count() == 8_000
+
+
 def test_a_table_above_the_limit_is_met_in_a_salted_shuffle(spark, facts):
     lookup = spark.range(16_000).toDF("key")
     assert "BroadcastHashJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from tallygrid.operators import matrices, products
 from tallygrid.queries import matrices as queries
 from tallygrid.session import session_settings
-from tests.helpers import MAX, MIN, assert_same_table, physical_plan, rows, run_sql, table
+from tests.helpers import MAX, MIN, NO_BROADCASTS, assert_same_table, physical_plan, rows, run_sql, table
 
 CELLS = "i bigint, j bigint, a bigint"
 ENTRIES = "j bigint, v bigint"
@@ -72,5 +72,5 @@ def test_the_matrix_is_scanned_with_pushed_filters_and_not_shuffled_for_the_join
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_root, query, sql):
     tables = str(data_root / "sf0.01")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, NO_BROADCASTS):
         assert_same_table(query(spark, tables).toArrow(), run_sql(sql, tables))
