@@ -24,5 +24,5 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def checkpoint_folder(checkpointed: DataFrame) -> str:
-    """The folder that ``DataFrame.checkpoint`` wrote for the DataFrame it returned."""
-    return checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    """The folder that ``DataFrame.checkpoint`` wrote, given its result or a projection of that."""
+    return checkpointed._jdf.queryExecution().analyzed().collectLeaves().head().rdd().getCheckpointFile().get()

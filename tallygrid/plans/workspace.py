@@ -52,7 +52,8 @@ def checkpoint(df: DataFrame, columnar: bool = False) -> DataFrame:
     shared_folder(spark)
     saved = df.checkpoint()
     _remove_later(spark, filesystem.checkpoint_folder(saved))
-    return saved
+    # Renaming gives the columns new identities. With the old ones, Spark may fail to join the copy to its source.
+    return saved.toDF(*saved.columns)
 
 
 def checkpoint_with(df: DataFrame, columnar: bool = False, **figures: Column) -> tuple[DataFrame, dict]:

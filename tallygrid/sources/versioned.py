@@ -105,16 +105,20 @@ class UpsertTable(_VersionedFolders):
         """Insert or replace the rows of ``df``, which has one row per key."""
         self._write(df, version, _PART)
         if len(self._live_folders(version + 1)[1]) >= self.compact_after:
-            self._write(self.read(before=version + 1), version, _FULL)
+            self._write(self.read(before=version + 1).sortWithinPartitions(*self.keys), version, _FULL)
 
     def accumulate(self, deltas: DataFrame, version: int, merge: Sequence[Column]) -> None:
         """Upsert every key of ``deltas``, combining its stored row and its new row with the aggregates ``merge``.
 
-        ``deltas`` is read several times, so it should be a checkpoint.
+        ``deltas`` is read several times, so it should be a checkpoint. Stored rows outside its range of the first
+        key are skipped by the Parquet statistics, so a table that grows with time should have time as its first key.
         """
         deltas = deltas.to(self.schema)
         if self._folders("*", before=version):
-            deltas = filter_by_keys(self.read(before=version), deltas, self.keys, "left_semi").unionByName(deltas)
+            first = F.col(self.keys[0])
+            lowest, highest = (deltas.agg(end(first)).scalar() for end in (F.min, F.max))
+            stored = self.read(before=version).where(first.between(lowest, highest) | first.isNull())
+            deltas = filter_by_keys(stored, deltas, self.keys, "left_semi").unionByName(deltas)
         self.upsert(deltas.groupBy(*self.keys).agg(*merge), version)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tallygrid.plans.workspace import checkpoint
+from tallygrid.queries import distances
+from tallygrid.session import session_settings
 from tallygrid.spatial import diameters, metric, neighbours, sets
 from tallygrid.spatial.farthest_first import farthest_first_centres
 from tallygrid.spatial.kmeans import kmeans
@@ -19,7 +21,7 @@ from tallygrid.spatial.outline import outlines
 from tallygrid.spatial.points import pack_as_one_group
 from tallygrid.spatial.pruning import possible_ends
 from tests import brute_force
-from tests.helpers import MAX, MIN, rows, table
+from tests.helpers import MAX, MIN, rows, run_sql, table
 
 
 def sphere(n: int) -> np.ndarray:
@@ -132,6 +134,13 @@ def test_nearest_neighbours_across_many_cells(spark, shape):
     assert rows(nearest_neighbours(points(spark, coords), cell_points=100)) == wanted
 
 
+def test_nearest_neighbours_without_adaptive_execution(spark, table_folders):
+    tables = table_folders["odd"]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = rows(distances.nearest_neighbour(spark, tables))
+    assert found == rows(run_sql(distances.NEAREST_NEIGHBOUR_SQL, tables))
+
+
 @pytest.mark.parametrize("scale", [1e-30, 1.0, 1e36])
 def test_max_vector_distance_is_exact_at_any_scale(spark, scale):
     vectors = (scale * np.random.default_rng(5).normal(size=(2500, 16))).astype(np.float32).astype(np.float64)
