@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.jobs import text_files
-from tallygrid.queries.catalog import all_queries
+from tallygrid.queries.catalog import all_queries, writes_tables
 from tallygrid.session import create_session
 from tallygrid.streaming.inputs import stream_lines, stream_parquet
 from tallygrid.streaming.products import GrowingProduct
@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     command.add_argument("tables", help="the folder that holds <table>.parquet")
     command.add_argument("output", help="a new folder for the Parquet result")
+    command.add_argument("--folder", help="where to keep the tables that the query writes, such as a model or state")
     command.set_defaults(run=_run_query)
 
     command = commands.add_parser("stream", help="Keep a result current while files arrive; resumes where it stopped.")
@@ -75,7 +76,11 @@ def _run_file_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    all_queries()[arguments.name](spark, arguments.tables).write.parquet(arguments.output)
+    query = all_queries()[arguments.name]
+    if arguments.folder and not writes_tables(query):
+        raise SystemExit(f"{arguments.name} keeps no tables, so it takes no --folder")
+    options = {"folder": arguments.folder} if arguments.folder else {}
+    query(spark, arguments.tables, **options).write.parquet(arguments.output)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -9,10 +9,13 @@ from pyspark.sql import types as T
 
 from tallygrid.functions.draws import slot
 from tallygrid.functions.predicates import all_of
-from tallygrid.plans.sizing import can_broadcast, task_count
+from tallygrid.plans.sizing import can_broadcast, size_bound, task_count
 
 SAMPLE_ROWS_PER_TASK = 256
 
+# The most of a lookup table that one task keeps as a hash table.
+HASH_TABLE_BYTES = 64 << 20
+
 # A key is hot from half a task's rows up, and is then cut into pieces of an eighth of a task.
 _HOT_SHARE = 1 / 2
 _SALTS_PER_TASK = 8
@@ -72,10 +75,17 @@ def lookup_join(
     The table is broadcast if it is proven small, and otherwise met in a shuffle with the hot keys salted.
     A known bound on the table's rows, ``max_rows``, saves measuring it.
     """
-    if can_broadcast(table, max_rows):
+    spark, size = facts.sparkSession, size_bound(table, max_rows)
+    if can_broadcast(spark, size):
         return facts.join(F.broadcast(table), list(on), how)
-    salting = Salting.sample(facts, on, facts.count())
-    return salting.scatter(facts).join(salting.replicate(table).hint("merge"), salting.keys, how).drop("_salt")
+    rows = facts.count()
+    tasks = max(task_count(spark, rows), task_count(spark, size, HASH_TABLE_BYTES))
+    salting = Salting.sample(facts, on, rows, tasks)
+    scattered = salting.scatter(facts).repartition(tasks, *salting.keys)
+    replicated = salting.replicate(table).repartition(tasks, *salting.keys)
+    # Hashing saves sorting the facts, but cannot spill.
+    strategy = "shuffle_hash" if size <= tasks * HASH_TABLE_BYTES else "merge"
+    return scattered.join(replicated.hint(strategy), salting.keys, how).drop("_salt")
 
 
 def filter_by_keys(df: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -85,4 +95,5 @@ def filter_by_keys(df: DataFrame, other: DataFrame, on: Sequence[str], how: str)
     """
     keys = other.select(*(F.col(column).alias(f"_other_{column}") for column in on))
     same_key = all_of(F.equal_null(column, f"_other_{column}") for column in on)
-    return df.join(keys.hint("broadcast" if can_broadcast(keys) else "merge"), same_key, how)
+    strategy = "broadcast" if can_broadcast(df.sparkSession, size_bound(keys)) else "merge"
+    return df.join(keys.hint(strategy), same_key, how)

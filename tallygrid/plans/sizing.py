@@ -29,17 +29,22 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int | None = None)
     return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, by_size))
 
 
-def can_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` is proven to fit in the session's ``BROADCAST_BYTES``.
+def can_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table with this ``size_bound`` is within the session's limit for broadcasts."""
+    return size <= _setting(spark, BROADCAST_BYTES)
+
+
+def size_bound(df: DataFrame, max_rows: int | None = None) -> int:
+    """At most how many bytes the rows of ``df`` take in memory.
 
     The table is measured with one aggregate, unless its rows have a fixed width and ``max_rows`` bounds them.
     """
-    limit, fixed = _setting(df.sparkSession, BROADCAST_BYTES), _FIELD_BYTES * len(df.schema)
+    fixed = _FIELD_BYTES * len(df.schema)
     varying = [size for field in df.schema if (size := _payload_bytes(field))]
     if max_rows is not None and not varying:
-        return max_rows * fixed <= limit
+        return max_rows * fixed
     row_bytes = " + ".join([f"{fixed}L", *(f"coalesce({size}, 0)" for size in varying)])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    return df.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
 def _payload_bytes(field: T.StructField) -> str | None:

@@ -1,5 +1,8 @@
 """Ready-made queries over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
+A query that writes tables also takes the ``folder`` to keep them in. Without one they go to a scratch folder that
+lasts until the application ends.
+
 Where plain SQL can state a query's result, a ``*_SQL`` constant beside the function does so in DuckDB's
 dialect, and the tests hold the two against each other.
 """

@@ -50,11 +50,11 @@ KEYED_MEAN_SQL = """
 SELECT series_id, count(val) AS n, sum(val)::DOUBLE / count(val) AS mean FROM numbers GROUP BY series_id"""
 
 
-def mean_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_from_partials(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each group's mean, merged from stored summaries per series and day of loading."""
     numbers = read_table(spark, data_dir, "numbers").withColumn("load_date", utc_date("loaded_at"))
     partials = aggregates.partial_sums(numbers, "val", ["grp", "series_id", "load_date"])
-    stored = write_parquet(partials, f"{scratch_folder(spark, 'means')}/partials")
+    stored = write_parquet(partials, f"{folder or scratch_folder(spark, 'means')}/partials")
     return aggregates.merge_partial_sums(stored, ["grp"])
 
 

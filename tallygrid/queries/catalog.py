@@ -16,5 +16,14 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in (text_files, aggregates, ordering, distances, matrices, estimates, iterative, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and _parameters(function) - {"folder"} == {"spark", "data_dir"}
     }
+
+
+def writes_tables(query: Query) -> bool:
+    """Whether a query takes a ``folder`` for the tables that it writes."""
+    return "folder" in _parameters(query)
+
+
+def _parameters(function: Callable) -> set[str]:
+    return set(inspect.signature(function).parameters)

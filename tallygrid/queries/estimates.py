@@ -43,10 +43,10 @@ def distinct_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_distinct(read_table(spark, data_dir, "numbers"), "val", ["grp"])
 
 
-def rolling_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_distinct_estimate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each group's seven-day distinct counts, estimated from stored sketches of its single days."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "numbers"), "val", "ts", ["grp"])
-    stored = write_parquet(daily, f"{scratch_folder(spark, 'sketches')}/daily")
+    stored = write_parquet(daily, f"{folder or scratch_folder(spark, 'sketches')}/daily")
     return sketches.rolling_distinct(stored, "ts_date", ["grp"])
 
 

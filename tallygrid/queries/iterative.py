@@ -14,13 +14,14 @@ def _matrix_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "matrix_cells"), read_table(spark, data_dir, "row_targets")
 
 
-def _saved(model: DataFrame, name: str) -> DataFrame:
-    return write_parquet(model, f"{scratch_folder(model.sparkSession, 'model')}/{name}")
+def _saved(model: DataFrame, folder: str | None, name: str) -> DataFrame:
+    return write_parquet(model, f"{folder or scratch_folder(model.sparkSession, 'model')}/{name}")
 
 
-def power_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_iteration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The matrix's dominant eigenvector as approached by ten products, with progress saved along the way."""
-    return stationary.power_iteration(read_table(spark, data_dir, "matrix_cells"), scratch_folder(spark, "power"))
+    matrix = read_table(spark, data_dir, "matrix_cells")
+    return stationary.power_iteration(matrix, folder or scratch_folder(spark, "power"))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +44,19 @@ def top_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return singular_values.top_singular_values(read_table(spark, data_dir, "matrix_cells"))
 
 
-def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The saved weights whose product with the matrix best predicts the observed responses."""
-    return _saved(regression.fit_ridge(*_matrix_and_targets(spark, data_dir)), "weights")
+    return _saved(regression.fit_ridge(*_matrix_and_targets(spark, data_dir)), folder, "weights")
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The saved weights whose product with the matrix best separates the rows into their two classes."""
-    return _saved(regression.fit_logistic(*_matrix_and_targets(spark, data_dir)), "weights")
+    return _saved(regression.fit_logistic(*_matrix_and_targets(spark, data_dir)), folder, "weights")
 
 
-def low_rank_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_rank_completion(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The saved row and column factors, learned from all stored cells, from which any missing cell is estimated."""
-    return _saved(completion.fit_low_rank(read_table(spark, data_dir, "matrix_cells")).to_table(), "factors")
+    return _saved(completion.fit_low_rank(read_table(spark, data_dir, "matrix_cells")).to_table(), folder, "factors")
 
 
 def low_rank_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,6 @@ def farthest_first_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.withColumnRenamed("id", "point_id")
 
 
-def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_points(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sixteen saved centres that summarise the points by least squared distance."""
-    return _saved(kmeans.kmeans(points_in_space(spark, data_dir)), "centres")
+    return _saved(kmeans.kmeans(points_in_space(spark, data_dir)), folder, "centres")

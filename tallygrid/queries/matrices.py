@@ -121,10 +121,10 @@ UNION ALL SELECT 'missing_entry', NULL, j, count(*) FROM cells ANTI JOIN entries
 UNION ALL SELECT 'unused_entry', NULL, j, count(*) FROM entries ANTI JOIN cells USING (j) GROUP BY j"""
 
 
-def matrix_compress(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_compress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The matrix as compressed rows with gap-free indices, as written in row-major order."""
     compressed = matrices.compress_rows(read_table(spark, data_dir, "matrix_cells"))
-    return write_parquet(compressed, f"{scratch_folder(spark, 'matrix')}/compressed")
+    return write_parquet(compressed, f"{folder or scratch_folder(spark, 'matrix')}/compressed")
 
 
 COMPRESSED_ROWS_SQL = f"""WITH {MERGED_CELLS}
@@ -133,9 +133,9 @@ SELECT row_number() OVER (ORDER BY i, j) - 1 AS pos, i, j, a::BIGINT AS a, dense
 FROM cells WHERE a <> 0"""
 
 
-def matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored matrix after the log in ``cell_changes`` has been merged into it."""
-    stored = StoredMatrix(spark, scratch_folder(spark, "matrix"))
+    stored = StoredMatrix(spark, folder or scratch_folder(spark, "matrix"))
     stored.initialize(read_table(spark, data_dir, "matrix_cells"))
     stored.apply(read_table(spark, data_dir, "cell_changes"))
     return stored.read()

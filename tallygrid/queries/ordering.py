@@ -84,9 +84,9 @@ SELECT series_id, pos, num_id, (sum(val) OVER latest)::DOUBLE / count(*) OVER la
 FROM placed WINDOW latest AS (PARTITION BY series_id ORDER BY pos ROWS 99 PRECEDING)"""
 
 
-def write_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ordered(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table delivered as files in order of value and id, and read back with each row's place in them."""
-    folder = scratch_folder(spark, "ordered")
+    folder = folder or scratch_folder(spark, "ordered")
     sorted_table.write_ordered(read_table(spark, data_dir, "numbers"), ["val", "num_id"], folder)
     return sorted_table.read_ordered(spark, folder).select("pos", "num_id", "val")
 
@@ -94,12 +94,12 @@ def write_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDERED_RECORDS_SQL = "SELECT row_number() OVER (ORDER BY val NULLS FIRST, num_id) - 1 AS pos, num_id, val FROM numbers"
 
 
-def sorted_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest day's load merged into a stored sorted table of the earlier ones, with old and new positions."""
     numbers = read_table(spark, data_dir, "numbers")
     latest = numbers.agg(F.unix_seconds(F.max("loaded_at"))).first()[0] or 0
     is_new = F.col("loaded_at") >= F.timestamp_seconds(F.lit(latest - latest % DAY_SECONDS))
-    table = sorted_table.PositionedTable(spark, scratch_folder(spark, "sorted"), ["val", "num_id"], "num_id")
+    table = sorted_table.PositionedTable(spark, folder or scratch_folder(spark, "sorted"), ["val", "num_id"], "num_id")
     table.create(numbers.where(~is_new).select("num_id", "val"))
     table.merge(numbers.where(is_new).select("num_id", "val"))
     return table.read().select("pos", "old_pos", "num_id", "val")

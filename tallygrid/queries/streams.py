@@ -24,9 +24,10 @@ SELECT count(val) AS n, count(*) - count(val) AS n_invalid, sum(val)::DOUBLE / c
 FROM parsed"""
 
 
-def stream_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_series_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each series' count, mean and diameter, with redelivered records counted once."""
-    return SeriesStatistics(spark, scratch_folder(spark, "series")).catch_up(stream_table(spark, data_dir, "numbers"))
+    job = SeriesStatistics(spark, folder or scratch_folder(spark, "series"))
+    return job.catch_up(stream_table(spark, data_dir, "numbers"))
 
 
 SERIES_STATISTICS_SQL = """
@@ -34,14 +35,16 @@ SELECT series_id, count(*) AS n, sum(val)::DOUBLE / count(*) AS mean, max(val) -
 FROM (SELECT DISTINCT ON (num_id) * FROM numbers WHERE val IS NOT NULL) GROUP BY series_id"""
 
 
-def stream_new_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_values(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each integer with the record that first brought it."""
-    return NewValues(spark, scratch_folder(spark, "new-values")).catch_up(stream_table(spark, data_dir, "numbers"))
+    job = NewValues(spark, folder or scratch_folder(spark, "new-values"))
+    return job.catch_up(stream_table(spark, data_dir, "numbers"))
 
 
-def stream_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each group's hourly mean, distinct count and diameter by event time, with late records set aside."""
-    return HourlyProfile(spark, scratch_folder(spark, "hourly")).catch_up(stream_table(spark, data_dir, "numbers"))
+    job = HourlyProfile(spark, folder or scratch_folder(spark, "hourly"))
+    return job.catch_up(stream_table(spark, data_dir, "numbers"))
 
 
 HOURLY_PROFILE_SQL = """
@@ -55,9 +58,9 @@ SELECT hour_start, grp, count(on_time) AS n, count(*) - count(on_time) AS n_late
 FROM records GROUP BY hour_start, grp"""
 
 
-def stream_range_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_range_partition(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The size and extent of every value range, once all records have been filed under theirs."""
-    job = RangePartitioner(spark, scratch_folder(spark, "ranges"), read_table(spark, data_dir, "splitters"))
+    job = RangePartitioner(spark, folder or scratch_folder(spark, "ranges"), read_table(spark, data_dir, "splitters"))
     return job.catch_up(stream_table(spark, data_dir, "numbers"))
 
 
@@ -71,9 +74,10 @@ def stream_matvec(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "triple_lines")))
 
 
-def stream_matvec_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_matvec_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored matrix-vector product, kept current under the stream of ``cell_changes``."""
-    job = EditedProduct(spark, scratch_folder(spark, "product"), read_table(spark, data_dir, "vector_entries"))
+    vector = read_table(spark, data_dir, "vector_entries")
+    job = EditedProduct(spark, folder or scratch_folder(spark, "product"), vector)
     job.initialize(read_table(spark, data_dir, "matrix_cells"))
     return job.catch_up(stream_table(spark, data_dir, "cell_changes"))
 

@@ -21,40 +21,40 @@ def restore_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
-def _job_paths(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
-    return restore_text_files(spark, data_dir, table), f"{scratch_folder(spark, 'job')}/output"
+def _job_paths(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> tuple[str, str]:
+    return restore_text_files(spark, data_dir, table), f"{folder or scratch_folder(spark, 'job')}/output"
 
 
-def mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The mean of all integers in the number files, with the counts of valid and invalid lines."""
-    return jobs.mean(spark, *_job_paths(spark, data_dir, "number_lines"))
+    return jobs.mean(spark, *_job_paths(spark, data_dir, "number_lines", folder))
 
 
 MEAN_OF_LINES_SQL = f"""WITH {PARSED_INTEGERS}
 SELECT count(val) AS n, count(*) - count(val) AS n_invalid, sum(val)::DOUBLE / count(val) AS mean FROM parsed"""
 
 
-def distinct_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_count_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Exactly how many different integers the number files hold."""
-    return jobs.distinct_count(spark, *_job_paths(spark, data_dir, "number_lines"))
+    return jobs.distinct_count(spark, *_job_paths(spark, data_dir, "number_lines", folder))
 
 
 DISTINCT_COUNT_OF_LINES_SQL = f"""WITH {PARSED_INTEGERS}
 SELECT count(val) AS n, count(*) - count(val) AS n_invalid, count(DISTINCT val) AS n_distinct FROM parsed"""
 
 
-def max_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_distance_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The largest distance between any two integers in the number files."""
-    return jobs.max_distance(spark, *_job_paths(spark, data_dir, "number_lines"))
+    return jobs.max_distance(spark, *_job_paths(spark, data_dir, "number_lines", folder))
 
 
 MAX_DISTANCE_OF_LINES_SQL = f"""WITH {PARSED_INTEGERS}
 SELECT count(val) AS n, count(*) - count(val) AS n_invalid, max(val) - min(val) AS max_dist FROM parsed"""
 
 
-def matrix_vector_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_vector_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The product of the matrix and the vector in the triple files, as written in row order."""
-    return jobs.matrix_vector(spark, *_job_paths(spark, data_dir, "triple_lines")).table
+    return jobs.matrix_vector(spark, *_job_paths(spark, data_dir, "triple_lines", folder)).table
 
 
 PRODUCT_OF_TRIPLES_SQL = f"""WITH {PARSED_TRIPLES},
@@ -62,18 +62,18 @@ entries AS (SELECT j, sum(v) AS x FROM triples WHERE i = -1 GROUP BY j)
 SELECT i, sum(v * coalesce(x, 0))::BIGINT AS y FROM triples LEFT JOIN entries USING (j) WHERE i >= 0 GROUP BY i"""
 
 
-def sample_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_sort_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The integers of the number files with their global positions, as written in ascending order."""
-    return jobs.sort(spark, *_job_paths(spark, data_dir, "number_lines")).table
+    return jobs.sort(spark, *_job_paths(spark, data_dir, "number_lines", folder)).table
 
 
 SORTED_LINES_SQL = f"""WITH {PARSED_INTEGERS}
 SELECT row_number() OVER (ORDER BY val) - 1 AS pos, val FROM parsed WHERE val IS NOT NULL"""
 
 
-def scan_integer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_integer_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every line of the number files, as loaded into the typed table or the quarantine."""
-    loaded = jobs.load_integers(spark, *_job_paths(spark, data_dir, "number_lines"))
+    loaded = jobs.load_integers(spark, *_job_paths(spark, data_dir, "number_lines", folder))
     return loaded.valid.unionByName(loaded.quarantine)
 
 
@@ -85,9 +85,9 @@ SELECT line,
 FROM parsed"""
 
 
-def scan_matrix_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_matrix_triples(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every line of the triple files, as loaded into the typed table or the quarantine."""
-    loaded = jobs.load_triples(spark, *_job_paths(spark, data_dir, "triple_lines"))
+    loaded = jobs.load_triples(spark, *_job_paths(spark, data_dir, "triple_lines", folder))
     return loaded.valid.unionByName(loaded.quarantine)
 
 
@@ -99,10 +99,10 @@ SELECT line,
 FROM whole"""
 
 
-def split_matrix_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_matrix_vector(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """What the matrix table and the vector table hold once the triples have been split into them."""
     lines = read_table(spark, data_dir, "triple_lines")
-    matrix, vector = jobs.split_matrix_vector(lines, scratch_folder(spark, "split"))
+    matrix, vector = jobs.split_matrix_vector(lines, folder or scratch_folder(spark, "split"))
     cells = matrix.selectExpr("'matrix' AS kind", "i", "j", "a AS v")
     return cells.unionByName(vector.selectExpr("'vector' AS kind", f"{VECTOR_ROW}L AS i", "j", "v"))
 

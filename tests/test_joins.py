@@ -34,7 +34,8 @@ def test_a_table_above_the_limit_is_met_in_a_salted_shuffle(spark, facts):
     lookup = spark.range(16_000).toDF("key")
     assert "BroadcastHashJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))
     with session_settings(spark, {sizing.BROADCAST_BYTES: 1000}):
-        assert "SortMergeJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))
+        assert "ShuffledHashJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"]))
+    assert "SortMergeJoin [key" in physical_plan(lookup_join(facts, lookup, ["key"], max_rows=10**12))
 
 
 def test_salting_spreads_a_hot_key(spark, facts):
@@ -44,10 +45,11 @@ def test_salting_spreads_a_hot_key(spark, facts):
 
 def test_the_size_check_counts_long_strings_and_arrays(spark):
     many = spark.range(100)
-    assert sizing.can_broadcast(many.select(F.lit("x")), max_rows=100)
-    assert not sizing.can_broadcast(many.select(F.repeat(F.col("id").cast("string"), 1_000_000)), max_rows=100)
-    assert not sizing.can_broadcast(many.select(F.array_repeat("id", 100_000)), max_rows=100)
-    assert not sizing.can_broadcast(many, max_rows=10**9)
+    assert sizing.size_bound(many.select(F.lit("x")), max_rows=100) < 10**4
+    assert sizing.size_bound(many.select(F.repeat(F.lit("x"), 10**4)), max_rows=100) > 10**6
+    assert sizing.size_bound(many.select(F.array_repeat("id", 10**4)), max_rows=100) > 8 * 10**6
+    assert sizing.size_bound(many.select(F.array(F.array_repeat("id", 10**4))), max_rows=100) > 8 * 10**6
+    assert sizing.size_bound(many, max_rows=10**9) > 8 * 10**9
 
 
 def test_filtering_by_keys_matches_null_with_null(spark, either_join):

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallygrid import filesystem
+from tallygrid import cli, filesystem
 from tallygrid.jobs import sorted_table
 from tallygrid.jobs.stored_matrix import StoredMatrix
 from tallygrid.plans import workspace
@@ -83,6 +83,15 @@ def test_edit_logs_may_overlap_come_in_any_order_and_be_applied_again(spark, tab
     assert rows(stored.quarantine.read().select("change_id")) == rows(run_sql(invalid, tables))
 
 
+@pytest.mark.parametrize("name", ["write_ordered", "sorted_merge", "matrix_upsert", "stream_range_partition"])
+def test_a_query_run_again_on_its_folder_gives_the_same_result(spark, table_folders, tmp_path, name):
+    outputs = [str(tmp_path / run) for run in ("first", "second")]
+    for output in outputs:
+        cli.main(["query", name, table_folders["odd"], output, "--folder", str(tmp_path / "tables")])
+    first, second = (rows(spark.read.parquet(output)) for output in outputs)
+    assert first and first == second
+
+
 def test_a_loop_keeps_only_its_latest_checkpoint(spark):
     state = workspace.LoopState(spark.range(3))
     first = state.df
