@@ -2,38 +2,39 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallygrid.plans.scans import scan_in_order, sum_through
 from tallygrid.plans.search import SortedList
+from tallygrid.plans.workspace import checkpoint_with
 
-MAX_EMBEDDED_CUTS = 100_000
+MAX_LISTED_CUTS = 100_000
 
 
 class RangeBuckets:
     """The ranges between the integers in a column of ``splitters``.
 
     A value's bucket is the number of cuts at or below it, so a value equal to a cut goes to the upper bucket.
-    Repeated cuts each count and null cuts do not. Up to ``max_embedded`` cuts are put into the plan and searched
+    Repeated cuts each count and null cuts do not. Up to ``max_listed`` cuts are sent to every task and searched
     row by row with no shuffle; a longer list is merged with the rows in one scan.
     """
 
-    def __init__(self, splitters: DataFrame, cut: str = "cut", max_embedded: int = MAX_EMBEDDED_CUTS):
+    def __init__(self, splitters: DataFrame, cut: str = "cut", max_listed: int = MAX_LISTED_CUTS):
         self._cuts = splitters.where(F.isnotnull(cut)).select(F.col(cut).cast("bigint").alias("_key"))
-        head = self._cuts.take(max_embedded + 1)
-        self._embedded = SortedList([row[0] for row in head], T.LongType()) if len(head) <= max_embedded else None
+        head = self._cuts.limit(max_listed + 1).agg(F.sort_array(F.collect_list("_key")).alias("items"))
+        head, figures = checkpoint_with(head, size=F.max(F.size("items")))
+        self._list = SortedList(head, figures["size"]) if figures["size"] <= max_listed else None
 
     @property
     def max_buckets(self) -> int | None:
-        """How many buckets non-null values can fall in, if the cuts are few enough to be embedded."""
-        return None if self._embedded is None else len(self._embedded.items) + 1
+        """How many buckets non-null values can fall in, if the cuts are few enough to be listed."""
+        return None if self._list is None else self._list.size + 1
 
     def assign(self, df: DataFrame, value: str, output: str = "bucket") -> DataFrame:
         """Add the bucket of every row's ``value``; null for a null value."""
-        if self._embedded is None:
+        if self._list is None:
             counted = self._count_by_merging(df, value)
         else:
-            counted = self._embedded.count_at_most(df, F.col(value), "_cuts_below")
+            counted = self._list.count_at_most(df, F.col(value), "_cuts_below")
         bucket = F.when(F.isnotnull(value), F.col("_cuts_below").cast("bigint"))
         return counted.withColumn(output, bucket).drop("_cuts_below")
 

@@ -1,8 +1,8 @@
 """Sample sort: splitters from a bounded sample cut a sort order into even ranges, one per task.
 
-The splitters are constants in the plan, so a row's range depends on the row alone. Separate passes over a table
-therefore agree on the ranges, also when tasks are retried, which ``repartitionByRange`` does not promise. The
-sample affects only the balance, never a result.
+The splitters are chosen once and checkpointed, so a row's range depends on the row alone. Separate passes over a
+table therefore agree on the ranges, also when tasks are retried, which ``repartitionByRange`` does not promise.
+The sample affects only the balance, never a result.
 """
 
 import itertools
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tallygrid.functions.draws import uniform
 from tallygrid.functions.partitions import place_in_partition
 from tallygrid.functions.predicates import all_of
-from tallygrid.plans.search import JSON_OPTIONS, SortedList
+from tallygrid.plans.search import SortedList
 from tallygrid.plans.sizing import task_count
-from tallygrid.plans.workspace import checkpoint_counted
+from tallygrid.plans.workspace import checkpoint_counted, checkpoint_with
 
 SAMPLE_ROWS_PER_RANGE = 256
 MAX_SAMPLE_ROWS = 1_000_000
@@ -53,16 +53,17 @@ class Ranges:
         sample = gathered.toDF("drawn").select(F.sort_array("drawn").alias("drawn"), F.size("drawn").alias("n"))
         starts_range = f"k > 0 AND k * {ranges}L div n > (k - 1) * {ranges}L div n"
         half_range = f"greatest(int(n div {2 * ranges}), {_MIN_CROWD})"
-        splitters, crowded = sample.select(
-            F.to_json(F.expr(f"filter(drawn, (key, k) -> {starts_range})"), JSON_OPTIONS),
-            F.expr(f"array_contains(transform(drawn, (key, k) -> key <=> get(drawn, k + {half_range})), true)"),
-        ).first()
-        return cls(keys, SortedList(json.loads(splitters), sample.schema["drawn"].dataType.elementType), crowded)
+        chosen = sample.selectExpr(
+            f"filter(drawn, (key, k) -> {starts_range}) AS items",
+            f"array_contains(transform(drawn, (key, k) -> key <=> get(drawn, k + {half_range})), true) AS crowded",
+        )
+        chosen, figures = checkpoint_with(chosen, size=F.max(F.size("items")), crowded=F.max("crowded"))
+        return cls(keys, SortedList(chosen, figures["size"]), figures["crowded"])
 
     @property
     def count(self) -> int:
         """The number of ranges."""
-        return len(self.splitters.items) + 1
+        return self.splitters.size + 1
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``_range``, the number of the range that holds the row."""
@@ -76,7 +77,7 @@ class Ranges:
         """The rows whose group may reach beyond their range: its leading keys ``by`` are a bordering splitter's."""
 
         def shares_group(offset: int) -> Column:
-            splitter = F.get(self.splitters.literal(), F.col("_range") + offset)
+            splitter = self.splitters.item(F.col("_range") + offset)
             return all_of(F.equal_null(splitter[f"k{k}"], column) for k, column in enumerate(by))
 
         return assigned.where(shares_group(-1) | shares_group(0)) if by else assigned

@@ -1,28 +1,26 @@
-"""Binary search of a bounded, sorted list that is embedded in the plan."""
+"""Binary search of a bounded, sorted list that every task gets a copy of."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallygrid.functions.barrier import evaluated_once
 
-# By default, timestamps lose their microseconds on the way to JSON.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class SortedList:
-    """JSON values of one Spark type. Spark sorts them, so their order always agrees with its comparisons."""
+    """A sorted array of ``size`` elements: the column ``items`` of a checkpointed ``table`` with one row."""
+
+    table: DataFrame
+    size: int
 
-    items: list
-    item_type: T.DataType
+    def item(self, place: Column) -> Column:
+        """The element at a 0-based place, or null outside the list.
 
-    def literal(self) -> Column:
-        """The sorted array, which the optimizer folds into a constant."""
-        return F.sort_array(F.from_json(F.lit(json.dumps(self.items)), T.ArrayType(self.item_type), JSON_OPTIONS))
+        A scalar subquery hands the array to the tasks in compact form. A literal would be spelt out in the plan.
+        """
+        return F.get(self.table.select("items").scalar(), place)
 
     def count_at_most(self, df: DataFrame, key: Column, output: str) -> DataFrame:
         """Add ``output``: how many items are at most the row's ``key``.
@@ -30,8 +28,9 @@ class SortedList:
         The search is unrolled into one projection per halving, which stays inside whole-stage code generation
         where a higher-order function would be interpreted.
         """
-        found = df.withColumns({"_items": self.literal(), "_sought": key, "_found": F.lit(0)})
-        for bit in reversed(range(len(self.items).bit_length())):
-            step = f"IF(get(_items, _found + {2**bit - 1}) <= _sought, {2**bit}, 0)"
-            found = found.withColumn("_found", F.expr(f"_found + {step}"))
-        return found.withColumn(output, evaluated_once("_found")).drop("_items", "_sought", "_found")
+        found = F.col("_found")
+        df = df.withColumns({"_sought": key, "_found": F.lit(0)})
+        for bit in reversed(range(self.size.bit_length())):
+            further = found + 2**bit
+            df = df.withColumn("_found", F.when(self.item(further - 1) <= F.col("_sought"), further).otherwise(found))
+        return df.withColumn(output, evaluated_once(found)).drop("_sought", "_found")

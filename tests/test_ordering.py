@@ -102,15 +102,15 @@ def test_blocks_are_dealt_in_turn(spark):
     assert rows(ordering.assign_blocks(spark.range(7), ["id"], blocks=3)) == [(k, k % 3, 3) for k in range(7)]
 
 
-@pytest.mark.parametrize("max_embedded", [100, 2])
-def test_range_buckets_count_the_cuts_at_or_below_a_value(spark, max_embedded):
+@pytest.mark.parametrize("max_listed", [100, 2])
+def test_range_buckets_count_the_cuts_at_or_below_a_value(spark, max_listed):
     cuts, members = [MIN, 5, 5, 9, MAX], [MIN, 4, 5, 8, 9, 10, MAX] + [5] * 40
-    buckets = RangeBuckets(values(spark, [None, *reversed(cuts)]), "val", max_embedded)
+    buckets = RangeBuckets(values(spark, [None, *reversed(cuts)]), "val", max_listed)
     wanted = [(None, None)] + [(val, bisect_right(cuts, val)) for val in sorted(members)]
     assert rows(buckets.assign(values(spark, [None, *members]), "val")) == wanted
 
 
-def test_embedded_cuts_need_no_shuffle(spark):
+def test_a_few_cuts_need_no_shuffle(spark):
     assert "Exchange" not in physical_plan(RangeBuckets(values(spark, range(600)), "val").assign(spark.range(9), "id"))
 
 
