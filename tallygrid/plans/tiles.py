@@ -1,13 +1,13 @@
 """Many-to-many joins, for results that by definition have a term for every pair of rows with the same key.
 
 The rows of a large key are dealt into blocks, and every pair of blocks, a tile, becomes a join key of its own.
-No task then meets more than a block of rows from either side at once, however large a key is.
+However large a key is, its pairs are then spread over all tasks.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import slot
@@ -17,6 +17,9 @@ from tallygrid.plans.workspace import checkpoint_with
 
 BLOCK_ROWS = 256
 
+# Every row is copied once per block of the other side, so a huge key gets larger blocks rather than ever more.
+_MAX_BLOCKS_PER_TASK = 4
+
 _TILE = ["_tile_a", "_tile_b"]
 
 
@@ -79,9 +82,13 @@ class _Tiling:
         is_large = F.greatest("_rows_a", "_rows_b") > block_rows
         work = F.expr("sum((_rows_a + 1D) * (_rows_b + 1D))")
         sizes, figures = checkpoint_with(sizes, n_large=F.count_if(is_large), work=work)
-        blocks = (F.expr(f"greatest(ceil(_rows_{side} / {block_rows}), 1) AS _blocks_{side}") for side in "ab")
         tasks = task_count(sizes.sparkSession, int(figures["work"] or 0))
-        return cls(on, sizes.where(is_large).select(*on, *blocks), figures["n_large"], tasks)
+
+        def blocks(side: str) -> Column:
+            wanted = F.greatest(F.ceil(F.col(f"_rows_{side}") / block_rows), F.lit(1))
+            return F.least(wanted, F.lit(_MAX_BLOCKS_PER_TASK * tasks)).alias(f"_blocks_{side}")
+
+        return cls(on, sizes.where(is_large).select(*on, blocks("a"), blocks("b")), figures["n_large"], tasks)
 
     def with_blocks(self, df: DataFrame) -> DataFrame:
         """Add the numbers of blocks, ``_blocks_a`` and ``_blocks_b``, of every row's key."""

@@ -59,6 +59,7 @@ def _search(positions: DataFrame, n: int, cell_points: int) -> DataFrame:
     cells = _Cells(KdTree(sample, ceil_div(len(sample), wanted), sample=True))
 
     located = positions.mapInArrow(cells.locate, "coords array<bigint>, id bigint, is_shared boolean, cell int")
+    # Given the bound method itself, Spark would count ``self`` as an argument and pass the group's key too.
     visits = cells.gather(located).applyInArrow(lambda cell: cells.plan_visits(cell), _VISITS)
     answers = cells.gather(visits).applyInArrow(_answer_visits, _ANSWERS)
     best = answers.groupBy("id").agg(F.expr("min(struct(sq_dist, neighbour_id)) FILTER (WHERE sq_dist > 0) AS best"))

@@ -17,8 +17,8 @@ from tallygrid.plans.workspace import checkpoint
 from tallygrid.spatial.metric import offsets, squared_distance_matrix
 from tallygrid.spatial.points import map_packs
 
-# Square roots of rounded squared distances are only good to about 1e-8 of the group's extent.
-_RADIUS_MARGIN = 1e-6
+# Squared radii are raised by this share of the far pair's squared distance, some fifty times their rounding error.
+_ROUNDING_ALLOWANCE = 1e-12
 
 
 def possible_ends(packs: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -37,11 +37,12 @@ def possible_ends(packs: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def _cells_and_radii(coords: np.ndarray, corners: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cell, and its distances from the midpoints towards every cell and, last, of the far pair."""
-    points, corners, middle = offsets(coords, ends[0]), offsets(corners, ends[0]), offsets(ends[1], ends[0]) / 2
+    """Each point's cell, and bounds on its distances from the midpoints towards every cell and of the far pair."""
+    points, corners, far_end = (offsets(positions, ends[0]) for positions in (coords, corners, ends[1]))
     cells = squared_distance_matrix(points, corners).argmin(axis=1)
-    from_midpoints = np.sqrt(squared_distance_matrix(points - corners[cells] / 2, corners / 2))
-    return cells, np.column_stack([from_midpoints, np.linalg.norm(points - middle, axis=1)])
+    towards_cells = squared_distance_matrix(points - corners[cells] / 2, corners / 2)
+    squared = np.column_stack([towards_cells, np.square(points - far_end / 2).sum(axis=1)])
+    return cells, np.sqrt(squared + _ROUNDING_ALLOWANCE * (far_end @ far_end))
 
 
 def _reaches(coords: np.ndarray, corners: np.ndarray, ends: np.ndarray) -> dict:
@@ -59,5 +60,5 @@ def _within_reach(
     reaches = reaches.reshape(len(corners), -1)
     via_corners = radii[:, :-1] + reaches[:, :-1].T[cells]
     via_middle = radii[:, -1:] + reaches[:, -1]
-    kept = np.minimum(via_corners, via_middle).max(axis=1) >= dist * (1 - _RADIUS_MARGIN)
+    kept = np.minimum(via_corners, via_middle).max(axis=1) >= dist
     return {"id": ids[kept], "coords": to_lists(coords[kept])}

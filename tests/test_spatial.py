@@ -13,13 +13,12 @@ from pyspark.errors import PySparkException
 from tallygrid.plans.workspace import checkpoint
 from tallygrid.queries import distances
 from tallygrid.session import session_settings
-from tallygrid.spatial import diameters, metric, neighbours, sets
+from tallygrid.spatial import diameters, metric, neighbours, pruning, sets
 from tallygrid.spatial.farthest_first import farthest_first_centres
 from tallygrid.spatial.kmeans import kmeans
 from tallygrid.spatial.neighbours import nearest_neighbours
 from tallygrid.spatial.outline import outlines
 from tallygrid.spatial.points import pack_as_one_group
-from tallygrid.spatial.pruning import possible_ends
 from tests import brute_force
 from tests.helpers import MAX, MIN, rows, run_sql, table
 
@@ -35,6 +34,12 @@ def triangle(n: int) -> np.ndarray:
     return (10**6 * np.eye(6)[rng.integers(3, size=n)] + rng.normal(0, 20_000, (n, 6))).astype(np.int64)
 
 
+def dumbbell(n: int) -> np.ndarray:
+    """Two tiny clusters, nearly as far apart as a squared distance allows."""
+    rng = np.random.default_rng(7)
+    return 10**9 * rng.integers(2, size=(n, 1)) + rng.integers(30, size=(n, 6))
+
+
 def grid(n: int) -> np.ndarray:
     """Many equal positions and tied distances, at the edge of the 64-bit range."""
     return MAX - np.random.default_rng(3).integers(3, size=(n, 6))
@@ -44,7 +49,7 @@ def strays(n: int) -> np.ndarray:
     return (100 * np.random.default_rng(4).standard_cauchy((n, 6))).astype(np.int64)
 
 
-shapes = pytest.mark.parametrize("shape", [sphere, triangle, grid, strays])
+shapes = pytest.mark.parametrize("shape", [sphere, triangle, dumbbell, grid, strays])
 
 
 @st.composite
@@ -71,6 +76,16 @@ def test_searches_inside_a_task_agree_with_all_pairs(coords):
     assert search.sq_dist.tolist() == squared.min(axis=1).tolist()
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(positions())
+def test_pruning_keeps_every_end_of_a_farthest_pair_even_if_the_known_pair_is_one(coords):
+    squared = np.square(coords[:, None] - coords).sum(axis=2)
+    ends, corners = coords[list(divmod(squared.argmax(), len(coords)))], coords[::7]
+    reaches = pruning._reaches(coords, corners, ends)["reach"]
+    kept = pruning._within_reach(np.arange(len(coords)), coords, corners, ends, math.sqrt(squared.max()), reaches)
+    assert set(kept["id"]) >= set(np.nonzero(squared == squared.max())[0])
+
+
 def points(spark, coords, element: str = "bigint"):
     return table(spark, f"id bigint, coords array<{element}>", enumerate(np.asarray(coords).tolist()))
 
@@ -84,9 +99,10 @@ def test_farthest_pair_and_its_estimate(spark, shape):
     assert dist <= math.sqrt(wanted[2]) <= upper_bound <= 1.21 * dist
 
 
-def test_pruning_leaves_few_points_of_equally_distant_clusters(spark):
-    packs = pack_as_one_group(points(spark, triangle(30_000)))
-    assert possible_ends(packs, checkpoint(outlines(packs))).count() < 100
+@pytest.mark.parametrize("shape", [triangle, dumbbell])
+def test_pruning_leaves_few_points_of_clusters(spark, shape):
+    packs = pack_as_one_group(points(spark, shape(30_000)))
+    assert pruning.possible_ends(packs, checkpoint(outlines(packs))).count() < 100
 
 
 def test_coinciding_points_make_a_pair_at_distance_zero(spark):
