@@ -39,11 +39,6 @@ def nonzero_cells(matrix: DataFrame) -> DataFrame:
     return merged_cells(matrix).where("a != 0")
 
 
-def merged_entries(vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One entry per index, with the exact sum of its amounts as a wide integer; ``by`` tells vectors apart."""
-    return complete_rows(vector, [*by, "j", "v"]).groupBy(*by, "j").agg(F.sum(wide("v")).alias("v"))
-
-
 def transpose(matrix: DataFrame) -> DataFrame:
     """The matrix with rows and columns exchanged."""
     return matrix.selectExpr("j AS i", "i AS j", "a")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallygrid.functions.exact import BIGINT_MAX, WIDE, exact_mean, exact_sum, to_bigint, wide
-from tallygrid.operators.matrices import complete_cells, complete_rows, merged_entries, nonzero_cells, transpose
+from tallygrid.operators.matrices import complete_cells, complete_rows, nonzero_cells, transpose
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.scans import scan_in_order, whole_group
 from tallygrid.plans.tiles import tiled_join
@@ -27,14 +27,21 @@ def product_terms(matrix: DataFrame, vector: DataFrame, how: str = "left", by: S
 
     The columns ``by`` tell several vectors apart, and are passed on.
     """
-    cells = complete_cells(matrix)
-    entries, figures = checkpoint_with(merged_entries(vector, by), rows=F.count("*"), largest=F.max(F.abs("v")))
-    largest_amount = max(abs(int(end or 0)) for end in matrix.agg(F.min("a"), F.max("a")).first())
-    if max(largest_amount, 1) * max(int(figures["largest"] or 0), 1) <= BIGINT_MAX:
-        cells = cells.withColumn("a", F.col("a").cast("bigint"))
-        entries = entries.withColumn("v", F.col("v").cast("bigint"))
-    met = lookup_join(cells, entries, ["j"], how, figures["rows"])
-    return met.select(*by, "i", "j", (F.col("a") * F.zeroifnull("v")).alias("term"))
+    a, v = F.col("a"), F.col("v")
+    indices = complete_rows(vector, [*by, "j", "v"]).groupBy(*by, "j")
+    sizes = indices.agg(F.sum(F.abs(v.cast("double"))).alias("size"))
+    n_entries, largest_entry = sizes.agg(F.count("*"), F.max("size")).first()
+    largest_amount = matrix.agg(F.max(F.abs(a.cast("double")))).first()[0]
+    kind = _integer_type((largest_amount or 1) * (largest_entry or 1))
+
+    entries = indices.agg(F.sum(v.cast(kind)).alias("v"))
+    met = lookup_join(complete_cells(matrix), entries, ["j"], how, n_entries)
+    return met.select(*by, "i", "j", (a.cast(kind) * F.zeroifnull(v)).alias("term"))
+
+
+def _integer_type(bound: float) -> str:
+    """The cheapest type that holds every integer up to a bound, which may be slightly off through rounding."""
+    return "bigint" if bound < 0.99 * BIGINT_MAX else WIDE
 
 
 def row_sums(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +99,7 @@ def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     left_cells, left_norm = _cells_and_norm(left)
     right_cells, right_norm = (left_cells, left_norm) if right is left else _cells_and_norm(right)
     # By the Cauchy-Schwarz inequality, no sum of terms exceeds the product of the two norms.
-    kind = "bigint" if left_norm * right_norm < BIGINT_MAX / 2 else WIDE
+    kind = _integer_type(left_norm * right_norm)
     terms = tiled_join(
         left_cells.selectExpr("i", "j AS k", f"CAST(a AS {kind}) AS a"),
         right_cells.selectExpr("i AS k", "j", f"CAST(a AS {kind}) AS b"),
@@ -116,11 +123,12 @@ def residual_summary(matrix: DataFrame, vector: DataFrame, targets: DataFrame) -
     """
     equations = complete_rows(targets, ["i", "b"]).join(row_sums(product_terms(matrix, vector, "inner")), "i", "left")
     residuals = equations.select("i", to_bigint(wide("b") - F.zeroifnull("y"), "residual").alias("residual"))
-    size = F.abs(wide("residual"))
+    # Unlike the absolute value itself, its negative always fits in 64 bits.
+    negated_size = F.expr("IF(residual > 0, -residual, residual)")
     return residuals.agg(
         F.count("*").alias("n"),
         exact_mean("residual").alias("mean_residual"),
         F.sqrt(F.avg(F.pow("residual", 2))).alias("rms_residual"),
-        to_bigint(F.max(size), "residual").alias("max_abs_residual"),
-        F.min(F.struct(-size, "i"))["i"].alias("worst_i"),
+        to_bigint(-wide(F.min(negated_size)), "residual").alias("max_abs_residual"),
+        F.min(F.struct(negated_size, "i"))["i"].alias("worst_i"),
     )

@@ -6,9 +6,10 @@ this module made earlier in the same application are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +45,12 @@ def checkpoint(df: DataFrame, columnar: bool = False) -> DataFrame:
     A ``columnar`` copy is a Parquet table. It takes longer to set up but is far smaller and quicker to read, which
     suits a large table that is read several times.
     """
-    spark = df.sparkSession
     if columnar:
-        table = f"{scratch_folder(spark, 'checkpoint')}/rows"
+        table = f"{scratch_folder(df.sparkSession, 'checkpoint')}/rows"
         df.write.parquet(table)
-        return spark.read.schema(df.schema).parquet(filesystem.escape_glob(table))
-    shared_folder(spark)
-    saved = df.checkpoint()
-    _remove_later(spark, filesystem.checkpoint_folder(saved))
+        return df.sparkSession.read.schema(df.schema).parquet(filesystem.escape_glob(table))
     # Renaming gives the columns new identities. With the old ones, Spark may fail to join the copy to its source.
-    return saved.toDF(*saved.columns)
+    return _checkpoint_rows(df).toDF(*df.columns)
 
 
 def checkpoint_with(df: DataFrame, columnar: bool = False, **figures: Column) -> tuple[DataFrame, dict]:
@@ -61,11 +58,7 @@ def checkpoint_with(df: DataFrame, columnar: bool = False, **figures: Column) ->
 
     They are gathered in the job's last stage, where Spark counts each partition once even if tasks are retried.
     """
-    if not figures:
-        return checkpoint(df, columnar), {}
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())), columnar)
-    return saved, observation.get
+    return _save_observed(partial(checkpoint, columnar=columnar), df, figures)
 
 
 def checkpoint_counted(df: DataFrame, columnar: bool = False) -> tuple[DataFrame, int]:
@@ -89,15 +82,32 @@ class LoopState:
     """
 
     def __init__(self, initial: DataFrame, **figures: Column):
-        self.df, self.figures = checkpoint_with(initial, **figures)
+        self.df, self.figures = _save_observed(_checkpoint_rows, initial, figures)
 
     def advance(self, df: DataFrame, **figures: Column) -> None:
         """Make ``df`` the state. The previous one can no longer be read."""
         outdated = filesystem.checkpoint_folder(self.df)
-        self.df, self.figures = checkpoint_with(df, **figures)
+        self.df, self.figures = _save_observed(_checkpoint_rows, df, figures)
         _remove(df.sparkSession, outdated)
 
 
+def _checkpoint_rows(df: DataFrame) -> DataFrame:
+    shared_folder(df.sparkSession)
+    saved = df.checkpoint()
+    _remove_later(df.sparkSession, filesystem.checkpoint_folder(saved))
+    return saved
+
+
+def _save_observed(
+    save: Callable[[DataFrame], DataFrame], df: DataFrame, figures: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
+    if not figures:
+        return save(df), {}
+    observation = Observation()
+    saved = save(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return saved, observation.get
+
+
 def _remove_later(spark: SparkSession, own_folder: str) -> None:
     fs, path = filesystem.resolve(spark, own_folder)
     fs.deleteOnExit(path)

@@ -26,9 +26,10 @@ def test_terms_beyond_64_bits_may_cancel(spark):
         products.scale_columns(matrix, vector).collect()
 
 
-def test_sums_of_machine_word_terms_may_pass_beyond_64_bits(spark):
-    vector = table(spark, ENTRIES, [(0, MAX)])
-    assert rows(products.matvec(table(spark, CELLS, [(0, 0, 1)] * 3 + [(0, 0, -1)] * 2), vector)) == [(0, MAX)]
+@pytest.mark.parametrize("entry", [2**62, MAX])
+def test_sums_of_machine_word_terms_may_pass_beyond_64_bits(spark, entry):
+    vector = table(spark, ENTRIES, [(0, entry)])
+    assert rows(products.matvec(table(spark, CELLS, [(0, 0, 1)] * 3 + [(0, 0, -1)] * 2), vector)) == [(0, entry)]
     with pytest.raises(PySparkException, match="product entry .* does not fit in 64 bits"):
         products.matvec(table(spark, CELLS, [(0, 0, 1)] * 2), vector).collect()
 

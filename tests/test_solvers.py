@@ -5,13 +5,14 @@ import shutil
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrid.errors import ConvergenceError
-from tallygrid.plans.workspace import checkpoint
+from tallygrid.plans.workspace import LoopState, checkpoint
 from tallygrid.solvers import completion, regression, stationary
 from tallygrid.solvers.components import connected_components
 from tallygrid.solvers.singular_values import top_singular_values
-from tallygrid.solvers.sparse import LinearMap, laid_out
+from tallygrid.solvers.sparse import LinearMap, align, laid_out
 from tallygrid.sources.tables import read_table
 from tallygrid.sources.versioned import SnapshotTable
 from tests import brute_force, expectations
@@ -38,6 +39,15 @@ def test_a_product_shuffles_only_its_partial_sums(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_loop_state_stays_partitioned_from_one_iteration_to_the_next(spark):
+    with laid_out(spark.range(4000).selectExpr("id % 997 AS i", "id % 991 AS j", "1L AS a")) as a:
+        state = LoopState(a.cells.groupBy(F.col("j").alias("index")).agg(F.sum("a").alias("x")))
+        for _ in range(2):
+            product = a.forward.gather(state.df, y="a * x")
+            state.advance(align(state.df, product).selectExpr("index", "x + y AS x"), total=F.sum("x"))
+        assert "Exchange" not in physical_plan(state.df.groupBy("index").count())
+
+
 def test_products_are_right_with_a_hub_row_and_a_hub_column(spark):
     star = spark.range(1, 3000).selectExpr("stack(2, id, 0L, 0L, id) AS (i, j)", "2L AS a")
     with laid_out(star) as a:
