@@ -1,5 +1,7 @@
 """Exact matrix products: both ways of meeting the vector, and both kinds of arithmetic."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,6 +12,7 @@ from tests.helpers import MAX, MIN, NO_BROADCASTS, assert_same_table, physical_p
 
 CELLS = "i bigint, j bigint, a bigint"
 ENTRIES = "j bigint, v bigint"
+SHUFFLE_BY = "Exchange hashpartitioning("
 
 
 def test_missing_is_zero_and_repeats_add_up(spark, either_join):
@@ -58,7 +61,9 @@ def test_shape_fails_if_a_dimension_exceeds_64_bits(spark):
 def test_the_matrix_is_scanned_with_pushed_filters_and_not_shuffled_for_the_join(spark, table_folders):
     plan = physical_plan(queries.matvec(spark, table_folders["typical"]))
     assert "PushedFilters: [IsNotNull(i), IsNotNull(j), IsNotNull(a)]" in plan
-    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    # From the top: the row sums, the join, and on its broadcast side the merging of the vector.
+    steps = re.findall(r"Exchange hashpartitioning\(\w+|BroadcastHashJoin|BroadcastExchange", plan)
+    assert steps == [f"{SHUFFLE_BY}i", "BroadcastHashJoin", "BroadcastExchange", f"{SHUFFLE_BY}j"]
 
 
 @pytest.mark.parametrize(
