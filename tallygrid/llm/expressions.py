@@ -1,5 +1,6 @@
 """Array and text expressions that stay in the JVM and take near-linear time however long a text is."""
 
+import json
 import operator
 from collections.abc import Callable
 
@@ -12,6 +13,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _POWERS_OF_TWO = f"array({', '.join(str(1 << power) for power in range(31))})"
 
 
+def constant(value: object, schema: str) -> Column:
+    """Nested lists and dictionaries as one literal. ``F.lit`` would call the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]

@@ -22,6 +22,7 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
+THRESHOLD = -0.3
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def fit_likelihood_ratios(
     return LikelihoodRatios(every_bucket.select("bucket", log_ratio.alias("log_ratio")), buckets)
 
 
-def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float = -0.3) -> DataFrame:
+def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float = THRESHOLD) -> DataFrame:
     """Add these columns to every row of ``docs``. A null text has no words, and repeated rows are judged alike.
 
     - ``n_words``, ``word_chars``, ``n_symbols``: words, the code points in them, and characters among ``SYMBOLS``.
@@ -88,6 +89,11 @@ def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float =
     return restore(rows, *measures, "base_failed", "kept", "log_ratio")
 
 
+def drop_low_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with just their own columns."""
+    return restore(judge_quality(set_aside(docs), ratios, threshold).where("kept"))
+
+
 def _ngram_buckets(text: Column, buckets: int) -> Column:
     ngrams = let(hash_each(find_all(text, TOKEN)), lambda tokens: F.concat(tokens, windows(tokens, 2, F.xxhash64)))
     return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)))

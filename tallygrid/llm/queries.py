@@ -9,8 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm import decontamination, quality, secret_scan, spans
+from tallygrid.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    pii,
+    quality,
+    secret_scan,
+    spans,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+from tallygrid.llm.pii_examples import annotated_sentences
 from tallygrid.llm.tables import read_table, trusted_ids
+from tallygrid.llm.training import held_out
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +43,58 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.near_duplicate_components(_texts(spark, data_dir)).drop("n_rows")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of each document, and digests of their ids and of the bytes that these decode to."""
+    return bpe.encode(_texts(spark, data_dir), bpe.Vocabulary.load(), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the labels of the held-out ones."""
+    docs = _texts(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 13 that an earlier one has, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_windows(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the held-out ones."""
+    model = language_id.fit_language_model(read_table(spark, data_dir, "documents").where(~held_out()))
+    predicted = language_id.identify_language(_texts(spark, data_dir), model)
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    model = pii.fit_pii_model(annotated_sentences(spark))
+    return _span_report(pii.find_pii(_texts(spark, data_dir), model), pii.BASE_RULES)
+
+
+def repeated_byte_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 100 that occur earlier, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -11,6 +11,11 @@ def set_aside(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
 
 
+def with_id(docs: DataFrame) -> DataFrame:
+    """Each document packed into the struct ``row``, beside its ``doc_id``."""
+    return docs.select(F.struct("*").alias("row"), "doc_id")
+
+
 def whole_text() -> Column:
     """The column ``text``, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -26,7 +31,7 @@ def compute(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def restore(df: DataFrame, *added: str) -> DataFrame:
-    """Undo ``set_aside``: the document's own columns, then the ``added`` ones, which replace their namesakes."""
+    """Unpack ``row``: the document's own columns, then the ``added`` ones, which replace their namesakes."""
     own = other_names(df.schema["row"].dataType.names, added)
     return df.select(*(F.col("row")[name].alias(name) for name in own), *added)
 
