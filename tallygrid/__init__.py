@@ -1,3 +1,10 @@
 """Exact statistics, ordering, distances and sparse linear algebra for large numeric tables on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions travel with their code, so the executors need this package's dependencies but not the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

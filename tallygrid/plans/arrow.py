@@ -4,15 +4,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import tallygrid
-
-# Task functions travel with their code, so the executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(tallygrid)
-
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists without nulls, as one matrix row per list."""
