@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import uniform
@@ -30,47 +30,31 @@ def frequent_values(df: DataFrame, value: str, one_in: int = 1000) -> DataFrame:
     """
     values = df.where(F.isnotnull(value)).select(value)
     total = values.count()
-    candidates, n_candidates = _frequent_candidates(values, value, total, one_in)
-    return _count_frequent(values, candidates, n_candidates, ceil_div(total, one_in))
-
-
-def _frequent_candidates(df: DataFrame, value: str, total: int, one_in: int) -> tuple[DataFrame, int]:
     fraction = min(1.0, DRAWS_PER_FREQUENT_VALUE * one_in / max(total, 1))
-    counts = df.select(value).sample(fraction, seed=1).groupBy(value).count()
-    return checkpoint_counted(counts.where(f"count >= {fraction * total / one_in / 2}").select(value))
-
-
-def _count_frequent(df: DataFrame, candidates: DataFrame, n_candidates: int, at_least: int) -> DataFrame:
-    matched = lookup_join(df, candidates, candidates.columns, "left_semi", n_candidates)
-    return matched.groupBy(*df.columns).agg(F.count("*").alias("n")).where(f"n >= {at_least}")
+    drawn = values.sample(fraction, seed=1).groupBy(value).count().where(f"count >= {fraction * total / one_in / 2}")
+    candidates, n_candidates = checkpoint_counted(drawn.select(value))
+    matched = lookup_join(values, candidates, [value], "left_semi", n_candidates)
+    return matched.groupBy(value).agg(F.count("*").alias("n")).where(f"n >= {ceil_div(total, one_in)}")
 
 
 def bernoulli_sample(df: DataFrame, identity: str, fraction: float | None = None, seed: int = 42) -> DataFrame:
     """Keep each row with probability ``fraction``, by default so that about the square root of their number remain.
 
-    The draw is a hash of ``identity``, so the sample depends neither on the stored order nor on the partitioning.
-    Rows with the same identity must be copies, and share a draw. A row whose copies are a hundredth of the table
-    or more would swamp the sample or be missing from it, so it is kept in proportion instead.
+    Rows with the same ``identity`` must be copies. They are counted, and copy k is drawn by a hash of the identity
+    and k, so all draws are independent and none depends on the stored order or the partitioning. The first copy to
+    be kept follows from one geometric draw, which rules out nearly every record before any is expanded again.
     """
-    total = df.count()
     if fraction is None:
+        total = df.count()
         fraction = math.isqrt(total) / max(total, 1)
-    draw = uniform(seed, identity)
-    drawn = df.where(draw <= fraction)
-    candidates, n_candidates = _frequent_candidates(df, identity, total, one_in=100)
-    if n_candidates == 0:
-        return drawn
-    packed = df.select(identity, F.struct(*df.columns).alias("_row"))
-    heavy, n_heavy = checkpoint_counted(_count_frequent(packed, candidates, n_candidates, ceil_div(total, 100)))
-    shares = _repeat_rows(heavy, F.floor(F.col("n") * fraction + 1 - draw)).select("_row.*")
-    return shares.unionByName(lookup_join(drawn, heavy.select(identity), [identity], "left_anti", n_heavy))
-
-
-def _repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
-    """Repeat every row, in lots that are spread over the tasks."""
-    lots = df.where(copies > 0).withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-_LOT_ROWS))))
-    spread = lots.repartition(df.sparkSession.sparkContext.defaultParallelism, "_left")
-    return spread.select(*df.columns, F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_LOT_ROWS)))))
+    if not 0 < fraction < 1:
+        return df.where(F.lit(fraction > 0))
+    first_kept = F.floor(F.log(uniform(seed, identity)) / math.log1p(-fraction)) + 1
+    records = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).withColumn("_first", first_kept)
+    lots = records.where("_first <= _copies").selectExpr("*", f"explode(sequence(_first, _copies, {_LOT_ROWS})) AS _lot")
+    spread = lots.repartition(df.sparkSession.sparkContext.defaultParallelism, identity, "_lot")
+    copies = spread.selectExpr("*", f"explode(sequence(_lot, least(_lot + {_LOT_ROWS - 1}, _copies))) AS _copy")
+    return copies.where(F.expr("_copy = _first") | (uniform(seed, identity, "_copy") <= fraction)).select(*df.columns)
 
 
 def sampled_mean(

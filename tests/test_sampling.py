@@ -1,5 +1,6 @@
 """Samples and sketches on tables large enough that they really leave something out."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,13 +10,18 @@ from tests.helpers import MAX, rows
 ROWS = 1_000_000
 
 
-def test_sample_does_not_depend_on_stored_order_and_keeps_a_heavy_record_in_proportion(spark):
-    df = spark.range(ROWS).selectExpr("IF(id % 3 = 0, -1, id) AS id")
-    drawn = rows(sampling.bernoulli_sample(df, "id"))
-    assert drawn == rows(sampling.bernoulli_sample(df.repartition(5), "id"))
-    assert len(drawn) == pytest.approx(1000, abs=150)
-    assert drawn.count((-1,)) in (333, 334)
-    assert sampling.bernoulli_sample(df, "id", fraction=0.5).where("id = -1").count() == 166_667
+@pytest.mark.parametrize(("copies", "records"), [(1_000, 450), (9_000, 50), (10_000, 50), (333_333, 1)])
+def test_each_copy_is_drawn_on_its_own_in_any_stored_order(spark, copies, records):
+    df = spark.range(ROWS).selectExpr(f"IF(id < {copies * records}, id - id % {copies}, id) AS id")
+    df = df.withColumn("val", F.hash("id"))
+    sample, whole = sampling.bernoulli_sample(df, "id").toArrow(), df.toArrow()
+    assert rows(sample) == rows(sampling.bernoulli_sample(df.repartition(5), "id"))
+    assert len(sample) == pytest.approx(1000, abs=6 * 1000**0.5)
+    for column in df.columns:
+        shares = (np.searchsorted(np.sort(part[column]), whole[column]) / len(part) for part in (sample, whole))
+        assert np.abs(np.subtract(*shares)).max() <= 3 / len(sample) ** 0.5
+    kept = np.bincount(sample["id"].to_numpy() // copies)[:records]
+    assert records == 1 or kept.var() == pytest.approx(kept.mean(), rel=0.6)
 
 
 def test_frequent_values_are_found_right_at_the_threshold(spark):
