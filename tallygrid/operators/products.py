@@ -1,59 +1,82 @@
 """Exact products of sparse integer matrices and vectors. Terms may exceed 64 bits; a result that does fails the job.
 
 Products are linear, so repeated cells are multiplied as they come and the matrix is not shuffled to merge them.
-The vector is merged first, then broadcast if it is proven small and met in a salted shuffle otherwise. Terms are
-formed in machine words if the measured magnitudes prove that they fit, and as wide integers if not.
+The vector is merged first, then broadcast if it is proven small and met in a salted shuffle otherwise. Each term is
+formed in a machine word if it fits, and as two wide parts if not, so the matrix need not be measured beforehand.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallygrid.functions.exact import BIGINT_MAX, WIDE, exact_mean, exact_sum, to_bigint, wide
+from tallygrid.functions.exact import BIGINT_MAX, exact_mean, exact_sum, to_bigint, wide
 from tallygrid.operators.matrices import complete_cells, complete_rows, nonzero_cells, transpose
-from tallygrid.plans.joins import lookup_join
+from tallygrid.plans.joins import KeySurvey, lookup_join
 from tallygrid.plans.scans import scan_in_order, whole_group
 from tallygrid.plans.tiles import tiled_join
-from tallygrid.plans.workspace import checkpoint, checkpoint_with
+from tallygrid.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 MAX_WINDOW_BLOCKS = 1_000_000
 
+_PART = 2**32
 
-def product_terms(matrix: DataFrame, vector: DataFrame, how: str = "left", by: Sequence[str] = ()) -> DataFrame:
-    """The terms ``(i, j, term)`` that add up to a product; ``how="inner"`` leaves out the columns with no entry.
+# A magnitude that is estimated in floating point fits in 64 bits for certain if the estimate is below this.
+_SAFE_BIGINT = 0.99 * BIGINT_MAX
 
+
+def merged_entries(vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One entry per index, with the exact sum of its amounts as a wide integer."""
+    return complete_rows(vector, [*by, "j", "v"]).groupBy(*by, "j").agg(F.sum(wide("v")).alias("v"))
+
+
+def product_terms(
+    matrix: DataFrame, vector: DataFrame, how: str = "left", by: Sequence[str] = (), survey: KeySurvey | None = None
+) -> DataFrame:
+    """The terms that ``sum_terms`` adds up to a product; ``how="inner"`` leaves out the columns with no entry.
+
+    Each has ``i``, ``j``, and either a ``term`` in 64 bits or the wide parts ``high`` * 2**32 + ``low``.
     The columns ``by`` tell several vectors apart, and are passed on.
     """
-    a, v = F.col("a"), F.col("v")
-    indices = complete_rows(vector, [*by, "j", "v"]).groupBy(*by, "j")
-    sizes = indices.agg(F.sum(F.abs(v.cast("double"))).alias("size"))
-    n_entries, largest_entry = sizes.agg(F.count("*"), F.max("size")).first()
-    largest_amount = matrix.agg(F.max(F.abs(a.cast("double")))).first()[0]
-    kind = _integer_type((largest_amount or 1) * (largest_entry or 1))
+    entries = merged_entries(vector, by).select(*by, "j", *_in_parts("v"))
+    entries, max_rows = checkpoint_counted(entries) if by else (entries, vector.count())
+    met = lookup_join(complete_cells(matrix), entries, ["j"], how, max_rows, survey).fillna(0, ["high", "low"])
+    return met.select(*by, "i", "j", *_term())
+
+
+def _in_parts(amount: str) -> list[Column]:
+    return [F.expr(f"{amount} div {_PART} AS high"), F.expr(f"bigint({amount} % {_PART}) AS low")]
+
+
+def _term() -> list[Column]:
+    """The product of ``a`` and an amount that is ``_in_parts``."""
+    fits = F.expr(f"greatest(abs(double(a)), 1) * greatest(abs(double(high) * {_PART} + low), 1) < {_SAFE_BIGINT}")
+    term = F.when(fits, F.expr(f"bigint(a) * (high * {_PART} + low)"))
+    parts = (F.when(~fits, _within_38_digits(wide("a") * F.col(part))).alias(part) for part in ("high", "low"))
+    return [term.alias("term"), *parts]
+
 
-    entries = indices.agg(F.sum(v.cast(kind)).alias("v"))
-    met = lookup_join(complete_cells(matrix), entries, ["j"], how, n_entries)
-    return met.select(*by, "i", "j", (a.cast(kind) * F.zeroifnull(v)).alias("term"))
+def sum_terms() -> Column:
+    """Aggregate: the exact total of ``product_terms`` as a wide integer, whatever their order."""
+    high, low = (F.expr(f"sum({part}) FILTER (WHERE term IS NULL)") for part in ("high", "low"))
+    with_wide_terms = _within_38_digits(F.zeroifnull(exact_sum("term")) + high * _PART + low)
+    return F.when(F.count("high") == 0, exact_sum("term")).otherwise(with_wide_terms)
 
 
-def _integer_type(bound: float) -> str:
-    """The cheapest type that holds every integer up to a bound, which may be slightly off through rounding."""
-    return "bigint" if bound < 0.99 * BIGINT_MAX else WIDE
+def _within_38_digits(value: Column) -> Column:
+    return F.coalesce(value, F.raise_error("a product's intermediate result has more than 38 digits"))
 
 
 def row_sums(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``product_terms`` up to the wide entries ``(i, y)`` of the product."""
-    is_wide = isinstance(terms.schema["term"].dataType, T.DecimalType)
-    return terms.groupBy(*by, "i").agg((F.sum("term") if is_wide else exact_sum("term")).alias("y"))
+    return terms.groupBy(*by, "i").agg(sum_terms().alias("y"))
 
 
 def scale_columns(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """``term`` = A[i, j] * x[j] for every coordinate whose column has a vector entry."""
     coordinates = product_terms(matrix, vector, "inner").groupBy("i", "j")
-    return coordinates.agg(to_bigint(F.sum(wide("term")), "term").alias("term"))
+    return coordinates.agg(sum_terms().alias("term")).withColumn("term", to_bigint("term", "term"))
 
 
 def matvec(matrix: DataFrame, vector: DataFrame) -> DataFrame:
@@ -77,11 +100,14 @@ def blocked_matvec(matrix: DataFrame, vector: DataFrame, blocks: int | None = No
 
     Column j lies in block j modulo ``blocks``, by default the square root of the number of columns.
     """
+    survey = None
     if blocks is None:
-        columns = complete_cells(matrix).select("j").unionByName(complete_rows(vector, ["j", "v"]).select("j"))
-        blocks = math.isqrt(columns.selectExpr("greatest(max(j), 0)").first()[0] + 1)
-    terms = product_terms(matrix, vector).groupBy("i", F.pmod("j", blocks).alias("block"))
-    partials = terms.agg(to_bigint(F.sum(wide("term")), "partial sum").alias("partial_sum"))
+        survey = KeySurvey.take(complete_cells(matrix), ["j"])
+        last_entry = complete_rows(vector, ["j", "v"]).agg(F.max("j")).first()[0]
+        blocks = math.isqrt(max(survey.largest or 0, last_entry or 0, 0) + 1)
+    terms = product_terms(matrix, vector, survey=survey).groupBy("i", F.pmod("j", blocks).alias("block"))
+    partials = terms.agg(sum_terms().alias("partial_sum"))
+    partials = partials.withColumn("partial_sum", to_bigint("partial_sum", "partial sum"))
     # A row has at most one partial sum per block, so a plain window is safe unless the blocks are very many.
     if blocks <= MAX_WINDOW_BLOCKS:
         totals = partials.withColumn("y", F.sum(wide("partial_sum")).over(Window.partitionBy("i")))
@@ -99,13 +125,14 @@ def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     left_cells, left_norm = _cells_and_norm(left)
     right_cells, right_norm = (left_cells, left_norm) if right is left else _cells_and_norm(right)
     # By the Cauchy-Schwarz inequality, no sum of terms exceeds the product of the two norms.
-    kind = _integer_type(left_norm * right_norm)
-    terms = tiled_join(
-        left_cells.selectExpr("i", "j AS k", f"CAST(a AS {kind}) AS a"),
-        right_cells.selectExpr("i AS k", "j", f"CAST(a AS {kind}) AS b"),
+    all_fit = left_norm * right_norm < _SAFE_BIGINT
+    factors = tiled_join(
+        left_cells.selectExpr("i", "j AS k", "bigint(a) AS a" if all_fit else "a"),
+        right_cells.select(F.col("i").alias("k"), "j", *_in_parts("a")),
         ["k"],
     )
-    cells = terms.groupBy("i", "j").agg(F.expr("sum(a * b) AS amount")).where("amount != 0")
+    total = F.sum("term") if all_fit else sum_terms()
+    cells = factors.select("i", "j", *_term()).groupBy("i", "j").agg(total.alias("amount")).where("amount != 0")
     return cells.withColumn("amount", to_bigint("amount", "product cell"))
 
 

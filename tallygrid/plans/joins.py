@@ -3,15 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallygrid.functions.draws import slot
+from tallygrid.functions.partitions import place_in_partition
 from tallygrid.functions.predicates import all_of
-from tallygrid.plans.sizing import can_broadcast, size_bound, task_count
+from tallygrid.plans.sizing import MAX_TASKS, can_broadcast, size_bound, task_count
 
-SAMPLE_ROWS_PER_TASK = 256
+# A survey takes this many rows from the head of each partition, and the row at place k with this chance in k.
+SURVEY_ROWS = 1024
 
 # The most of a lookup table that one task keeps as a hash table.
 HASH_TABLE_BYTES = 64 << 20
@@ -19,28 +23,55 @@ HASH_TABLE_BYTES = 64 << 20
 # A key is hot from half a task's rows up, and is then cut into pieces of an eighth of a task.
 _HOT_SHARE = 1 / 2
 _SALTS_PER_TASK = 8
+_MIN_DRAWS = 4
 
 
 @dataclass(frozen=True)
-class Salting:
-    """Spreads the rows of hot keys over several tasks, and copies the matching lookup rows to each of them."""
+class KeySurvey:
+    """What one pass tells about a table's join keys ``on``.
+
+    That is the number of ``rows``, the ``largest`` first key if it is an integer, and the hash and estimated rows
+    of the keys that were drawn ``repeatedly``.
+    """
 
     on: T.StructType
-    hot: DataFrame | None
+    rows: int
+    largest: int | None
+    repeatedly: pa.Table
 
     @classmethod
-    def sample(cls, facts: DataFrame, on: Sequence[str], rows: int, tasks: int | None = None) -> "Salting":
-        """Find the hot keys among the ``rows`` rows of ``facts``. There are at most about two for each task."""
-        spark = facts.sparkSession
-        tasks = tasks or task_count(spark, rows)
-        fraction = min(1.0, tasks * SAMPLE_ROWS_PER_TASK / max(rows, 1))
-        drawn_per_task = max(rows * fraction / tasks, _SALTS_PER_TASK)
-        counts = facts.select(F.xxhash64(*on).alias("_key")).sample(fraction, seed=1).groupBy("_key").count()
-        share = F.col("count") / drawn_per_task
-        hot = counts.where(share >= _HOT_SHARE).select("_key", F.ceil(share * _SALTS_PER_TASK).alias("_salts"))
+    def take(cls, facts: DataFrame, on: Sequence[str]) -> "KeySurvey":
+        """Draws thin out along each partition, so the sample suits any size without a count beforehand."""
+        keys = facts.select(*on)
+        first = F.col(on[0]) if isinstance(keys.schema[0].dataType, T.IntegralType) else F.lit(None).cast("bigint")
+        weight = F.greatest(F.lit(1.0), (place_in_partition() + 1) / SURVEY_ROWS)
+        drawn = keys.select("*", first.alias("_first"), weight.alias("_weight"), F.rand(1).alias("_draw"))
+        counts = drawn.groupBy(F.when(F.expr("_draw * _weight < 1"), F.xxhash64(*on)).alias("key")).agg(
+            F.count("*").alias("rows"), F.sum("_weight").alias("weight"), F.max("_first").alias("largest")
+        )
+        pooled = counts.groupBy(F.when(F.col("rows") >= _MIN_DRAWS, F.col("key")).alias("key")).agg(
+            F.sum("rows").alias("rows"), F.sum("weight").alias("weight"), F.max("largest").alias("largest")
+        )
+        heaviest = f"slice(sort_array(collect_list(IF(key IS NULL, NULL, (weight, key))), false), 1, {2 * MAX_TASKS})"
         # Collecting pins the sample down, so that both sides of a join are salted alike.
-        hot = hot.toArrow()
-        return cls(facts.select(*on).schema, spark.createDataFrame(hot) if hot.num_rows else None)
+        rows, largest, found = pooled.selectExpr("sum(rows)", "max(largest)", heaviest).toArrow().columns
+        repeatedly = pa.Table.from_struct_array(found.combine_chunks().flatten())
+        return cls(keys.schema, rows[0].as_py() or 0, largest[0].as_py(), repeatedly)
+
+    def salting(self, spark: SparkSession, tasks: int) -> "Salting":
+        """Salts for the keys that are hot among so many tasks. There are at most about two for each task."""
+        shares = self.repeatedly["weight"].to_numpy() / max(self.rows / tasks, _SALTS_PER_TASK)
+        salts = pa.table({"_key": self.repeatedly["key"], "_salts": np.ceil(shares * _SALTS_PER_TASK).astype(np.int64)})
+        hot = salts.filter(shares >= _HOT_SHARE)
+        return Salting(self.on, spark.createDataFrame(hot) if hot.num_rows else None)
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Spreads the rows of hot keys over several tasks, and copies the matching lookup rows to each of them."""
+
+    on: T.StructType
+    hot: DataFrame | None
 
     @property
     def keys(self) -> list[str]:
@@ -51,7 +82,8 @@ class Salting:
         """Give every row one of its key's salts. Row order plays no part, so a retried task picks the same."""
         if self.hot is None:
             return facts
-        salt = slot(F.expr("coalesce(_salts, 1)"), F.spark_partition_id(), *facts.columns)
+        hashable = (name for name, kind in facts.dtypes if "map<" not in kind)
+        salt = slot(F.expr("coalesce(_salts, 1)"), F.spark_partition_id(), *hashable)
         return self._with_salts(facts).withColumn("_salt", salt).drop("_salts")
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -68,19 +100,24 @@ class Salting:
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int | None = None,
+    survey: KeySurvey | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     The table is broadcast if it is proven small, and otherwise met in a shuffle with the hot keys salted.
-    A known bound on the table's rows, ``max_rows``, saves measuring it.
+    A known bound on the table's rows, ``max_rows``, saves measuring it, and a ``survey`` a pass over the facts.
     """
     spark, size = facts.sparkSession, size_bound(table, max_rows)
     if can_broadcast(spark, size):
         return facts.join(F.broadcast(table), list(on), how)
-    rows = facts.count()
-    tasks = max(task_count(spark, rows), task_count(spark, size, HASH_TABLE_BYTES))
-    salting = Salting.sample(facts, on, rows, tasks)
+    survey = survey or KeySurvey.take(facts, on)
+    tasks = max(task_count(spark, survey.rows), task_count(spark, size, HASH_TABLE_BYTES))
+    salting = survey.salting(spark, tasks)
     scattered = salting.scatter(facts).repartition(tasks, *salting.keys)
     replicated = salting.replicate(table).repartition(tasks, *salting.keys)
     # Hashing saves sorting the facts, but cannot spill.

@@ -8,7 +8,17 @@ from pyspark.errors import PySparkException
 from tallygrid.operators import matrices, products
 from tallygrid.queries import matrices as queries
 from tallygrid.session import session_settings
-from tests.helpers import MAX, MIN, NO_BROADCASTS, assert_same_table, physical_plan, rows, run_sql, table
+from tests.helpers import (
+    MAX,
+    MIN,
+    NO_BROADCASTS,
+    assert_same_table,
+    counting_reads,
+    physical_plan,
+    rows,
+    run_sql,
+    table,
+)
 
 CELLS = "i bigint, j bigint, a bigint"
 ENTRIES = "j bigint, v bigint"
@@ -37,6 +47,28 @@ def test_sums_of_machine_word_terms_may_pass_beyond_64_bits(spark, entry):
         products.matvec(table(spark, CELLS, [(0, 0, 1)] * 2), vector).collect()
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+@pytest.mark.parametrize("signs", [(1, 1, -1, -1), (1, -1, 1, -1)])
+def test_extreme_terms_cancel_in_any_order(spark, signs, ansi):
+    matrix = table(spark, CELLS, [(0, j, MAX) for j in range(4)]).coalesce(1)
+    vector = table(spark, ENTRIES, [(j, sign * MAX) for j, sign in enumerate(signs)] * 3)
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert rows(products.matvec(matrix, vector)) == [(0, 0)]
+        assert rows(products.blocked_matvec(matrix, vector, 1)) == [(0, 0, 0, 0)]
+        assert rows(products.matmul(matrix, vector.selectExpr("j AS i", "0L AS j", "v AS a"))) == []
+
+
+@pytest.mark.parametrize(
+    ("product", "settings", "scans"),
+    [(products.matvec, {}, 1), (products.matvec, NO_BROADCASTS, 2), (products.blocked_matvec, NO_BROADCASTS, 2)],
+)
+def test_scans_of_the_matrix_over_all_jobs(spark, product, settings, scans):
+    matrix, reads = counting_reads(spark.range(5000).selectExpr("id % 70 AS i", "id % 3 * id AS j", "id AS a"))
+    with session_settings(spark, settings):
+        product(matrix, spark.range(100).selectExpr("id AS j", "id AS v")).collect()
+    assert reads.value == scans * 5000
+
+
 def test_matrix_product_of_wide_amounts(spark):
     left = table(spark, CELLS, [(0, 0, MAX), (0, 1, MAX), (0, 2, 3)])
     right = table(spark, CELLS, [(0, 5, MAX), (1, 5, -MAX), (2, 5, 2), (0, 6, 1), (1, 6, -1)])
