@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygrid.llm.expressions import find_all, hash_each, let, windows
-from tallygrid.llm.rows import compute, restore, whole_text, with_id
+from tallygrid.llm.rows import compute, restore, set_aside, whole_text
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
@@ -69,7 +69,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, percent: int = 75, shin
 def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs`` whose id ``find_leaks`` does not report, unchanged."""
     leaking, count = checkpoint_counted(find_leaks(docs, items, percent, shingle_words).select("doc_id"), columnar=True)
-    return restore(lookup_join(with_id(docs), leaking, ["doc_id"], "left_anti", count))
+    return restore(lookup_join(set_aside(docs, "doc_id"), leaking, ["doc_id"], "left_anti", count))
 
 
 def _sketch_items(items: DataFrame, percent: int, shingle_words: int) -> DataFrame:

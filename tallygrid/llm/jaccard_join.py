@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
 from tallygrid.llm.blocks import BLOCK_BYTES, Block, Blocks, CountMin
-from tallygrid.llm.rows import restore, with_id
+from tallygrid.llm.rows import restore, set_aside
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 from tallygrid.solvers.components import connected_components
@@ -62,10 +62,11 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     found = near_duplicate_components(docs, percent, shingle_words)
     leads = F.col("doc_id") == F.col("component_id")
     surplus = _Table.saved(found.where(~leads | (F.col("n_rows") > 1)).select("doc_id", leads.alias("leads")))
-    kept = surplus.select("doc_id").filter(with_id(docs), how="left_anti")
+    rows = set_aside(docs, "doc_id")
+    kept = surplus.select("doc_id").filter(rows, how="left_anti")
     repeated = _Table(surplus.df.where("leads").select("doc_id"), surplus.rows)
     if not repeated.df.isEmpty():
-        kept = kept.unionByName(repeated.filter(with_id(docs)).dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(repeated.filter(rows).dropDuplicates(["doc_id"]))
     return restore(kept)
 
 

@@ -15,7 +15,7 @@ from tallygrid.functions.draws import slot
 from tallygrid.llm.arrays import sigmoid
 from tallygrid.llm.boosting import Forest, platt_scaling
 from tallygrid.llm.expressions import find_all, let
-from tallygrid.llm.rows import compute, restore, set_aside
+from tallygrid.llm.rows import compute, own, restore, set_aside
 from tallygrid.llm.spans import Rule, add_uncovered, cut, find_spans, fixed_width, redact
 
 CONTEXT = 32
@@ -104,8 +104,8 @@ def fit_pii_model(annotated: DataFrame, max_examples: int = 20_000) -> PiiModel:
     those of three quarters of the texts fit the trees, and the rest the calibration and the thresholds.
     """
     rows = _with_candidates(set_aside(annotated.select("text", "spans")))
-    found = rows.select("row", "text", F.inline("candidates"))
-    right = F.coalesce(F.array_contains("row.spans", F.col("span")), F.lit(False))
+    found = rows.select(own("spans"), "text", F.inline("candidates"))
+    right = F.coalesce(F.array_contains(own("spans"), F.col("span")), F.lit(False))
     sample = found.select("features", right, "span.kind", slot(F.lit(CALIBRATION_FOLDS), "text") == 0, "text", "span")
     sample = sample.orderBy(F.xxhash64("text", "span")).limit(max_examples).drop("text", "span").collect()
     if not sample:
@@ -131,8 +131,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """``docs`` with each span of ``find_pii`` replaced in ``text`` by a mark such as ``[EMAIL]``. Null stays null."""
-    rows = compute(_with_spans(docs, model), text=redact(F.col("row")["text"], F.col("spans")))
-    return restore(rows.select(F.col("row").withField("text", F.col("text")).alias("row")))
+    return restore(_with_spans(docs, model).withColumn(own("text"), redact(F.col(own("text")), F.col("spans"))))
 
 
 def _with_spans(docs: DataFrame, model: PiiModel) -> DataFrame:

@@ -1,19 +1,29 @@
 """Adds columns to documents without disturbing, or being disturbed by, the columns that they already have."""
 
 from collections.abc import Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OWN = "own_"
 
-def set_aside(docs: DataFrame) -> DataFrame:
-    """Each document packed into the struct ``row``, beside its ``text`` (empty for null). All other names are free."""
-    return docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
 
+def own(name: str) -> str:
+    """The name under which ``set_aside`` keeps one of a document's columns. It has no dot and needs no quoting."""
+    return _OWN + quote(name, safe="").replace(".", "%2E")
 
-def with_id(docs: DataFrame) -> DataFrame:
-    """Each document packed into the struct ``row``, beside its ``doc_id``."""
-    return docs.select(F.struct("*").alias("row"), "doc_id")
+
+def set_aside(docs: DataFrame, working_column: str = "text") -> DataFrame:
+    """``docs`` with all columns under their ``own`` names, and a copy of one to work on. All other names are free."""
+    renamed = docs.toDF(*map(own, docs.columns)).withColumn(working_column, F.col(own(working_column)))
+    return renamed.withColumn("text", whole_text()) if working_column == "text" else renamed
+
+
+def restore(df: DataFrame, *added: str) -> DataFrame:
+    """Undo ``set_aside``: the document's own columns, then the ``added`` ones, which replace their namesakes."""
+    names = (unquote(name.removeprefix(_OWN)) for name in df.columns if name.startswith(_OWN))
+    return df.select(*(F.col(own(name)).alias(name) for name in other_names(names, added)), *added)
 
 
 def whole_text() -> Column:
@@ -27,13 +37,7 @@ def compute(df: DataFrame, **columns: Column) -> DataFrame:
     The optimizer would otherwise copy the expressions into later filters, or into lambdas that run once per word.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(fields)))
-
-
-def restore(df: DataFrame, *added: str) -> DataFrame:
-    """Unpack ``row``: the document's own columns, then the ``added`` ones, which replace their namesakes."""
-    own = other_names(df.schema["row"].dataType.names, added)
-    return df.select(*(F.col("row")[name].alias(name) for name in own), *added)
+    return df.select(*other_names(df.columns, columns), F.inline(F.array(fields)))
 
 
 def other_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
