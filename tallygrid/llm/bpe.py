@@ -9,7 +9,9 @@ The ids are those that the tiktoken library gives. Nothing is shuffled.
 import base64
 import heapq
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tallygrid.llm.arrays import Texts, add_columns, firsts, offsets, python_strings, to_ragged
+from tallygrid.llm.arrays import Texts, add_columns, firsts, python_strings, to_ragged, to_strings
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -38,10 +40,9 @@ class Vocabulary:
     byte_ids: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
-    pattern: str
 
     @classmethod
-    def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_ranks(cls, ranks: dict[bytes, int]) -> "Vocabulary":
         """A vocabulary in which a token's rank is both its id and its turn to be merged. Every byte needs a rank."""
         splits = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -53,13 +54,13 @@ class Vocabulary:
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        return cls(tokens, byte_ids, pairs.copy(), merged.astype(np.int32), pattern)
+        return cls(tokens, byte_ids, pairs.copy(), merged.astype(np.int32))
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a ``.tiktoken`` file, by default the multilingual one in ``$TOKENIZER_DIR``. Executors need no copy."""
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes().split()
-        return cls.from_ranks(dict(zip(map(base64.b64decode, lines[::2]), map(int, lines[1::2]))), pattern)
+        return cls.from_ranks(dict(zip(map(base64.b64decode, lines[::2]), map(int, lines[1::2]))))
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair of ids merges into, if any. A negative id, the edge of a word, never merges."""
@@ -86,15 +87,34 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return add_columns(encoded, "token_ids", "decoded binary", lambda ids: [_decode(ids, vocabulary)])
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    split = regex.compile(vocabulary.pattern).findall
-    words = [pa.array(split(text), pa.string()) for text in python_strings(texts)]
-    distinct = pa.concat_arrays(words).dictionary_encode()
-    merged = _MergeReplay(Texts.of(distinct.dictionary), vocabulary).run()
+def _encode(strings: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """No word runs on from a visible ASCII character into a space, so the pattern can be applied between such places."""
+    texts = Texts.of(strings)
+    data, bounds = np.delete(texts.data, texts.bounds[1:] - 1), texts.bounds - np.arange(len(texts) + 1)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
+    is_cut[bounds] = True
+    cuts, split = np.flatnonzero(is_cut), regex.compile(SPLIT_PATTERN).findall
+
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        words = pa.array(map(split, python_strings(pieces)), pa.list_(pa.binary()))
+        return _each_once(words, partial(_encode_words, vocabulary))
+
+    return _each_once(to_ragged(to_strings(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, bounds))), encode_pieces)
+
+
+def _each_once(lists: pa.Array, encode_all: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For each list of strings, their ids one after another. Equal strings are encoded once."""
+    distinct = lists.values.dictionary_encode()
+    spelt = encode_all(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(spelt.offsets.take(lists.offsets), spelt.values)
+
+
+def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    merged = _MergeReplay(Texts.of(words), vocabulary).run()
     # A word that is a token stays one, even if no sequence of merges leads to it.
-    whole = pc.index_in(distinct.dictionary.cast(pa.binary()), vocabulary.tokens)
-    spelt = pc.if_else(whole.is_valid(), to_ragged(whole, np.ones(len(whole), int)), merged).take(distinct.indices)
-    return pa.ListArray.from_arrays(spelt.offsets.take(offsets([len(some) for some in words])), spelt.values)
+    whole = pc.index_in(words, vocabulary.tokens)
+    return pc.if_else(whole.is_valid(), to_ragged(whole, np.ones(len(whole), int)), merged)
 
 
 def _decode(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -5,6 +5,7 @@ Each query returns a row per document and reports long outputs as SHA-256 digest
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tallygrid.llm import (
     suffix_dedup,
     toxicity,
 )
+from tallygrid.llm.expressions import WORD
 from tallygrid.llm.pii_examples import annotated_sentences
 from tallygrid.llm.tables import read_table, trusted_ids
 from tallygrid.llm.training import held_out
@@ -48,6 +50,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_components(_texts(spark, data_dir)).drop("n_rows")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[k:k + 4] FOR k IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 75 * (x.n + y.n - shared)),
+reached(doc_id, other) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, and digests of their ids and of the bytes that these decode to."""
     return bpe.encode(_texts(spark, data_dir), bpe.Vocabulary.load(), round_trip=True).select(
@@ -71,6 +91,19 @@ def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+REPEATED_WORD_RUNS_SQL = f"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS k,
+           unnest([words[k:k + 12] FOR k IN range(1, len(words) + 1)]) AS run
+    FROM split),
+judged AS (SELECT *, len(run) = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS seen FROM placed),
+marked AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY k ROWS 12 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY k) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out ones."""
     model = language_id.fit_language_model(read_table(spark, data_dir, "documents").where(~held_out()))
