@@ -22,10 +22,15 @@ from tallygrid.llm.blocks import BLOCK_BYTES, Block, Blocks, CountMin
 from tallygrid.llm.rows import restore, set_aside
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
+from tallygrid.session import session_settings
 from tallygrid.solvers.components import connected_components
 
-SKETCH_DEPTH = 2
-COUNTERS_PER_BYTE = 1
+# Frequencies only order the shingles, so one wide row of counters is precise enough.
+SKETCH_DEPTH = 1
+COUNTERS_PER_BYTE = 3
+
+# The texts' shuffle is by far the largest, and is of no more use once the sets are saved.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 _SETS = "doc_id bigint, n_rows bigint, size bigint, shared array<bigint>"
 
@@ -46,7 +51,8 @@ def near_duplicate_components(
     sets = _shingle_sets(docs.where(F.col("doc_id").isNotNull()), percent, shingle_words, block_bytes)
     # A set with a shingle of its own has no copy, whatever else it shares.
     identity = _fingerprint("shared", F.when(F.size("shared") < F.col("size"), F.col("doc_id")))
-    sets = checkpoint(sets.withColumn("identity", F.when(F.size("shared") > 0, identity)), columnar=True)
+    with session_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        sets = checkpoint(sets.withColumn("identity", F.when(F.size("shared") > 0, identity)), columnar=True)
 
     linkable = sets.where(F.col("identity").isNotNull())
     originals = _Table.saved(linkable.groupBy("identity").agg(F.min("doc_id").alias("node")))
