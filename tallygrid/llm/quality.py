@@ -73,7 +73,7 @@ def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float =
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))["log_ratio"].cast("array<float>")
     rows = rows.withColumn("weights", ratios.table.agg(in_order).scalar())
     total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + F.col("weights")[bucket])
-    rows = rows.select("row", text, (total / F.greatest(F.size(ngrams), F.lit(1))).alias("log_ratio"))
+    rows = rows.withColumn("log_ratio", total / F.greatest(F.size(ngrams), F.lit(1))).drop("ngrams", "weights")
     rows = compute(
         compute(rows, words=find_all(text, WORD)),
         n_words=F.size(words).cast("bigint"),
