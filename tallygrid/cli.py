@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.jobs import text_files
 from tallygrid.queries.catalog import all_queries, writes_tables
 from tallygrid.session import create_session
+from tallygrid.sources.tables import read_table
 from tallygrid.streaming.inputs import stream_lines, stream_parquet
-from tallygrid.streaming.products import GrowingProduct
-from tallygrid.streaming.routing import NewValues
+from tallygrid.streaming.job import StreamJob
+from tallygrid.streaming.products import EditedProduct, GrowingProduct
+from tallygrid.streaming.routing import NewValues, RangePartitioner
 from tallygrid.streaming.statistics import HourlyProfile, NumberFileStatistics, SeriesStatistics
 
 FILE_JOBS = {
@@ -23,9 +25,11 @@ FILE_JOBS = {
     "matrix-vector": text_files.matrix_vector,
     "load-integers": text_files.load_integers,
     "load-triples": text_files.load_triples,
+    "split-triples": text_files.split_triple_files,
 }
 TEXT_STREAMS = {"number-files": NumberFileStatistics, "matrix-vector": GrowingProduct}
 RECORD_STREAMS = {"series-stats": SeriesStatistics, "hourly-profile": HourlyProfile, "new-values": NewValues}
+STREAMS_WITH_TABLES = ("range-partition", "product-refresh")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,10 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_run_query)
 
     command = commands.add_parser("stream", help="Keep a result current while files arrive; resumes where it stopped.")
-    command.add_argument("name", choices=[*TEXT_STREAMS, *RECORD_STREAMS])
+    command.add_argument("name", choices=[*TEXT_STREAMS, *RECORD_STREAMS, *STREAMS_WITH_TABLES])
     command.add_argument("input", help="the folder in which text files, or Parquet files of records, arrive")
     command.add_argument("folder", help="the folder for the job's checkpoint and tables")
     command.add_argument("--interval", help="look for new files this often, say '1 minute'; default: catch up and stop")
+    command.add_argument("--tables", help="the folder with the splitters, or the matrix and vector, to start from")
     command.set_defaults(run=_run_stream)
     return parser
 
@@ -84,10 +89,22 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = (TEXT_STREAMS | RECORD_STREAMS)[arguments.name](spark, arguments.folder)
-    if arguments.name in TEXT_STREAMS:
-        stream = stream_lines(spark, arguments.input)
-    else:
-        stream = stream_parquet(spark, arguments.input, "numbers")
+    job, stream = _open_stream(spark, arguments)
     job.start(stream, arguments.interval).awaitTermination()
     job.result().show(truncate=False)
+
+
+def _open_stream(spark: SparkSession, arguments: argparse.Namespace) -> tuple[StreamJob, DataFrame]:
+    name, folder, tables = arguments.name, arguments.folder, arguments.tables
+    if name in TEXT_STREAMS:
+        return TEXT_STREAMS[name](spark, folder), stream_lines(spark, arguments.input)
+    if name in RECORD_STREAMS:
+        return RECORD_STREAMS[name](spark, folder), stream_parquet(spark, arguments.input, "numbers")
+    if not tables:
+        raise SystemExit(f"{name} needs --tables")
+    if name == "range-partition":
+        job = RangePartitioner(spark, folder, read_table(spark, tables, "splitters"))
+        return job, stream_parquet(spark, arguments.input, "numbers")
+    job = EditedProduct(spark, folder)
+    job.initialize(read_table(spark, tables, "matrix_cells"), read_table(spark, tables, "vector_entries"))
+    return job, stream_parquet(spark, arguments.input, "cell_changes")

@@ -95,6 +95,12 @@ def split_matrix_vector(lines: DataFrame, output_path: str, strict: bool = False
     return write_parquet(matrix, f"{output_path}/matrix"), write_parquet(vector, f"{output_path}/vector")
 
 
+def split_triple_files(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
+    """Separate files of triples into the tables ``output_path``/matrix and /vector, and return their sizes."""
+    matrix, vector = split_matrix_vector(read_lines(spark, input_path), output_path, strict)
+    return matrix.agg(F.count("*").alias("n_cells"), F.lit(vector.count()).alias("n_entries"))
+
+
 def _summarise(spark: SparkSession, input_path: str, output_path: str, strict: bool, figure: Column) -> DataFrame:
     parsed = parse_integer_lines(read_lines(spark, input_path), strict)
     summary = parsed.agg(F.expr("count(val) AS n"), F.expr("count_if(val IS NULL) AS n_invalid"), figure)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.exact import WIDE, to_bigint
 from tallygrid.operators.matrices import merged_cells
 from tallygrid.plans.joins import filter_by_keys
+from tallygrid.plans.skipping import among_keys
 from tallygrid.plans.workspace import checkpoint
 
 EDITED_CELLS_SCHEMA = f"i bigint, j bigint, a {WIDE}, change_id bigint, changed_at timestamp"
@@ -39,7 +40,7 @@ def effective_edits(cells: DataFrame, changes: DataFrame) -> DataFrame:
     """
     edit = f"struct(changed_at, change_id, CAST(IF(op = 'set', a, NULL) AS {WIDE}) AS a)"
     winners = checkpoint(changes.where(f"{_FAULT} IS NULL").groupBy("i", "j").agg(F.expr(f"max({edit}) AS edit")))
-    touched = filter_by_keys(cells, winners, ["i", "j"], "left_semi")
+    touched = filter_by_keys(cells.where(among_keys(winners, "i")), winners, ["i", "j"], "left_semi")
     is_newer = "change_id IS NULL OR (edit.changed_at, edit.change_id) > (changed_at, change_id)"
     edits = winners.join(touched, ["i", "j"], "left").where(is_newer)
     return edits.selectExpr("i", "j", "edit.a", "edit.change_id", "edit.changed_at", "a AS old_a")

@@ -12,10 +12,10 @@ from tallygrid.streaming.routing import NewValues, RangePartitioner
 from tallygrid.streaming.statistics import HourlyProfile, NumberFileStatistics, SeriesStatistics
 
 
-def stream_number_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_number_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The mean, distinct count and largest distance, kept current while the number files arrive."""
-    job = NumberFileStatistics(spark, scratch_folder(spark, "number-files"))
-    return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "number_lines")))
+    job = NumberFileStatistics(spark, folder or scratch_folder(spark, "number-files"))
+    return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "number_lines", folder)))
 
 
 NUMBER_FILE_STATISTICS_SQL = f"""WITH {PARSED_INTEGERS}
@@ -68,17 +68,16 @@ RANGE_EXTENTS_SQL = f"""WITH {BUCKETED_NUMBERS}
 SELECT bucket, count(*) AS n, min(val) AS lo, max(val) AS hi FROM bucketed GROUP BY bucket"""
 
 
-def stream_matvec(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_matvec(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The matrix-vector product, kept current while the triple files arrive."""
-    job = GrowingProduct(spark, scratch_folder(spark, "product"))
-    return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "triple_lines")))
+    job = GrowingProduct(spark, folder or scratch_folder(spark, "product"))
+    return job.catch_up(stream_lines(spark, restore_text_files(spark, data_dir, "triple_lines", folder)))
 
 
 def stream_matvec_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored matrix-vector product, kept current under the stream of ``cell_changes``."""
-    vector = read_table(spark, data_dir, "vector_entries")
-    job = EditedProduct(spark, folder or scratch_folder(spark, "product"), vector)
-    job.initialize(read_table(spark, data_dir, "matrix_cells"))
+    job = EditedProduct(spark, folder or scratch_folder(spark, "product"))
+    job.initialize(read_table(spark, data_dir, "matrix_cells"), read_table(spark, data_dir, "vector_entries"))
     return job.catch_up(stream_table(spark, data_dir, "cell_changes"))
 
 

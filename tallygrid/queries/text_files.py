@@ -3,22 +3,28 @@
 These tables are archives of text files. The file jobs take paths, so their queries restore the lines to files first.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid import filesystem
 from tallygrid.functions.parsing import VECTOR_ROW
 from tallygrid.jobs import text_files as jobs
-from tallygrid.operators import aggregates, matrices, ordering
+from tallygrid.operators import aggregates, inversions, matrices, ordering
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.common_sql import PARSED_INTEGERS, PARSED_TRIPLES
 from tallygrid.sources.tables import read_table
 from tallygrid.sources.text import IS_VALID, parse_integer_lines, parse_triple_lines, write_lines
 
 
-def restore_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A new folder of text files that hold all lines of an archive table, unchanged."""
-    folder = f"{scratch_folder(spark, table)}/text"
-    write_lines(read_table(spark, data_dir, table), folder)
-    return folder
+def restore_text_files(spark: SparkSession, data_dir: str, table: str, folder: str | None = None) -> str:
+    """Text files that hold all lines of an archive table, unchanged. Inside a given ``folder`` they are made once."""
+    folder = folder or scratch_folder(spark, table)
+    if restored := filesystem.find(spark, folder, f"{table}-*/_SUCCESS"):
+        return restored[0].removesuffix("/_SUCCESS")
+    files = f"{folder}/{table}-{uuid.uuid4().hex}"
+    write_lines(read_table(spark, data_dir, table), files)
+    return files
 
 
 def _job_paths(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> tuple[str, str]:
@@ -147,3 +153,14 @@ placed AS (
     FROM parsed WHERE val IS NOT NULL WINDOW given AS (PARTITION BY file_name ORDER BY line_no))
 SELECT file_name, count(*) AS n, count(*) FILTER (descends) AS n_descents, max(abs(shift)) AS max_shift
 FROM placed GROUP BY file_name"""
+
+
+def inversion_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many pairs of lines are out of order in each number file."""
+    parsed = parse_integer_lines(read_table(spark, data_dir, "number_lines"))
+    return inversions.inversion_count(parsed, "val", "line_no", ["file_name"])
+
+
+INVERSION_COUNT_SQL = f"""WITH {PARSED_INTEGERS}, valid AS (FROM parsed WHERE val IS NOT NULL)
+SELECT file_name, count(DISTINCT a.line_no) AS n, (count(*) FILTER (a.val > b.val))::DECIMAL(38, 0) AS n_inversions
+FROM valid AS a JOIN valid AS b USING (file_name) WHERE a.line_no <= b.line_no GROUP BY file_name"""

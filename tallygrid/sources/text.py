@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions import parsing
 from tallygrid.functions.barrier import evaluated_once
 from tallygrid.functions.partitions import place_in_partition
+from tallygrid.sources.versioned import MARK_SUCCESS
 
 IS_VALID = f"status = '{parsing.OK}'"
 
@@ -22,7 +23,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     # A reader drops one byte order mark at the start of a file, so a first line that begins with one gets a second.
     line, opens_file = F.col("line"), place_in_partition() == 0
     guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
-    lines.select(guarded.otherwise(line)).write.option("maxRecordsPerFile", 0).text(path)
+    lines.select(guarded.otherwise(line)).write.options(maxRecordsPerFile=0, **MARK_SUCCESS).text(path)
 
 
 def parse_integer_lines(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,7 +6,8 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,31 @@ from pyspark.sql import types as T
 
 from tallygrid import filesystem
 from tallygrid.plans.joins import filter_by_keys
+from tallygrid.plans.ranges import sort_evenly
+from tallygrid.plans.skipping import among_keys
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# A folder holds the whole table, what one version changed, or all that was added since an earlier version.
 _FULL = "full"
 _PART = "part"
+_SINCE = "since"
+
+
+@dataclass(frozen=True)
+class _Folder:
+    """A folder that stands for the versions from ``first`` to ``version``."""
+
+    path: str
+    kind: str
+    first: int
+    version: int
+
+    @classmethod
+    def at(cls, path: str) -> "_Folder":
+        version, kind, _ = path.rpartition("/v")[2].split("-")
+        first = {_FULL: -1, _PART: version}.get(kind, kind.removeprefix(_SINCE))
+        return cls(path, kind, int(first), int(version))
 
 
 class _VersionedFolders:
@@ -27,27 +50,27 @@ class _VersionedFolders:
 
     def latest_version(self) -> int | None:
         """The highest version written, or None for a new table."""
-        return max(self._folders("*"), default=None)
+        return next((folder.version for folder in self._live()), None)
 
     def next_version(self) -> int:
         """The version that follows the latest; 0 for a new table."""
-        return max(self._folders("*"), default=-1) + 1
+        return next((folder.version + 1 for folder in self._live()), 0)
+
+    def _live(self, before: int | None = None) -> Iterator[_Folder]:
+        """The fewest complete folders that cover all versions, or those below ``before``; the latest first."""
+        folders = map(_Folder.at, filesystem.find(self.spark, self.root, "v*-*-*"))
+        for folder in sorted(folders, key=lambda folder: (-folder.version, folder.first)):
+            if (before is None or folder.version < before) and filesystem.find(self.spark, folder.path, "_SUCCESS"):
+                before = folder.first
+                yield folder
 
-    def _folders(self, kind: str, before: int | None = None) -> dict[int, str]:
-        found = {}
-        for marker in filesystem.find(self.spark, self.root, f"v*-{kind}-*/_SUCCESS"):
-            version = int(marker.split("/")[-2].split("-")[0][1:])
-            if before is None or version < before:
-                found[version] = marker.removesuffix("/_SUCCESS")
-        return found
+    def _has(self, version: int, kind: str) -> bool:
+        return bool(filesystem.find(self.spark, self.root, f"v{version:012d}-{kind}-*/_SUCCESS"))
 
     def _write(self, df: DataFrame, version: int, kind: str) -> None:
-        name = f"v{version:012d}-{kind}"
-        if filesystem.find(self.spark, self.root, f"{name}-*/_SUCCESS"):
-            return
-        writer = (df if self.schema is None else df.to(self.schema)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.root}/{name}-{uuid.uuid4().hex}")
+        if not self._has(version, kind):
+            writer = (df if self.schema is None else df.to(self.schema)).write.options(**MARK_SUCCESS)
+            writer.parquet(f"{self.root}/v{version:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if self.schema is None and not folders:
@@ -65,8 +88,7 @@ class SnapshotTable(_VersionedFolders):
 
     def current_folder(self) -> str | None:
         """The plain Parquet folder that holds the table's content, for readers outside this library."""
-        folders = self._folders(_FULL)
-        return folders[max(folders)] if folders else None
+        return next((folder.path for folder in self._live()), None)
 
     def read(self) -> DataFrame:
         """The table's content."""
@@ -75,15 +97,32 @@ class SnapshotTable(_VersionedFolders):
 
 
 class AppendTable(_VersionedFolders):
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows.
+
+    Every ``fan_in`` versions are compacted into one folder, every ``fan_in`` of those into another, and so on. So a
+    reader opens, and a row is rewritten, a logarithmic number of times. Compacted folders are sorted by the ``key``,
+    if there is one, so that a filter on it skips most of their files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str | None = None, fan_in: int = 8):
+        super().__init__(spark, root, schema)
+        self.key = key
+        self.fan_in = fan_in
 
     def append(self, df: DataFrame, version: int) -> None:
-        """Add the rows of ``df``, unless this version has been added already."""
-        self._write(df, version, _PART)
+        """Add the rows of ``df``, unless this version has been added already. Versions count from 1."""
+        self._write(df.sortWithinPartitions(self.key) if self.key else df, version, _PART)
+        span = 1
+        while version and version % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        first = version - span + 1
+        if span > 1 and not self._has(version, f"{_SINCE}{first}"):
+            rows = self._read([folder.path for folder in self._live(version + 1) if folder.first >= first])
+            self._write(sort_evenly(rows, [self.key]) if self.key else rows, version, f"{_SINCE}{first}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``."""
-        return self._read(list(self._folders(_PART, before).values()))
+        return self._read([folder.path for folder in self._live(before)])
 
 
 class UpsertTable(_VersionedFolders):
@@ -99,7 +138,7 @@ class UpsertTable(_VersionedFolders):
 
     def initialize(self, df: DataFrame) -> None:
         """Write version 0, unless it is there already."""
-        self._write(df, 0, _FULL)
+        self._write(df.sortWithinPartitions(*self.keys), 0, _FULL)
 
     def upsert(self, df: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``df``, which has one row per key."""
@@ -110,14 +149,12 @@ class UpsertTable(_VersionedFolders):
     def accumulate(self, deltas: DataFrame, version: int, merge: Sequence[Column]) -> None:
         """Upsert every key of ``deltas``, combining its stored row and its new row with the aggregates ``merge``.
 
-        ``deltas`` is read several times, so it should be a checkpoint. Stored rows outside its range of the first
-        key are skipped by the Parquet statistics, so a table that grows with time should have time as its first key.
+        ``deltas`` is read several times, so it should be a checkpoint. Stored rows that are far from its first keys
+        are skipped by the Parquet statistics, so a table that grows with time should have time as its first key.
         """
         deltas = deltas.to(self.schema)
-        if self._folders("*", before=version):
-            first = F.col(self.keys[0])
-            lowest, highest = (deltas.agg(end(first)).scalar() for end in (F.min, F.max))
-            stored = self.read(before=version).where(first.between(lowest, highest) | first.isNull())
+        if any(self._live(version)):
+            stored = self.read(before=version).where(among_keys(deltas, self.keys[0]))
             deltas = filter_by_keys(stored, deltas, self.keys, "left_semi").unionByName(deltas)
         self.upsert(deltas.groupBy(*self.keys).agg(*merge), version)
 
@@ -138,7 +175,5 @@ class UpsertTable(_VersionedFolders):
 
     def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest full copy, if there is one, and the changes made since."""
-        full = self._folders(_FULL, before)
-        base = max(full, default=-1)
-        parts = [folder for version, folder in self._folders(_PART, before).items() if version > base]
-        return [full[base]] if full else [], parts
+        live = list(self._live(before))
+        return tuple([folder.path for folder in live if folder.kind == kind] for kind in (_FULL, _PART))

@@ -8,6 +8,9 @@ from tallygrid.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 256 << 30
 
+# By default Spark ignores a file that is dated a week before the newest one seen, as a backfill may well be.
+_ANY_AGE = "365000d"
+
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Every ``line`` of the text files that arrive in a folder."""
@@ -26,6 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if max_files is None:
-        return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return spark.readStream.option("maxFilesPerTrigger", max_files)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", max_files)

@@ -1,14 +1,15 @@
 """Matrix-vector products that are kept current by adding what each batch changes, not by multiplying again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.exact import WIDE, to_bigint
 from tallygrid.jobs.stored_matrix import StoredMatrix
 from tallygrid.operators.edits import effective_edits
 from tallygrid.operators.matrices import split_triples
-from tallygrid.operators.products import product_terms, row_sums
-from tallygrid.plans.workspace import checkpoint, checkpoint_with
+from tallygrid.operators.products import merged_entries, product_terms, row_sums
+from tallygrid.plans.skipping import among_keys
+from tallygrid.plans.workspace import checkpoint
 from tallygrid.sources.text import IS_VALID, parse_triple_lines
 from tallygrid.sources.versioned import AppendTable, UpsertTable
 from tallygrid.streaming.job import StreamJob
@@ -32,57 +33,50 @@ class GrowingProduct(_ProductJob):
     """The product of a matrix and a vector whose triples arrive as text lines, in any order.
 
     A batch adds its cells times the whole vector, plus the earlier cells times its vector entries. Both are stored
-    in column order, so only the part of the history that spans the batch's columns is read. Invalid lines are left
+    in column order, and a small batch reads only the stretches that hold one of its columns. Invalid lines are left
     out, and counted in the query's progress reports.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cells = AppendTable(spark, f"{folder}/cells", "i bigint, j bigint, a bigint")
-        self.entries = AppendTable(spark, f"{folder}/entries", "j bigint, v bigint")
+        self.cells = AppendTable(spark, f"{folder}/cells", "i bigint, j bigint, a bigint", key="j")
+        self.entries = AppendTable(spark, f"{folder}/entries", "j bigint, v bigint", key="j")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = parse_triple_lines(stream).observe("lines", F.count_if(~F.expr(IS_VALID)).alias("n_invalid"))
         return parsed.where(IS_VALID).select("i", "j", "v")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        batch, spans = checkpoint_with(batch, columnar=True, cells=_span("i >= 0"), entries=_span("i < 0"))
-        cells, entries = split_triples(batch)
-        self.cells.append(cells.sortWithinPartitions("j"), version)
-        self.entries.append(entries.sortWithinPartitions("j"), version)
+        cells, entries = split_triples(checkpoint(batch, columnar=True))
+        self.cells.append(cells, version)
+        self.entries.append(entries, version)
 
-        vector = self.entries.read(before=version + 1).where(F.col("j").between(*spans["cells"]))
-        terms = product_terms(cells, vector)
+        terms = product_terms(cells, self.entries.read(before=version + 1).where(among_keys(cells, "j")))
         if version > 1:
-            earlier_cells = self.cells.read(before=version).where(F.col("j").between(*spans["entries"]))
+            earlier_cells = self.cells.read(before=version).where(among_keys(entries, "j"))
             terms = terms.unionByName(product_terms(earlier_cells, entries, "inner"))
         self._add_terms(terms, version)
 
 
-def _span(condition: str) -> Column:
-    """Aggregate: the lowest and the highest column of the triples that meet a condition; nulls if none does."""
-    column = F.when(F.expr(condition), F.col("j"))
-    return F.array(F.min(column), F.max(column))
-
-
 class EditedProduct(_ProductJob):
     """The product of a stored matrix and a fixed vector, under a stream of late or repeated ``cell_changes``.
 
     A batch adds the difference between each edited cell's new and old amount, times the vector.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, vector: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.vector = vector
+        self.vector = UpsertTable(spark, f"{folder}/vector", f"j bigint, v {WIDE}", ["j"])
         self.matrix = StoredMatrix(spark, f"{folder}/matrix")
 
-    def initialize(self, matrix: DataFrame) -> None:
-        """Store the matrix and its product, before the first start. Calling this again changes nothing."""
+    def initialize(self, matrix: DataFrame, vector: DataFrame) -> None:
+        """Store the matrix, the merged vector and their product, before the first start. Again, it changes nothing."""
         self.matrix.initialize(matrix)
-        self.product.initialize(row_sums(product_terms(self.matrix.cells.read(before=1), self.vector)))
+        self.vector.initialize(merged_entries(vector))
+        self.product.initialize(row_sums(product_terms(self.matrix.cells.read(before=1), self.vector.read())))
 
     def store(self, batch: DataFrame, version: int) -> None:
         edits = checkpoint(effective_edits(self.matrix.cells.read(before=version), batch))
         self.matrix.commit(batch, edits, version)
         differences = edits.selectExpr("i", "j", "coalesce(a, 0) - coalesce(old_a, 0) AS a")
-        self._add_terms(product_terms(differences, self.vector), version)
+        self._add_terms(product_terms(differences, self.vector.read().where(among_keys(edits, "j"))), version)

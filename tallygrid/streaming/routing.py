@@ -31,17 +31,17 @@ class NewValues(StreamJob):
 class RangePartitioner(StreamJob):
     """Appends every record with its range ``bucket``, ready to be sorted one range at a time.
 
-    Nothing is shuffled. Each file is written in bucket order, so a reader of one bucket skips the rest by the Parquet
+    A batch is not shuffled. Files are in bucket order, so a reader of one bucket skips the rest by the Parquet
     statistics. A folder per bucket would instead add a small file for every bucket with every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, splitters: DataFrame):
         super().__init__(spark, folder)
         self.buckets = RangeBuckets(splitters)
-        self.records = AppendTable(spark, f"{folder}/records", f"{SCHEMAS['numbers']}, bucket bigint")
+        self.records = AppendTable(spark, f"{folder}/records", f"{SCHEMAS['numbers']}, bucket bigint", key="bucket")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.records.append(self.buckets.assign(batch, "val").sortWithinPartitions("bucket"), version)
+        self.records.append(self.buckets.assign(batch, "val"), version)
 
     def result(self) -> DataFrame:
         """Each bucket's number of records ``n`` and its smallest and largest value."""

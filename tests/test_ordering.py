@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators import distance_histogram, line_distances, order_statistics, ordering
 from tallygrid.operators.buckets import RangeBuckets
+from tallygrid.operators.inversions import inversion_count
 from tallygrid.plans import scans
 from tallygrid.plans.ranges import Ranges, sort_evenly
 from tallygrid.plans.workspace import checkpoint
@@ -150,3 +151,12 @@ def test_count_within_includes_both_ends_of_the_interval(spark, radius):
     members = [MIN, -1, 0, 0, 3, 6, 7, MAX]
     wanted = sorted({(a, sum(abs(a - b) <= radius for b in members) - 1) for a in members})
     assert rows(line_distances.count_within(values(spark, [None, *members]), "val", radius)) == wanted
+
+
+def test_inversions_across_many_blocks(spark):
+    rng = random.Random(3)
+    groups = {"falling": [*range(100, 0, -1)], "mixed": rng.choices([MIN, *range(30), MAX], k=500), "one": [4]}
+    records = [(name, 3 * place, val) for name, items in groups.items() for place, val in enumerate([None, *items])]
+    counted = inversion_count(table(spark, "name string, seq bigint, val bigint", records), "val", "seq", ["name"], 16)
+    pairs = {name: sum(a > b for a, b in itertools.combinations(items, 2)) for name, items in groups.items()}
+    assert rows(counted) == [(name, len(items), pairs[name]) for name, items in groups.items()]

@@ -1,6 +1,8 @@
 """Every streaming job must end with the batch answer, although its input comes in pieces and the job dies midway."""
 
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygrid import cli
+from tallygrid.functions.dates import DAY_SECONDS
 from tallygrid.queries import streams, text_files
 from tallygrid.sources.tables import read_table
 from tallygrid.streaming.first_arrivals import first_arrivals
@@ -37,19 +40,22 @@ def open_job(kind: type[StreamJob], spark, folder: Path, tables: str) -> StreamJ
     if kind is RangePartitioner:
         return RangePartitioner(spark, str(folder), read_table(spark, tables, "splitters"))
     if kind is EditedProduct:
-        job = EditedProduct(spark, str(folder), read_table(spark, tables, "vector_entries"))
-        job.initialize(read_table(spark, tables, "matrix_cells"))
+        job = EditedProduct(spark, str(folder))
+        job.initialize(read_table(spark, tables, "matrix_cells"), read_table(spark, tables, "vector_entries"))
         return job
     return kind(spark, str(folder))
 
 
 def deliver(inbox: Path, table: str, piece: int) -> None:
+    """Each piece is dated a month before the last, as in a backfill."""
     records = odd_tables.build()[table]
     records = random.Random(1).sample(records, len(records))[piece::PIECES]
     if table.endswith("_lines"):
         (inbox / f"{piece}.txt").write_text("".join(f"{line}\n" for *_, line in records), encoding="utf-8-sig")
     else:
         odd_tables.write_table(inbox / f"{piece}.parquet", table, records)
+    dated = time.time() - piece * 30 * DAY_SECONDS
+    os.utime(next(inbox.glob(f"{piece}.*")), (dated, dated))
 
 
 def run_with_a_crash(kind: type[StreamJob], spark, folder: Path, tables: str) -> StreamJob:
@@ -146,3 +152,10 @@ def test_command_line_stream_picks_up_only_new_files(spark, tmp_path):
         (inbox / name).write_text(text)
         cli.main(["stream", "number-files", str(inbox), folder])
     assert rows(NumberFileStatistics(spark, folder).result()) == [(4, 1, 5.0, 3, 8)]
+
+
+@pytest.mark.parametrize(("name", "kind"), [("range-partition", RangePartitioner), ("product-refresh", EditedProduct)])
+def test_command_line_streams_that_need_further_tables(spark, table_folders, tmp_path, name, kind):
+    tables, (table, sql) = table_folders["single"], JOBS[kind]
+    cli.main(["stream", name, f"{tables}/{table}.*", str(tmp_path), "--tables", tables])
+    assert_same_table(open_job(kind, spark, tmp_path, tables).result().toArrow(), run_sql(sql, tables))

@@ -121,3 +121,10 @@ def test_lines_survive_a_round_trip_through_text_files(spark, tmp_path):
     lines = table(spark, "line string", [("\N{BYTE ORDER MARK}1",), ("\N{BYTE ORDER MARK}2",), (' "3",\t',), ("",)])
     write_lines(lines.coalesce(1), str(tmp_path / "text"))
     assert rows(read_lines(spark, str(tmp_path / "text"))) == rows(lines)
+
+
+def test_command_line_splits_triples(spark, tmp_path, capsys):
+    (tmp_path / "triples.txt").write_text("0 0 2\n1 0 3\n-1 0 5\nx\n")
+    cli.main(["split-triples", str(tmp_path / "triples.txt"), str(tmp_path / "out")])
+    assert json.loads(capsys.readouterr().out) == {"n_cells": 2, "n_entries": 1}
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "vector"))) == [(0, 5)]
