@@ -1,6 +1,7 @@
 """The few calls into the JVM that PySpark has no public wrapper for. They work on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,3 +27,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def checkpoint_folder(checkpointed: DataFrame) -> str:
     """The folder that ``DataFrame.checkpoint`` wrote, given its result or a projection of that."""
     return checkpointed._jdf.queryExecution().analyzed().collectLeaves().head().rdd().getCheckpointFile().get()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    fs, path = resolve(spark, location)
+    with closing(fs.create(path, True)) as stream:
+        stream.write(text.encode())

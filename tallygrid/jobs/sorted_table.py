@@ -5,21 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid import filesystem
 from tallygrid.operators.ordering import merge_sorted, prefix_offsets, with_position
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.ranges import sort_evenly
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted, temporary_checkpoints
 from tallygrid.sources.versioned import SnapshotTable
 
+MANIFEST = "MANIFEST"
+
 
 @temporary_checkpoints()
 def write_ordered(df: DataFrame, order: Sequence[str], path: str) -> None:
     """Deliver ``df`` as ordered Parquet files of even size.
 
-    The files become the content of the ``SnapshotTable`` at ``path``, so a second run replaces the first one's
-    output in a single step, and a run that fails leaves the earlier output in place.
+    The text file ``path``/MANIFEST lists them in order, one per line and relative to ``path``; that is all a reader
+    needs. A second run writes a new folder and then renews the list, so a run that fails leaves the earlier output
+    in place, and readers who have begun can finish.
     """
-    SnapshotTable(df.sparkSession, path).replace(sort_evenly(df, order))
+    spark, table = df.sparkSession, SnapshotTable(df.sparkSession, path)
+    table.replace(sort_evenly(df, order))
+    files = (file.split("/")[-2:] for file in filesystem.find(spark, table.current_folder(), "*.parquet"))
+    filesystem.write_text(spark, f"{path}/{MANIFEST}", "".join(f"{folder}/{name}\n" for folder, name in files))
 
 
 def read_ordered(spark: SparkSession, path: str) -> DataFrame:

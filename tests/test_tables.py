@@ -12,6 +12,7 @@ from tallygrid import cli, filesystem
 from tallygrid.jobs import sorted_table
 from tallygrid.jobs.stored_matrix import StoredMatrix
 from tallygrid.plans import workspace
+from tallygrid.plans.skipping import among_keys
 from tallygrid.queries.matrices import EDITED_MATRIX_SQL
 from tallygrid.sources.tables import read_table
 from tallygrid.sources.versioned import AppendTable, SnapshotTable, UpsertTable
@@ -41,6 +42,18 @@ def test_a_version_is_appended_once(spark, tmp_path):
     assert rows(log.read(before=2)) == [(1,)]
 
 
+def test_appended_versions_are_compacted_so_that_a_few_keys_read_a_few_files(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), "id bigint", key="id", fan_in=2)
+    for version in (1, 2, 3, 4, 4):
+        log.append(spark.range(version - 1, 8000, 4, 1), version)
+    assert rows(log.read()) == [(k,) for k in range(8000)] and log.read(before=4).count() == 6000
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 1
+    touched = log.read().where(among_keys(spark.range(1, 8000, 7990), "id"))
+    assert sorted(touched.collect()) == [(1,), (7991,)]
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 3000
+
+
 def test_upserts_keep_the_latest_row_of_each_key_across_compactions(spark, tmp_path):
     schema = "key bigint, val bigint"
     upserts, wanted = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=3), {}
@@ -55,8 +68,7 @@ def test_upserts_keep_the_latest_row_of_each_key_across_compactions(spark, tmp_p
 def test_ordered_files_follow_one_another_and_a_second_run_replaces_them(spark, tmp_path):
     sorted_table.write_ordered(values(spark, [99]), ["val"], str(tmp_path))
     sorted_table.write_ordered(values(spark, [*range(500, 0, -1), None]), ["val"], str(tmp_path))
-    folder = Path(SnapshotTable(spark, str(tmp_path)).current_folder().removeprefix("file:"))
-    files = [pq.read_table(file)["val"].to_pylist() for file in sorted(folder.glob("*.parquet"))]
+    files = [pq.read_table(tmp_path / file)["val"].to_pylist() for file in (tmp_path / "MANIFEST").read_text().split()]
     assert len(files) > 1 and sum(files, []) == [None, *range(1, 501)]
     assert rows(sorted_table.read_ordered(spark, str(tmp_path))) == [(None, 0), *((k, k) for k in range(1, 501))]
 
@@ -83,7 +95,10 @@ def test_edit_logs_may_overlap_come_in_any_order_and_be_applied_again(spark, tab
     assert rows(stored.quarantine.read().select("change_id")) == rows(run_sql(invalid, tables))
 
 
-@pytest.mark.parametrize("name", ["write_ordered", "sorted_merge", "matrix_upsert", "stream_range_partition"])
+@pytest.mark.parametrize(
+    "name",
+    ["write_ordered", "sorted_merge", "matrix_upsert", "stream_range_partition", "stream_number_files", "stream_matvec"],
+)
 def test_a_query_run_again_on_its_folder_gives_the_same_result(spark, table_folders, tmp_path, name):
     outputs = [str(tmp_path / run) for run in ("first", "second")]
     for output in outputs:
