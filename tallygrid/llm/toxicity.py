@@ -22,6 +22,9 @@ from tallygrid.plans.workspace import checkpoint_with
 # The lengths, in bytes, of the word beginnings that stand for a family of inflected words.
 STEM_BYTES = (4, 5, 6, 7)
 
+# At most about this many features are expected to pass the test of significance by chance.
+FALSE_FEATURES = 5
+
 _STEPS = 400
 
 
@@ -113,7 +116,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[np.ndarray
     # The log-likelihood ratio of the feature's own rate against the common one. The log of 0 is null and adds nothing.
     parts = (k * F.log(F.try_divide(k, n * share)) for k, share in ((toxic, rate), (n - toxic, 1 - rate)))
     evidence = sum(F.coalesce(part, F.lit(0.0)) for part in parts)
-    telling = counts.where((toxic > n * rate) & (evidence > math.log(totals["tried"] + 1)))
+    telling = counts.where((toxic > n * rate) & (evidence > math.log(totals["tried"] / FALSE_FEATURES + 1)))
     chosen = telling.orderBy(evidence.desc(), "feature").limit(max_features).toArrow().sort_by("feature")
     return [column.to_numpy() for column in chosen.columns]
 
