@@ -9,23 +9,33 @@ side, so the cells of a long row never have to meet in one task.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.errors import ConvergenceError
 from tallygrid.functions.draws import uniform
 from tallygrid.operators.matrices import merged_cells
 from tallygrid.plans.arrow import to_lists, to_matrix
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.workspace import LoopState, checkpoint_with
-from tallygrid.solvers.sparse import LinearMap, laid_out, sql_double
+from tallygrid.plans.workspace import LoopState, checkpoint_with, temporary_checkpoints
+from tallygrid.solvers.sparse import LinearMap, SparseMatrix, laid_out, sql_double
 
 # A bias is shrunk as if this many further cells had shown no deviation.
 BIAS_PENALTY = 1.0
 
+PENALTIES = (5.0, 1.5, 0.5)
+VALIDATION_SHARE = 0.1
+MAX_SWEEPS = 200
+
+_BIASES_ALONE = math.inf
+
 
 @dataclass(frozen=True)
 class LowRankModel:
@@ -72,26 +82,67 @@ def hold_out(matrix: DataFrame, share: float = 0.1, seed: int = 42) -> tuple[Dat
 
 
 def fit_low_rank(
-    matrix: DataFrame, rank: int = 3, penalty: float = 3.0, sweeps: int = 4, seed: int = 42
+    matrix: DataFrame, rank: int = 3, penalties: Sequence[float] = PENALTIES, tolerance: float = 0.005, seed: int = 42
 ) -> LowRankModel:
-    """Fit the model. The factors' ``penalty`` is in standard deviations of the amounts, so it suits any unit."""
-    if rank < 1 or sweeps < 1 or penalty <= 0:
-        raise ValueError("rank, sweeps and penalty must be positive")
+    """Fit the model with the penalty and the number of sweeps that do best on a tenth of the cells, set aside at first.
+
+    The factors' ``penalties`` are in standard deviations of the amounts, and are tried from the strongest until one
+    does worse. Sweeps go on while they lower the error by the share ``tolerance``. Unless factors beat the biases
+    alone by that share, they are left at zero, as they are with no penalties to try.
+    """
+    if rank < 1 or min(penalties, default=1) <= 0:
+        raise ValueError("rank and penalties must be positive")
     cells = merged_cells(matrix).selectExpr("i", "j", "double(a) AS a")
     cells, figures = checkpoint_with(cells, mean=F.avg("a"), deviation=F.stddev_pop("a"))
-    mean, deviation = figures["mean"] or 0.0, figures["deviation"] or 1.0
-    penalties = np.diag([BIAS_PENALTY] + [penalty * deviation] * rank)
-
+    sweeps = partial(_sweeps, mean=figures["mean"] or 0.0, deviation=figures["deviation"] or 1.0, rank=rank, seed=seed)
+    validates = uniform(seed + 1, "i", "j") <= VALIDATION_SHARE
+
+    with laid_out(cells.where(~validates), merged=True) as a, temporary_checkpoints():
+        penalty = _BIASES_ALONE
+        error, n_sweeps = _best_sweep(sweeps(a, penalty), cells.where(validates), tolerance)
+        for tried in sorted(penalties, reverse=True) if error else ():
+            its_error, its_sweeps = _best_sweep(sweeps(a, tried), cells.where(validates), tolerance)
+            if its_error > (1 + tolerance) * error:
+                break
+            if its_error < (1 - tolerance) * error:
+                penalty, error, n_sweeps = tried, its_error, its_sweeps
     with laid_out(cells, merged=True) as a:
-        scale = sql_double(math.sqrt(deviation) / 2**63)
-        draws = ", ".join(f"xxhash64({seed}, {k}, j) * {scale}" for k in range(rank))
-        start = a.cells.select("j").distinct().selectExpr("j AS index", "0D AS bias", f"array({draws}) AS factors")
-        rows = LoopState(_best_factors(a.forward, start, mean, penalties))
-        columns = LoopState(_best_factors(a.backward, rows.df, mean, penalties))
-        for _ in range(sweeps - 1):
-            rows.advance(_best_factors(a.forward, columns.df, mean, penalties))
-            columns.advance(_best_factors(a.backward, rows.df, mean, penalties))
-    return LowRankModel(mean, rank, rows.df, columns.df)
+        return next(islice(sweeps(a, penalty), n_sweeps - 1, None))
+
+
+def validate(matrix: DataFrame) -> DataFrame:
+    """The ``errors`` of a model on a tenth of the cells that it has not seen, and the ``biases_rmse`` without factors."""
+    training, held_out = hold_out(matrix)
+    model = fit_low_rank(training)
+    has_factors = not model.rows.where("exists(factors, factor -> factor != 0)").isEmpty()
+    biases = fit_low_rank(training, penalties=()) if has_factors else model
+    return model.errors(held_out).withColumn("biases_rmse", biases.errors(held_out).select("rmse").scalar())
+
+
+def _best_sweep(models: Iterator[LowRankModel], cells: DataFrame, tolerance: float) -> tuple[float, int]:
+    """The error on held-out cells when further sweeps stop lowering it, and the sweeps up to there."""
+    least = math.inf
+    for done, model in enumerate(islice(models, MAX_SWEEPS)):
+        error = model.errors(cells).first()["rmse"] or 0.0
+        if error >= (1 - tolerance) * least:
+            return least, done
+        least = error
+    raise ConvergenceError(f"the held-out error still falls after {MAX_SWEEPS} sweeps")
+
+
+def _sweeps(a: SparseMatrix, penalty: float, mean: float, deviation: float, rank: int, seed: int) -> Iterator:
+    """The model after each sweep; only the latest can be read. Factors that start at zero stay there."""
+    has_factors = penalty != _BIASES_ALONE
+    penalties = np.diag([BIAS_PENALTY] + [penalty * deviation if has_factors else 1.0] * rank)
+    scale = sql_double(has_factors * math.sqrt(deviation) / 2**63)
+    draws = ", ".join(f"xxhash64({seed}, {k}, j) * {scale}" for k in range(rank))
+    start = a.cells.select("j").distinct().selectExpr("j AS index", "0D AS bias", f"array({draws}) AS factors")
+    rows = LoopState(_best_factors(a.forward, start, mean, penalties))
+    columns = LoopState(_best_factors(a.backward, rows.df, mean, penalties))
+    while True:
+        yield LowRankModel(mean, rank, rows.df, columns.df)
+        rows.advance(_best_factors(a.forward, columns.df, mean, penalties))
+        columns.advance(_best_factors(a.backward, rows.df, mean, penalties))
 
 
 def _best_factors(cells: LinearMap, other_side: DataFrame, mean: float, penalties: np.ndarray) -> DataFrame:

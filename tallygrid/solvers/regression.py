@@ -2,28 +2,35 @@
 
 The method is conjugate gradients with a diagonal preconditioner, at two products with the matrix per iteration.
 The penalty makes the loss strongly convex, so the gradient bounds how far the loss is above its minimum, and the
-fit stops when that is proven small.
+fit stops only when that is proven small. If badly scaled amounts make progress slow, the preconditioner is replaced,
+on the stiffest columns, by their exact block of the Hessian.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import ConvergenceError
 from tallygrid.operators.matrices import complete_rows
+from tallygrid.plans.arrow import sum_over_batches
 from tallygrid.plans.workspace import LoopState
 from tallygrid.solvers.sparse import SparseMatrix, align, laid_out, sql_double
 
 MAX_ITERATIONS = 1000
 
+# After so many iterations, or on a stall, the Hessian of at most so many columns is collected and inverted.
+DIAGONAL_ITERATIONS = 40
+STIFF_COLUMNS = 1024
+
 # Below this share of the loss, what a step could still gain is lost in floating-point error.
 _NEGLIGIBLE_GAIN = 1e-15
 
 # The slope along a search direction is measured at all these steps in one pass.
 _TRIAL_STEPS = (0, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1, 2, 4, 8, 2**6, 2**12, 2**24)
-_MAX_REFINEMENTS = 12
+_MAX_REFINEMENTS = 60
 
 # A row with more than this many times the average number of cells counts less in the preconditioner.
 _LONG_ROW = 10
@@ -84,6 +91,41 @@ def _after_step(term: str, step: float) -> str:
     return f"({term.format(p=f'(p + {sql_double(step)} * q)')})"
 
 
+@dataclass(frozen=True)
+class _StiffBlock:
+    """The ``places`` of some columns, and a ``root`` of the inverse of their Hessian, which is root @ root.T."""
+
+    places: DataFrame
+    root: np.ndarray
+
+    @classmethod
+    def of(cls, a: SparseMatrix, curvatures: DataFrame, penalty: float) -> "_StiffBlock":
+        """The block of the columns with the largest curvature, given that of the rows."""
+        stiffness = a.backward.gather(curvatures, stiffness="a * a * curvature")
+        stiffest = stiffness.orderBy(F.desc("stiffness"), "index").limit(STIFF_COLUMNS).select("index").toArrow()
+        size = stiffest.num_rows
+        places = F.broadcast(a.cells.sparkSession.createDataFrame(stiffest.append_column("place", [np.arange(size)])))
+        cells = a.cells.join(places.withColumnRenamed("index", "j"), "j").groupBy(F.col("i").alias("index"))
+        rows = align(cells.agg(F.collect_list(F.struct("place", "a")).alias("cells")), curvatures)
+
+        def hessian_part(batch: pa.RecordBatch) -> np.ndarray:
+            dense, (place, amount) = np.zeros((batch.num_rows, size)), batch["cells"].flatten().flatten()
+            dense[batch["cells"].value_parent_indices(), place] = amount
+            return (dense.T * batch["curvature"].to_numpy()) @ dense
+
+        hessian = sum_over_batches(rows, hessian_part, (size, size)) + 2 * penalty * np.eye(size)
+        scale = np.sqrt(hessian.diagonal())
+        spread, axes = np.linalg.eigh(hessian / np.outer(scale, scale))
+        return cls(places, axes / np.sqrt(spread.clip(1e-15 * spread[-1])) / scale[:, None])
+
+    def precondition(self, columns: DataFrame) -> DataFrame:
+        """The columns, with the Newton direction as ``u`` on those of the block."""
+        own = columns.join(self.places, "index").select("place", "index", "g").toArrow().sort_by("place")
+        newton = pa.table({"index": own["index"], "newton": self.root @ (own["g"].to_numpy() @ self.root)})
+        joined = columns.join(F.broadcast(columns.sparkSession.createDataFrame(newton)), "index", "left")
+        return joined.withColumn("u", F.coalesce("newton", "u")).drop("newton")
+
+
 class _Descent:
     """The state of a fit.
 
@@ -95,6 +137,8 @@ class _Descent:
     def __init__(self, a: SparseMatrix, targets: DataFrame, loss: Loss, penalty: float):
         self.a, self.loss, self.penalty = a, loss, penalty
         self.step = self.momentum = self.loss_at_least = 0.0
+        self.block: _StiffBlock | None = None
+        self.next_block_in, self.blocks_made = DIAGONAL_ITERATIONS, 0
         lengths = a.cells.groupBy(F.col("i").alias("index")).agg(F.count("*").alias("length"))
         trained = align(lengths, targets).selectExpr("index", "double(y) AS y", "length", "0D AS p", "0D AS q")
         self.rows = LoopState(trained, length=F.avg("length"))
@@ -103,10 +147,9 @@ class _Descent:
         self.columns = LoopState(self._moved(start), **_dot_products())
 
     def is_within(self, tolerance: float) -> bool:
-        """Whether the loss is proven to be within this share of its minimum, or cannot be lowered any more."""
+        """Whether the loss is proven to be within this share of its minimum."""
         excess = self.columns.figures["g * g"] / (4 * self.penalty)
-        stalled = self.columns.figures["g * u"] <= _NEGLIGIBLE_GAIN * self.loss_at_least
-        return excess <= tolerance * (self.loss_at_least - excess) or stalled
+        return excess <= tolerance * (self.loss_at_least - excess)
 
     def iterate(self) -> None:
         """Choose a direction, move to the lowest loss along it, and take the gradient there."""
@@ -114,9 +157,24 @@ class _Descent:
         directed = self.columns.df.withColumn("d", F.expr(f"{sql_double(self.momentum)} * d - u"))
         self._search_line(directed)
         self.columns.advance(self._moved(align(directed, self._derivatives())), **_dot_products())
+        restarts = self._renew_block()
+        if self.block:
+            self.columns.advance(self.block.precondition(self.columns.df), **_dot_products())
         after = self.columns.figures
         # The Polak-Ribiere rule.
-        self.momentum = max(0.0, (after["g * u"] - after["last_g * u"]) / before["g * u"])
+        self.momentum = 0.0 if restarts else max(0.0, (after["g * u"] - after["last_g * u"]) / before["g * u"])
+
+    def _renew_block(self) -> bool:
+        """Make the stiff block if it is due. If the curvature changes, it is due again at growing intervals."""
+        self.next_block_in -= 1
+        stalled = self.block is None and self.columns.figures["g * u"] <= _NEGLIGIBLE_GAIN * self.loss_at_least
+        if self.next_block_in != 0 and not stalled:
+            return False
+        curvatures = self.rows.df.selectExpr("index", f"double({_after_step(self.loss.curvature, self.step)}) curvature")
+        self.block = _StiffBlock.of(self.a, curvatures, self.penalty)
+        self.blocks_made += 1
+        self.next_block_in = 1 + self.blocks_made // 4 if "{p}" in self.loss.curvature else -1
+        return True
 
     def _search_line(self, directed: DataFrame) -> None:
         """Find the ``step`` at which the loss stops falling along the direction."""
@@ -129,12 +187,15 @@ class _Descent:
         )
         slopes = self._penalty_slopes(steps) + self.rows.figures["slopes"]
         initial_slope = slopes[0]
-        # Interpolating is good enough unless the slope jumps between the two steps around its zero.
+        # Interpolating is good enough once the slope changes sign, unless it jumps between the steps around its zero.
         for _ in range(_MAX_REFINEMENTS):
             k = np.searchsorted(slopes, 0).clip(1, len(steps) - 1)
-            if slopes[k] - slopes[k - 1] <= 1.5 * abs(initial_slope):
+            if slopes[-1] < 0:
+                steps = steps[-1] * 16.0 ** np.arange(len(steps))
+            elif slopes[k] - slopes[k - 1] > 1.5 * abs(initial_slope) and initial_slope < 0:
+                steps = np.linspace(steps[k - 1], steps[k], len(steps))
+            else:
                 break
-            steps = np.linspace(steps[k - 1], steps[k], len(steps))
             slopes = self._penalty_slopes(steps) + self.rows.df.agg(self._row_slopes(steps)).first()[0]
         self.step = float(np.interp(0.0, slopes, steps))
         # A convex function lies above its tangent.

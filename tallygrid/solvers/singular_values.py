@@ -5,6 +5,8 @@ the newest block of them by A'A, and what those images add becomes the next bloc
 vectors' inner products is ever collected.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,15 +25,16 @@ EXTRA_VECTORS = 3
 MAX_BLOCKS = 7
 BLOCKS_AFTER_RESTART = 3
 
-# Rounding in A'A hides singular values below this share of the largest.
-_RESOLUTION = 1e-7
+# Rounding hides whatever is below this share of the largest squared singular value.
+_RESOLUTION = 1e-13
 
 
-def top_singular_values(matrix: DataFrame, count: int = 5, tolerance: float = 2e-4, seed: int = 42) -> DataFrame:
+def top_singular_values(matrix: DataFrame, count: int = 5, tolerance: float = 0.01, seed: int = 42) -> DataFrame:
     """The ``count`` largest singular values ``(k, sigma)`` with their multiplicities, and 0 beyond the rank.
 
-    The estimates rise towards the true values. They are returned when an iteration has raised none of them by
-    more than the share ``tolerance``.
+    The estimates rise towards the true values, and are returned when they are within the share ``tolerance``. That
+    is certain once they account for the matrix's whole norm. Otherwise their residuals must be small, and enough
+    iterations must have passed for any larger value to have emerged from the random start.
     """
     with laid_out(matrix) as a, temporary_checkpoints():
         sigmas = _iterate(a, count, tolerance, seed)
@@ -41,10 +44,14 @@ def top_singular_values(matrix: DataFrame, count: int = 5, tolerance: float = 2e
 
 def _iterate(a: SparseMatrix, count: int, tolerance: float, seed: int) -> np.ndarray:
     block = count + EXTRA_VECTORS
-    state = LoopState(_with_images(a, _first_block(a, block, seed), block))
+    state = LoopState(_with_images(a, _first_block(a, block, seed), block), columns=F.count("*"))
     # A'A as seen from the basis: the inner products of its vectors with their images.
-    projected, sigmas = np.zeros((0, 0)), np.zeros(count)
-    for _ in range(MAX_ITERATIONS):
+    projected = np.zeros((0, 0))
+    squared_norm = a.cells.agg(F.sum(F.pow("a", 2))).first()[0] or 0.0
+    # A direction has 1 / sqrt(columns) of a random vector. If its value stands out by the tolerance, each iteration
+    # magnifies it by exp(2 * sqrt(2 * tolerance)), the growth of a Chebyshev polynomial.
+    least_iterations = math.log(2 * math.sqrt(state.figures["columns"] + 1)) / (2 * math.sqrt(2 * tolerance))
+    for iteration in range(1, MAX_ITERATIONS + 1):
         size = len(projected) + block
         products = sum_over_batches(state.df.select("vectors"), _inner_products, (size + block, size + block))
         projected = np.pad(projected, (0, block))
@@ -53,11 +60,13 @@ def _iterate(a: SparseMatrix, count: int, tolerance: float, seed: int) -> np.nda
 
         orthonormal = _orthonormalising(products[:size, :size])
         squares, directions = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
-        before, sigmas = sigmas, np.sqrt(np.pad(squares[::-1].clip(0), (0, count))[:count])
-        if np.all(sigmas - before <= np.maximum(tolerance * sigmas, _RESOLUTION * sigmas[0])):
-            return sigmas
+        best_first, leading = orthonormal @ directions[:, ::-1], np.pad(squares[::-1].clip(0), (0, count))[:count]
+        allowed = tolerance * leading + _RESOLUTION * leading[0]
+        residuals = _residuals(products, orthonormal, best_first[-block:, :count])
+        has_settled = iteration >= least_iterations and np.all(residuals <= allowed[: len(residuals)])
+        if has_settled or squared_norm - squares.sum() <= allowed[-1]:
+            return np.sqrt(leading)
 
-        best_first = orthonormal @ directions[:, ::-1]
         kept = best_first if size < MAX_BLOCKS * block else best_first[:, : BLOCKS_AFTER_RESTART * block]
         projected = kept.T @ projected @ kept
         coefficients = np.hstack([np.pad(kept, ((0, block), (0, 0))), _new_directions(products, orthonormal)])
@@ -91,6 +100,17 @@ def _orthonormalising(products: np.ndarray) -> np.ndarray:
     return axes[:, independent] / np.sqrt(spread[independent]) / lengths[:, None]
 
 
+def _residuals(products: np.ndarray, orthonormal: np.ndarray, on_newest: np.ndarray) -> np.ndarray:
+    """How far A'A takes each estimated direction out of the basis, beyond what rounding explains.
+
+    Only the images of the newest block leave the basis, so a direction's coefficients ``on_newest`` are enough.
+    """
+    size = len(orthonormal)
+    images, overlap = products[size:, size:], orthonormal.T @ products[:size, size:]
+    outside = images - overlap.T @ overlap - _RESOLUTION * images.trace() * np.eye(len(images))
+    return np.sqrt(((outside @ on_newest) * on_newest).sum(axis=0).clip(0))
+
+
 def _new_directions(products: np.ndarray, orthonormal: np.ndarray) -> np.ndarray:
     """Coefficients for what the latest images add to the basis, made roughly orthonormal.
 

@@ -103,6 +103,40 @@ def test_singular_values(spark, spectrum):
     assert sigmas == pytest.approx(wanted, rel=0.01, abs=1e-6 * wanted[0])
 
 
+@pytest.mark.parametrize("top", [102, 105])
+def test_one_singular_value_just_above_a_wide_plateau(spark, top):
+    amount = f"CASE WHEN id = 7 THEN {top} WHEN id % 2 = 0 THEN 100 ELSE 1 + id div 2 % 30 END AS a"
+    sigmas = column(top_singular_values(spark.range(200_000).selectExpr("id AS i", "id AS j", amount)))
+    assert sigmas == pytest.approx([top, 100, 100, 100, 100], rel=0.01)
+
+
+def test_ridge_with_one_huge_row(spark):
+    dense, b = np.array([[1e10, 1e10], [100, 0], [0, -100]]), np.array([0, 1000, 1000])
+    w = column(regression.fit_ridge(cells(spark, dense), table(spark, "i bigint, b bigint", enumerate(b.tolist()))))
+    best = np.array([1, -1]) * 1000 / 101
+    assert brute_force.ridge_loss(dense, b, 100, w) <= 1.01 * brute_force.ridge_loss(dense, b, 100, best)
+
+
+def test_logistic_fit_with_two_huge_rows(spark):
+    dense, y = np.array([[1e10, 1e10], [1e10, 1e10], [100, 0], [0, -100]]), np.array([0, 1, 1, 1])
+    targets = table(spark, "i bigint, outcome int", enumerate(y.tolist()))
+    w = column(regression.fit_logistic(cells(spark, dense), targets))
+    least = min(brute_force.logistic_loss(dense, y, 10, np.array([x, -x])) for x in np.linspace(0, 0.1, 1000))
+    assert brute_force.logistic_loss(dense, y, 10, w) <= 1.01 * least
+
+
+@pytest.mark.parametrize(
+    ("fit", "check"),
+    [(regression.fit_ridge, expectations.ridge_fit), (regression.fit_logistic, expectations.logistic_fit)],
+)
+def test_fit_with_amounts_that_dwarf_the_penalty(spark, data_root, tmp_path, fit, check):
+    tables = shutil.copytree(data_root / "sf0.001", tmp_path / "tables", copy_function=shutil.copyfile)
+    matrix = read_table(spark, str(tables), "matrix_cells").withColumn("a", F.col("a") * 100)
+    pq.write_table(matrix.toArrow(), tables / "matrix_cells.parquet")
+    weights = fit(*(read_table(spark, str(tables), name) for name in ("matrix_cells", "row_targets")))
+    check(weights.toArrow(), str(tables))
+
+
 def test_ridge_with_columns_of_very_different_scale(spark):
     rng = np.random.default_rng(3)
     dense = rng.integers(1, 9, (60, 6)) * 10 ** np.arange(0, 12, 2)
@@ -149,7 +183,7 @@ def test_completion_recovers_held_out_cells_of_a_low_rank_matrix(spark):
     rng = np.random.default_rng(5)
     dense = np.rint(rng.normal(0, 10, (70, 2)) @ rng.normal(0, 10, (2, 60))) + 1000
     training, held_out = completion.hold_out(cells(spark, dense), share=0.3)
-    model = completion.LowRankModel.from_table(completion.fit_low_rank(training, rank=2, penalty=0.5).to_table())
+    model = completion.LowRankModel.from_table(completion.fit_low_rank(training, rank=2).to_table())
     _, rmse, baseline_rmse = model.errors(held_out).first()
     assert rmse < 0.1 * baseline_rmse
     assert rows(model.estimate(table(spark, "i bigint, j bigint", [(999, 999)]))) == [(999, 999, model.mean)]
