@@ -39,18 +39,19 @@ def product_terms(
     Each has ``i``, ``j``, and either a ``term`` in 64 bits or the wide parts ``high`` * 2**32 + ``low``.
     The columns ``by`` tell several vectors apart, and are passed on.
     """
-    entries = merged_entries(vector, by).select(*by, "j", *_in_parts("v"))
+    entries = merged_entries(vector, by).select(*by, "j", *in_parts("v"))
     entries, max_rows = checkpoint_counted(entries) if by else (entries, vector.count())
     met = lookup_join(complete_cells(matrix), entries, ["j"], how, max_rows, survey).fillna(0, ["high", "low"])
-    return met.select(*by, "i", "j", *_term())
+    return met.select(*by, "i", "j", *term_columns())
 
 
-def _in_parts(amount: str) -> list[Column]:
+def in_parts(amount: str) -> list[Column]:
+    """A wide integer as the machine words ``high`` and ``low``."""
     return [F.expr(f"{amount} div {_PART} AS high"), F.expr(f"bigint({amount} % {_PART}) AS low")]
 
 
-def _term() -> list[Column]:
-    """The product of ``a`` and an amount that is ``_in_parts``."""
+def term_columns() -> list[Column]:
+    """The product of ``a`` and an amount that is ``in_parts``."""
     fits = F.expr(f"greatest(abs(double(a)), 1) * greatest(abs(double(high) * {_PART} + low), 1) < {_SAFE_BIGINT}")
     term = F.when(fits, F.expr(f"bigint(a) * (high * {_PART} + low)"))
     parts = (F.when(~fits, _within_38_digits(wide("a") * F.col(part))).alias(part) for part in ("high", "low"))
@@ -64,6 +65,12 @@ def sum_terms() -> Column:
     return F.when(F.count("high") == 0, exact_sum("term")).otherwise(with_wide_terms)
 
 
+def sum_terms_as_double() -> Column:
+    """Aggregate: the same total, rounded once at the end. It may have more than 38 digits."""
+    high, low = (F.expr(f"double(sum({part}) FILTER (WHERE term IS NULL))") for part in ("high", "low"))
+    return F.when(F.abs(high) * _PART > 5e37, high * _PART + low).otherwise(sum_terms().cast("double"))
+
+
 def _within_38_digits(value: Column) -> Column:
     return F.coalesce(value, F.raise_error("a product's intermediate result has more than 38 digits"))
 
@@ -128,11 +135,11 @@ def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     all_fit = left_norm * right_norm < _SAFE_BIGINT
     factors = tiled_join(
         left_cells.selectExpr("i", "j AS k", "bigint(a) AS a" if all_fit else "a"),
-        right_cells.select(F.col("i").alias("k"), "j", *_in_parts("a")),
+        right_cells.select(F.col("i").alias("k"), "j", *in_parts("a")),
         ["k"],
     )
     total = F.sum("term") if all_fit else sum_terms()
-    cells = factors.select("i", "j", *_term()).groupBy("i", "j").agg(total.alias("amount")).where("amount != 0")
+    cells = factors.select("i", "j", *term_columns()).groupBy("i", "j").agg(total.alias("amount")).where("amount != 0")
     return cells.withColumn("amount", to_bigint("amount", "product cell"))
 
 

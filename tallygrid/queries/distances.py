@@ -7,6 +7,7 @@ from tallygrid.operators.distance_histogram import count_pairs_by_magnitude
 from tallygrid.sources.tables import EMBEDDING_DIMENSIONS, POINT_DIMENSIONS, read_table
 from tallygrid.spatial import diameters, neighbours, sets
 from tallygrid.spatial.points import usable_points
+from tallygrid.spatial.vector_diameter import max_vector_distance
 
 
 def points_in_space(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -123,7 +124,7 @@ FROM closer QUALIFY n_pairs > 0"""
 def max_pairwise_distance_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact largest Euclidean distance between any two of the ``embeddings``, found block against block."""
     vectors = usable_points(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_DIMENSIONS)
-    return diameters.max_vector_distance(vectors)
+    return max_vector_distance(vectors)
 
 
 MAX_VECTOR_DISTANCE_SQL = """

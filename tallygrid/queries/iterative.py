@@ -1,13 +1,15 @@
-"""Iterative methods and learned models on ``matrix_cells`` and ``points``."""
+"""Iterative methods and learned models on ``matrix_cells``, ``points`` and ``embeddings``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.distances import points_in_space
 from tallygrid.solvers import completion, components, regression, singular_values, stationary
+from tallygrid.solvers.principal_components import PrincipalAxes
 from tallygrid.sources.parquet import write_parquet
-from tallygrid.sources.tables import read_table
-from tallygrid.spatial import farthest_first, kmeans
+from tallygrid.sources.tables import EMBEDDING_DIMENSIONS, POINT_DIMENSIONS, read_table
+from tallygrid.spatial import density, farthest_first, kmeans
+from tallygrid.spatial.points import usable_points
 
 
 def _matrix_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,9 +62,8 @@ def low_rank_completion(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def low_rank_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well factors learned from nine tenths of the cells estimate the other tenth, and how well the mean does."""
-    training, held_out = completion.hold_out(read_table(spark, data_dir, "matrix_cells"))
-    return completion.fit_low_rank(training).errors(held_out)
+    """How well a model of nine tenths of the cells estimates the rest, and how well the mean or biases alone do."""
+    return completion.validate(read_table(spark, data_dir, "matrix_cells"))
 
 
 def farthest_first_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,16 @@ def farthest_first_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_points(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sixteen saved centres that summarise the points by least squared distance."""
     return _saved(kmeans.kmeans(points_in_space(spark, data_dir)), folder, "centres")
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of any shape, formed by points with five or more within a distance of 10,000, and the strays."""
+    clusters = density.density_clusters(points_in_space(spark, data_dir), POINT_DIMENSIONS, radius=10_000, min_points=5)
+    return clusters.withColumnRenamed("id", "point_id")
+
+
+def principal_components(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every embedding's scores along the eight saved directions in which the embeddings vary most."""
+    vectors = usable_points(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_DIMENSIONS)
+    saved = _saved(PrincipalAxes.fit(vectors, EMBEDDING_DIMENSIONS, count=8).to_table(spark), folder, "axes")
+    return PrincipalAxes.from_table(saved).project(vectors).withColumnRenamed("id", "vec_id")

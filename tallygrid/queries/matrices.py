@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.jobs.stored_matrix import StoredMatrix
-from tallygrid.operators import matrices, products
+from tallygrid.operators import matrices, products, similarity
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.common_sql import EDITED_CELLS, MERGED_CELLS, MERGED_ENTRIES
 from tallygrid.sources.parquet import write_parquet
@@ -142,3 +142,8 @@ def matrix_upsert(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 EDITED_MATRIX_SQL = f"WITH {EDITED_CELLS} SELECT i, j, a::BIGINT AS a, change_id FROM edited WHERE a IS NOT NULL"
+
+
+def similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of the matrix, the five others that are most alike by their cosine."""
+    return similarity.similar_columns(read_table(spark, data_dir, "matrix_cells"))

@@ -7,6 +7,7 @@ from tallygrid.functions.dates import DAY_SECONDS
 from tallygrid.jobs import sorted_table
 from tallygrid.operators import aggregates, order_statistics, ordering
 from tallygrid.operators.buckets import RangeBuckets
+from tallygrid.operators.drift import daily_drift
 from tallygrid.plans.workspace import scratch_folder
 from tallygrid.queries.common_sql import BUCKETED_NUMBERS
 from tallygrid.sources.tables import read_table
@@ -202,3 +203,21 @@ EQUAL_DEPTH_BUCKETS_SQL = f"""WITH {_PLACED_VALUES.format(group="true")}
 SELECT pos * floor(sqrt(n))::BIGINT // n AS bucket, count(*) AS n_values, min(val) AS lo, max(val) AS hi,
        count(DISTINCT val) AS n_distinct
 FROM placed GROUP BY bucket"""
+
+
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each group's distribution of integers moves from one day to the next, and at which value."""
+    return daily_drift(read_table(spark, data_dir, "numbers"), "val", "ts", ["grp"]).withColumnRenamed("date", "ts_date")
+
+
+DISTRIBUTION_DRIFT_SQL = """
+WITH dated AS (
+    SELECT grp, make_timestamp(epoch_us(ts))::DATE AS day, val FROM numbers WHERE ts IS NOT NULL AND val IS NOT NULL),
+shares AS (
+    SELECT grp, day + age AS ts_date, val, sum(1 - age) OVER days AS n, sum(age) OVER days AS n_before,
+           sum(1 - age) OVER up_to AS now_through, sum(age) OVER up_to AS before_through
+    FROM dated, (VALUES (0), (1)) AS ages(age)
+    WINDOW days AS (PARTITION BY grp, day + age), up_to AS (PARTITION BY grp, day + age ORDER BY val)),
+gaps AS (SELECT *, abs(now_through * n_before - before_through * n) AS gap FROM shares WHERE n > 0 AND n_before > 0)
+SELECT grp, ts_date, n::BIGINT AS n, n_before::BIGINT AS n_before, gap / (n * n_before) AS drift, val AS at_val
+FROM gaps QUALIFY row_number() OVER (PARTITION BY grp, ts_date ORDER BY gap DESC, val) = 1"""

@@ -4,8 +4,6 @@ Inputs are ``usable_points``. The different positions that are left after prunin
 pair of blocks, a tile, is searched by one task that returns a single row. The pairs themselves are never stored.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -24,20 +22,6 @@ from tallygrid.spatial.pruning import possible_ends
 BLOCK_POINTS = 32_768
 
 
-def max_vector_distance(points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
-    """The number ``n`` of real vectors of any dimension, and ``max_dist``, their largest Euclidean distance.
-
-    In many dimensions hardly any point can be ruled out beforehand, so every block meets every other. The
-    arithmetic is quadratic and runs as matrix products; the shuffle copies each different vector once per block.
-    """
-    positions, figures = checkpoint_with(points.groupBy("coords").count(), n=F.sum("count"), different=F.count("*"))
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil_div(figures["different"], block_points), math.isqrt(2 * cores))
-    dealt = positions.select("coords", F.lit(0).alias("grp"), F.lit(blocks).alias("blocks"))
-    per_tile = _tiles(dealt, blocks * (blocks + 1) // 2).applyInArrow(_largest_distance_in_tile, "dist double")
-    return per_tile.agg(F.lit(figures["n"] or 0).cast("bigint").alias("n"), F.max("dist").alias("max_dist"))
-
-
 def estimate_diameter(points: DataFrame) -> DataFrame:
     """From one pass: two far-apart integer points, their distance ``dist``, and an ``upper_bound`` on any distance."""
     return outlines(pack_as_one_group(points)).where("id_a < id_b").select("id_a", "id_b", "dist", "upper_bound")
@@ -66,44 +50,37 @@ def farthest_pairs(packs: DataFrame, outline: DataFrame, block_points: int = BLO
     ends = checkpoint(possible_ends(packs, outline))
     sizes = ends.groupBy("grp").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
     sizes, figures = checkpoint_with(sizes, groups=F.count("*"), tiles=F.expr("sum(blocks * (blocks + 1) div 2)"))
-    tiles = _tiles(lookup_join(ends, sizes, ["grp"], max_rows=figures["groups"]), figures["tiles"])
+    dealt = lookup_join(ends, sizes, ["grp"], max_rows=figures["groups"]).withColumn("block", slot("blocks", "coords"))
+    paired = dealt.withColumn("partner", F.expr("explode(sequence(0L, blocks - 1))")).drop("blocks")
+    tiles = tiles_of(paired, figures["tiles"])
     schema = with_group_field(packs, "id_a bigint, id_b bigint, sq_dist bigint")
     best = F.min(F.struct(-F.col("sq_dist"), "id_a", "id_b", "sq_dist")).alias("pair")
     per_group = tiles.applyInArrow(_farthest_pair_in_tile, schema).groupBy("grp").agg(best)
     return per_group.select("grp", "pair.id_a", "pair.id_b", "pair.sq_dist")
 
 
-def _tiles(positions: DataFrame, n_tiles: int) -> GroupedData:
-    """Deal each ``grp`` into its number of ``blocks``, and copy every position to all tiles of its ``block``."""
-    tasks = task_count(positions.sparkSession, n_tiles, rows_per_task=1)
+def tiles_of(paired: DataFrame, n_tiles: int) -> GroupedData:
+    """Gather the tiles, given a copy of each position of a ``grp`` and ``block`` for every ``partner`` block."""
+    tasks = task_count(paired.sparkSession, n_tiles, rows_per_task=1)
     return (
-        positions.withColumn("block", slot("blocks", "coords"))
-        .withColumn("partner", F.expr("explode(sequence(0L, blocks - 1))"))
-        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+        paired.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
         .withColumn("task", F.expr(f"int(pmod(hash(grp) + second * (second + 1) div 2 + first, {tasks}))"))
-        .drop("partner", "blocks")
+        .drop("partner")
         .repartitionById(tasks, "task")
         .groupBy("task", "grp", "first", "second")
     )
 
 
-def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of a tile's two blocks. A block that is alone in its tile meets itself."""
     block = tile["block"].to_numpy()
     return np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
 
 
-def _largest_distance_in_tile(tile: pa.Table) -> pa.Table:
-    coords = to_matrix(tile["coords"]).astype(np.float64)
-    left, right = (coords[side] for side in _sides(tile))
-    largest = max(np.linalg.norm(left[a] - right[b], axis=1).max() for a, b in farthest_candidates(left, right))
-    return pa.table({"dist": [largest]})
-
-
 def _farthest_pair_in_tile(tile: pa.Table) -> pa.Table:
     ids, coords = tile["id"].to_numpy(), to_matrix(tile["coords"])
     relative = offsets(coords, coords[0])
-    left, right = _sides(tile)
+    left, right = sides_of(tile)
     records = []
     for rows, columns in farthest_candidates(relative[left], relative[right]):
         a, b = left[rows], right[columns]

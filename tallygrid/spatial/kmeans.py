@@ -1,4 +1,4 @@
-"""k-means for ``usable_points``: seeded on a small weighted sample, then refined in passes over all points."""
+"""k-means for ``usable_points``: seeded and then refined in passes over all points, which are never shuffled."""
 
 from functools import partial
 
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tallygrid.errors import ConvergenceError
 from tallygrid.functions.draws import uniform
 from tallygrid.plans.arrow import sum_over_batches, to_matrix
-from tallygrid.spatial.passes import SHORTLIST_POINTS, cached_points, shortlist
+from tallygrid.spatial.passes import cached_points, shortlist
 
-SEEDINGS = 6
+# Each seeding pass draws this many candidates per centre.
+OVERSAMPLING = 4
+SEEDING_PASSES = 4
+SEEDINGS = 12
 MAX_ITERATIONS = 300
 
 _TRIALS_PER_SEED = 4
@@ -26,8 +29,8 @@ def kmeans(points: DataFrame, count: int = 16, tolerance: float = 0.002, seed: i
     ``tolerance``. Returns each ``cluster_no`` with its ``centre``, its ``n`` points and their ``cost``.
     """
     with cached_points(points) as cached:
-        if n := cached.count():
-            clusters = _refine(cached, _seed_centres(cached, n, count, tolerance, seed), count, tolerance)
+        if cached.count():
+            clusters = _refine(cached, _seed_centres(cached, count, tolerance, seed), count, tolerance)
         else:
             clusters = _SCHEMA.empty_table()
     return points.sparkSession.createDataFrame(clusters)
@@ -40,7 +43,7 @@ def _refine(points: DataFrame, centres: np.ndarray, count: int, tolerance: float
         centres, sums = centres[sums[:, 0] > 0], sums[sums[:, 0] > 0]
         sizes, costs, means = sums[:, 0].astype(np.int64), sums[:, 1], centres + sums[:, 2:] / sums[:, :1]
         if len(centres) < count and costs.any():
-            remote = shortlist(points, partial(_batch_costs, centres), "double")
+            remote = shortlist(points, partial(_batch_costs, centres), "double", count)
             centres = _top_up(centres, to_matrix(remote["coords"]).astype(np.float64), count)
         elif sizes @ np.square(means - centres).sum(axis=1) > tolerance * costs.sum():
             centres = means
@@ -78,22 +81,24 @@ def _batch_costs(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return _distances(to_matrix(batch["coords"]), centres).min(axis=0)
 
 
-def _seed_centres(points: DataFrame, n: int, count: int, tolerance: float, seed: int) -> np.ndarray:
-    """The best of several k-means runs on a bounded sample in which small, remote clusters are not missed.
+def _priority(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return _batch_costs(centres, batch) / batch["draw"].to_numpy()
 
-    A uniform sample gives rough centres. A second, priority sample favours the points far from those, and every
-    sampled point is weighted by the inverse of its chance to be in either.
+
+def _seed_centres(points: DataFrame, count: int, tolerance: float, seed: int) -> np.ndarray:
+    """Scalable k-means++ (Bahmani et al., 2012), then the best of several k-means runs on its weighted candidates.
+
+    Each pass over all points draws further candidates, in proportion to their squared distance from those so far.
     """
-    rng, rate = np.random.default_rng(seed), min(1.0, SHORTLIST_POINTS / n)
-    drawn = points.withColumn("draw", uniform(seed, "id"))
-    sample = drawn.where(F.col("draw") <= rate).toArrow().sort_by("id")
-    coords = to_matrix(sample["coords"]).astype(np.float64)
-    rough = _plus_plus(coords, np.ones(len(coords)), count, rng)
-
-    remote = shortlist(drawn, lambda batch: _batch_costs(rough, batch) / batch["draw"].to_numpy(), "double")
-    threshold = max(remote["score"][-1].as_py(), 1e-30)
-    coords = np.vstack([coords, to_matrix(remote["coords"])[remote["draw"].to_numpy() > rate]])
-    weights = 1 / (_distances(coords, rough).min(axis=0) / threshold).clip(rate, 1.0)
+    rng, size = np.random.default_rng(seed), OVERSAMPLING * count
+    first = shortlist(points.withColumn("draw", uniform(seed, "id")), lambda batch: batch["draw"], "double", size)
+    coords = to_matrix(first["coords"]).astype(np.float64)
+    for turn in range(1, SEEDING_PASSES):
+        drawn = shortlist(points.withColumn("draw", uniform(seed + turn, "id")), partial(_priority, coords), "double", size)
+        coords = np.unique(np.vstack([coords, to_matrix(drawn["coords"])]), axis=0)
+        if not drawn["score"][-1].as_py():
+            break
+    weights = sum_over_batches(points, partial(_batch_sums, coords), (len(coords), 2 + coords.shape[1]))[:, 0]
     runs = [_settle(coords, weights, _plus_plus(coords, weights, count, rng), tolerance) for _ in range(SEEDINGS)]
     return min(runs, key=lambda run: run[0])[1]
 

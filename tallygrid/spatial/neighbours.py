@@ -1,33 +1,27 @@
 """Exact nearest neighbours of all integer points, with no limit on how far a neighbour may be.
 
-A k-d tree of a bounded sample cuts space into cells of about equal population. Every point first finds its
-nearest neighbour in its own cell, and then visits only the other cells that come at least as close.
+Space is cut into cells of about equal population. Every point first finds its nearest neighbour in its own cell, and
+then visits only the other cells that come at least as close.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.plans.arrow import to_lists, to_matrix
+from tallygrid.plans.arrow import to_matrix
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.sizing import ceil_div, task_count
 from tallygrid.plans.workspace import checkpoint_counted
+from tallygrid.spatial.cells import CELL_POINTS, Cells
 from tallygrid.spatial.kdtree import KdTree
 from tallygrid.spatial.metric import TOO_FAR, squared_distances
 
-CELL_POINTS = 200_000
-SAMPLE_POINTS_PER_CELL = 256
-MAX_SAMPLE_POINTS = 1_000_000
-
 _LEAF_POINTS = 32
 _QUERIES_AT_ONCE = 2_048
 _LEAVES_AT_ONCE = 512
 
-_VISITS = "cell int, id bigint, coords array<bigint>, is_member boolean, sq_dist bigint, neighbour_id bigint"
 _ANSWERS = "id bigint, sq_dist bigint, neighbour_id bigint"
+_FIRST_ANSWERS = f"{_ANSWERS}, coords array<bigint>, home bigint, sq_reach bigint"
 
 
 def nearest_neighbours(points: DataFrame, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -53,64 +47,31 @@ def _twins(points: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _search(positions: DataFrame, n: int, cell_points: int) -> DataFrame:
-    wanted = task_count(positions.sparkSession, n, cell_points)
-    fraction = min(1.0, min(wanted * SAMPLE_POINTS_PER_CELL, MAX_SAMPLE_POINTS) / n)
-    sample = to_matrix(positions.select("coords").sample(fraction, seed=1).toArrow()["coords"])
-    cells = _Cells(KdTree(sample, ceil_div(len(sample), wanted), sample=True))
-
-    located = positions.mapInArrow(cells.locate, "coords array<bigint>, id bigint, is_shared boolean, cell int")
-    # Given the bound method itself, Spark would count ``self`` as an argument and pass the group's key too.
-    visits = cells.gather(located).applyInArrow(lambda cell: cells.plan_visits(cell), _VISITS)
-    answers = cells.gather(visits).applyInArrow(_answer_visits, _ANSWERS)
+    cells = Cells.of(positions, n, cell_points)
+    at_home = cells.gather(cells.locate(positions)).applyInArrow(_answer_at_home, _FIRST_ANSWERS)
+    answers = cells.gather(cells.spread(at_home)).applyInArrow(_answer_visits, _ANSWERS)
     best = answers.groupBy("id").agg(F.expr("min(struct(sq_dist, neighbour_id)) FILTER (WHERE sq_dist > 0) AS best"))
     overflow = "raise_error(format_string('squared distance from point %s does not fit in 64 bits', id))"
     return best.selectExpr("id", "best.neighbour_id", f"coalesce(best.sq_dist, {overflow}) AS sq_dist")
 
 
-class _Cells:
-    """The leaves of a sample's tree, numbered from 0."""
-
-    def __init__(self, tree: KdTree):
-        self.tree = tree
-        self.number = (np.cumsum(tree.child == 0) - 1).astype(np.int32)
-        self.count = int(self.number[-1]) + 1
-
-    def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the ``cell`` of every position."""
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(self.number[self.tree.descend(to_matrix(batch["coords"]))]))
+def _answer_at_home(cell: pa.Table) -> pa.Table:
+    """A cell's members with their nearest neighbour in it, and how far they must look for a better one.
 
-    def gather(self, df: DataFrame) -> GroupedData:
-        """Bring the rows of each ``cell`` together, one cell to a task."""
-        return df.repartitionById(self.count, "cell").groupBy("cell")
-
-    def plan_visits(self, cell: pa.Table) -> pa.Table:
-        """A cell's members with their best answer so far, and a copy of each for every cell that may hold a better.
-
-        A member that shares its position has the distance 0 and asks nothing. Distances travel as signed integers,
-        which makes ``TOO_FAR`` negative.
-        """
-        ids, coords, own = cell["id"].to_numpy(), to_matrix(cell["coords"]), cell["cell"].to_numpy()
-        search = _Search(coords, np.where(cell["is_shared"].to_numpy(), np.uint64(0), TOO_FAR), ids)
-        search.run(ids, coords)
-        visitors, leaves = self.tree.leaves_within(coords, search.radii())
-        elsewhere = self.number[leaves] != own[0]
-        rows = np.concatenate([np.arange(len(ids)), visitors[elsewhere]])
-        return pa.table(
-            {
-                "cell": np.concatenate([own, self.number[leaves[elsewhere]]]),
-                "id": ids[rows],
-                "coords": to_lists(coords[rows]),
-                "is_member": np.arange(len(rows)) < len(ids),
-                "sq_dist": search.sq_dist[rows].view(np.int64),
-                "neighbour_id": search.neighbour_id[rows],
-            }
-        )
+    A member that shares its position has the distance 0 and asks nothing. Distances travel as signed integers,
+    which makes ``TOO_FAR`` negative.
+    """
+    ids, coords = cell["id"].to_numpy(), to_matrix(cell["coords"])
+    search = _Search(coords, np.where(cell["is_shared"].to_numpy(), np.uint64(0), TOO_FAR), ids)
+    search.run(ids, coords)
+    answers = {"id": ids, "sq_dist": search.sq_dist.view(np.int64), "neighbour_id": search.neighbour_id}
+    return pa.table({**answers, "coords": cell["coords"], "home": cell["cell"], "sq_reach": search.radii().view(np.int64)})
 
 
 def _answer_visits(cell: pa.Table) -> pa.Table:
     """Pass on the members' answers, and improve each visitor's with the members of this cell."""
-    ids, coords, is_member = cell["id"].to_numpy(), to_matrix(cell["coords"]), cell["is_member"].to_numpy()
+    ids, coords = cell["id"].to_numpy(), to_matrix(cell["coords"])
+    is_member = cell["cell"].to_numpy() == cell["home"].to_numpy()
     search = _Search(coords, cell["sq_dist"].to_numpy().view(np.uint64), cell["neighbour_id"].to_numpy())
     search.run(ids[is_member], coords[is_member], asking=~is_member)
     answers = pa.table({"id": ids, "sq_dist": search.sq_dist.view(np.int64), "neighbour_id": search.neighbour_id})

@@ -116,3 +116,31 @@ def farthest_first(points: Points, count: int) -> list[tuple]:
         centres.append((point, -negated))
     assigned = Counter(nearest(point)[1] for point in points)
     return [(step, centre, sq_dist, assigned[step]) for step, (centre, sq_dist) in enumerate(centres)]
+
+
+def density_clusters(points: dict[int, list[int]], radius: int, min_points: int) -> list[tuple]:
+    """Every point's id, role and cluster, from the distances of all pairs."""
+    apart = {a: sorted((squared_distance(p, q), b) for b, q in points.items()) for a, p in points.items()}
+    near = {a: [b for squared, b in others if squared <= radius**2] for a, others in apart.items()}
+    cores, cluster = {a for a in points if len(near[a]) >= min_points}, {}
+    for first in sorted(cores):
+        frontier = [first]
+        while frontier:
+            if (a := frontier.pop()) in cores and a not in cluster:
+                cluster[a] = first
+                frontier += near[a]
+    joined = {a: next((cluster[b] for b in near[a] if b in cores), None) for a in sorted(points)}
+    return [(a, "core" if a in cores else "noise" if to is None else "border", to) for a, to in joined.items()]
+
+
+def assert_most_similar(matches: list[tuple], cells: list[tuple], count: int) -> None:
+    """Check rows ``(j, place, other_j, cosine)`` against the cosines of all pairs of columns."""
+    indices, a = square_matrix(cells)
+    unit = a / np.maximum(np.linalg.norm(a, axis=0), 1)
+    cosines = unit.T @ unit - 2 * np.eye(len(indices))
+    best = [(j, k, c) for j, row in zip(indices, cosines) for k, c in enumerate(-np.sort(-row)[:count], 1) if c > 1e-12]
+    matches = [match for match in matches if match[3] > 1e-12]
+    assert [match[:2] for match in matches] == [match[:2] for match in best]
+    assert len({(j, other) for j, _, other, _ in matches}) == len(matches)
+    for (j, _, other, cosine), (*_, wanted) in zip(matches, best):
+        assert np.allclose([cosine, cosines[indices.index(j), indices.index(other)]], wanted, rtol=1e-9, atol=1e-15)

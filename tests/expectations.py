@@ -179,9 +179,29 @@ def low_rank_completion(result: pa.Table, data_dir: str) -> None:
 
 
 def low_rank_validation(result: pa.Table, data_dir: str) -> None:
-    [(n, rmse, baseline_rmse)] = rows(result)
+    [(n, rmse, baseline_rmse, biases_rmse)] = rows(result)
     stored = len({cell[:2] for cell in _cells(data_dir) if None not in cell})
     assert abs(n - stored / 10) <= 3 + 2 * math.sqrt(stored)
     # Only the typical tables hold a matrix with a structure to learn.
     if stored > 1000:
-        assert rmse < 0.9 * baseline_rmse
+        assert rmse < 0.9 * baseline_rmse and rmse <= biases_rmse * (1 + 1e-9)
+
+
+def density_clusters(result: pa.Table, data_dir: str) -> None:
+    assert rows(result) == brute_force.density_clusters(_points(data_dir), 10_000, 5)
+
+
+def similar_columns(result: pa.Table, data_dir: str) -> None:
+    brute_force.assert_most_similar(rows(result), _cells(data_dir), 5)
+
+
+def principal_components(result: pa.Table, data_dir: str) -> None:
+    finite = "len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
+    vectors = dict(_select(f"SELECT vec_id, embedding FROM embeddings WHERE {finite}", data_dir))
+    assert [row[:2] for row in rows(result)] == [(vec_id, k) for vec_id in vectors for k in range(1, 9)]
+    if vectors:
+        centred = np.array(list(vectors.values())) - np.mean(list(vectors.values()), axis=0)
+        _, sigmas, axes = np.linalg.svd(np.pad(centred, ((0, 8), (0, 0))), full_matrices=False)
+        scores = centred @ np.array([axis * np.sign(max(axis, key=abs)) for axis in axes[:8]]).T
+        assert [row[2] for row in rows(result)] == pytest.approx(scores.ravel(), abs=1e-9 * (1 + sigmas[0]))
+        assert [row[3] for row in rows(result)[:8]] == pytest.approx(np.square(scores).mean(axis=0), abs=1e-9)

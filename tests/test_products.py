@@ -2,12 +2,15 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from tallygrid.operators import matrices, products
+from tallygrid.operators.similarity import similar_columns
 from tallygrid.queries import matrices as queries
 from tallygrid.session import session_settings
+from tests import brute_force
 from tests.helpers import (
     MAX,
     MIN,
@@ -112,3 +115,11 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_root, qu
     tables = str(data_root / "sf0.01")
     with session_settings(spark, NO_BROADCASTS):
         assert_same_table(query(spark, tables).toArrow(), run_sql(sql, tables))
+
+
+def test_similar_columns_with_long_rows_of_mixed_signs(spark):
+    rng = np.random.default_rng(1)
+    dense = rng.integers(-3, 9, (60, 90)) * (rng.random((60, 90)) < np.repeat([1, 0.4, 0.04], [2, 3, 55])[:, None])
+    cells = [(i, j, int(a)) for (i, j), a in np.ndenumerate(dense) if a]
+    cells += [(i, j, MAX) for i in range(60, 64) for j in (90, 91)]
+    brute_force.assert_most_similar(rows(similar_columns(table(spark, CELLS, cells), depth=6)), cells, 5)

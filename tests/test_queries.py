@@ -25,6 +25,7 @@ SQL = {
     text_files.matrix_shape: text_files.MATRIX_SHAPE_SQL,
     text_files.file_profile: text_files.FILE_PROFILE_SQL,
     text_files.file_order_audit: text_files.FILE_ORDER_AUDIT_SQL,
+    text_files.inversion_count: text_files.INVERSION_COUNT_SQL,
     aggregates.row_count: aggregates.ROW_COUNT_SQL,
     aggregates.mean: aggregates.MEAN_SQL,
     aggregates.keyed_sum: aggregates.KEYED_SUM_SQL,
@@ -54,6 +55,7 @@ SQL = {
     ordering.series_quartiles: ordering.SERIES_QUARTILES_SQL,
     ordering.trimmed_mean: ordering.TRIMMED_MEAN_SQL,
     ordering.equal_depth_buckets: ordering.EQUAL_DEPTH_BUCKETS_SQL,
+    ordering.distribution_drift: ordering.DISTRIBUTION_DRIFT_SQL,
     distances.max_pairwise_distance: distances.MAX_DISTANCE_SQL,
     distances.group_diameter: distances.GROUP_DIAMETER_SQL,
     distances.cross_group_max_distance: distances.CROSS_GROUP_MAX_DISTANCE_SQL,

@@ -13,7 +13,8 @@ from pyspark.errors import PySparkException
 from tallygrid.plans.workspace import checkpoint
 from tallygrid.queries import distances
 from tallygrid.session import session_settings
-from tallygrid.spatial import diameters, metric, neighbours, pruning, sets
+from tallygrid.spatial import cells, diameters, metric, neighbours, pruning, sets, vector_diameter
+from tallygrid.spatial.density import density_clusters
 from tallygrid.spatial.farthest_first import farthest_first_centres
 from tallygrid.spatial.kmeans import kmeans
 from tallygrid.spatial.neighbours import nearest_neighbours
@@ -161,10 +162,42 @@ def test_nearest_neighbours_without_adaptive_execution(spark, table_folders):
 def test_max_vector_distance_is_exact_at_any_scale(spark, scale):
     vectors = (scale * np.random.default_rng(5).normal(size=(2500, 16))).astype(np.float32).astype(np.float64)
     wanted = max(np.linalg.norm(vectors - vector, axis=1).max() for vector in vectors)
-    result = diameters.max_vector_distance(points(spark, vectors, "float"), block_points=600)
+    result = vector_diameter.max_vector_distance(points(spark, vectors, "float"), block_points=600)
     assert rows(result) == [(2500, pytest.approx(wanted, rel=1e-14))]
 
 
+@pytest.mark.parametrize("clustered", [True, False])
+def test_only_tiles_that_can_hold_the_farthest_pair_are_formed(spark, clustered):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(2000, 32)) + clustered * 50 * rng.normal(size=(20, 32)).repeat(100, axis=0)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = max(np.linalg.norm(vectors - vector, axis=1).max() for vector in vectors)
+    given = points(spark, vectors, "double")
+    assert rows(vector_diameter.max_vector_distance(given, 150)) == [(2000, pytest.approx(wanted, rel=1e-14))]
+    if clustered:
+        paired, blocks = vector_diameter._pair_with_distant_blocks(given, 2000, 150)
+        assert paired.select("block", "partner").distinct().count() < blocks**2 / 5
+
+
+def test_overfull_regions_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SAMPLE_POINTS", 300)
+    coords = np.random.default_rng(8).normal(0, 10**6, (3000, 3)).astype(np.int64)
+    given = points(spark, coords)
+    sizes = [size for _, size in rows(cells.Cells.of(given, 3000, 100).locate(given).groupBy("cell").count())]
+    assert sum(sizes) == 3000 and max(sizes) <= 150
+    squared = np.square(coords[:, None] - coords).sum(axis=2)
+    np.fill_diagonal(squared, MAX)
+    wanted = list(zip(itertools.count(), squared.argmin(axis=1), squared.min(axis=1)))
+    assert rows(nearest_neighbours(given, cell_points=100)) == wanted
+
+
+def test_density_clusters_of_a_crowd_loose_chains_and_remote_points(spark):
+    rng = np.random.default_rng(9)
+    coords = [*rng.integers(-130, 130, (800, 2)).tolist(), *rng.integers(0, 12, (400, 2)).tolist(), [MAX, -MAX - 1]]
+    found = density_clusters(points(spark, coords), dimensions=2, radius=10, min_points=5)
+    assert rows(found) == brute_force.density_clusters(dict(enumerate(coords)), 10, 5)
+
+
 def test_screening_keeps_pairs_that_single_precision_cannot_tell_apart():
     angles = np.linspace(0, np.pi, 3000, endpoint=False)
     left = np.column_stack([np.cos(angles), np.sin(angles)])
@@ -190,6 +223,14 @@ def test_kmeans_finds_tiny_remote_clusters_beside_a_huge_one(spark):
     assert sum(cost for *_, cost in result) <= 1.01 * planted_cost
 
 
+def test_kmeans_is_within_twice_the_least_cost_of_sixteen_uneven_clusters(spark):
+    rng = np.random.default_rng(10)
+    blobs = (rng.integers(-(10**6), 10**6, 6) + rng.normal(0, 200 * (k + 1), (3 * 2 ** (k % 13), 6)) for k in range(16))
+    clusters = [blob.astype(np.int64) for blob in blobs]
+    least_cost = sum(np.square(cluster - cluster.mean(axis=0)).sum() for cluster in clusters)
+    assert sum(cost for *_, cost in rows(kmeans(points(spark, np.vstack(clusters))))) <= 2 * least_cost
+
+
 def test_kmeans_gives_one_centre_per_position_if_those_are_few(spark):
     result = rows(kmeans(points(spark, [[0] * 6] * 9000 + [[1] * 6] * 9000 + [[2] * 6])))
     assert sorted(row[1:] for row in result) == [([0] * 6, 9000, 0), ([1] * 6, 9000, 0), ([2] * 6, 1, 0)]
