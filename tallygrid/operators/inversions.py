@@ -34,7 +34,8 @@ def inversion_count(
     def in_strips(strip: str, order: str, compared: str) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct(order, compared)))[compared].alias("_items")
         strips = rows.groupBy(*by, strip).agg(in_order)
-        return strips.select(*by, F.size("_items").alias("n"), F.arrow_udf(_count_in_lists, "bigint")("_items").alias("_pairs"))
+        pairs = F.arrow_udf(_count_in_lists, "bigint")("_items")
+        return strips.select(*by, F.size("_items").alias("n"), pairs.alias("_pairs"))
 
     parts = in_strips("_column", "_given", "_sorted")
     for more in (in_strips("_row", "_sorted", "_column").drop("n"), _across_blocks(rows, by)):

@@ -51,7 +51,8 @@ def bernoulli_sample(df: DataFrame, identity: str, fraction: float | None = None
         return df.where(F.lit(fraction > 0))
     first_kept = F.floor(F.log(uniform(seed, identity)) / math.log1p(-fraction)) + 1
     records = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).withColumn("_first", first_kept)
-    lots = records.where("_first <= _copies").selectExpr("*", f"explode(sequence(_first, _copies, {_LOT_ROWS})) AS _lot")
+    drawn = records.where("_first <= _copies")
+    lots = drawn.selectExpr("*", f"explode(sequence(_first, _copies, {_LOT_ROWS})) AS _lot")
     spread = lots.repartition(df.sparkSession.sparkContext.defaultParallelism, identity, "_lot")
     copies = spread.selectExpr("*", f"explode(sequence(_lot, least(_lot + {_LOT_ROWS - 1}, _copies))) AS _copy")
     return copies.where(F.expr("_copy = _first") | (uniform(seed, identity, "_copy") <= fraction)).select(*df.columns)

@@ -23,7 +23,7 @@ _ROUNDING = 1e-12
 
 
 def similar_columns(matrix: DataFrame, count: int = 5, depth: int = FIRST_DEPTH) -> DataFrame:
-    """For each column ``j``, the up to ``count`` others with the largest positive ``cosine``: ``place``, ``other_j``."""
+    """For each column ``j``, up to ``count`` columns ``other_j``, by ``place`` in falling positive ``cosine``."""
     cells = checkpoint(nonzero_cells(matrix), columnar=True)
     norms, n_columns = checkpoint_counted(cells.groupBy("j").agg(F.sqrt(F.sum(F.pow("a", 2))).alias("norm")))
     cells = lookup_join(cells, norms, ["j"], max_rows=n_columns)
@@ -48,7 +48,8 @@ def _cosines(open_cells: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
     The join gives the terms of the rows that it covers whole. Those of longer rows are then looked up, starting from
     whichever column of a pair is in fewer of them.
     """
-    heads = ranked.where(f"rank < {depth}").select("i", F.expr("j AS other_j"), F.expr("norm AS other_norm"), *in_parts("a"))
+    heads = ranked.where(f"rank < {depth}")
+    heads = heads.select("i", F.expr("j AS other_j"), F.expr("norm AS other_norm"), *in_parts("a"))
     met = tiled_join(open_cells.selectExpr("i", "j", "norm", f"IF(length > {depth}, 0, a) AS a"), heads, ["i"])
     pair = ["j", "other_j", "norms"]
     terms = met.where("j != other_j").withColumn("norms", F.expr("norm * other_norm")).select(*pair, *term_columns())
@@ -75,6 +76,7 @@ def _best(cosines: DataFrame, count: int) -> DataFrame:
 def _unsettled(open_cells: DataFrame, ranked: DataFrame, matches: DataFrame, count: int, depth: int) -> DataFrame:
     """The columns ``j`` whose last match could still be beaten by a column that they have not met."""
     following = ranked.where(f"rank = {depth}").selectExpr("i", "minus_share AS minus_next")
-    bounds = lookup_join(open_cells, following, ["i"]).groupBy("j").agg(F.expr("sum(minus_share * minus_next) AS bound"))
+    unmet = lookup_join(open_cells, following, ["i"])
+    bounds = unmet.groupBy("j").agg(F.expr("sum(minus_share * minus_next) AS bound"))
     held = bounds.join(matches.where(f"place = {count}"), "j", "left")
     return held.where(f"coalesce(cosine, 0) < least(bound, 1) * {1 - _ROUNDING}").select("j")

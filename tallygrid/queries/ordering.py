@@ -207,7 +207,8 @@ FROM placed GROUP BY bucket"""
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group's distribution of integers moves from one day to the next, and at which value."""
-    return daily_drift(read_table(spark, data_dir, "numbers"), "val", "ts", ["grp"]).withColumnRenamed("date", "ts_date")
+    drift = daily_drift(read_table(spark, data_dir, "numbers"), "val", "ts", ["grp"])
+    return drift.withColumnRenamed("date", "ts_date")
 
 
 DISTRIBUTION_DRIFT_SQL = """

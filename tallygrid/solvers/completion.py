@@ -111,7 +111,7 @@ def fit_low_rank(
 
 
 def validate(matrix: DataFrame) -> DataFrame:
-    """The ``errors`` of a model on a tenth of the cells that it has not seen, and the ``biases_rmse`` without factors."""
+    """The ``errors`` of a model on an unseen tenth of the cells, and the ``biases_rmse`` without factors."""
     training, held_out = hold_out(matrix)
     model = fit_low_rank(training)
     has_factors = not model.rows.where("exists(factors, factor -> factor != 0)").isEmpty()

@@ -170,8 +170,8 @@ class _Descent:
         stalled = self.block is None and self.columns.figures["g * u"] <= _NEGLIGIBLE_GAIN * self.loss_at_least
         if self.next_block_in != 0 and not stalled:
             return False
-        curvatures = self.rows.df.selectExpr("index", f"double({_after_step(self.loss.curvature, self.step)}) curvature")
-        self.block = _StiffBlock.of(self.a, curvatures, self.penalty)
+        curvature = f"double({_after_step(self.loss.curvature, self.step)}) AS curvature"
+        self.block = _StiffBlock.of(self.a, self.rows.df.selectExpr("index", curvature), self.penalty)
         self.blocks_made += 1
         self.next_block_in = 1 + self.blocks_made // 4 if "{p}" in self.loss.curvature else -1
         return True

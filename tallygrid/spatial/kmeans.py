@@ -5,7 +5,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallygrid.errors import ConvergenceError
 from tallygrid.functions.draws import uniform
@@ -94,7 +93,8 @@ def _seed_centres(points: DataFrame, count: int, tolerance: float, seed: int) ->
     first = shortlist(points.withColumn("draw", uniform(seed, "id")), lambda batch: batch["draw"], "double", size)
     coords = to_matrix(first["coords"]).astype(np.float64)
     for turn in range(1, SEEDING_PASSES):
-        drawn = shortlist(points.withColumn("draw", uniform(seed + turn, "id")), partial(_priority, coords), "double", size)
+        with_draws = points.withColumn("draw", uniform(seed + turn, "id"))
+        drawn = shortlist(with_draws, partial(_priority, coords), "double", size)
         coords = np.unique(np.vstack([coords, to_matrix(drawn["coords"])]), axis=0)
         if not drawn["score"][-1].as_py():
             break

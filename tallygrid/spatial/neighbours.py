@@ -65,7 +65,8 @@ def _answer_at_home(cell: pa.Table) -> pa.Table:
     search = _Search(coords, np.where(cell["is_shared"].to_numpy(), np.uint64(0), TOO_FAR), ids)
     search.run(ids, coords)
     answers = {"id": ids, "sq_dist": search.sq_dist.view(np.int64), "neighbour_id": search.neighbour_id}
-    return pa.table({**answers, "coords": cell["coords"], "home": cell["cell"], "sq_reach": search.radii().view(np.int64)})
+    sq_reach = search.radii().view(np.int64)
+    return pa.table({**answers, "coords": cell["coords"], "home": cell["cell"], "sq_reach": sq_reach})
 
 
 def _answer_visits(cell: pa.Table) -> pa.Table:

@@ -51,7 +51,7 @@ def max_vector_distance(points: DataFrame, block_points: int | None = None) -> D
 
 @dataclass(frozen=True)
 class _Balls:
-    """The ``centres`` and ``radii`` of the balls, the ``blocks`` that each is dealt into, and a distance ``reached``."""
+    """The balls' ``centres`` and ``radii``, the ``blocks`` that each is dealt into, and a distance ``reached``."""
 
     centres: np.ndarray
     radii: np.ndarray

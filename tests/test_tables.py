@@ -97,7 +97,14 @@ def test_edit_logs_may_overlap_come_in_any_order_and_be_applied_again(spark, tab
 
 @pytest.mark.parametrize(
     "name",
-    ["write_ordered", "sorted_merge", "matrix_upsert", "stream_range_partition", "stream_number_files", "stream_matvec"],
+    [
+        "write_ordered",
+        "sorted_merge",
+        "matrix_upsert",
+        "stream_range_partition",
+        "stream_number_files",
+        "stream_matvec",
+    ],
 )
 def test_a_query_run_again_on_its_folder_gives_the_same_result(spark, table_folders, tmp_path, name):
     outputs = [str(tmp_path / run) for run in ("first", "second")]
