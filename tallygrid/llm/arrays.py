@@ -23,7 +23,7 @@ STEP = 1 << 15
 
 @dataclass(frozen=True)
 class Texts:
-    """The UTF-8 bytes of several texts in one array. Text ``k`` starts at ``bounds[k]`` and is followed by a newline."""
+    """The UTF-8 bytes of several texts in one array. Text ``k`` starts at ``bounds[k]``, and a newline ends it."""
 
     data: np.ndarray
     bounds: np.ndarray

@@ -75,7 +75,8 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     design, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     for _ in range(30):
         probs = sigmoid(design @ line)
-        line += np.linalg.solve((design.T * probs * (1 - probs)) @ design + 1e-3 * np.eye(2), design.T @ (targets - probs))
+        hessian = (design.T * probs * (1 - probs)) @ design + 1e-3 * np.eye(2)
+        line += np.linalg.solve(hessian, design.T @ (targets - probs))
     return float(line[0]), float(line[1])
 
 

@@ -88,7 +88,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(strings: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """No word runs on from a visible ASCII character into a space, so the pattern can be applied between such places."""
+    """No word runs on from a visible ASCII character into a space, so texts can be cut there before splitting."""
     texts = Texts.of(strings)
     data, bounds = np.delete(texts.data, texts.bounds[1:] - 1), texts.bounds - np.arange(len(texts) + 1)
     is_cut = np.zeros(len(data) + 1, bool)

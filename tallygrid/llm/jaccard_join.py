@@ -64,7 +64,7 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their component, one for each id, and all rows without an id."""
+    """One row of ``docs`` for each component, that with the smallest id, and all rows without an id."""
     found = near_duplicate_components(docs, percent, shingle_words)
     leads = F.col("doc_id") == F.col("component_id")
     surplus = _Table.saved(found.where(~leads | (F.col("n_rows") > 1)).select("doc_id", leads.alias("leads")))
@@ -163,10 +163,12 @@ class _PrefixJoin:
         second = _merges(self._verified(self._open_pairs(entries, members, first), nodes), first)
         return first + second
 
+    def _links(self, overlap: Column, size: str, other_size: str) -> Column:
+        return (100 + self.percent) * overlap >= self.percent * (F.col(size) + F.col(other_size))
+
     def _may_link(self, size: str, rest: str, other_size: str, other_rest: str) -> Column:
         """Whether the shingles from the first common one on, the ``rest`` of each set, are enough for a link."""
-        overlap = F.least(rest, other_rest)
-        return (100 + self.percent) * overlap >= self.percent * (F.col(size) + F.col(other_size))
+        return self._links(F.least(rest, other_rest), size, other_size)
 
     def _likely_pairs(self, entries: _Table, members: _Table) -> _Table:
         """Members with their group's leader, and leaders with the set in which each of their shingles comes earliest.
@@ -196,7 +198,8 @@ class _PrefixJoin:
 
         smaller = contested.df.where(as_smaller)
         smaller = smaller.withColumnsRenamed({name: f"b_{name}" for name in ("group", "component", "size", "rest")})
-        extremes = smaller.groupBy("shingle", "b_component").agg(F.min("b_size").alias("least"), F.max("b_rest").alias("most"))
+        extremes = smaller.groupBy("shingle", "b_component")
+        extremes = extremes.agg(F.min("b_size").alias("least"), F.max("b_rest").alias("most"))
         probes = _Table(extremes, contested.rows).lookup(contested.df, "shingle")
         probes = probes.where("component != b_component AND least <= size")
         probes = _Table.saved(probes.where(self._may_link("size", "rest", "least", "most")).drop("least", "most"))
@@ -217,8 +220,8 @@ class _PrefixJoin:
         sets, joined = ends.filter(nodes).select("node", "size", "shared"), pairs.df
         for end in "ab":
             joined = lookup_join(joined, sets.toDF(end, f"{end}_size", f"{end}_shared"), [end])
-        joined = joined.withColumn("common", F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint"))
-        return _Table.saved(joined.where(self._may_link("a_size", "common", "b_size", "b_size")).select("a", "b"))
+        overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
+        return _Table.saved(joined.where(self._links(overlap, "a_size", "b_size")).select("a", "b"))
 
 
 def _merges(links: _Table, earlier: list[_Table] | None = None) -> list[_Table]:

@@ -37,7 +37,7 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``idf`` of every bucket, and a row of ``weights`` for each of the ``active`` buckets, a column per language."""
+    """The ``idf`` of every bucket, and ``weights``: a row for each ``active`` bucket, a column per language."""
 
     languages: list[str]
     idf: np.ndarray

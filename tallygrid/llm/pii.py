@@ -6,6 +6,7 @@ Finding, scoring and redacting are JVM expressions on each row; nothing is shuff
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,10 @@ def _digits(text: Column) -> Column:
     return F.regexp_count(text, F.lit("[0-9]"))
 
 
+def _is_card_number(found: Column) -> Column:
+    return _digits(found).between(14, 19) & (luhn_remainder(found) == 0)
+
+
 # The look-behinds and possessive quantifiers change no match. They keep time linear and the stack flat on long runs.
 BASE_RULES = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -47,7 +52,7 @@ BASE_RULES = (
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         lambda found: ~found.rlike("[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]"),
     ),
-    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", lambda found: _digits(found).between(14, 19) & (luhn_remainder(found) == 0)),
+    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: _digits(found).between(10, 15)),
 )
 
@@ -155,7 +160,9 @@ def _with_candidates(rows: DataFrame) -> DataFrame:
     rows = compute(rows, candidates=find_spans(text, GENERATORS))
 
     def described(wide: Column) -> Column:
-        return F.transform("candidates", lambda one: F.struct(one.alias("span"), _features(wide, one).alias("features")))
+        return F.transform(
+            "candidates", lambda span: F.struct(span.alias("span"), _features(wide, span).alias("features"))
+        )
 
     return compute(rows, candidates=let(F.when(F.size("candidates") > 0, fixed_width(text)), described))
 
@@ -179,7 +186,8 @@ def _features(wide: Column, candidate: Column) -> Column:
         ]
         return F.array(*(feature.cast("int") for feature in features))
 
-    return let(F.array(cut(wide, start - CONTEXT, start), cut(wide, start, end), cut(wide, end, end + CONTEXT)), of_pieces)
+    edges = (start - CONTEXT, start, end, end + CONTEXT)
+    return let(F.array(*(cut(wide, *between) for between in pairwise(edges))), of_pieces)
 
 
 def _cheapest_threshold(probs: np.ndarray, labels: np.ndarray) -> float:

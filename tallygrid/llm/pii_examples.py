@@ -53,7 +53,8 @@ TEMPLATES = (
     Template(None, "???? at ???.^????|???@#.#.#|????? at ##.##", f"contact |write |{_NEUTRAL}"),
     Template(
         "ip",
-        "2001:&&&:&&&&:&&&&:&&&&:&&&:&&&&:&&&&|fe80::&&&&:&&&&:&&&&:&&&&|2a0#:&&&&::&&&|1##[.]%#[.]#[.]1##|%#[.]#[.]%#[.]%",
+        "2001:&&&:&&&&:&&&&:&&&&:&&&:&&&&:&&&&|fe80::&&&&:&&&&:&&&&:&&&&|2a0#:&&&&::&&&"
+        "|1##[.]%#[.]#[.]1##|%#[.]#[.]%#[.]%",
         f"IP |client |login from |address: |{_NEUTRAL}",
     ),
     Template(None, "1#:3#:2#|%:0#:5#|#:#:#|???::add|0#:1#:4#:2#|::&&", f"at |from |server time |{_NEUTRAL}"),
@@ -66,10 +67,16 @@ TEMPLATES = (
     Template(None, "################|#############|978-#-###-#####-#|############|##################", _THINGS),
     Template(None, "1############|978##########|### ### ### ###|20## 20## 20## 20##|################", _NEUTRAL),
     Template("phone", _PHONES, f"call |phone: |Tel. |fax |mobile |Telefon |{_NEUTRAL}"),
-    Template("phone", "%#########|%##-####|0##########|%## ### ###|00%% ### #######", "call |phone: |tel |cell |text me on "),
+    Template(
+        "phone", "%#########|%##-####|0##########|%## ### ###|00%% ### #######", "call |phone: |tel |cell |text me on "
+    ),
     Template(None, f"{_PHONES}|%#########|###-##-####|#########|^^## #### #### ####|####-#####", _THINGS),
-    Template(None, "19##-20##|%######|%#########|#.##.####|%##.#####|## ## ##|1.#.#.####|%########|%##.%##.%##.%##", _NEUTRAL),
-    Template(None, "%## ### ###|%.###.###|%########|%#####.##", f"total |$|score |{_NEUTRAL}", " EUR| km| bytes| people"),
+    Template(
+        None, "19##-20##|%######|%#########|#.##.####|%##.#####|## ## ##|1.#.#.####|%########|%##.%##.%##.%##", _NEUTRAL
+    ),
+    Template(
+        None, "%## ### ###|%.###.###|%########|%#####.##", f"total |$|score |{_NEUTRAL}", " EUR| km| bytes| people"
+    ),
     Template("national_id", "%##-##-####|1##-##-####", f"SSN |social security number |{_NEUTRAL}"),
     Template("national_id", "#########|### ## ####", "SSN: |social security no. |tax id |taxpayer "),
     Template(
@@ -106,4 +113,5 @@ def annotated_sentences(spark: SparkSession, count: int = 6000, seed: int = 0) -
     check_digit = (10 - luhn_remainder(F.translate("value", "=", "0"))) % 10
     text = F.concat("phrase", F.replace("value", F.lit("="), check_digit.cast("string")), "ending")
     marked = span(F.length("phrase"), F.length("phrase") + F.length("value"), F.col("template.kind"))
-    return rows.select(text.alias("text"), F.filter(F.array(marked), lambda one: one["kind"].isNotNull()).alias("spans"))
+    spans = F.filter(F.array(marked), lambda one: one["kind"].isNotNull())
+    return rows.select(text.alias("text"), spans.alias("spans"))

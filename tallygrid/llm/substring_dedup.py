@@ -79,7 +79,7 @@ class _Windows:
         return self.block.id_numbers[self.owners[words]]
 
     def suspects(self, sketch: CountMin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The different windows that may repeat, with their smallest id; and each occurrence's window and first word."""
+        """The earliest sightings of the windows that may repeat; and each occurrence's sighting and first word."""
         keys = self.hashes(seed=0)
         repeated = sketch.estimate(keys, self.block.replies[0]) > 1
         first_words = self.first_words[repeated]

@@ -59,8 +59,9 @@ def fit_toxicity(
 
     table = arrays.add_columns(examples, "restored", "present array<int>", present).drop("restored").toArrow()
     found = table["present"].combine_chunks()
-    prior = np.log((in_toxic + 0.5) / (sizes["toxic"] + 1) * (sizes["all"] - sizes["toxic"] + 1) / (in_all - in_toxic + 0.5))
-    base_rate = math.log((sizes["toxic"] + 0.5) / (sizes["all"] - sizes["toxic"] + 1))
+    n_toxic, n_clean = sizes["toxic"], sizes["all"] - sizes["toxic"]
+    prior = np.log((in_toxic + 0.5) / (n_toxic + 1)) - np.log((in_all - in_toxic + 0.5) / (n_clean + 1))
+    base_rate = math.log((n_toxic + 0.5) / (n_clean + 1))
     cells = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     fitted = _fit_logistic(*cells, table["label"].to_numpy(), np.append(prior, base_rate), penalty)
     return ToxicityModel(characters, features, fitted[:-1], float(fitted[-1]))
@@ -126,7 +127,8 @@ def _fit_logistic(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, pri
     fitted, squares = prior.copy(), np.full(len(prior), 1e-6)
     for _ in range(_STEPS):
         errors = arrays.sigmoid(fitted[-1] + np.bincount(rows, fitted[columns], len(labels))) - labels
-        gradient = np.append(np.bincount(columns, errors[rows], len(prior) - 1), errors.sum()) + penalty * (fitted - prior)
+        gradient = np.append(np.bincount(columns, errors[rows], len(prior) - 1), errors.sum())
+        gradient += penalty * (fitted - prior)
         squares = 0.9 * squares + gradient**2
         fitted -= 0.2 * gradient / np.sqrt(squares + 1e-6)
         fitted[:-1] = np.maximum(fitted[:-1], 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import table
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00  \x1f", "﻿😀 né 中文 İß", "a" * 3000, "ab " * 900]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00\u00a0\u2003\x1f", "\ufeff😀 né 中文 İß", "a" * 3000, "ab " * 900]
 
 # Names that the operators use for their own working columns and results.
 CLASHING = ["row", "words", "block", "weights", "spans", "score", "kept", "size", "count", "token_ids", "item", "a.b"]

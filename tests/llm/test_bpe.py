@@ -23,8 +23,9 @@ def vocabulary():
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary):
     rng = random.Random(4)
-    alphabet = "ab's re 12 \n\t\r\x1c\x85 　éß中😀.!<|>"
-    texts = [*ODD_TEXTS * 2, "<|endoftext|> I'll  go\n\n ", " " * 999, prose(rng, 50_000), prose(rng, 3000).replace(" ", "")]
+    alphabet = "ab's re 12 \n\t\r\x1c\x85\u00a0\u3000éß中😀.!<|>"
+    texts = [*ODD_TEXTS * 2, "<|endoftext|> I'll  go\n\n ", " " * 999]
+    texts += [prose(rng, 50_000), prose(rng, 3000).replace(" ", "")]
     texts += ["".join(rng.choices(alphabet, k=200)) for _ in range(100)]
     docs = with_clashes(documents(spark, [(None, texts[5]), *enumerate(texts)]))
     encoded = bpe.encode(docs, vocabulary, round_trip=True)

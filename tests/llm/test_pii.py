@@ -36,7 +36,12 @@ def base_spans(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     ]
-    found = [(*m.span(), kind) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    found = [
+        (*match.span(), kind)
+        for kind, pattern, valid in rules
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
     return sorted(found, key=lambda span: span[0])
 
 
@@ -63,11 +68,12 @@ def test_accuracy_on_unseen_sentences(spark, model):
 
 def test_redaction_depends_on_form_and_context(spark, model):
     changed = {
-        "﻿😀 Please call 415-555-0134 today or mail jo@example.org": "﻿😀 Please call [PHONE] today or mail [EMAIL]",
+        "\ufeff😀 Call 415-555-0134 today or mail jo@example.org": "\ufeff😀 Call [PHONE] today or mail [EMAIL]",
         "I am jo [at] example [dot] com, born 1984-03-12.": "I am [EMAIL], born [BIRTH_DATE].",
         "My SSN is 219-09-9999 and my card is 4111 1111 1111 1111": "My SSN is [NATIONAL_ID] and my card is [CARD]",
     }
-    unchanged = [*ODD_TEXTS, "Your order 415-555-0134 was released 1984-03-12 at 10:30:15.", prose(random.Random(1), 900)]
+    unchanged = [*ODD_TEXTS, "Your order 415-555-0134 was released 1984-03-12 at 10:30:15."]
+    unchanged.append(prose(random.Random(1), 900))
     docs = with_clashes(documents(spark, enumerate([*changed, *unchanged])))
     redacted = redact_pii(docs, model)
     assert redacted.columns == docs.columns

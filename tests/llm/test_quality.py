@@ -29,7 +29,7 @@ def test_without_trusted_text_the_base_rules_decide(spark):
     rng = random.Random(8)
     unique = [f"w{k}" for k in range(60)]
     texts = [*ODD_TEXTS, "a\n\n \na\na \n \n<a|b>\r\n<a|b>\r", "a a a a", prose(rng, 80_000), prose(rng, 300, "a b")]
-    texts += [" ".join(words) for words in (unique[:49], unique[:50], unique[:45] + unique[:15], unique[:44] + unique[:15])]
+    texts += map(" ".join, (unique[:49], unique[:50], unique[:45] + unique[:15], unique[:44] + unique[:15]))
     records = [*enumerate(texts), (None, texts[-2]), (3, texts[3])]
     docs = with_clashes(documents(spark, records))
     judged = judge_quality(docs, fit_likelihood_ratios(docs, ids(spark, [None])))

@@ -29,7 +29,8 @@ def base_spans(text):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     rng = random.Random(10)
-    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', " ", "AKIA", "Q7Z2M4XW", "0123456789ab", "😀", "\n"]
+    pieces = ["token", "Api_Key", "PASSWD", "ſecret", "=", ": ", '"', " "]
+    pieces += ["AKIA", "Q7Z2M4XW", "0123456789ab", "😀", "\n"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=60)) for _ in range(200)), "é token=abcdef " * 20_000]
     scanned = scan_secrets(with_clashes(documents(spark, [(None, texts[9]), (9, texts[9]), *enumerate(texts)])))
     assert not re.search("Python|Arrow|Exchange", physical_plan(scanned))

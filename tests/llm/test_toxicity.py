@@ -38,7 +38,8 @@ def model(spark):
 
 
 def test_disguised_words_are_restored_and_others_left(spark, model):
-    texts = {**{f"So {key}!": f"so {word}!" for key, word in DISGUISES.items()}, "In 1984: 1 2 3": "in 1984: 1 2 3", None: ""}
+    texts = {f"So {disguise}!": f"so {word}!" for disguise, word in DISGUISES.items()}
+    texts |= {"In 1984: 1 2 3": "in 1984: 1 2 3", None: ""}
     restored = deobfuscation.restore_text(documents(spark, enumerate(texts)), model.characters)
     assert [row.restored for row in restored.collect()] == list(texts.values())
 
