@@ -17,7 +17,7 @@ from tallygrid.functions.exact import BIGINT_MAX, WIDE
 from tallygrid.operators.buckets import RangeBuckets
 from tallygrid.operators.order_statistics import value_ranks
 from tallygrid.plans.arrow import to_numpy
-from tallygrid.plans.joins import KeySurvey
+from tallygrid.plans.joins import KeyCensus
 from tallygrid.plans.sizing import task_count
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 
@@ -67,7 +67,7 @@ def _with_contents(meetings: DataFrame, blocks: DataFrame) -> DataFrame:
     tasks = task_count(meetings.sparkSession, n_meetings, _MEETINGS_PER_TASK)
     met = meetings
     for side in ("lower", "upper"):
-        salting = KeySurvey.take(meetings, [side]).salting(meetings.sparkSession, tasks)
+        salting = KeyCensus.take(meetings, [side]).salting(meetings.sparkSession, tasks)
         contents = salting.replicate(blocks.selectExpr(f"block AS {side}", f"content AS {side}_content"))
         spread = salting.scatter(met).repartition(tasks, *salting.keys)
         met = spread.join(contents.hint("merge"), salting.keys).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.exact import BIGINT_MAX, exact_mean, exact_sum, to_bigint, wide
 from tallygrid.operators.matrices import complete_cells, complete_rows, nonzero_cells, transpose
-from tallygrid.plans.joins import KeySurvey, lookup_join
+from tallygrid.plans.joins import KeyCensus, lookup_join
 from tallygrid.plans.scans import scan_in_order, whole_group
 from tallygrid.plans.tiles import tiled_join
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
@@ -32,7 +32,7 @@ def merged_entries(vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def product_terms(
-    matrix: DataFrame, vector: DataFrame, how: str = "left", by: Sequence[str] = (), survey: KeySurvey | None = None
+    matrix: DataFrame, vector: DataFrame, how: str = "left", by: Sequence[str] = (), census: KeyCensus | None = None
 ) -> DataFrame:
     """The terms that ``sum_terms`` adds up to a product; ``how="inner"`` leaves out the columns with no entry.
 
@@ -41,7 +41,7 @@ def product_terms(
     """
     entries = merged_entries(vector, by).select(*by, "j", *in_parts("v"))
     entries, max_rows = checkpoint_counted(entries) if by else (entries, vector.count())
-    met = lookup_join(complete_cells(matrix), entries, ["j"], how, max_rows, survey).fillna(0, ["high", "low"])
+    met = lookup_join(complete_cells(matrix), entries, ["j"], how, max_rows, census).fillna(0, ["high", "low"])
     return met.select(*by, "i", "j", *term_columns())
 
 
@@ -107,12 +107,12 @@ def blocked_matvec(matrix: DataFrame, vector: DataFrame, blocks: int | None = No
 
     Column j lies in block j modulo ``blocks``, by default the square root of the number of columns.
     """
-    survey = None
+    census = None
     if blocks is None:
-        survey = KeySurvey.take(complete_cells(matrix), ["j"])
+        census = KeyCensus.take(complete_cells(matrix), ["j"])
         last_entry = complete_rows(vector, ["j", "v"]).agg(F.max("j")).first()[0]
-        blocks = math.isqrt(max(survey.largest or 0, last_entry or 0, 0) + 1)
-    terms = product_terms(matrix, vector, survey=survey).groupBy("i", F.pmod("j", blocks).alias("block"))
+        blocks = math.isqrt(max(census.largest or 0, last_entry or 0, 0) + 1)
+    terms = product_terms(matrix, vector, census=census).groupBy("i", F.pmod("j", blocks).alias("block"))
     partials = terms.agg(sum_terms().alias("partial_sum"))
     partials = partials.withColumn("partial_sum", to_bigint("partial_sum", "partial sum"))
     # A row has at most one partial sum per block, so a plain window is safe unless the blocks are very many.

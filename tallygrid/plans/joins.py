@@ -14,8 +14,8 @@ from tallygrid.functions.partitions import place_in_partition
 from tallygrid.functions.predicates import all_of
 from tallygrid.plans.sizing import MAX_TASKS, can_broadcast, size_bound, task_count
 
-# A survey takes this many rows from the head of each partition, and the row at place k with this chance in k.
-SURVEY_ROWS = 1024
+# A census takes this many rows from the head of each partition, and the row at place k with this chance in k.
+CENSUS_ROWS = 1024
 
 # The most of a lookup table that one task keeps as a hash table.
 HASH_TABLE_BYTES = 64 << 20
@@ -27,7 +27,7 @@ _MIN_DRAWS = 4
 
 
 @dataclass(frozen=True)
-class KeySurvey:
+class KeyCensus:
     """What one pass tells about a table's join keys ``on``.
 
     That is the number of ``rows``, the ``largest`` first key if it is an integer, and the hash and estimated rows
@@ -40,11 +40,11 @@ class KeySurvey:
     repeatedly: pa.Table
 
     @classmethod
-    def take(cls, facts: DataFrame, on: Sequence[str]) -> "KeySurvey":
+    def take(cls, facts: DataFrame, on: Sequence[str]) -> "KeyCensus":
         """Draws thin out along each partition, so the sample suits any size without a count beforehand."""
         keys = facts.select(*on)
         first = F.col(on[0]) if isinstance(keys.schema[0].dataType, T.IntegralType) else F.lit(None).cast("bigint")
-        weight = F.greatest(F.lit(1.0), (place_in_partition() + 1) / SURVEY_ROWS)
+        weight = F.greatest(F.lit(1.0), (place_in_partition() + 1) / CENSUS_ROWS)
         drawn = keys.select("*", first.alias("_first"), weight.alias("_weight"), F.rand(1).alias("_draw"))
         counts = drawn.groupBy(F.when(F.expr("_draw * _weight < 1"), F.xxhash64(*on)).alias("key")).agg(
             F.count("*").alias("rows"), F.sum("_weight").alias("weight"), F.max("_first").alias("largest")
@@ -105,19 +105,19 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     max_rows: int | None = None,
-    survey: KeySurvey | None = None,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     The table is broadcast if it is proven small, and otherwise met in a shuffle with the hot keys salted.
-    A known bound on the table's rows, ``max_rows``, saves measuring it, and a ``survey`` a pass over the facts.
+    A known bound on the table's rows, ``max_rows``, saves measuring it, and a ``census`` a pass over the facts.
     """
     spark, size = facts.sparkSession, size_bound(table, max_rows)
     if can_broadcast(spark, size):
         return facts.join(F.broadcast(table), list(on), how)
-    survey = survey or KeySurvey.take(facts, on)
-    tasks = max(task_count(spark, survey.rows), task_count(spark, size, HASH_TABLE_BYTES))
-    salting = survey.salting(spark, tasks)
+    census = census or KeyCensus.take(facts, on)
+    tasks = max(task_count(spark, census.rows), task_count(spark, size, HASH_TABLE_BYTES))
+    salting = census.salting(spark, tasks)
     scattered = salting.scatter(facts).repartition(tasks, *salting.keys)
     replicated = salting.replicate(table).repartition(tasks, *salting.keys)
     # Hashing saves sorting the facts, but cannot spill.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.matrices import nonzero_cells
-from tallygrid.plans.joins import KeySurvey, Salting
+from tallygrid.plans.joins import KeyCensus, Salting
 from tallygrid.plans.sizing import task_count
 from tallygrid.session import session_settings
 
@@ -66,7 +66,7 @@ class SparseMatrix:
     def _map(self, source: str, target: str) -> LinearMap:
         cells = self.cells.selectExpr(f"{source} AS source", f"{target} AS target", "a")
         spark = cells.sparkSession
-        salting = KeySurvey.take(cells, ["source"]).salting(spark, task_count(spark, self._size))
+        salting = KeyCensus.take(cells, ["source"]).salting(spark, task_count(spark, self._size))
         return LinearMap(self.cache(salting.scatter(cells).repartition(*salting.keys)), salting)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators import overlap
 from tallygrid.plans import sizing
-from tallygrid.plans.joins import KeySurvey, filter_by_keys, lookup_join
+from tallygrid.plans.joins import KeyCensus, filter_by_keys, lookup_join
 from tallygrid.plans.tiles import tiled_join, unordered_pairs
 from tallygrid.session import session_settings
 from tests.helpers import partition_sizes, physical_plan, rows, table, values
@@ -39,7 +39,7 @@ def test_a_table_above_the_limit_is_met_in_a_salted_shuffle(spark, facts):
 
 
 def test_salting_spreads_a_hot_key(spark, facts):
-    salting = KeySurvey.take(facts, ["key"]).salting(spark, 8)
+    salting = KeyCensus.take(facts, ["key"]).salting(spark, 8)
     assert max(partition_sizes(salting.scatter(facts).repartition(8, *salting.keys))) < 16_000 / 4
 
 

@@ -103,11 +103,10 @@ def test_singular_values(spark, spectrum):
     assert sigmas == pytest.approx(wanted, rel=0.01, abs=1e-6 * wanted[0])
 
 
-@pytest.mark.parametrize("top", [102, 105])
-def test_one_singular_value_just_above_a_wide_plateau(spark, top):
-    amount = f"CASE WHEN id = 7 THEN {top} WHEN id % 2 = 0 THEN 100 ELSE 1 + id div 2 % 30 END AS a"
+def test_singular_values_just_above_a_wide_plateau(spark):
+    amount = "CASE WHEN id = 7 THEN 105 WHEN id = 9 THEN 102 WHEN id % 2 = 0 THEN 100 ELSE 1 + id div 2 % 30 END AS a"
     sigmas = column(top_singular_values(spark.range(200_000).selectExpr("id AS i", "id AS j", amount)))
-    assert sigmas == pytest.approx([top, 100, 100, 100, 100], rel=0.01)
+    assert sigmas == pytest.approx([105, 102, 100, 100, 100], rel=0.01)
 
 
 def test_ridge_with_one_huge_row(spark):
