@@ -87,13 +87,14 @@ def fit_low_rank(
     """Fit the model with the penalty and the number of sweeps that do best on a tenth of the cells, set aside at first.
 
     The factors' ``penalties`` are in standard deviations of the amounts, and are tried from the strongest until one
-    does worse. Sweeps go on while they lower the error by the share ``tolerance``. Unless factors beat the biases
-    alone by that share, they are left at zero, as they are with no penalties to try.
+    does worse. A sweep or a penalty counts as better if it lowers the error by the share ``tolerance`` and by one
+    standard error. Unless factors beat the biases alone, they are left at zero, as they are with no penalties to try.
     """
     if rank < 1 or min(penalties, default=1) <= 0:
         raise ValueError("rank and penalties must be positive")
     cells = merged_cells(matrix).selectExpr("i", "j", "double(a) AS a")
-    cells, figures = checkpoint_with(cells, mean=F.avg("a"), deviation=F.stddev_pop("a"))
+    cells, figures = checkpoint_with(cells, mean=F.avg("a"), deviation=F.stddev_pop("a"), n=F.count("*"))
+    tolerance = max(tolerance, 1 / math.sqrt(2 * VALIDATION_SHARE * figures["n"] + 4))
     sweeps = partial(_sweeps, mean=figures["mean"] or 0.0, deviation=figures["deviation"] or 1.0, rank=rank, seed=seed)
     validates = uniform(seed + 1, "i", "j") <= VALIDATION_SHARE
 
