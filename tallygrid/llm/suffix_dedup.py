@@ -138,7 +138,8 @@ class _Search:
         plain, dense = (counts > 1) & ~hot, arrays.ranges(first[hot], (last - first + 1)[hot])
         places, first, last = (np.concatenate([column[plain], dense]) for column in (places, first, last))
         content = [arrays.hash_pieces(block.texts.data, first, last - first + self.min_length, seed) for seed in (0, 1)]
-        keys = np.concatenate([keys[plain], content[0][len(places) - len(dense) :]])
+        # An anchor's hash is the smallest of many, so unscrambled it would send most stretches to the first shards.
+        keys = np.concatenate([arrays.mix(keys[plain]), content[0][len(places) - len(dense) :]])
         owners = block.texts.owners(places)
         order = np.lexsort((places - block.texts.bounds[owners], block.id_numbers[owners], *content, keys))
         numbers = np.cumsum(arrays.firsts(keys[order], *(part[order] for part in content))) - 1

@@ -3,8 +3,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallygrid.llm import suffix_dedup
+from tallygrid.llm.arrays import Texts
+from tallygrid.llm.blocks import Block, CountMin
 from tallygrid.llm.suffix_arrays import prefix_intervals
 from tallygrid.llm.suffix_dedup import remove_repeats, repeat_groups
 from tests.helpers import MAX, MIN, in_any_order
@@ -70,6 +74,16 @@ def test_groups_list_all_occurrences(spark):
         assert sorted(found) == expected and count == len(expected) and expected[0] == (doc_id, start)
 
 
+@pytest.mark.parametrize("hot_anchor", [50_000, 1])
+def test_stretches_spread_evenly_over_the_shards(hot_anchor):
+    search = suffix_dedup._Search(100, 32, hot_anchor, CountMin(2, 100_000))
+    block = Block(pa.array([1, 2]), Texts.of(pa.array([prose(random.Random(1), 20_000)] * 2)), [])
+    counting = search.sketch.question(lambda own: search.anchors(own)[0], shards=1)
+    block.replies.append(counting.answer(counting.ask(block))[1])
+    sizes = np.bincount((search.stretches(block)["key"] >> 61).astype(int), minlength=8)
+    assert sizes.max() < 1.5 * sizes.min()
+
+
 def test_interval_tree_of_a_textbook_string():
     text = "acaaacatat"
     suffixes = sorted(text[start:] for start in range(len(text)))
