@@ -6,6 +6,7 @@ from tallygrid.llm import substring_dedup
 from tallygrid.llm.substring_dedup import remove_repeated_windows
 from tests.helpers import MAX, MIN, in_any_order, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
+from tests.test_recovery import lose_executor_data
 
 
 def brute_force(records, width=13):
@@ -51,6 +52,14 @@ def test_tables_without_windows(spark, records):
     assert rows(remove_repeated_windows(documents(spark, records))) == brute_force(records)
 
 
+def test_lost_shuffle_output_is_recomputed_alike(spark):
+    records = shared_passages()[:150]
+    result = remove_repeated_windows(documents(spark, records))
+    before = rows(result)
+    lose_executor_data(spark)
+    assert before == rows(result) == brute_force(records)
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeated_windows(documents(spark, shared_passages()[:20]))
     result.collect()
