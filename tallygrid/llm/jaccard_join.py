@@ -157,7 +157,10 @@ class _PrefixJoin:
 
         groups = _Table(members.df.where("node = group").select("node"), members.rows).filter(prefixes)
         entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        entries = _Table.saved(entries.selectExpr("shingle", "node AS group", "size", "size - own - place AS rest"))
+        entries = entries.selectExpr("shingle", "node AS group", "size", "size - own - place AS rest")
+        # Most prefix shingles were shared only with copies, which have been collapsed by now.
+        holders = prefixes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
+        entries = _Table.saved(_Table.saved(holders.where("count > 1").drop("count")).filter(entries))
 
         first = _merges(self._verified(self._likely_pairs(entries, members), nodes))
         second = _merges(self._verified(self._open_pairs(entries, members, first), nodes), first)
@@ -176,7 +179,7 @@ class _PrefixJoin:
         That set has the fewest rare shingles, so in a family of near copies it is the one nearest to the original.
         """
         earliest = F.min(F.struct(-F.col("rest") / F.col("size"), "group", "size", "rest")).alias("hub")
-        hubs = entries.df.groupBy("shingle").agg(earliest, F.count("*").alias("groups")).where("groups > 1")
+        hubs = entries.df.groupBy("shingle").agg(earliest)
         hubs = _Table.saved(hubs.selectExpr("shingle", "hub.group AS b", "hub.size AS b_size", "hub.rest AS b_rest"))
         spokes = hubs.lookup(entries.df, "shingle").where(self._may_link("size", "rest", "b_size", "b_rest"))
         pairs = spokes.select("group", "b").union(members.df.select("node", "group")).toDF("a", "b")
@@ -193,8 +196,14 @@ class _PrefixJoin:
         labelled = parts.lookup(entries.df, "group")
         as_smaller = self._may_link("size", "rest", "size", "rest")
         is_open = (F.min("component") < F.max("component")) & F.bool_or(as_smaller)
-        shingles = _Table.saved(labelled.groupBy("shingle").agg(is_open.alias("open")).where("open").drop("open"))
-        contested = _Table.saved(shingles.filter(labelled))
+        shingles = labelled.groupBy("shingle").agg(
+            is_open.alias("open"),
+            F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group", "component")) for seed in (0, 1))).alias("holders"),
+            F.max("rest").alias("rest"),
+        )
+        # Shingles that the same sets hold give the same pairs, and the earliest of them passes the filters if any does.
+        shingles = shingles.where("open").groupBy("holders").agg(F.max_by("shingle", "rest").alias("shingle"))
+        contested = _Table.saved(_Table.saved(shingles.drop("holders")).filter(labelled))
 
         smaller = contested.df.where(as_smaller)
         smaller = smaller.withColumnsRenamed({name: f"b_{name}" for name in ("group", "component", "size", "rest")})
@@ -216,10 +225,11 @@ class _PrefixJoin:
         """Those pairs of nodes ``a`` and ``b`` whose sets are similar enough."""
         if not pairs.rows:
             return pairs
-        ends = _Table(pairs.df.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 2 * pairs.rows)
-        sets, joined = ends.filter(nodes).select("node", "size", "shared"), pairs.df
+        joined = pairs.df
         for end in "ab":
-            joined = lookup_join(joined, sets.toDF(end, f"{end}_size", f"{end}_shared"), [end])
+            wanted = _Table(pairs.df.select(end).distinct(), pairs.rows)
+            sets = wanted.filter(nodes.select("node", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared"))
+            joined = lookup_join(joined, sets, [end])
         overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
         return _Table.saved(joined.where(self._links(overlap, "a_size", "b_size")).select("a", "b"))
 

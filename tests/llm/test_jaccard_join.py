@@ -52,6 +52,13 @@ def test_dense_sets_that_need_the_second_sweep_equal_brute_force(spark):
     assert rows(near_duplicate_components(documents(spark, records), 70, 1)) == brute_force(records, 70, 1)
 
 
+def test_members_of_a_group_link_without_their_leader(spark):
+    common = ["a b c d", "w x y z", "w x y a"]
+    records = list(enumerate([*(f"rare prefix {words}" for words in common), *["a b c d w x y z k l m n"] * 5]))
+    found = rows(near_duplicate_components(documents(spark, records), 70, 1))
+    assert found == brute_force(records, 70, 1) and [row[2] for row in found[:3]] == [0, 1, 1]
+
+
 def test_a_large_family_keeps_one_row_and_costs_no_quadratic_work(spark, monkeypatch):
     verified, verify = [], jaccard_join._PrefixJoin._verified
 
