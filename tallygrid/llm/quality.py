@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.predicates import all_of
 from tallygrid.llm.expressions import WORD, find_all, hash_each, let, windows
 from tallygrid.llm.rows import compute, restore, set_aside, whole_text
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import checkpoint_with
 
-# The model's tokens are runs of letters and digits, and runs of other marks, so that decoration counts on its own.
-TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+# Runs of punctuation are unigrams of their own. Decoration would otherwise be lost among the rare words it sticks to.
+MARKS = r"\p{Punct}+"
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -45,8 +46,9 @@ def fit_likelihood_ratios(
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = lookup_join(docs.select("doc_id", "text"), marks, ["doc_id"], "left")
     counts = (
-        marked.select("trusted", F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket"))
-        .groupBy("bucket")
+        _tokenised(marked)
+        .select("trusted", F.explode(_ngram_hashes()).alias("ngram"))
+        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
     counts, totals = checkpoint_with(counts, columnar=True, raw=F.sum("raw"), target=F.sum("target"))
@@ -67,20 +69,18 @@ def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float =
     - ``kept``: the base rules hold and ``log_ratio`` is at least ``threshold``. The default rejects a text whose
       typical n-gram is about a quarter less likely in trusted text than in the corpus.
     """
-    text, words, ngrams = F.col("text"), F.col("words"), F.col("ngrams")
-    rows = compute(set_aside(docs), ngrams=_ngram_buckets(text, ratios.buckets))
     # A subquery hands the tasks one array of fixed size. It may not stand in a lambda, so it goes by a column name.
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))["log_ratio"].cast("array<float>")
-    rows = rows.withColumn("weights", ratios.table.agg(in_order).scalar())
-    total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + F.col("weights")[bucket])
-    rows = rows.withColumn("log_ratio", total / F.greatest(F.size(ngrams), F.lit(1))).drop("ngrams", "weights")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))["log_ratio"]
+    rows = _tokenised(set_aside(docs)).withColumn("weights", ratios.table.agg(in_order).scalar())
+    words, weights, buckets = F.col("words"), F.col("weights"), F.lit(ratios.buckets)
+    total = F.aggregate(_ngram_hashes(), F.lit(0.0), lambda so_far, ngram: so_far + weights[F.pmod(ngram, buckets)])
     rows = compute(
-        compute(rows, words=find_all(text, WORD)),
+        rows.withColumn("log_ratio", total / F.greatest(2 * F.size(words) - 1 + F.size("marks"), F.lit(1))),
         n_words=F.size(words).cast("bigint"),
         word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
-        n_symbols=F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint"),
-        n_dup_lines=_duplicate_lines(text).cast("bigint"),
-        n_repeat_words=_repeated_words(words).cast("bigint"),
+        n_symbols=F.regexp_count(F.concat_ws("", "marks"), F.lit(SYMBOLS)).cast("bigint"),
+        n_dup_lines=_duplicate_lines(F.col("text")).cast("bigint"),
+        n_repeat_words=_repeated_words(words, F.col("hashes")).cast("bigint"),
     )
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -94,9 +94,14 @@ def drop_low_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float
     return restore(judge_quality(set_aside(docs), ratios, threshold).where("kept"))
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    ngrams = let(hash_each(find_all(text, TOKEN)), lambda tokens: F.concat(tokens, windows(tokens, 2, F.xxhash64)))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)))
+def _tokenised(rows: DataFrame) -> DataFrame:
+    """Add each text's ``words``, their ``hashes``, and its ``marks``."""
+    rows = compute(rows, words=find_all(whole_text(), WORD), marks=find_all(whole_text(), MARKS))
+    return compute(rows, hashes=hash_each(F.col("words")))
+
+
+def _ngram_hashes() -> Column:
+    return F.concat("hashes", windows(F.col("hashes"), 2, F.xxhash64), hash_each(F.col("marks")))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -104,15 +109,29 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, which spares searching the text once per window."""
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """Sorting by hash brings equal windows together, which spares searching the text once per window.
+
+    A window's start rides in the low bits of its hash, since numbers sort faster than structs.
+    """
+
+    def count(mask: Column) -> Column:
+        def places(key: Column) -> list[Column]:
+            return [F.bitwise_not(key).bitwiseAND(mask) + step for step in range(REPEAT_WINDOW)]
+
+        def covered(ordered: Column) -> Column:
+            def if_equal(i: Column) -> Column:
+                these, those = places(ordered[i - 1]), places(ordered[i])
+                return F.when(all_of(words[a] == words[b] for a, b in zip(these, those)), F.array(*these, *those))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window["key"] == F.get(ordered, i - 1)["key"]) | (window["key"] == F.get(ordered, i + 1)["key"])
+            ties = F.filter(
+                F.sequence(F.lit(1), F.size(ordered) - 1),
+                lambda i: ordered[i - 1].bitwiseOR(mask) == ordered[i].bitwiseOR(mask),
+            )
+            return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ties, if_equal)))))
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + REPEAT_WINDOW - 1)))))
+        keys = F.transform(windows(hashes, REPEAT_WINDOW, F.xxhash64), lambda key, i: key.bitwiseOR(mask).bitwiseXOR(i))
+        return let(F.sort_array(keys), covered)
 
-    keys = let(hash_each(words), lambda hashes: windows(hashes, REPEAT_WINDOW, F.xxhash64))
-    return let(F.sort_array(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("start")))), covered)
+    low_bits = F.pow(2.0, F.ceil(F.log2(F.size(words)))).cast("bigint") - 1
+    return F.when(F.size(words) > REPEAT_WINDOW, let(low_bits, count)).otherwise(0)
