@@ -78,7 +78,7 @@ def test_matrix_vector_writes_the_product_in_row_order(spark, paths):
 
 @pytest.mark.parametrize("command", cli.FILE_JOBS)
 def test_strict_job_fails_on_an_invalid_line_and_writes_nothing(spark, paths, command):
-    source, output = paths(["0 0 1" if command in ("matrix-vector", "load-triples") else "1", "1.5"])
+    source, output = paths(["0 0 1" if command in ("matrix-vector", "load-triples", "split-triples") else "1", "1.5"])
     with pytest.raises((PySparkException, Py4JJavaError), match=r'invalid line \(malformed\): "1.5"'):
         cli.main([command, source, output, "--strict"])
     assert not Path(output, "_SUCCESS").exists() and in_file_order(output) == []
