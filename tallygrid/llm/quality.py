@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.predicates import all_of
-from tallygrid.llm.expressions import WORD, find_all, hash_each, let, windows
+from tallygrid.llm.expressions import find_all, hash_each, let, windows
 from tallygrid.llm.rows import compute, restore, set_aside, whole_text
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import checkpoint_with
 
+# In Java this is a run of anything but ASCII white space, and matches faster than the class spelt out.
+WORD = r"\S+"
+
 # Runs of punctuation are unigrams of their own. Decoration would otherwise be lost among the rare words it sticks to.
 MARKS = r"\p{Punct}+"
 
@@ -46,8 +49,7 @@ def fit_likelihood_ratios(
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = lookup_join(docs.select("doc_id", "text"), marks, ["doc_id"], "left")
     counts = (
-        _tokenised(marked)
-        .select("trusted", F.explode(_ngram_hashes()).alias("ngram"))
+        _ngram_rows(_tokenised(marked), "trusted")
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
@@ -71,8 +73,8 @@ def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float =
     """
     # A subquery hands the tasks one array of fixed size. It may not stand in a lambda, so it goes by a column name.
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))["log_ratio"]
-    rows = _tokenised(set_aside(docs)).withColumn("weights", ratios.table.agg(in_order).scalar())
     words, weights, buckets = F.col("words"), F.col("weights"), F.lit(ratios.buckets)
+    rows = _with_sorted_windows(_tokenised(set_aside(docs))).withColumn("weights", ratios.table.agg(in_order).scalar())
     total = F.aggregate(_ngram_hashes(), F.lit(0.0), lambda so_far, ngram: so_far + weights[F.pmod(ngram, buckets)])
     rows = compute(
         rows.withColumn("log_ratio", total / F.greatest(2 * F.size(words) - 1 + F.size("marks"), F.lit(1))),
@@ -80,7 +82,7 @@ def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float =
         word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
         n_symbols=F.regexp_count(F.concat_ws("", "marks"), F.lit(SYMBOLS)).cast("bigint"),
         n_dup_lines=_duplicate_lines(F.col("text")).cast("bigint"),
-        n_repeat_words=_repeated_words(words, F.col("hashes")).cast("bigint"),
+        n_repeat_words=_repeated_words(words, F.col("windows"), F.col("mask")).cast("bigint"),
     )
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -95,43 +97,53 @@ def drop_low_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float
 
 
 def _tokenised(rows: DataFrame) -> DataFrame:
-    """Add each text's ``words``, their ``hashes``, and its ``marks``."""
-    rows = compute(rows, words=find_all(whole_text(), WORD), marks=find_all(whole_text(), MARKS))
-    return compute(rows, hashes=hash_each(F.col("words")))
+    """Add each text's ``words`` and ``marks``."""
+    return compute(rows, words=find_all(whole_text(), WORD), marks=find_all(whole_text(), MARKS))
 
 
 def _ngram_hashes() -> Column:
     return F.concat("hashes", windows(F.col("hashes"), 2, F.xxhash64), hash_each(F.col("marks")))
 
 
+def _ngram_rows(tokenised: DataFrame, *carried: str) -> DataFrame:
+    """A row for each ``ngram`` of ``_ngram_hashes``. Without lambdas, the whole pass runs as generated code."""
+    following = F.slice("words", 2, F.size("words"))
+    tokens = tokenised.select(*carried, F.inline(F.arrays_zip(F.concat("words", "marks"), following)).alias("a", "b"))
+    bigram = F.when(F.isnotnull("b"), F.xxhash64(F.xxhash64("a"), F.xxhash64("b")))
+    return tokens.select(*carried, F.explode(F.array(F.xxhash64("a"), bigram)).alias("ngram")).dropna(subset="ngram")
+
+
 def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Sorting by hash brings equal windows together, which spares searching the text once per window.
+def _with_sorted_windows(tokenised: DataFrame) -> DataFrame:
+    """Add the words' ``hashes`` and those of their ``windows``, sorted so that equal windows stand together.
 
-    A window's start rides in the low bits of its hash, since numbers sort faster than structs.
+    A window's start rides in the low bits, the ``mask``, of its hash. Spark sorts an array fastest if it holds
+    plain numbers that cannot be null, and if the sort is a step of its own, outside any lambda.
     """
+    mask = F.zeroifnull(F.pow(2.0, F.ceil(F.log2(F.size("words")))).cast("bigint") - 1)
+    rows = compute(tokenised, hashes=hash_each(F.col("words")), mask=mask)
+    hashed = windows(F.col("hashes"), REPEAT_WINDOW, F.xxhash64)
+    rows = compute(rows, windows=F.transform(hashed, lambda key, start: key.bitwiseOR(F.col("mask")).bitwiseXOR(start)))
+    return compute(rows, windows=F.sort_array("windows"))
 
-    def count(mask: Column) -> Column:
-        def places(key: Column) -> list[Column]:
-            return [F.bitwise_not(key).bitwiseAND(mask) + step for step in range(REPEAT_WINDOW)]
 
-        def covered(ordered: Column) -> Column:
-            def if_equal(i: Column) -> Column:
-                these, those = places(ordered[i - 1]), places(ordered[i])
-                return F.when(all_of(words[a] == words[b] for a, b in zip(these, those)), F.array(*these, *those))
+def _repeated_words(words: Column, ordered: Column, mask: Column) -> Column:
+    """Neighbours with the same hash among the ``ordered`` windows are compared word by word."""
 
-            ties = F.filter(
-                F.sequence(F.lit(1), F.size(ordered) - 1),
-                lambda i: ordered[i - 1].bitwiseOR(mask) == ordered[i].bitwiseOR(mask),
-            )
-            return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ties, if_equal)))))
+    def places(key: Column) -> list[Column]:
+        return [F.bitwise_not(key).bitwiseAND(mask) + step for step in range(REPEAT_WINDOW)]
 
-        keys = F.transform(windows(hashes, REPEAT_WINDOW, F.xxhash64), lambda key, i: key.bitwiseOR(mask).bitwiseXOR(i))
-        return let(F.sort_array(keys), covered)
+    def if_equal(i: Column) -> Column:
+        these, those = places(ordered[i - 1]), places(ordered[i])
+        return F.when(all_of(words[a] == words[b] for a, b in zip(these, those)), F.array(*these, *those))
 
-    low_bits = F.pow(2.0, F.ceil(F.log2(F.size(words)))).cast("bigint") - 1
-    return F.when(F.size(words) > REPEAT_WINDOW, let(low_bits, count)).otherwise(0)
+    ties = F.filter(
+        F.sequence(F.lit(1), F.size(ordered) - 1),
+        lambda i: ordered[i - 1].bitwiseOR(mask) == ordered[i].bitwiseOR(mask),
+    )
+    covered = F.array_distinct(F.flatten(F.array_compact(F.transform(ties, if_equal))))
+    return F.when(F.size(ordered) > 1, F.size(covered)).otherwise(0)
