@@ -5,13 +5,14 @@ that hold it, values with the same mask are counted together, and each mask adds
 A mask covers a chunk of 256 groups, so it stays small even if one value occurs in every group.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.predicates import none_null
 from tallygrid.operators.ordering import prefix_offsets
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.workspace import checkpoint, checkpoint_counted
+from tallygrid.plans.sizing import task_count
+from tallygrid.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 _WORD_BITS = 64
 _MASK_WORDS = 4
@@ -47,11 +48,16 @@ def _count_shared(coded: DataFrame, n_groups: int) -> DataFrame:
     counted = meetings.groupBy("low", "high").agg(F.count("*").alias("n_values"))
 
     # Masks are small but stand for many pairs, so Spark would give them too few tasks if left to itself.
-    spread = counted.repartition(coded.sparkSession.sparkContext.defaultParallelism, F.xxhash64("low", "high"))
+    counted, work = checkpoint_with(counted, pairs=F.sum(_n_members("low") * _n_members("high")))
+    spread = counted.repartition(task_count(coded.sparkSession, work["pairs"] or 0), F.xxhash64("low", "high"))
     pairs = _each_member(_each_member(spread, "low", "a"), "high", "b").where("a <= b")
     return pairs.groupBy("a", "b").agg(F.sum("n_values").alias("n_shared"))
 
 
+def _n_members(mask: str) -> Column:
+    return sum(F.bit_count(F.col(mask)["words"][k]).cast("bigint") for k in range(_MASK_WORDS))
+
+
 def _each_member(df: DataFrame, mask: str, code: str) -> DataFrame:
     """Repeat every row for each group in its ``mask``, and add that group's ``code``."""
     return (
