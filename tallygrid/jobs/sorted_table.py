@@ -9,6 +9,7 @@ from tallygrid import filesystem
 from tallygrid.operators.ordering import merge_sorted, prefix_offsets, with_position
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.ranges import sort_evenly
+from tallygrid.plans.skipping import among_keys
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted, temporary_checkpoints
 from tallygrid.sources.versioned import SnapshotTable
 
@@ -64,10 +65,11 @@ class PositionedTable:
         """Add the records that are not stored yet, renumber, and return how many rows that added.
 
         ``old_pos`` then holds each row's position before this merge, and null on the added rows. Repeating a merge
-        leaves the table as it is.
+        leaves the table as it is. Only stored records within the range of the offered identities are searched.
         """
         stored, key, n_offered = self.read(), [self.identity], rows.count()
-        known = lookup_join(stored.select(*key), rows.select(*key).distinct(), key, "left_semi", n_offered).distinct()
+        nearby = stored.select(*key).where(among_keys(rows, self.identity))
+        known = lookup_join(nearby, rows.select(*key).distinct(), key, "left_semi", n_offered).distinct()
         new, n_new = checkpoint_counted(lookup_join(rows, known, key, "left_anti", n_offered))
         if n_new:
             self._table.replace(merge_sorted(stored, new, self.order))
