@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 REPLAY_BYTES = 8 << 20
 
+_PIECES_PER_SPLIT = 4096
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -88,19 +89,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(strings: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = _each_once(_pieces(strings), lambda pieces: _each_once(_split(pieces), partial(_encode_words, vocabulary)))
+    # Arrow would keep the freed pages, which NumPy cannot use in the next replay.
+    pa.default_memory_pool().release_unused()
+    return ids
+
+
+def _pieces(strings: pa.Array) -> pa.Array:
     """No word runs on from a visible ASCII character into a space, so texts can be cut there before splitting."""
     texts = Texts.of(strings)
     data, bounds = np.delete(texts.data, texts.bounds[1:] - 1), texts.bounds - np.arange(len(texts) + 1)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
     is_cut[bounds] = True
-    cuts, split = np.flatnonzero(is_cut), regex.compile(SPLIT_PATTERN).findall
+    cuts = np.flatnonzero(is_cut)
+    return to_ragged(to_strings(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, bounds)))
 
-    def encode_pieces(pieces: pa.Array) -> pa.Array:
-        words = pa.array(map(split, python_strings(pieces)), pa.list_(pa.binary()))
-        return _each_once(words, partial(_encode_words, vocabulary))
 
-    return _each_once(to_ragged(to_strings(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, bounds))), encode_pieces)
+def _split(pieces: pa.Array) -> pa.Array:
+    """The words of each piece. Python strings take many times their bytes, so only a few exist at a time."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    parts = (pieces.slice(start, _PIECES_PER_SPLIT) for start in range(0, len(pieces) or 1, _PIECES_PER_SPLIT))
+    return pa.concat_arrays([pa.array(map(split, python_strings(part)), pa.list_(pa.binary())) for part in parts])
 
 
 def _each_once(lists: pa.Array, encode_all: Callable[[pa.Array], pa.Array]) -> pa.Array:
