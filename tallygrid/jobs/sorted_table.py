@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid import filesystem
 from tallygrid.operators.ordering import merge_sorted, prefix_offsets, with_position
 from tallygrid.plans.joins import lookup_join
-from tallygrid.plans.ranges import sort_evenly
+from tallygrid.plans.ranges import Ranges, range_start, sort_evenly
+from tallygrid.plans.sizing import ceil_div, task_count
 from tallygrid.plans.skipping import among_keys
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted, temporary_checkpoints
+from tallygrid.sources.bucketed import KEY, Buckets
 from tallygrid.sources.versioned import SnapshotTable
 
 MANIFEST = "MANIFEST"
 
+# A stored range may grow to this many times a task's even share before the table is cut anew.
+MAX_RANGE_GROWTH = 2
+
 
 @temporary_checkpoints()
 def write_ordered(df: DataFrame, order: Sequence[str], path: str) -> None:
@@ -47,9 +52,13 @@ class PositionedTable:
     """A stored table in which every row carries its position ``pos`` in ``order``.
 
     Rows with the same ``identity``, which is never null, are copies of one record.
+
+    The table is stored in buckets that are ranges of the order. A merge shuffles only the new rows, each to its
+    range, and renumbers every range where it is read. Only a merge that would overfill a range sorts all rows again.
     """
 
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str], identity: str):
+        self._spark = spark
         self._table = SnapshotTable(spark, path)
         self.order = list(order)
         self.identity = identity
@@ -58,7 +67,7 @@ class PositionedTable:
     def create(self, rows: DataFrame) -> None:
         """Sort and store the first rows, unless the table exists already."""
         if self._table.latest_version() is None:
-            self._table.replace(with_position(rows, self.order).selectExpr("*", "bigint(NULL) AS old_pos"))
+            self._store_evenly(with_position(rows, self.order).selectExpr("*", "bigint(NULL) AS old_pos"), rows.count())
 
     @temporary_checkpoints()
     def merge(self, rows: DataFrame) -> int:
@@ -72,9 +81,45 @@ class PositionedTable:
         known = lookup_join(nearby, rows.select(*key).distinct(), key, "left_semi", n_offered).distinct()
         new, n_new = checkpoint_counted(lookup_join(rows, known, key, "left_anti", n_offered))
         if n_new:
-            self._table.replace(merge_sorted(stored, new, self.order))
+            self._add(new)
         return n_new
 
     def read(self) -> DataFrame:
         """The stored rows with ``pos`` and ``old_pos``."""
-        return self._table.read()
+        return self._table.read().drop(KEY)
+
+    def _add(self, new: DataFrame) -> None:
+        stored = self._table.read()
+        first_row = (F.min_by(column, "pos").alias(column) for column in self.order)
+        extents = stored.groupBy(KEY).agg(*first_row, F.min("pos").alias("old_pos"), F.count("*").alias("_n"))
+        extents = checkpoint(extents)
+        ranges = Ranges.cut_at(extents.where("old_pos > 0"), [*self.order, "old_pos"])
+        assigned = ranges.assign(new.selectExpr("*", "bigint(NULL) AS old_pos"))
+        added = dict(assigned.groupBy("_range").count().collect())
+        sizes = [n + added.get(k, 0) for k, (_, n) in enumerate(sorted(extents.select("old_pos", "_n").collect()))]
+        total = sum(sizes or added.values())
+        if not sizes or max(sizes) > MAX_RANGE_GROWTH * self._even_share(total):
+            self._store_evenly(merge_sorted(stored.drop(KEY), new, self.order), total)
+            return
+
+        buckets = Buckets(self._spark, ranges.count, ["pos"])
+        routed = assigned.withColumn("_range", buckets.key(F.col("_range"))).repartition(buckets.count, "_range")
+        place = F.row_number().over(Window.partitionBy("_range").orderBy(*ranges.keys)) - 1
+        with buckets.opened(self._table.current_folder(), stored.schema) as in_place:
+            # A union keeps its sides' common partitioning, but overlooks it while the key bears the table's name.
+            merged = in_place.drop("old_pos").withColumnsRenamed({"pos": "old_pos", KEY: "_range"}).unionByName(routed)
+            merged = merged.withColumn("pos", place).withColumnRenamed("_range", KEY)
+            pos = range_start(sizes, buckets.number()) + F.col("pos")
+            self._table.replace_in_buckets(merged.withColumn("pos", pos), buckets)
+
+    def _store_evenly(self, placed: DataFrame, total: int) -> None:
+        if not total:
+            # A bucketed write of no rows leaves no file to tell the schema.
+            self._table.replace(placed.withColumn(KEY, F.col("pos")))
+            return
+        share = self._even_share(total)
+        buckets = Buckets(self._spark, ceil_div(total, share), ["pos"])
+        self._table.replace_in_buckets(placed.withColumn(KEY, buckets.key(F.expr(f"pos div {share}"))), buckets)
+
+    def _even_share(self, total: int) -> int:
+        return ceil_div(total, task_count(self._spark, total))

@@ -47,6 +47,13 @@ class Ranges:
         ranges, fraction = _sample_plan(df, rows)
         return cls._cut(df.where(uniform(1, *keys) <= fraction).agg(F.collect_set(_sort_key(keys))), keys, ranges)
 
+    @classmethod
+    def cut_at(cls, splitters: DataFrame, keys: Sequence[str]) -> "Ranges":
+        """A first range, and one that starts at each row of ``splitters``, which has at most a row per task."""
+        chosen = splitters.agg(F.sort_array(F.collect_list(_sort_key(keys))).alias("items"))
+        chosen, figures = checkpoint_with(chosen, size=F.max(F.size("items")))
+        return cls(keys, SortedList(chosen, figures["size"]), crowded=False)
+
     @classmethod
     def _cut(cls, gathered: DataFrame, keys: Sequence[str], ranges: int) -> "Ranges":
         """Take evenly spaced members of a sample that has been gathered into one array."""
@@ -110,6 +117,11 @@ def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranges.shuffle(ranges.assign(df)).sortWithinPartitions(*order).drop("_range", "_copy")
 
 
+def range_start(sizes: Sequence[int], number: Column) -> Column:
+    """The global position at which the range with this number begins, given the ``sizes`` of all ranges."""
+    return F.from_json(F.lit(json.dumps(list(itertools.accumulate(sizes, initial=0)))), "array<bigint>")[number]
+
+
 def sort_and_number(df: DataFrame, order: Sequence[str], output: str, ranges: Ranges | None = None) -> DataFrame:
     """Sort evenly and add each row's global position: the start of its range plus its place in the range.
 
@@ -120,7 +132,6 @@ def sort_and_number(df: DataFrame, order: Sequence[str], output: str, ranges: Ra
         df, ranges = even_ranges(df, order)
     assigned = ranges.assign(df)
     sizes = dict(assigned.groupBy("_range").count().collect())
-    starts = itertools.accumulate((sizes.get(k, 0) for k in range(ranges.count)), initial=0)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_range")]
+    start = range_start([sizes.get(k, 0) for k in range(ranges.count)], F.col("_range"))
     in_order = ranges.shuffle(assigned).sortWithinPartitions(*order)
     return in_order.withColumn(output, start + place_in_partition()).drop("_range", "_copy")

@@ -17,6 +17,7 @@ from tallygrid import filesystem
 from tallygrid.plans.joins import filter_by_keys
 from tallygrid.plans.ranges import sort_evenly
 from tallygrid.plans.skipping import among_keys
+from tallygrid.sources.bucketed import Buckets
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -70,7 +71,10 @@ class _VersionedFolders:
     def _write(self, df: DataFrame, version: int, kind: str) -> None:
         if not self._has(version, kind):
             writer = (df if self.schema is None else df.to(self.schema)).write.options(**MARK_SUCCESS)
-            writer.parquet(f"{self.root}/v{version:012d}-{kind}-{uuid.uuid4().hex}")
+            writer.parquet(self._new_folder(version, kind))
+
+    def _new_folder(self, version: int, kind: str) -> str:
+        return f"{self.root}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if self.schema is None and not folders:
@@ -86,6 +90,10 @@ class SnapshotTable(_VersionedFolders):
         """Make ``df`` the table's content. Readers see the old content until the new one is complete."""
         self._write(df, self.next_version() if version is None else version, _FULL)
 
+    def replace_in_buckets(self, df: DataFrame, buckets: Buckets) -> None:
+        """Like ``replace``, with the files laid out in ``buckets``."""
+        buckets.write(df, self._new_folder(self.next_version(), _FULL), MARK_SUCCESS)
+
     def current_folder(self) -> str | None:
         """The plain Parquet folder that holds the table's content, for readers outside this library."""
         return next((folder.path for folder in self._live()), None)

@@ -16,7 +16,7 @@ from tallygrid.plans.skipping import among_keys
 from tallygrid.queries.matrices import EDITED_MATRIX_SQL
 from tallygrid.sources.tables import read_table
 from tallygrid.sources.versioned import AppendTable, SnapshotTable, UpsertTable
-from tests.helpers import rows, run_sql, table, values
+from tests.helpers import physical_plan, rows, run_sql, table, values
 
 
 def is_on_disk(checkpointed) -> bool:
@@ -82,6 +82,46 @@ def test_repeating_a_merge_adds_no_row(spark, tmp_path):
     assert rows(stored.read().select("pos", "old_pos", "id")) == [(0, 0, 2), (1, None, 3), (2, None, 3), (3, 1, 1)]
 
 
+def stored_files(spark, root) -> list[list[dict]]:
+    folder = Path(SnapshotTable(spark, str(root)).current_folder().removeprefix("file:"))
+    return [pq.read_table(file).to_pylist() for file in sorted(folder.glob("*.parquet"))]
+
+
+def test_a_merge_shuffles_only_the_new_rows_and_keeps_the_files_in_order(spark, tmp_path, monkeypatch):
+    def load(start, end):
+        return spark.range(start, end).selectExpr("id", "IF(id % 3 = 0, NULL, id * 7919 % 1009) AS val")
+
+    def note_plan(self, df, buckets):
+        plans.append(physical_plan(df))
+        replace(self, df, buckets)
+
+    root, plans, replace = tmp_path / "it's [odd] {1}", [], SnapshotTable.replace_in_buckets
+    stored = sorted_table.PositionedTable(spark, str(root), ["val", "id"], "id")
+    stored.create(load(0, 4000).union(spark.range(2000).selectExpr("-1L", "500L")))
+    monkeypatch.setattr(SnapshotTable, "replace_in_buckets", note_plan)
+    for start in (4000, 4300):
+        before = sum(stored_files(spark, root), [])
+        assert stored.merge(load(start - 10, start + 300)) == 300
+        after = sum(stored_files(spark, root), [])
+        assert [row["pos"] for row in after] == list(range(len(before) + 300))
+        assert after == sorted(after, key=lambda row: (row["val"] is not None, row["val"], row["id"]))
+        kept = [(row["old_pos"], row["id"]) for row in after if row["old_pos"] is not None]
+        assert kept == [(row["pos"], row["id"]) for row in before]
+        above_stored_rows, scan, _ = plans.pop().partition("Bucketed: true")
+        assert scan and "Exchange" not in above_stored_rows
+    assert not spark.catalog.listTables(pattern="tallygrid*")
+
+
+@pytest.mark.parametrize("n_stored", [0, 800])
+def test_a_merge_that_would_overfill_a_range_cuts_the_table_anew(spark, tmp_path, n_stored):
+    stored = sorted_table.PositionedTable(spark, str(tmp_path), ["id"], "id")
+    stored.create(spark.range(n_stored))
+    stored.merge(spark.range(n_stored, 1600))
+    files = stored_files(spark, tmp_path)
+    assert [(row["id"], row["pos"]) for row in sum(files, [])] == [(k, k) for k in range(1600)]
+    assert max(map(len, files)) <= 200
+
+
 def test_edit_logs_may_overlap_come_in_any_order_and_be_applied_again(spark, table_folders, tmp_path):
     tables = table_folders["odd"]
     changes, stored = read_table(spark, tables, "cell_changes"), StoredMatrix(spark, str(tmp_path))
