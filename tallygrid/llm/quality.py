@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.predicates import all_of
-from tallygrid.llm.expressions import find_all, hash_each, let, windows
+from tallygrid.llm.expressions import find_all, hash_each, let
 from tallygrid.llm.rows import compute, restore, set_aside, whole_text
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import checkpoint_with
@@ -74,8 +74,8 @@ def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, threshold: float =
     # A subquery hands the tasks one array of fixed size. It may not stand in a lambda, so it goes by a column name.
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))["log_ratio"]
     words, weights, buckets = F.col("words"), F.col("weights"), F.lit(ratios.buckets)
-    rows = _with_sorted_windows(_tokenised(set_aside(docs))).withColumn("weights", ratios.table.agg(in_order).scalar())
-    total = F.aggregate(_ngram_hashes(), F.lit(0.0), lambda so_far, ngram: so_far + weights[F.pmod(ngram, buckets)])
+    rows = _hashed(_tokenised(set_aside(docs))).withColumn("weights", ratios.table.agg(in_order).scalar())
+    total = F.aggregate("ngrams", F.lit(0.0), lambda so_far, ngram: so_far + weights[F.pmod(ngram, buckets)])
     rows = compute(
         rows.withColumn("log_ratio", total / F.greatest(2 * F.size(words) - 1 + F.size("marks"), F.lit(1))),
         n_words=F.size(words).cast("bigint"),
@@ -101,12 +101,8 @@ def _tokenised(rows: DataFrame) -> DataFrame:
     return compute(rows, words=find_all(whole_text(), WORD), marks=find_all(whole_text(), MARKS))
 
 
-def _ngram_hashes() -> Column:
-    return F.concat("hashes", windows(F.col("hashes"), 2, F.xxhash64), hash_each(F.col("marks")))
-
-
 def _ngram_rows(tokenised: DataFrame, *carried: str) -> DataFrame:
-    """A row for each ``ngram`` of ``_ngram_hashes``. Without lambdas, the whole pass runs as generated code."""
+    """A row for each ``ngram`` that ``_hashed`` lists. Without lambdas, the whole pass runs as generated code."""
     following = F.slice("words", 2, F.size("words"))
     tokens = tokenised.select(*carried, F.inline(F.arrays_zip(F.concat("words", "marks"), following)).alias("a", "b"))
     bigram = F.when(F.isnotnull("b"), F.xxhash64(F.xxhash64("a"), F.xxhash64("b")))
@@ -118,17 +114,23 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
-def _with_sorted_windows(tokenised: DataFrame) -> DataFrame:
-    """Add the words' ``hashes`` and those of their ``windows``, sorted so that equal windows stand together.
+def _hashed(tokenised: DataFrame) -> DataFrame:
+    """Add the hashes of the ``ngrams``, and of the three-word ``windows``, sorted so that equal ones stand together.
 
-    A window's start rides in the low bits, the ``mask``, of its hash. Spark sorts an array fastest if it holds
-    plain numbers that cannot be null, and if the sort is a step of its own, outside any lambda.
+    A window's start rides in the low bits, the ``mask``, of its hash. Any step that holds a lambda is interpreted,
+    so slicing, joining and sorting the arrays get steps of their own, which run as generated code on plain numbers.
     """
-    mask = F.zeroifnull(F.pow(2.0, F.ceil(F.log2(F.size("words")))).cast("bigint") - 1)
-    rows = compute(tokenised, hashes=hash_each(F.col("words")), mask=mask)
-    hashed = windows(F.col("hashes"), REPEAT_WINDOW, F.xxhash64)
-    rows = compute(rows, windows=F.transform(hashed, lambda key, start: key.bitwiseOR(F.col("mask")).bitwiseXOR(start)))
-    return compute(rows, windows=F.sort_array("windows"))
+    hashes, bigrams, mask = F.col("hashes"), F.col("bigrams"), F.col("mask")
+
+    def window(third: Column, start: Column) -> Column:
+        return F.xxhash64(bigrams[start], third).bitwiseOR(mask).bitwiseXOR(start)
+
+    low_bits = F.zeroifnull(F.pow(2.0, F.ceil(F.log2(F.size("words")))).cast("bigint") - 1)
+    rows = compute(tokenised, hashes=hash_each(F.col("words")), mark_hashes=hash_each(F.col("marks")), mask=low_bits)
+    rows = compute(rows, seconds=F.slice(hashes, 2, F.size(hashes)), thirds=F.slice(hashes, 3, F.size(hashes)))
+    rows = compute(rows, bigrams=F.transform("seconds", lambda second, start: F.xxhash64(hashes[start], second)))
+    rows = compute(rows, windows=F.transform("thirds", window))
+    return compute(rows, windows=F.sort_array("windows"), ngrams=F.concat(hashes, bigrams, "mark_hashes"))
 
 
 def _repeated_words(words: Column, ordered: Column, mask: Column) -> Column:
