@@ -28,13 +28,17 @@ BLOCKS_AFTER_RESTART = 3
 # Rounding hides whatever is below this share of the largest squared singular value.
 _RESOLUTION = 1e-13
 
+# Each vector of the random start has about 0.29 of any unit direction. All together hardly ever have less than this.
+_LEAST_SHARE = 0.01
+
 
 def top_singular_values(matrix: DataFrame, count: int = 5, tolerance: float = 0.01, seed: int = 42) -> DataFrame:
     """The ``count`` largest singular values ``(k, sigma)`` with their multiplicities, and 0 beyond the rank.
 
     The estimates rise towards the true values, and are returned when they are within the share ``tolerance``. That
-    is certain once they account for the matrix's whole norm. Otherwise their residuals must be small, and enough
-    iterations must have passed for any larger value to have emerged from the random start.
+    is certain once they account for the matrix's whole norm. Otherwise their residuals must be small, and any larger
+    value must have had time to emerge from the random start. That takes a few iterations if the values stand clear
+    of the bulk, and a few dozen if they do not.
     """
     with laid_out(matrix) as a, temporary_checkpoints():
         sigmas = _iterate(a, count, tolerance, seed)
@@ -47,6 +51,8 @@ def _iterate(a: SparseMatrix, count: int, tolerance: float, seed: int) -> np.nda
     state = LoopState(_with_images(a, _first_block(a, block, seed), block), columns=F.count("*"))
     # A'A as seen from the basis: the inner products of its vectors with their images.
     projected = np.zeros((0, 0))
+    # The random start as a combination of the basis vectors.
+    start = np.eye(block)
     squared_norm = a.cells.agg(F.sum(F.pow("a", 2))).first()[0] or 0.0
     # A direction has 1 / sqrt(columns) of a random vector. If its value stands out by the tolerance, each iteration
     # magnifies it by exp(2 * sqrt(2 * tolerance)), the growth of a Chebyshev polynomial.
@@ -63,12 +69,20 @@ def _iterate(a: SparseMatrix, count: int, tolerance: float, seed: int) -> np.nda
         best_first, leading = orthonormal @ directions[:, ::-1], np.pad(squares[::-1].clip(0), (0, count))[:count]
         allowed = tolerance * leading + _RESOLUTION * leading[0]
         residuals = _residuals(products, orthonormal, best_first[-block:, :count])
-        has_settled = iteration >= least_iterations and np.all(residuals <= allowed[: len(residuals)])
+        start_products = products[:size, :size] @ start
+        has_emerged = iteration >= least_iterations
+        if not has_emerged and len(squares) == iteration * block:
+            lesser = best_first[:, count:]
+            gaps = leading[-1] + np.geomspace(allowed[-1], squared_norm, 256)[:, None] - squares[::-1][count:]
+            share = _hidden_share(products, orthonormal, lesser[-block:], lesser.T @ start_products, gaps)
+            has_emerged = share < _LEAST_SHARE
+        has_settled = has_emerged and np.all(residuals <= allowed[: len(residuals)])
         if has_settled or squared_norm - squares.sum() <= allowed[-1]:
             return np.sqrt(leading)
 
         kept = best_first if size < MAX_BLOCKS * block else best_first[:, : BLOCKS_AFTER_RESTART * block]
         projected = kept.T @ projected @ kept
+        start = np.pad(kept.T @ start_products, ((0, block), (0, 0)))
         coefficients = np.hstack([np.pad(kept, ((0, block), (0, 0))), _new_directions(products, orthonormal)])
         state.advance(_with_images(a, _recombine(state.df, coefficients), block))
     raise ConvergenceError(f"the singular values still move after {MAX_ITERATIONS} iterations")
@@ -111,6 +125,22 @@ def _residuals(products: np.ndarray, orthonormal: np.ndarray, on_newest: np.ndar
     return np.sqrt(((outside @ on_newest) * on_newest).sum(axis=0).clip(0))
 
 
+def _hidden_share(
+    products: np.ndarray, orthonormal: np.ndarray, on_newest: np.ndarray, on_start: np.ndarray, gaps: np.ndarray
+) -> float:
+    """The most that the random start can have of a direction with a larger value than the last one found.
+
+    Each lesser estimate has of such a direction what its residual has, divided by the gap between their values, and
+    the start is made of the estimates as ``on_start`` says. ``gaps`` has one row for each value that is tried. This
+    holds only while nothing has been dropped from the basis.
+    """
+    size = len(orthonormal)
+    images, overlap = products[size:, size:], orthonormal.T @ products[:size, size:]
+    outside = images - overlap.T @ overlap + _RESOLUTION * images.trace() * np.eye(len(images))
+    on_images = (on_newest / gaps[:, None, :]) @ on_start
+    return math.sqrt(np.abs(((outside @ on_images) * on_images).sum(axis=(1, 2))).max())
+
+
 def _new_directions(products: np.ndarray, orthonormal: np.ndarray) -> np.ndarray:
     """Coefficients for what the latest images add to the basis, made roughly orthonormal.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.errors import ConvergenceError
 from tallygrid.plans.workspace import LoopState, checkpoint
-from tallygrid.solvers import completion, regression, stationary
+from tallygrid.solvers import completion, regression, singular_values, stationary
 from tallygrid.solvers.components import connected_components
 from tallygrid.solvers.singular_values import top_singular_values
 from tallygrid.solvers.sparse import LinearMap, align, laid_out
@@ -109,6 +109,16 @@ def test_singular_values_just_above_a_wide_plateau(spark):
     assert sigmas == pytest.approx([105, 102, 100, 100, 100], rel=0.01)
 
 
+def test_singular_values_that_stand_clear_take_few_iterations(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    density = np.concatenate([[0.9, 0.6, 0.4, 0.3, 0.2, 0.1], np.full(494, 0.004)])
+    dense = rng.integers(-3, 9, (1500, 500)) * (rng.random((1500, 500)) < density)
+    monkeypatch.setattr(singular_values, "MAX_ITERATIONS", 5)
+    assert column(top_singular_values(cells(spark, dense))) == pytest.approx(
+        brute_force.singular_values(dense, 5), rel=0.01
+    )
+
+
 def test_ridge_with_one_huge_row(spark):
     dense, b = np.array([[1e10, 1e10], [100, 0], [0, -100]]), np.array([0, 1000, 1000])
     w = column(regression.fit_ridge(cells(spark, dense), table(spark, "i bigint, b bigint", enumerate(b.tolist()))))
