@@ -1,7 +1,10 @@
 """The exact nearest columns of a sparse matrix by cosine, without all the pairs of a long row.
 
-This is Fagin's threshold algorithm, run for all columns at once. Each row lists its cells by their share of their
-column's length. A column meets only the heads of its rows' lists, and what comes next in those lists bounds its
+Two columns can share a long row only if both are in one. All other pairs are settled without being shuffled: each
+short row is sent as a list to its columns, whose tasks add up the terms and keep only the best matches.
+
+The columns of long rows meet by Fagin's threshold algorithm, all at once. Each row lists its cells by their share of
+their column's length. A column meets only the heads of its rows' lists, and what comes next in those lists bounds its
 cosine with every column that it has not met. The few columns whose matches do not beat that bound look deeper.
 """
 
@@ -12,12 +15,25 @@ from tallygrid.operators.matrices import nonzero_cells
 from tallygrid.operators.products import in_parts, sum_terms_as_double, term_columns
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.scans import position, scan_in_order, whole_group
+from tallygrid.plans.sizing import task_count
 from tallygrid.plans.tiles import tiled_join
-from tallygrid.plans.workspace import checkpoint, checkpoint_counted
+from tallygrid.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 FIRST_DEPTH = 32
 DEEPENING = 16
 
+# A row is short up to this many times the first depth.
+SHORT_ROW = 8
+
+# The pairs of a column with more cells than this are spread over all tasks.
+HUB_CELLS = 4096
+
+# A cell or pair that a task has to group and sort counts as this many rows that merely pass through it.
+_HELD_ROW = 4
+
+# No sum of terms of two columns shorter than this can leave 64 bits.
+_NARROW_NORM = 2.0**31
+
 # Cosines this close are a tie.
 _ROUNDING = 1e-12
 
@@ -25,20 +41,71 @@ _ROUNDING = 1e-12
 def similar_columns(matrix: DataFrame, count: int = 5, depth: int = FIRST_DEPTH) -> DataFrame:
     """For each column ``j``, up to ``count`` columns ``other_j``, by ``place`` in falling positive ``cosine``."""
     cells = checkpoint(nonzero_cells(matrix), columnar=True)
-    norms, n_columns = checkpoint_counted(cells.groupBy("j").agg(F.sqrt(F.sum(F.pow("a", 2))).alias("norm")))
-    cells = lookup_join(cells, norms, ["j"], max_rows=n_columns)
+    length, is_long = F.col("count"), F.col("count") > SHORT_ROW * depth
+    lengths, rows = checkpoint_with(
+        cells.groupBy("i").count(), long=F.count_if(is_long), pairs=F.sum(F.when(~is_long, length * length))
+    )
+    long_rows = lengths.where(is_long).selectExpr("i", "true AS is_long")
+    cells = lookup_join(cells, long_rows, ["i"], "left", rows["long"]).fillna({"is_long": False})
+    columns = cells.groupBy("j").agg(
+        F.sqrt(F.sum(F.pow("a", 2))).alias("norm"),
+        F.bool_or("is_long").alias("in_long_row"),
+        (F.count("*") > HUB_CELLS).alias("is_hub"),
+    )
+    columns, figures = checkpoint_with(columns, n=F.count("*"), longest=F.max("norm"))
+    is_narrow = (figures["longest"] or 0) < _NARROW_NORM
+    cells = cells.withColumn("a", F.expr("bigint(a)")) if is_narrow else cells
+    cells, n_cells = checkpoint_counted(lookup_join(cells, columns, ["j"], max_rows=figures["n"]), columnar=True)
+
+    matches = _match_in_short_rows(cells.where("NOT is_long"), n_cells, rows["pairs"] or 0, count, is_narrow)
+    matches = checkpoint(matches, columnar=True)
+    settled, so_far = (matches.where(which).drop("in_long_row") for which in ("NOT in_long_row", "in_long_row"))
+    if not rows["long"]:
+        return settled
+    rest = cells.where("in_long_row").select("i", "j", "a", "norm")
+    return settled.unionByName(_match_by_threshold(rest, so_far, count, depth))
+
+
+def _match_in_short_rows(cells: DataFrame, n_cells: int, n_pairs: int, count: int, is_narrow: bool) -> DataFrame:
+    """Each column's best matches among the columns with which it cannot share a long row."""
+    row_tasks, pair_tasks = (task_count(cells.sparkSession, _HELD_ROW * size) for size in (n_cells, n_pairs))
+    listed = ["j", "a", "norm", "in_long_row"]
+    rows = cells.repartition(row_tasks, "i").groupBy("i").agg(F.collect_list(F.struct(*listed, "is_hub")).alias("row"))
+    lists = rows.select("row", *(F.col("row")[name].alias(f"row_{name}") for name in listed))
+    lists = lists.selectExpr("inline(row)", *lists.columns[1:])
+    pair = ["j", "in_long_row", "other_j", "norms"]
+
+    def unfolded(lists: DataFrame) -> DataFrame:
+        met = lists.selectExpr("*", "posexplode(row_j) AS (k, other_j)")
+        met = met.where("j != other_j AND NOT (in_long_row AND row_in_long_row[k])")
+        return met.withColumn("norms", F.expr("norm * row_norm[k]")).selectExpr(*pair, "a", "row_a[k] AS other_a")
+
+    def best(met: DataFrame) -> DataFrame:
+        terms = met if is_narrow else met.select("*", *in_parts("other_a")).select(*pair, *term_columns())
+        dot = F.expr("sum(a * other_a)") if is_narrow else sum_terms_as_double()
+        return _best(terms.groupBy(pair).agg((dot / F.col("norms")).alias("cosine")), count, "in_long_row")
+
+    ordinary = unfolded(lists.where("NOT is_hub").repartition(pair_tasks, "j"))
+    hubs = unfolded(lists.where("is_hub")).repartition(pair_tasks, "j", "other_j")
+    return best(ordinary).unionByName(best(hubs))
+
+
+def _match_by_threshold(cells: DataFrame, so_far: DataFrame, count: int, depth: int) -> DataFrame:
+    """The best matches of these whole columns, among each other and those that they have ``so_far``."""
     cells = cells.selectExpr("*", "-abs(double(a)) / norm AS minus_share", "1 AS one")
     ranked = scan_in_order(cells, ["minus_share", "j"], ["i"], rank=position(), length=whole_group(F.sum, "one"))
     ranked = checkpoint(ranked.drop("one"), columnar=True)
 
     result, open_cells = None, ranked
     while True:
-        matches = checkpoint(_best(_cosines(open_cells, ranked, depth), count), columnar=True)
+        cosines = _cosines(open_cells, ranked, depth).drop("norms").unionByName(so_far.drop("place"))
+        matches = checkpoint(_best(cosines, count), columnar=True)
         unsettled, n_unsettled = checkpoint_counted(_unsettled(open_cells, ranked, matches, count, depth))
         settled = lookup_join(matches, unsettled, ["j"], "left_anti", n_unsettled)
         result = settled if result is None else result.unionByName(settled)
         if not n_unsettled:
             return result
+        so_far = lookup_join(so_far, unsettled, ["j"], "left_semi", n_unsettled)
         open_cells, depth = lookup_join(ranked, unsettled, ["j"], "left_semi", n_unsettled), depth * DEEPENING
 
 
@@ -63,14 +130,15 @@ def _cosines(open_cells: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
         ends = ("IF(count < other_count, j, other_j) AS light", "IF(count < other_count, other_j, j) AS heavy")
         probes = lookup_join(pairs.selectExpr(*pair, *ends), long_cells.selectExpr("j AS light", "i", "a"), ["light"])
         found = lookup_join(probes, long_cells.select(F.expr("j AS heavy"), "i", *in_parts("a")), ["heavy", "i"])
-        terms = terms.unionByName(found.select(*pair, *term_columns()))
+        terms = terms.where("term IS DISTINCT FROM 0").unionByName(found.select(*pair, *term_columns()))
     return terms.groupBy(pair).agg((sum_terms_as_double() / F.col("norms")).alias("cosine"))
 
 
-def _best(cosines: DataFrame, count: int) -> DataFrame:
+def _best(cosines: DataFrame, count: int, *carried: str) -> DataFrame:
     """Spark keeps only the leading rows of each task before it shuffles them, so a hub column makes no large group."""
     place = F.row_number().over(Window.partitionBy("j").orderBy(F.desc("cosine"), "other_j"))
-    return cosines.where("cosine > 0").select("j", place.alias("place"), "other_j", "cosine").where(f"place <= {count}")
+    placed = cosines.where("cosine > 0").select("j", place.alias("place"), "other_j", "cosine", *carried)
+    return placed.where(f"place <= {count}")
 
 
 def _unsettled(open_cells: DataFrame, ranked: DataFrame, matches: DataFrame, count: int, depth: int) -> DataFrame:

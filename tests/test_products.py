@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tallygrid.operators import matrices, products
+from tallygrid.operators import matrices, products, similarity
 from tallygrid.operators.similarity import similar_columns
 from tallygrid.queries import matrices as queries
 from tallygrid.session import session_settings
@@ -123,3 +123,21 @@ def test_similar_columns_with_long_rows_of_mixed_signs(spark):
     cells = [(i, j, int(a)) for (i, j), a in np.ndenumerate(dense) if a]
     cells += [(i, j, MAX) for i in range(60, 64) for j in (90, 91)]
     brute_force.assert_most_similar(rows(similar_columns(table(spark, CELLS, cells), depth=6)), cells, 5)
+
+
+def test_similar_columns_join_only_the_columns_of_long_rows(spark, either_join, monkeypatch):
+    rng = np.random.default_rng(2)
+    density = np.full((150, 200), 0.02)
+    density[:, [0, 199]], density[:2, :40] = 0.6, 1
+    dense = rng.choice([-3, -1, 1, 2, 5, 8], density.shape) * (rng.random(density.shape) < density)
+    cells = [(i, j, int(a)) for (i, j), a in np.ndenumerate(dense) if a]
+    tiled_join, joined = similarity.tiled_join, set()
+
+    def record_columns(open_cells, heads, on):
+        joined.update(j for (j,) in rows(open_cells.select("j")))
+        return tiled_join(open_cells, heads, on)
+
+    monkeypatch.setattr(similarity, "tiled_join", record_columns)
+    monkeypatch.setattr(similarity, "HUB_CELLS", 50)
+    brute_force.assert_most_similar(rows(similar_columns(table(spark, CELLS, cells), depth=4)), cells, 5)
+    assert joined == set(np.flatnonzero(dense[:2].any(axis=0)))
