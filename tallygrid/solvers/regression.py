@@ -3,7 +3,8 @@
 The method is conjugate gradients with a diagonal preconditioner, at two products with the matrix per iteration.
 The penalty makes the loss strongly convex, so the gradient bounds how far the loss is above its minimum, and the
 fit stops only when that is proven small. If badly scaled amounts make progress slow, the preconditioner is replaced,
-on the stiffest columns, by their exact block of the Hessian.
+on the stiffest columns, by their exact block of the Hessian. Until then, hub columns and very long rows are solved
+for apart, so that the number of iterations does not grow with them.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from tallygrid.errors import ConvergenceError
 from tallygrid.operators.matrices import complete_rows
 from tallygrid.plans.arrow import sum_over_batches
-from tallygrid.plans.workspace import LoopState
+from tallygrid.plans.workspace import LoopState, checkpoint_with
+from tallygrid.solvers.hubs import Hubs
 from tallygrid.solvers.sparse import SparseMatrix, align, laid_out, sql_double
 
 MAX_ITERATIONS = 1000
@@ -35,6 +37,12 @@ _MAX_REFINEMENTS = 60
 # A row with more than this many times the average number of cells counts less in the preconditioner.
 _LONG_ROW = 10
 
+# A hub is a column with more than this many times the typical stiffness, or a row with as many times the cells.
+_HUB = 100
+
+# Hubs take further passes in each iteration, which pay off only if the largest is this many times over that mark.
+_LARGE_HUB = 10
+
 
 @dataclass(frozen=True)
 class Loss:
@@ -44,6 +52,11 @@ class Loss:
     slope: str
     curvature: str
 
+    @property
+    def is_quadratic(self) -> bool:
+        """Whether the curvature is the same at every prediction."""
+        return "{p}" not in self.curvature
+
 
 SQUARED_ERROR = Loss(value="({p} - y) * ({p} - y)", slope="2 * ({p} - y)", curvature="2")
 LOG_LOSS = Loss(
@@ -129,7 +142,7 @@ class _StiffBlock:
 class _Descent:
     """The state of a fit.
 
-    Each of the ``columns`` holds its weight ``w``, its gradient ``g``, the gradient divided by the curvature ``u``,
+    Each of the ``columns`` holds its weight ``w``, its gradient ``g``, its ``curvature``, their quotient ``u``,
     and the last search direction ``d``. Each of the ``rows`` holds its target ``y``, its ``length`` in cells, its
     prediction ``p`` before the last step, and its product ``q`` with that step's direction.
     """
@@ -141,10 +154,13 @@ class _Descent:
         self.next_block_in, self.blocks_made = DIAGONAL_ITERATIONS, 0
         lengths = a.cells.groupBy(F.col("i").alias("index")).agg(F.count("*").alias("length"))
         trained = align(lengths, targets).selectExpr("index", "double(y) AS y", "length", "0D AS p", "0D AS q")
-        self.rows = LoopState(trained, length=F.avg("length"))
+        self.rows = LoopState(trained, length=F.avg("length"), longest=F.max("length"))
         self.long_row = _LONG_ROW * (self.rows.figures["length"] or 1)
-        start = self._derivatives().selectExpr("*", "0D AS w", "0D AS d", "0D AS g")
-        self.columns = LoopState(self._moved(start), **_dot_products())
+        self.hub_row = _HUB * (self.rows.figures["length"] or 1)
+        start, self.hubs = self._start_and_hubs()
+        if self.hubs:
+            start = self._with_derivatives(self._settle_hubs(start))
+        self.columns = LoopState(self._with_gradient(start), **_dot_products())
 
     def is_within(self, tolerance: float) -> bool:
         """Whether the loss is proven to be within this share of its minimum."""
@@ -155,8 +171,12 @@ class _Descent:
         """Choose a direction, move to the lowest loss along it, and take the gradient there."""
         before = self.columns.figures
         directed = self.columns.df.withColumn("d", F.expr(f"{sql_double(self.momentum)} * d - u"))
-        self._search_line(directed)
-        self.columns.advance(self._moved(align(directed, self._derivatives())), **_dot_products())
+        rows = align(self._predicted(), self.a.forward.gather(directed, q="a * d"))
+        if self.hubs:
+            directed = self._search_around_hubs(directed, rows)
+        else:
+            directed = self._search_line(directed, rows, self._direction_products())
+        self.columns.advance(self._with_gradient(self._with_derivatives(directed)), **_dot_products())
         restarts = self._renew_block()
         if self.block:
             self.columns.advance(self.block.precondition(self.columns.df), **_dot_products())
@@ -164,6 +184,40 @@ class _Descent:
         # The Polak-Ribiere rule.
         self.momentum = 0.0 if restarts else max(0.0, (after["g * u"] - after["last_g * u"]) / before["g * u"])
 
+    def _start_and_hubs(self) -> tuple[DataFrame, Hubs | None]:
+        """The columns with their derivatives at zero weights, and the hubs if there are any."""
+        stiffness = f"curvature + {sql_double(2 * self.penalty)} AS stiffness"
+        start = self._derivatives().selectExpr("*", stiffness, "0D AS w", "0D AS d", "0D AS g")
+        start, figures = checkpoint_with(start, typical=F.expr("exp(avg(ln(stiffness)))"), most=F.max("stiffness"))
+        if figures["most"] is None or not self.loss.is_quadratic:
+            return start, None
+        stiff = _HUB * figures["typical"]
+        if max(figures["most"] / stiff, self.rows.figures["longest"] / self.hub_row) <= _LARGE_HUB:
+            return start, None
+        long_rows = self.rows.df.where(F.col("length") > self.hub_row)
+        return start, Hubs.of(self.a, start, start.where(F.col("stiffness") > stiff), long_rows)
+
+    def _settle_hubs(self, columns: DataFrame) -> DataFrame:
+        """The columns after a further step in the hubs' directions alone. They keep their search direction."""
+        resting = columns.withColumns({"kept": F.col("d"), "d": F.lit(0.0)})
+        rows = self._predicted().withColumn("q", F.lit(0.0))
+        settled = self._search_bent(resting, "w", rows, self.loss.slope, self.loss.curvature)
+        return settled.withColumn("d", F.col("kept")).drop("kept")
+
+    def _search_around_hubs(self, directed: DataFrame, rows: DataFrame) -> DataFrame:
+        """The columns after a step along the direction, bent so that it leaves the hubs at their lowest loss."""
+        self.rows.advance(rows)
+        return self._search_bent(directed, "d", self.rows.df, f"({self.loss.curvature}) * q", self.loss.curvature)
+
+    def _search_bent(self, columns: DataFrame, vector: str, rows: DataFrame, slope: str, curvature: str) -> DataFrame:
+        """Step along the direction plus the hubs' answer to the rows' ``slope`` and to the penalty on a ``vector``."""
+        stiffness = sql_double(2 * self.penalty)
+        of_columns = columns.selectExpr("index", f"{stiffness} * {vector} AS slope", f"{stiffness} AS curvature")
+        terms = (f"double({term.format(p='p')})" for term in (slope, curvature))
+        of_rows = rows.selectExpr("index", *terms).toDF(*of_columns.columns)
+        columns, rows = self.hubs.bend(columns, rows, self.hubs.newton_step(of_columns, of_rows))
+        return self._search_line(columns, rows, columns.selectExpr("sum(w * w)", "sum(w * d)", "sum(d * d)").first())
+
     def _renew_block(self) -> bool:
         """Make the stiff block if it is due. If the curvature changes, it is due again at growing intervals."""
         self.next_block_in -= 1
@@ -172,20 +226,25 @@ class _Descent:
             return False
         curvature = f"double({_after_step(self.loss.curvature, self.step)}) AS curvature"
         self.block = _StiffBlock.of(self.a, self.rows.df.selectExpr("index", curvature), self.penalty)
+        self.hubs = None
         self.blocks_made += 1
-        self.next_block_in = 1 + self.blocks_made // 4 if "{p}" in self.loss.curvature else -1
+        self.next_block_in = -1 if self.loss.is_quadratic else 1 + self.blocks_made // 4
         return True
 
-    def _search_line(self, directed: DataFrame) -> None:
-        """Find the ``step`` at which the loss stops falling along the direction."""
+    def _predicted(self) -> DataFrame:
+        """The rows with their prediction after the step."""
+        return self.rows.df.selectExpr("index", "y", "length", f"{_after_step('{p}', self.step)} AS p")
+
+    def _search_line(self, columns: DataFrame, rows: DataFrame, products: tuple[float, float, float]) -> DataFrame:
+        """The columns after the ``step`` to the lowest loss along the direction, given w * w, w * d and d * d."""
+        squared_weights, along_weights, squared_length = products
+
+        def penalty_slopes(steps: np.ndarray) -> np.ndarray:
+            return 2 * self.penalty * (along_weights + steps * squared_length)
+
         steps = np.array(_TRIAL_STEPS)
-        predicted = self.rows.df.selectExpr("index", "y", "length", f"{_after_step('{p}', self.step)} AS p")
-        self.rows.advance(
-            align(predicted, self.a.forward.gather(directed, q="a * d")),
-            loss=F.expr(f"sum({self.loss.value.format(p='p')})"),
-            slopes=self._row_slopes(steps),
-        )
-        slopes = self._penalty_slopes(steps) + self.rows.figures["slopes"]
+        self.rows.advance(rows, loss=F.expr(f"sum({self.loss.value.format(p='p')})"), slopes=self._row_slopes(steps))
+        slopes = penalty_slopes(steps) + self.rows.figures["slopes"]
         initial_slope = slopes[0]
         # Interpolating is good enough once the slope changes sign, unless it jumps between the steps around its zero.
         for _ in range(_MAX_REFINEMENTS):
@@ -196,22 +255,23 @@ class _Descent:
                 steps = np.linspace(steps[k - 1], steps[k], len(steps))
             else:
                 break
-            slopes = self._penalty_slopes(steps) + self.rows.df.agg(self._row_slopes(steps)).first()[0]
+            slopes = penalty_slopes(steps) + self.rows.df.agg(self._row_slopes(steps)).first()[0]
         self.step = float(np.interp(0.0, slopes, steps))
         # A convex function lies above its tangent.
-        loss_before = self.rows.figures["loss"] + self.penalty * self.columns.figures["w * w"]
+        loss_before = self.rows.figures["loss"] + self.penalty * squared_weights
         self.loss_at_least = max(0.0, loss_before + self.step * initial_slope)
+        return columns.withColumn("w", F.expr(f"w + {sql_double(self.step)} * d"))
 
     def _row_slopes(self, steps: np.ndarray) -> Column:
         """Aggregate: the slope of the rows' loss along the direction, after each of the steps."""
         return F.array(*(F.expr(f"sum(q * {_after_step(self.loss.slope, step)})") for step in steps))
 
-    def _penalty_slopes(self, steps: np.ndarray) -> np.ndarray:
-        """The same for the penalty. The direction is momentum * d - u, so the inner products at hand are enough."""
+    def _direction_products(self) -> tuple[float, float, float]:
+        """What ``_search_line`` needs. The direction is momentum * d - u, so the inner products at hand are enough."""
         dots, momentum = self.columns.figures, self.momentum
         along_weights = momentum * dots["w * d"] - dots["w * u"]
         squared_length = momentum**2 * dots["d * d"] - 2 * momentum * dots["d * u"] + dots["u * u"]
-        return 2 * self.penalty * (along_weights + steps * squared_length)
+        return dots["w * w"], along_weights, squared_length
 
     def _derivatives(self) -> DataFrame:
         """Each column's ``slope`` and ``curvature`` of the rows' loss after the step.
@@ -227,11 +287,14 @@ class _Descent:
         )
         return self.a.backward.gather(of_rows, slope="a * slope", curvature="a * a * curvature")
 
-    def _moved(self, columns: DataFrame) -> DataFrame:
-        """The columns after the step, given their derivatives there."""
-        stiffness, weight = sql_double(2 * self.penalty), f"(w + {sql_double(self.step)} * d)"
-        moved = columns.selectExpr("index", f"{weight} AS w", "d", "g AS last_g", "slope", "curvature")
+    def _with_derivatives(self, columns: DataFrame) -> DataFrame:
+        """The columns with their derivatives after the step. A curvature that cannot change is not summed again."""
+        derivatives = self._derivatives().drop("curvature") if self.loss.is_quadratic else self._derivatives()
+        return align(columns.drop(*derivatives.columns[1:]), derivatives)
+
+    def _with_gradient(self, columns: DataFrame) -> DataFrame:
+        """The columns with their new gradient, given their weights and derivatives after the step."""
+        stiffness = sql_double(2 * self.penalty)
         gradient = f"(slope + {stiffness} * w)"
-        return moved.selectExpr(
-            "index", "w", "d", "last_g", f"{gradient} AS g", f"{gradient} / (curvature + {stiffness}) AS u"
-        )
+        scaled = f"{gradient} / (curvature + {stiffness})"
+        return columns.selectExpr("index", "w", "d", "g AS last_g", "curvature", f"{gradient} AS g", f"{scaled} AS u")

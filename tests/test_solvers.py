@@ -182,6 +182,23 @@ def test_fit_stays_quick_with_a_third_of_the_cells_on_one_key(
     check(weights.toArrow(), str(tables))
 
 
+def matrix_with_hubs(rng: np.random.Generator) -> np.ndarray:
+    """A sparse matrix with six stiff columns and one row that is in every column."""
+    density = np.concatenate([[0.4, 0.2, 0.1, 0.1, 0.05, 0.05], np.full(894, 0.004)])
+    dense = rng.integers(-2, 7, (900, 900)) * (rng.random((900, 900)) < density)
+    dense[:, :6] *= 300
+    dense[0] = 100 * rng.integers(1, 7, 900)
+    return dense
+
+
+def test_hubs_do_not_slow_a_ridge_fit(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    dense, b = matrix_with_hubs(rng), rng.integers(-1000, 1000, 900)
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 6)
+    w = column(regression.fit_ridge(cells(spark, dense), table(spark, "i bigint, b bigint", enumerate(b.tolist()))))
+    assert brute_force.ridge_loss(dense * 1.0, b, 100, w) <= 1.01 * brute_force.ridge_loss(dense * 1.0, b, 100)
+
+
 def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
     monkeypatch.setattr(regression, "MAX_ITERATIONS", 1)
     with pytest.raises(ConvergenceError):
