@@ -93,6 +93,13 @@ class Salting:
         salts = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return self._with_salts(table).withColumn("_salt", salts).drop("_salts")
 
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of the hot keys if there are any."""
+        if self.hot is None:
+            return facts, None
+        marked = self._with_salts(facts)
+        return marked.where("_salts IS NULL").drop("_salts"), marked.where("_salts IS NOT NULL").drop("_salts")
+
     def _with_salts(self, df: DataFrame) -> DataFrame:
         # Equal numbers of different types have different hashes, so both sides are hashed in the sampled type.
         key = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.on))

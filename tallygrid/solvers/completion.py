@@ -4,8 +4,9 @@ Here a missing cell is unknown and a stored zero is an observation. The model is
 
     estimate(i, j) = mean + bias(row i) + bias(column j) + factors(row i) . factors(column j)
 
-fitted by alternating least squares. The normal equations are plain sums per row or column, combined on the map
-side, so the cells of a long row never have to meet in one task.
+fitted by alternating least squares. The normal equations are plain sums per row or column. They are far wider than
+the factors, so it is the factors that are shuffled. Only the sums of a long row are combined on the map side, so that
+its cells never have to meet in one task.
 """
 
 import math
@@ -16,7 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import ConvergenceError
@@ -25,7 +26,7 @@ from tallygrid.operators.matrices import merged_cells
 from tallygrid.plans.arrow import to_lists, to_matrix
 from tallygrid.plans.joins import lookup_join
 from tallygrid.plans.workspace import LoopState, checkpoint_with, temporary_checkpoints
-from tallygrid.solvers.sparse import LinearMap, SparseMatrix, laid_out, sql_double
+from tallygrid.solvers.sparse import LinearMap, laid_out, sql_double, sum_by
 
 # A bias is shrunk as if this many further cells had shown no deviation.
 BIAS_PENALTY = 1.0
@@ -50,9 +51,7 @@ class LowRankModel:
         """Add an ``estimate`` to every row with an ``i`` and a ``j``. An unseen row or column contributes 0."""
         known = lookup_join(coordinates, self.rows.toDF("i", "_row_bias", "_row"), ["i"], "left")
         known = lookup_join(known, self.columns.toDF("j", "_column_bias", "_column"), ["j"], "left")
-        interaction = " + ".join(f"_row[{k}] * _column[{k}]" for k in range(self.rank))
-        terms = (f"coalesce({term}, 0)" for term in ("_row_bias", "_column_bias", interaction))
-        return known.selectExpr(*coordinates.columns, f"{sql_double(self.mean)} + {' + '.join(terms)} AS estimate")
+        return known.selectExpr(*coordinates.columns, f"{_estimate_sql(self)} AS estimate")
 
     def errors(self, cells: DataFrame) -> DataFrame:
         """The model's ``rmse`` on ``n`` merged cells, and the ``baseline_rmse`` of estimating each by the mean."""
@@ -96,19 +95,23 @@ def fit_low_rank(
     cells, figures = checkpoint_with(cells, mean=F.avg("a"), deviation=F.stddev_pop("a"), n=F.count("*"))
     tolerance = max(tolerance, 1 / math.sqrt(2 * VALIDATION_SHARE * figures["n"] + 4))
     sweeps = partial(_sweeps, mean=figures["mean"] or 0.0, deviation=figures["deviation"] or 1.0, rank=rank, seed=seed)
-    validates = uniform(seed + 1, "i", "j") <= VALIDATION_SHARE
-
-    with laid_out(cells.where(~validates), merged=True) as a, temporary_checkpoints():
-        penalty = _BIASES_ALONE
-        error, n_sweeps = _best_sweep(sweeps(a, penalty), cells.where(validates), tolerance)
-        for tried in sorted(penalties, reverse=True) if error else ():
-            its_error, its_sweeps = _best_sweep(sweeps(a, tried), cells.where(validates), tolerance)
-            if its_error > (1 + tolerance) * error:
-                break
-            if its_error < (1 - tolerance) * error:
-                penalty, error, n_sweeps = tried, its_error, its_sweeps
+
+    def validates(i: str, j: str) -> Column:
+        return uniform(seed + 1, i, j) <= VALIDATION_SHARE
+
     with laid_out(cells, merged=True) as a:
-        return next(islice(sweeps(a, penalty), n_sweeps - 1, None))
+        training = a.forward.where(~validates("target", "source")), a.backward.where(~validates("source", "target"))
+        error_of = partial(_error, a.forward.where(validates("target", "source")), a.backward)
+        with temporary_checkpoints():
+            penalty = _BIASES_ALONE
+            error, n_sweeps = _best_sweep(map(error_of, sweeps(*training, penalty)), tolerance)
+            for tried in sorted(penalties, reverse=True) if error else ():
+                its_error, its_sweeps = _best_sweep(map(error_of, sweeps(*training, tried)), tolerance)
+                if its_error > (1 + tolerance) * error:
+                    break
+                if its_error < (1 - tolerance) * error:
+                    penalty, error, n_sweeps = tried, its_error, its_sweeps
+        return next(islice(sweeps(a.forward, a.backward, penalty), n_sweeps - 1, None))
 
 
 def validate(matrix: DataFrame) -> DataFrame:
@@ -120,40 +123,75 @@ def validate(matrix: DataFrame) -> DataFrame:
     return model.errors(held_out).withColumn("biases_rmse", biases.errors(held_out).select("rmse").scalar())
 
 
-def _best_sweep(models: Iterator[LowRankModel], cells: DataFrame, tolerance: float) -> tuple[float, int]:
+def _estimate_sql(model: LowRankModel) -> str:
+    """The estimate of a cell that has been joined to the bias and factors of its ``_row`` and its ``_column``."""
+    interaction = " + ".join(f"_row[{k}] * _column[{k}]" for k in range(model.rank))
+    terms = (f"coalesce({term}, 0)" for term in ("_row_bias", "_column_bias", interaction))
+    return f"({sql_double(model.mean)} + {' + '.join(terms)})"
+
+
+def _error(forward: LinearMap, backward: LinearMap, model: LowRankModel) -> float:
+    """The model's root mean square error on the cells of ``forward``, which ``backward`` must include."""
+    known = forward.meet(model.columns.toDF("index", "_column_bias", "_column"), "left")
+    by_row = backward.over(known.selectExpr("target AS source", "source AS target", "a", "_column_bias", "_column"))
+    known = by_row.meet(model.rows.toDF("index", "_row_bias", "_row"), "left")
+    return known.selectExpr(f"sqrt(avg(pow(a - {_estimate_sql(model)}, 2)))").first()[0] or 0.0
+
+
+def _best_sweep(errors: Iterator[float], tolerance: float) -> tuple[float, int]:
     """The error on held-out cells when further sweeps stop lowering it, and the sweeps up to there."""
     least = math.inf
-    for done, model in enumerate(islice(models, MAX_SWEEPS)):
-        error = model.errors(cells).first()["rmse"] or 0.0
+    for done, error in enumerate(islice(errors, MAX_SWEEPS)):
         if error >= (1 - tolerance) * least:
             return least, done
         least = error
     raise ConvergenceError(f"the held-out error still falls after {MAX_SWEEPS} sweeps")
 
 
-def _sweeps(a: SparseMatrix, penalty: float, mean: float, deviation: float, rank: int, seed: int) -> Iterator:
-    """The model after each sweep; only the latest can be read. Factors that start at zero stay there."""
-    has_factors = penalty != _BIASES_ALONE
-    penalties = np.diag([BIAS_PENALTY] + [penalty * deviation if has_factors else 1.0] * rank)
-    scale = sql_double(has_factors * math.sqrt(deviation) / 2**63)
-    draws = ", ".join(f"xxhash64({seed}, {k}, j) * {scale}" for k in range(rank))
-    start = a.cells.select("j").distinct().selectExpr("j AS index", "0D AS bias", f"array({draws}) AS factors")
-    rows = LoopState(_best_factors(a.forward, start, mean, penalties))
-    columns = LoopState(_best_factors(a.backward, rows.df, mean, penalties))
+def _sweeps(
+    forward: LinearMap, backward: LinearMap, penalty: float, mean: float, deviation: float, rank: int, seed: int
+) -> Iterator[LowRankModel]:
+    """The model after each sweep; only the latest can be read. With the biases alone, the factors are zero."""
+    learned = range(0 if penalty == _BIASES_ALONE else rank)
+    penalties = np.diag([BIAS_PENALTY] + [penalty * deviation for _ in learned])
+    solved = partial(_best_factors, penalties=penalties) if learned else partial(_best_biases, rank=rank)
+    terms = _normal_terms(["1D", *(f"factor{k}" for k in learned)])
+    centred = f"a - {sql_double(mean)}"
+
+    def refitted(there: LinearMap, back: LinearMap, other_side: DataFrame) -> DataFrame:
+        factors = (f"factors[{k}] AS factor{k}" for k in learned)
+        cells = there.meet(other_side).selectExpr("target AS source", f"{centred} - bias AS residual", *factors)
+        return solved(back.sum_on_arrival(cells, **terms) if learned else sum_by(cells, "source", **terms))
+
+    # The columns start from a hash of their index, which the rows can take without a shuffle.
+    scale = sql_double(math.sqrt(deviation) / 2**63)
+    draws = (f"xxhash64({seed}, {k}, target) * {scale} AS factor{k}" for k in learned)
+    start = backward.cells.selectExpr("source", f"{centred} AS residual", *draws)
+    rows = LoopState(solved(sum_by(start, "source", **terms)))
+    columns = LoopState(refitted(backward, forward, rows.df))
     while True:
         yield LowRankModel(mean, rank, rows.df, columns.df)
-        rows.advance(_best_factors(a.forward, columns.df, mean, penalties))
-        columns.advance(_best_factors(a.backward, rows.df, mean, penalties))
+        rows.advance(refitted(forward, backward, columns.df))
+        columns.advance(refitted(backward, forward, rows.df))
+
+
+def _normal_terms(features: Sequence[str]) -> dict[str, str]:
+    """What one cell adds to the normal equations: the upper triangle of their matrix, then their right-hand side."""
+    terms = [f"{features[p]} * {features[q]}" for p, q in zip(*np.triu_indices(len(features)))]
+    terms += [f"{feature} * residual" for feature in features]
+    return {f"sum{k}": term for k, term in enumerate(terms)}
+
+
+def _best_biases(sums: DataFrame, rank: int) -> DataFrame:
+    """The penalised least-squares bias of every index on one side, from the sums of its one normal equation."""
+    bias = f"sum1 / (sum0 + {sql_double(BIAS_PENALTY)})"
+    return sums.selectExpr("index", f"{bias} AS bias", f"array_repeat(0D, {rank}) AS factors")
 
 
-def _best_factors(cells: LinearMap, other_side: DataFrame, mean: float, penalties: np.ndarray) -> DataFrame:
-    """The penalised least-squares bias and factors of every index on one side, with the other side held fixed."""
+def _best_factors(sums: DataFrame, penalties: np.ndarray) -> DataFrame:
+    """The penalised least-squares bias and factors of every index on one side, from the sums of its equations."""
     size = len(penalties)
-    features = ["1D", *(f"factors[{k}]" for k in range(size - 1))]
     upper = np.triu_indices(size)
-    terms = [f"{features[p]} * {features[q]}" for p, q in zip(*upper)]
-    terms += [f"{feature} * (a - {sql_double(mean)} - bias)" for feature in features]
-    sums = cells.gather(other_side, **{f"sum{k}": term for k, term in enumerate(terms)})
 
     @F.arrow_udf("array<double>")
     def solve(packed: pa.Array) -> pa.Array:

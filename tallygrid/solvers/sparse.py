@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.matrices import nonzero_cells
@@ -22,18 +22,41 @@ class LinearMap:
     """Cells ``(source, target, a)`` that carry a vector over the source indices to one over the target indices."""
 
     def __init__(self, cells: DataFrame, salting: Salting):
-        self._cells = cells
+        self.cells = cells
         self._salting = salting
 
+    def where(self, condition: Column) -> "LinearMap":
+        """The map of some of the cells, which stay where they are."""
+        return LinearMap(self.cells.where(condition), self._salting)
+
+    def over(self, cells: DataFrame) -> "LinearMap":
+        """The map of other cells, whose sources are about as frequent as here."""
+        return LinearMap(self._salting.scatter(cells), self._salting)
+
+    def meet(self, vector: DataFrame, how: str = "inner") -> DataFrame:
+        """The cells with the vector's columns at their source; ``how`` is inner or left."""
+        entries = self._salting.replicate(vector.withColumnRenamed("index", "source"))
+        return self.cells.join(entries.hint("shuffle_hash"), self._salting.keys, how)
+
     def gather(self, vector: DataFrame, **terms: str) -> DataFrame:
         """Per target index, the sum over its cells of each named SQL term in ``a`` and the vector's columns.
 
         Cells whose source has no row in the vector take no part, and a target with no other cell gets no row.
         """
-        entries = self._salting.replicate(vector.withColumnRenamed("index", "source"))
-        met = self._cells.join(entries.hint("shuffle_hash"), self._salting.keys)
-        sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-        return met.groupBy(F.expr("target AS index")).agg(*sums)
+        return sum_by(self.meet(vector), "target", **terms)
+
+    def sum_on_arrival(self, facts: DataFrame, **terms: str) -> DataFrame:
+        """Per ``source`` of ``facts``, which have a row for each cell, the sum of each named SQL term.
+
+        The facts are shuffled in place of partial sums, which is less if there are many terms of few columns. Only
+        hot sources are summed beforehand, so that their facts never meet in one task.
+        """
+        facts, hot = self._salting.split(facts)
+        if hot is not None:
+            sums = F.array(*(F.expr(f"sum({term})") for term in terms.values()))
+            facts = facts.unionByName(hot.groupBy("source").agg(sums.alias("_sums")), allowMissingColumns=True)
+            terms = {name: f"coalesce(_sums[{k}], {term})" for k, (name, term) in enumerate(terms.items())}
+        return sum_by(facts.repartition("source"), "source", **terms)
 
     def apply(self, vector: DataFrame) -> DataFrame:
         """The product with every column of the vector."""
@@ -67,7 +90,9 @@ class SparseMatrix:
         cells = self.cells.selectExpr(f"{source} AS source", f"{target} AS target", "a")
         spark = cells.sparkSession
         salting = KeyCensus.take(cells, ["source"]).salting(spark, task_count(spark, self._size))
-        return LinearMap(self.cache(salting.scatter(cells).repartition(*salting.keys)), salting)
+        # In this order, the copies of a vector's entry leave side by side and are compressed in a shuffle.
+        placed = salting.scatter(cells).repartition(*salting.keys).sortWithinPartitions("source")
+        return LinearMap(self.cache(placed), salting)
 
 
 @contextmanager
@@ -87,6 +112,12 @@ def laid_out(matrix: DataFrame, merged: bool = False) -> Iterator[SparseMatrix]:
         yield SparseMatrix(matrix if merged else nonzero_cells(matrix), size, cleanup)
 
 
+def sum_by(facts: DataFrame, index: str, /, **terms: str) -> DataFrame:
+    """The vector that has, for each value of the column ``index``, the sum of each named SQL term."""
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
+    return facts.groupBy(F.expr(f"{index} AS index")).agg(*sums)
+
+
 def align(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join two vectors on their index, with no shuffle if both are partitioned by it."""
     return left.join(right.hint("shuffle_hash"), "index", how)

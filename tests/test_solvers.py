@@ -1,5 +1,6 @@
 """The iterative methods on the matrices that are hardest for them."""
 
+import re
 import shutil
 
 import numpy as np
@@ -213,3 +214,25 @@ def test_completion_recovers_held_out_cells_of_a_low_rank_matrix(spark):
     _, rmse, baseline_rmse = model.errors(held_out).first()
     assert rmse < 0.1 * baseline_rmse
     assert rows(model.estimate(table(spark, "i bigint, j bigint", [(999, 999)]))) == [(999, 999, model.mean)]
+
+
+def test_completion_shuffles_factors_and_not_normal_equations(spark, monkeypatch):
+    advance, widths = LoopState.advance, []
+
+    def record_shuffles(self, df):
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        widths.extend(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)))
+        advance(self, df)
+
+    monkeypatch.setattr(LoopState, "advance", record_shuffles)
+    matrix = spark.range(4000).selectExpr("id % 997 AS i", "id % 991 AS j", "id % 7 AS a")
+    completion.fit_low_rank(matrix, rank=3, penalties=[5.0])
+    assert max(widths) == len(["index", "residual"]) + 3
+
+
+def test_sums_on_arrival_are_right_with_a_hub(spark):
+    star = spark.range(1, 3000).selectExpr("stack(2, id, 0L, 0L, id) AS (i, j)", "2L AS a")
+    with laid_out(star) as a:
+        sums = a.forward.sum_on_arrival(star.selectExpr("j AS source", "i", "a"), n="1L", total="a * i")
+        assert rows(sums) == [(0, 2999, 2 * sum(range(3000))), *((k, 1, 0) for k in range(1, 3000))]
+        assert "_sums" in physical_plan(sums)
