@@ -118,9 +118,11 @@ def validate(matrix: DataFrame) -> DataFrame:
     """The ``errors`` of a model on an unseen tenth of the cells, and the ``biases_rmse`` without factors."""
     training, held_out = hold_out(matrix)
     model = fit_low_rank(training)
-    has_factors = not model.rows.where("exists(factors, factor -> factor != 0)").isEmpty()
-    biases = fit_low_rank(training, penalties=()) if has_factors else model
-    return model.errors(held_out).withColumn("biases_rmse", biases.errors(held_out).select("rmse").scalar())
+    errors = model.errors(held_out)
+    if model.rows.where("exists(factors, factor -> factor != 0)").isEmpty():
+        return errors.withColumn("biases_rmse", F.col("rmse"))
+    biases = fit_low_rank(training, penalties=())
+    return errors.withColumn("biases_rmse", biases.errors(held_out).select("rmse").scalar())
 
 
 def _estimate_sql(model: LowRankModel) -> str:

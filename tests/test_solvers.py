@@ -236,3 +236,10 @@ def test_sums_on_arrival_are_right_with_a_hub(spark):
         sums = a.forward.sum_on_arrival(star.selectExpr("j AS source", "i", "a"), n="1L", total="a * i")
         assert rows(sums) == [(0, 2999, 2 * sum(range(3000))), *((k, 1, 0) for k in range(1, 3000))]
         assert "_sums" in physical_plan(sums)
+
+
+def test_validation_scores_a_model_without_factors_once(spark, monkeypatch):
+    errors, scored = completion.LowRankModel.errors, []
+    monkeypatch.setattr(completion.LowRankModel, "errors", lambda self, held: scored.append(1) or errors(self, held))
+    [(n, *rmses)] = rows(completion.validate(cells(spark, np.full((20, 20), 7))))
+    assert n > 0 and rmses == [0, 0, 0] and len(scored) == 1
