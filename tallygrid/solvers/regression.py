@@ -189,7 +189,7 @@ class _Descent:
         stiffness = f"curvature + {sql_double(2 * self.penalty)} AS stiffness"
         start = self._derivatives().selectExpr("*", stiffness, "0D AS w", "0D AS d", "0D AS g")
         start, figures = checkpoint_with(start, typical=F.expr("exp(avg(ln(stiffness)))"), most=F.max("stiffness"))
-        if figures["most"] is None or not self.loss.is_quadratic:
+        if figures["most"] is None:
             return start, None
         stiff = _HUB * figures["typical"]
         if max(figures["most"] / stiff, self.rows.figures["longest"] / self.hub_row) <= _LARGE_HUB:
@@ -207,7 +207,11 @@ class _Descent:
     def _search_around_hubs(self, directed: DataFrame, rows: DataFrame) -> DataFrame:
         """The columns after a step along the direction, bent so that it leaves the hubs at their lowest loss."""
         self.rows.advance(rows)
-        return self._search_bent(directed, "d", self.rows.df, f"({self.loss.curvature}) * q", self.loss.curvature)
+        # Where a long row's loss is flat, the least step can reach its steep part. So it always counts as stiff.
+        curvature = self.loss.curvature.format(p=f"IF(length > {sql_double(self.hub_row)}, 0, p)")
+        moved = self._search_bent(directed, "d", self.rows.df, f"({curvature}) * q", curvature)
+        # If the curvature changes on the way, the hubs drift off all the same.
+        return moved if self.loss.is_quadratic else self._settle_hubs(moved)
 
     def _search_bent(self, columns: DataFrame, vector: str, rows: DataFrame, slope: str, curvature: str) -> DataFrame:
         """Step along the direction plus the hubs' answer to the rows' ``slope`` and to the penalty on a ``vector``."""

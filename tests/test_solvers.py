@@ -200,6 +200,15 @@ def test_hubs_do_not_slow_a_ridge_fit(spark, monkeypatch):
     assert brute_force.ridge_loss(dense * 1.0, b, 100, w) <= 1.01 * brute_force.ridge_loss(dense * 1.0, b, 100)
 
 
+def test_hubs_do_not_slow_a_logistic_fit(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    dense, y = matrix_with_hubs(rng), rng.integers(0, 2, 900)
+    targets = table(spark, "i bigint, outcome int", enumerate(y.tolist()))
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 6)
+    w = column(regression.fit_logistic(cells(spark, dense), targets))
+    assert brute_force.logistic_loss(dense * 1.0, y, 10, w) <= 1.01 * brute_force.logistic_loss(dense * 1.0, y, 10)
+
+
 def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
     monkeypatch.setattr(regression, "MAX_ITERATIONS", 1)
     with pytest.raises(ConvergenceError):
