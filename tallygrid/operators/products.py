matrix_product: shuffle rows as lists instead of single terms

Symptom: Squaring a 14 MB matrix wrote and read 309 MB of shuffle.
Evidence: 186 MB were 15.4 million terms on their way to be added up, which hardly combine on the map side; 66 MB more went into the join.
Fix: Short rows travel as lists, in the narrowest integer type that holds them, to the task that adds up a band of product rows. Rows with too many terms for one task are still tiled and summed by coordinate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 968 -> 1049 s, shuffle 3.44 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.25 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 3958 -> 4148 s, shuffle 20.55 -> 12.40 GB, spill 2.08 -> 0.00 GB, read 5.05 -> 7.57 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 610 MB; with hot keys, at 1 GB of input CPU 730 -> 950 s, shuffle 2.49 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -7,19 +7,31 @@ formed in a machine word if it fits, and as two wide parts if not, so the matrix
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.exact import BIGINT_MAX, exact_mean, exact_sum, to_bigint, wide
+from tallygrid.functions.exact import BIGINT_MAX, WIDE, exact_mean, exact_sum, to_bigint, wide
 from tallygrid.operators.matrices import complete_cells, complete_rows, nonzero_cells, transpose
 from tallygrid.plans.joins import KeyCensus, lookup_join
 from tallygrid.plans.scans import scan_in_order, whole_group
-from tallygrid.plans.tiles import tiled_join
+from tallygrid.plans.sizing import MAX_TASKS, task_count
+from tallygrid.plans.tiles import Tiling, tiled_join
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 MAX_WINDOW_BLOCKS = 1_000_000
 
+# A band of neighbouring product rows is added up in one task, since neighbours often take the same lists and these
+# then compress well. Together the two limits keep a band within 64**3 terms.
+SHORT_ROW_CELLS = 64
+BAND_ROWS = 64
+
+# A task that aggregates without a shuffle in between holds several hash tables at once, so it gets fewer rows.
+_TASK_SPLIT = 8
+
+_INTEGER_LIMITS = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}
+
 _PART = 2**32
 
 # A magnitude that is estimated in floating point fits in 64 bits for certain if the estimate is below this.
@@ -127,26 +139,98 @@ def blocked_matvec(matrix: DataFrame, vector: DataFrame, blocks: int | None = No
 def matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     """The non-zero cells ``(i, j, amount)`` of the product of two matrices.
 
-    A long column of ``left`` that meets a long row of ``right`` is cut into tiles and spread over many tasks.
+    Each cell (i, k) of ``left`` takes row k of ``right``, as a list, to the task that adds up row i of the product.
+    The terms are formed there and need no shuffle. Only a heavy row, which may have too many for one task, shuffles
+    its terms by coordinate. Long columns of ``left`` and long rows of ``right`` are cut into tiles for the join.
     """
-    left_cells, left_norm = _cells_and_norm(left)
-    right_cells, right_norm = (left_cells, left_norm) if right is left else _cells_and_norm(right)
+    left_rows = _Rows.gather(left)
+    right_rows = left_rows if right is left else _Rows.gather(right)
     # By the Cauchy-Schwarz inequality, no sum of terms exceeds the product of the two norms.
-    all_fit = left_norm * right_norm < _SAFE_BIGINT
-    factors = tiled_join(
-        left_cells.selectExpr("i", "j AS k", "bigint(a) AS a" if all_fit else "a"),
-        right_cells.select(F.col("i").alias("k"), "j", *in_parts("a")),
-        ["k"],
+    all_fit = left_rows.norm * right_rows.norm < _SAFE_BIGINT
+    cells = left_rows.cells.selectExpr("i", "j AS k", f"CAST(a AS {left_rows.a_type})")
+    lists = right_rows.lists.selectExpr(
+        "i AS k", f"CAST(j AS array<{right_rows.j_type}>)", f"CAST(a AS array<{right_rows.a_type}>) AS b"
     )
-    total = F.sum("term") if all_fit else sum_terms()
-    cells = factors.select("i", "j", *term_columns()).groupBy("i", "j").agg(total.alias("amount")).where("amount != 0")
-    return cells.withColumn("amount", to_bigint("amount", "product cell"))
+    tiling = Tiling.between(cells, right_rows.cells.selectExpr("i AS k"), ["k"])
+
+    # A row of the product is heavy if it is long in ``left``, or takes a row that is long in ``right``.
+    takers = lookup_join(cells, right_rows.long.toDF("k"), ["k"], "left_semi", right_rows.n_long)
+    heavy_rows, n_heavy = checkpoint_counted(takers.select("i").union(left_rows.long).distinct())
+    light, heavy = (tiled_join(part, lists, ["k"], tiling=tiling) for part in _split(cells, heavy_rows, n_heavy))
+    band = F.expr(f"i div {BAND_ROWS}")
+
+    def add_up(met: DataFrame) -> DataFrame:
+        factors = _unlisted(met, "b").select("i", "j", "a", *in_parts("b"))
+        terms = factors.select(band.alias("band"), "i", "j", *term_columns())
+        return terms.groupBy("band", "i", "j").agg((F.sum("term") if all_fit else sum_terms()).alias("amount"))
 
+    by_band = light.repartition(min(MAX_TASKS, _TASK_SPLIT * tiling.tasks), band)
+    product = add_up(by_band).union(add_up(heavy)).where("amount != 0")
+    column = F.col("j").cast(right_rows.cells.schema["j"].dataType)
+    return product.select("i", column, to_bigint("amount", "product cell").alias("amount"))
+
+
+@dataclass(frozen=True)
+class _Rows:
+    """The non-zero cells of a matrix as ``lists``: a row ``i`` with the arrays ``j`` and ``a``.
+
+    A short row is one list, while the ``long`` rows have a list for each cell and so never come together in a task.
+    ``norm`` is the Frobenius norm, or 1 if there are no cells. ``j_type`` and ``a_type`` are the narrowest types that
+    hold all column indices and all amounts.
+    """
 
-def _cells_and_norm(matrix: DataFrame) -> tuple[DataFrame, float]:
-    """The non-zero cells, and their Frobenius norm or 1 if there are none."""
-    cells, figures = checkpoint_with(nonzero_cells(matrix), columnar=True, squares=F.sum(F.pow("a", 2)))
-    return cells, math.sqrt(figures["squares"] or 1)
+    lists: DataFrame
+    long: DataFrame
+    n_long: int
+    norm: float
+    j_type: str
+    a_type: str
+
+    @classmethod
+    def gather(cls, matrix: DataFrame) -> "_Rows":
+        stored = complete_cells(matrix)
+        is_long = F.col("count") > SHORT_ROW_CELLS
+        lengths, counts = checkpoint_with(stored.groupBy("i").count(), cells=F.sum("count"), long=F.count_if(is_long))
+        long = lengths.where(is_long).select("i")
+        in_short, in_long = _split(stored, long, counts["long"])
+        # One shuffle serves both to merge the cells of a short row and to list them.
+        in_short = in_short.repartition(task_count(matrix.sparkSession, _TASK_SPLIT * (counts["cells"] or 0)), "i")
+
+        cell, square = F.struct("j", "a"), F.pow("a", 2)
+        short = nonzero_cells(in_short).groupBy("i").agg(F.collect_list(cell), F.sum(square))
+        rows = short.union(nonzero_cells(in_long).select("i", F.array(cell), square)).toDF("i", "cells", "squares")
+        rows = rows.select("i", "cells.j", "cells.a", "squares")
+        lists, figures = checkpoint_with(
+            rows, columnar=True, squares=F.sum("squares"), j=_magnitude("j"), a=_magnitude("a")
+        )
+        norm = math.sqrt(figures["squares"] or 1)
+        return cls(lists, long, counts["long"], norm, _narrowest_type(figures["j"]), _narrowest_type(figures["a"]))
+
+    @property
+    def cells(self) -> DataFrame:
+        """The cells ``(i, j, a)`` one by one."""
+        return _unlisted(self.lists, "a")
+
+
+def _unlisted(lists: DataFrame, amounts: str) -> DataFrame:
+    """A row for each index in the array ``j``, with the matching one of the ``amounts``."""
+    others = (name for name in lists.columns if name != "j")
+    cells = lists.select(*others, F.posexplode("j").alias("place", "j"))
+    return cells.withColumn(amounts, F.get(amounts, "place")).drop("place")
+
+
+def _split(cells: DataFrame, rows: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The cells outside and inside the given ``rows``."""
+    return lookup_join(cells, rows, ["i"], "left_anti", n_rows), lookup_join(cells, rows, ["i"], "left_semi", n_rows)
+
+
+def _magnitude(integers: str) -> Column:
+    """Aggregate: the largest absolute value in a column of arrays as a double, or 0 if there is none."""
+    return F.zeroifnull(F.max(F.greatest(F.array_max(integers).cast("double"), -F.array_min(integers).cast("double"))))
+
+
+def _narrowest_type(magnitude: float) -> str:
+    return next((kind for kind, limit in _INTEGER_LIMITS.items() if magnitude < limit), WIDE)
 
 
 def residual_summary(matrix: DataFrame, vector: DataFrame, targets: DataFrame) -> DataFrame:

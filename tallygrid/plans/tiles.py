@@ -31,7 +31,7 @@ def unordered_pairs(df: DataFrame, identity: str, by: Sequence[str] = (), block_
     if not by:
         return unordered_pairs(df.withColumn("_all", F.lit(0)), identity, ["_all"], block_rows).drop("_all")
     sizes = df.groupBy(*by).agg(F.count("*").alias("_rows_a"), F.count("*").alias("_rows_b"))
-    tiling = _Tiling.measure(sizes, by, block_rows)
+    tiling = Tiling.measure(sizes, by, block_rows)
     others = [column for column in df.columns if column not in by]
     blocked = tiling.with_blocks(df).withColumns({"_block": slot("_blocks_a", identity), "_row": F.struct(*others)})
     # Only the tiles on and above the diagonal are formed, so two rows of different blocks meet once.
@@ -51,11 +51,14 @@ def unordered_pairs(df: DataFrame, identity: str, by: Sequence[str] = (), block_
     )
 
 
-def tiled_join(a: DataFrame, b: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The inner join of two tables without repeated rows, in which a key may be large on either side or on both."""
-    sides = a.select(*on, F.lit(True).alias("_in_a")).unionByName(b.select(*on, F.lit(False).alias("_in_a")))
-    sizes = sides.groupBy(*on).agg(F.expr("count_if(_in_a) AS _rows_a"), F.expr("count_if(NOT _in_a) AS _rows_b"))
-    tiling = _Tiling.measure(sizes, on, block_rows)
+def tiled_join(
+    a: DataFrame, b: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS, tiling: "Tiling | None" = None
+) -> DataFrame:
+    """The inner join of two tables without repeated rows, in which a key may be large on either side or on both.
+
+    A ``tiling`` that was planned beforehand saves a pass over both tables.
+    """
+    tiling = tiling or Tiling.between(a, b, on, block_rows)
 
     def tiles(df: DataFrame, own: str, other: str) -> DataFrame:
         return tiling.with_blocks(df).select(
@@ -68,7 +71,7 @@ def tiled_join(a: DataFrame, b: DataFrame, on: Sequence[str], block_rows: int =
 
 
 @dataclass(frozen=True)
-class _Tiling:
+class Tiling:
     """The ``large`` keys, which need more than one block on a side, and the number of ``tasks`` for their join."""
 
     on: Sequence[str]
@@ -77,7 +80,14 @@ class _Tiling:
     tasks: int
 
     @classmethod
-    def measure(cls, sizes: DataFrame, on: Sequence[str], block_rows: int) -> "_Tiling":
+    def between(cls, a: DataFrame, b: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> "Tiling":
+        """Plan the join of two tables by counting the rows of their keys."""
+        sides = a.select(*on, F.lit(True).alias("_in_a")).unionByName(b.select(*on, F.lit(False).alias("_in_a")))
+        sizes = sides.groupBy(*on).agg(F.expr("count_if(_in_a) AS _rows_a"), F.expr("count_if(NOT _in_a) AS _rows_b"))
+        return cls.measure(sizes, on, block_rows)
+
+    @classmethod
+    def measure(cls, sizes: DataFrame, on: Sequence[str], block_rows: int) -> "Tiling":
         """Plan the join from each key's numbers of rows, ``_rows_a`` and ``_rows_b``."""
         is_large = F.greatest("_rows_a", "_rows_b") > block_rows
         work = F.expr("sum((_rows_a + 1D) * (_rows_b + 1D))")

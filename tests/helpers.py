@@ -56,6 +56,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(df: DataFrame, metric: str) -> int:
+    """Compute ``df`` and add up one metric of its shuffles, such as ``shuffleRecordsWritten``."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return shuffle_metric(execution.executedPlan(), metric)
+
+
+def shuffle_metric(plan, metric: str) -> int:
+    """The sum of one metric over the shuffles of a physical plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffle_metric(plan.executedPlan(), metric)
+    if name.endswith("QueryStage"):
+        return shuffle_metric(plan.plan(), metric)
+    own = plan.metrics().apply(metric).value() if name == "Exchange" else 0
+    return own + sum(shuffle_metric(plan.children().apply(k), metric) for k in range(plan.children().size()))
+
+
 def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a running count of how many of them any job has read."""
     reads = df.sparkSession.sparkContext.accumulator(0)

@@ -1,6 +1,8 @@
 """Exact matrix products: both ways of meeting the vector, and both kinds of arithmetic."""
 
+import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,9 +19,11 @@ from tests.helpers import (
     NO_BROADCASTS,
     assert_same_table,
     counting_reads,
+    partition_sizes,
     physical_plan,
     rows,
     run_sql,
+    shuffled,
     table,
 )
 
@@ -80,6 +84,50 @@ def test_matrix_product_of_wide_amounts(spark):
         products.matmul(left, left).collect()
 
 
+def product_cells(left, right):
+    right_rows, totals = defaultdict(list), Counter()
+    for k, j, b in (cell for cell in right if None not in cell):
+        right_rows[k].append((j, b))
+    for i, k, a in (cell for cell in left if None not in cell):
+        for j, b in right_rows[k]:
+            totals[i, j] += a * b
+    return sorted((i, j, amount) for (i, j), amount in totals.items() if amount)
+
+
+def test_matrix_product_of_short_long_and_odd_rows(spark, either_join):
+    rng, length = random.Random(3), products.SHORT_ROW_CELLS
+    odd = [(None, 1, 1), (1, None, 1), (1, 1, None), (2, 3, 0), (900, 1, 4), (900, 1, -4), (MIN, MAX, 2), (MAX, MIN, 3)]
+
+    def matrix(long_row):
+        cells = [(rng.randrange(-150, 150), rng.randrange(-150, 150), rng.randint(-3, 3)) for _ in range(900)]
+        cells += [(i, j, 1) for i, n in {long_row: 5 * length, 200: length, 201: length + 1}.items() for j in range(n)]
+        return [*cells, *cells[:50], *odd, *[(9, 200, 1), (10, 201, 1)] * 2 * length]
+
+    left, right = matrix(long_row=5), matrix(long_row=6)
+    assert rows(products.matmul(table(spark, CELLS, left), table(spark, CELLS, right))) == product_cells(left, right)
+
+
+@pytest.mark.parametrize("number", [127, 128, -129, 2**15, 2**31, MAX, MIN])
+def test_matrix_product_at_the_limits_of_integer_types(spark, number):
+    product = products.matmul(table(spark, CELLS, [(0, 1, 1)]), table(spark, CELLS, [(1, number, number)]))
+    assert rows(product) == [(0, number, number)]
+    assert product.dtypes == [("i", "bigint"), ("j", "bigint"), ("amount", "bigint")]
+
+
+def test_matrix_product_does_not_shuffle_the_terms_of_short_rows(spark):
+    size, length = 2000, 20
+    matrix = spark.range(size * length).selectExpr(f"id % {size} AS i", f"pmod(xxhash64(id), {size}) AS j", "1L AS a")
+    assert size * length <= shuffled(products.matmul(matrix, matrix), "shuffleRecordsWritten") < size * length**2 / 4
+
+
+def test_matrix_product_spreads_a_short_row_that_takes_long_rows(spark):
+    left = spark.range(4).selectExpr("0L AS i", "id AS j", "1L AS a")
+    right = spark.range(8000).selectExpr("id % 4 AS i", "id AS j", "1L AS a")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sizes = partition_sizes(products.matmul(left, right))
+    assert sum(sizes) == 8000 and max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize("blocks", [2, products.MAX_WINDOW_BLOCKS + 1])
 def test_blocked_product_adds_its_parts_up(spark, blocks):
     matrix = table(spark, CELLS, [(0, 0, 1), (0, blocks, 2), (0, 1, 3), (1, -1, 4)])
