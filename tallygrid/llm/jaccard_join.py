@@ -156,11 +156,8 @@ class _PrefixJoin:
         members = _Table.saved(leaders.lookup(keyed.df, "key").drop("key"))
 
         groups = _Table(members.df.where("node = group").select("node"), members.rows).filter(prefixes)
-        entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        entries = entries.selectExpr("shingle", "node AS group", "size", "size - own - place AS rest")
-        # Most prefix shingles were shared only with copies, which have been collapsed by now.
-        holders = prefixes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
-        entries = _Table.saved(_Table.saved(holders.where("count > 1").drop("count")).filter(entries))
+        entries = _entries(groups).withColumnRenamed("node", "group")
+        entries = _Table.saved(_joining_shingles(_entries(prefixes)).filter(entries))
 
         first = _merges(self._verified(self._likely_pairs(entries, members), nodes))
         second = _merges(self._verified(self._open_pairs(entries, members, first), nodes), first)
@@ -196,14 +193,8 @@ class _PrefixJoin:
         labelled = parts.lookup(entries.df, "group")
         as_smaller = self._may_link("size", "rest", "size", "rest")
         is_open = (F.min("component") < F.max("component")) & F.bool_or(as_smaller)
-        shingles = labelled.groupBy("shingle").agg(
-            is_open.alias("open"),
-            F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group", "component")) for seed in (0, 1))).alias("holders"),
-            F.max("rest").alias("rest"),
-        )
-        # Shingles that the same sets hold give the same pairs, and the earliest of them passes the filters if any does.
-        shingles = shingles.where("open").groupBy("holders").agg(F.max_by("shingle", "rest").alias("shingle"))
-        contested = _Table.saved(_Table.saved(shingles.drop("holders")).filter(labelled))
+        shingles = labelled.groupBy("shingle").agg(is_open.alias("open")).where("open").drop("open")
+        contested = _Table.saved(_Table.saved(shingles).filter(labelled))
 
         smaller = contested.df.where(as_smaller)
         smaller = smaller.withColumnsRenamed({name: f"b_{name}" for name in ("group", "component", "size", "rest")})
@@ -234,6 +225,24 @@ class _PrefixJoin:
         return _Table.saved(joined.where(self._links(overlap, "a_size", "b_size")).select("a", "b"))
 
 
+def _entries(prefixes: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` of each prefix, with the number of shingles from there on, the ``rest`` of the set."""
+    entries = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    return entries.selectExpr("shingle", "node", "size", "size - own - place AS rest")
+
+
+def _joining_shingles(entries: DataFrame) -> _Table:
+    """One ``shingle`` for each combination of two or more nodes that are the only ones with it in their prefix.
+
+    Shingles that the same nodes hold give the same pairs, and the earliest of them passes the filters if any does.
+    Near copies share most of their prefix, so few shingles are left.
+    """
+    holders = F.struct(F.count("*").alias("count"), F.min("node"), F.bit_xor(F.xxhash64("node")))
+    shingles = entries.groupBy("shingle").agg(F.max("rest").alias("rest"), holders.alias("holders"))
+    earliest = shingles.where("holders.count > 1").groupBy("holders").agg(F.max_by("shingle", "rest").alias("shingle"))
+    return _Table.saved(earliest.drop("holders"))
+
+
 def _merges(links: _Table, earlier: list[_Table] | None = None) -> list[_Table]:
     """The relabelling that links cause after the ``earlier`` ones; none if there are no links."""
     if not links.rows:

@@ -77,6 +77,26 @@ def test_a_large_family_keeps_one_row_and_costs_no_quadratic_work(spark, monkeyp
     assert sum(verified) < 10 * len(family)
 
 
+def near_copies(rng, n_pairs):
+    """Made-up pairs of texts that differ in their last words, with null, empty and repeated rows."""
+    originals = [prose(rng, 200) for _ in range(n_pairs)]
+    records = list(enumerate(f"{original} {ending}" for original in originals for ending in ("yes", "not at all")))
+    return [*records, records[0], (1, None), (None, originals[0]), (-1, None), (-2, "")]
+
+
+def test_near_copies_are_indexed_by_one_of_their_common_shingles(spark, monkeypatch):
+    indexed, likely_pairs = [], jaccard_join._PrefixJoin._likely_pairs
+
+    def spy(self, entries, members):
+        indexed.append(entries.rows)
+        return likely_pairs(self, entries, members)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_likely_pairs", spy)
+    records = near_copies(random.Random(8), 30)
+    assert rows(near_duplicate_components(documents(spark, records))) == brute_force(records)
+    assert 0 < sum(indexed) <= 2 * 30
+
+
 @pytest.mark.parametrize("records", [[], [(1, None), (2, "alone")]])
 def test_tables_without_links(spark, records):
     assert rows(near_duplicate_components(documents(spark, records))) == brute_force(records)
