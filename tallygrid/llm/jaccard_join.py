@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tallygrid.llm import arrays
 from tallygrid.llm.blocks import BLOCK_BYTES, Block, Blocks, CountMin
 from tallygrid.llm.rows import restore, set_aside
-from tallygrid.plans.joins import lookup_join
+from tallygrid.plans.joins import KeyCensus, lookup_join
+from tallygrid.plans.sizing import task_count
 from tallygrid.plans.workspace import checkpoint, checkpoint_counted
 from tallygrid.session import session_settings
 from tallygrid.solvers.components import connected_components
@@ -216,11 +217,19 @@ class _PrefixJoin:
         """Those pairs of nodes ``a`` and ``b`` whose sets are similar enough."""
         if not pairs.rows:
             return pairs
-        joined = pairs.df
-        for end in "ab":
-            wanted = _Table(pairs.df.select(end).distinct(), pairs.rows)
-            sets = wanted.filter(nodes.select("node", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared"))
-            joined = lookup_join(joined, sets, [end])
+
+        def sets(of_pairs: DataFrame, end: str) -> DataFrame:
+            wanted = _Table(of_pairs.select(end).distinct(), pairs.rows)
+            return wanted.filter(nodes.select("node", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared"))
+
+        # Pairs are far smaller than sets, so they go to the set of ``a``, which then moves only to meet that of ``b``.
+        # A node with too many pairs for one task has its set sent to them instead.
+        spark = nodes.sparkSession
+        ordinary, hot = KeyCensus.take(pairs.df, ["a"]).salting(spark, task_count(spark, pairs.rows)).split(pairs.df)
+        joined = _Table(ordinary, pairs.rows).lookup(sets(pairs.df, "a"), "a")
+        if hot is not None:
+            joined = joined.unionByName(lookup_join(hot, sets(hot, "a"), ["a"]))
+        joined = lookup_join(joined, sets(pairs.df, "b"), ["b"])
         overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
         return _Table.saved(joined.where(self._links(overlap, "a_size", "b_size")).select("a", "b"))
 

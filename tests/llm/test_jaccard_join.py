@@ -7,7 +7,9 @@ import pytest
 
 from tallygrid.llm import jaccard_join
 from tallygrid.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
-from tests.helpers import MAX, MIN, in_any_order, rows
+from tallygrid.plans.sizing import BROADCAST_BYTES
+from tallygrid.session import session_settings
+from tests.helpers import MAX, MIN, in_any_order, rows, shuffled, table
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashes, words_of
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -97,6 +99,34 @@ def test_near_copies_are_indexed_by_one_of_their_common_shingles(spark, monkeypa
     assert 0 < sum(indexed) <= 2 * 30
 
 
+def links_among(spark, pairs, n_nodes, size):
+    """Verify pairs of nodes among which 0 and 1 have equal sets, as have 2 and 3, and so on."""
+    shared = f"transform(sequence(1, {size}), k -> xxhash64(id div 2, k)) AS shared"
+    nodes = spark.range(n_nodes).selectExpr("id AS node", f"{size}L AS size", shared)
+    candidates = jaccard_join._Table(table(spark, "a bigint, b bigint", pairs), len(pairs))
+    return rows(jaccard_join._PrefixJoin(75)._verified(candidates, nodes).df)
+
+
+def test_sets_too_large_to_broadcast_are_shuffled_once_for_verification(spark, monkeypatch):
+    moved, save = [], jaccard_join.checkpoint_counted
+
+    def spy(df, columnar):
+        moved.append(shuffled(df, "dataSize"))
+        return save(df, columnar)
+
+    monkeypatch.setattr(jaccard_join, "checkpoint_counted", spy)
+    n_nodes, size = 400, 500
+    pairs = [(node, node + 1) for node in range(0, n_nodes, 2)]
+    with session_settings(spark, {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert links_among(spark, pairs, n_nodes, size) == pairs
+    assert 1 <= sum(moved) / (8 * size * n_nodes) < 1.1
+
+
+def test_a_node_with_most_of_the_pairs_is_verified_like_any_other(spark, either_join):
+    pairs = [*((0, node) for node in range(1, 200)), (2, 3), (3, 4)]
+    assert links_among(spark, pairs, n_nodes=200, size=10) == [(0, 1), (2, 3)]
+
+
 @pytest.mark.parametrize("records", [[], [(1, None), (2, "alone")]])
 def test_tables_without_links(spark, records):
     assert rows(near_duplicate_components(documents(spark, records))) == brute_force(records)
